@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if the file does not exist."""
+    store, location = locate(spark, path)
+    if not store.exists(location):
+        return ""
+    with closing(store.open(location)) as stream:
+        return stream.readAllBytes().decode("utf-8")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder; none if the folder does not exist."""
     store, location = locate(spark, path)

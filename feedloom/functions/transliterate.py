@@ -7,6 +7,7 @@ only texts that hold a non-ASCII character are sent to it.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from functools import cache
@@ -33,11 +34,23 @@ _CYRILLIC = {
     "ю": "iu",
     "я": "ia",
 }
-# Signs and letters that are common in news text and that ICU leaves outside ASCII.
-_SIGNS = {"£": "GBP", "¥": "JPY", "°": "deg", "Ə": "E", "ə": "e", "€": "EUR"}
+# Signs and letters that are common in news text and that ICU skips or spells misleadingly.
+_SIGNS = {
+    "£": "GBP",
+    "¥": "JPY",
+    "\N{SOFT HYPHEN}": "",
+    "°": "deg",
+    "·": ".",
+    "Ə": "E",
+    "ə": "e",
+    "‚": "'",
+    "„": '"',
+    "€": "EUR",
+}
 
 _ICU_TRANSFORM = "Any-Latin; Latin-ASCII; NFKD; Any-Latin; Latin-ASCII"
 _CHARACTERS_PER_CALL = 500
+_READING = re.compile(r"^\[(.+)\] > (.+);$", re.MULTILINE)
 _BETWEEN_HANZI = r"(\p{IsHan})(?=\p{IsHan})"
 
 
@@ -62,14 +75,38 @@ def to_ascii(text: Column) -> Column:
 @cache
 def _spellings() -> dict[int, str]:
     """ASCII spellings by code point. The size is bounded by Unicode, not by the data."""
-    icu = SparkSession.active()._jvm.com.ibm.icu.text.Transliterator.getInstance(_ICU_TRANSFORM)
-    characters = map(chr, range(0x80, sys.maxunicode + 1))
-    assigned = [one for one in characters if not unicodedata.category(one).startswith("C")]
-    table = {}
-    for start in range(0, len(assigned), _CHARACTERS_PER_CALL):
-        chunk = assigned[start : start + _CHARACTERS_PER_CALL]
-        spelled = icu.transliterate("\n".join(chunk)).encode("ascii", "ignore").decode("ascii")
-        table.update(zip(chunk, spelled.split("\n"), strict=True))
+    icu = SparkSession.active()._jvm.com.ibm.icu.text.Transliterator
     capitals = {letter.upper(): spelling.capitalize() for letter, spelling in _CYRILLIC.items()}
-    table |= _CYRILLIC | capitals | _SIGNS
+    table = _romanisations(icu) | _pinyin(icu) | _CYRILLIC | capitals | _SIGNS
     return {ord(character): spelling for character, spelling in table.items() if spelling}
+
+
+def _romanisations(icu) -> dict[str, str]:
+    """What ICU makes of every assigned character but the hanzi, each taken alone."""
+    transform = icu.getInstance(_ICU_TRANSFORM)
+    characters = [
+        character
+        for character in map(chr, range(0x80, sys.maxunicode + 1))
+        if (name := unicodedata.name(character, "")) and not name.startswith("CJK UNIFIED")
+    ]
+    table = {}
+    for start in range(0, len(characters), _CHARACTERS_PER_CALL):
+        chunk = characters[start : start + _CHARACTERS_PER_CALL]
+        spelled = _ascii_part(transform.transliterate("\n".join(chunk)))
+        table.update(zip(chunk, spelled.split("\n"), strict=True))
+    return table
+
+
+def _pinyin(icu) -> dict[str, str]:
+    """Each hanzi's toneless syllable. Listing ICU's readings is far faster than applying them."""
+    readings = _READING.findall(icu.getInstance("Han-Latin").toRules(False))
+    return {
+        chr(code): _ascii_part(syllable)
+        for hanzi, syllable in readings
+        for first, last in re.findall("(.)(?:-(.))?", hanzi)
+        for code in range(ord(first), ord(last or first) + 1)
+    }
+
+
+def _ascii_part(text: str) -> str:
+    return unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode("ascii")

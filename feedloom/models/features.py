@@ -21,16 +21,18 @@ _HANZI_PAIR = r"(?=(\p{IsHan}{2}))"
 def article_terms() -> Column:
     """The distinct words of ``title`` and ``description``, without markup, case and accents.
 
-    Hanzi are written without spaces, so each pair of neighbours stands for a word.
+    Hanzi are written without spaces, so each pair of neighbours stands for a word. Every article
+    also has the empty term, which weighs nothing but keeps the vocabulary from being empty.
     """
     prose = F.regexp_replace(F.concat_ws(" ", "title", "description"), _MARKUP, " ")
-    return let(
-        F.lower(without_accents(prose)),
+    words = let(
+        without_accents(prose),
         lambda text: F.array_union(
-            F.regexp_extract_all(text, F.lit(_WORD), 0),
+            F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0),
             F.regexp_extract_all(text, F.lit(_HANZI_PAIR), 1),
         ),
     )
+    return F.array_append(words, "").alias("terms")
 
 
 def tf_idf_stages() -> list[Estimator | Transformer]:

@@ -36,12 +36,7 @@ def labelled_articles(entries: DataFrame, feeds: DataFrame) -> DataFrame:
     )
     texts = entries.select("id", "title", "description", *ENTRY_ORDER)
     firsts = first_per_key(texts, ["id"], ENTRY_ORDER)
-    return firsts.join(known, "id", "left").select("id", "polled_at", "known_section", section_terms())
-
-
-def section_terms() -> Column:
-    """The model's input. The empty term gives it a vocabulary even if no article has a word."""
-    return F.array_append(article_terms(), "").alias("terms")
+    return firsts.join(known, "id", "left").select("id", "polled_at", "known_section", article_terms())
 
 
 def train_section_model(examples: DataFrame, path: str) -> None:

@@ -2,17 +2,66 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.models.features import article_terms, tf_idf_stages
 from feedloom.sources.dataset import Dataset
+from feedloom.sources.tables import no_rows
 from feedloom.workspace import materialize
 
+_THEMES = "theme_no int, theme_terms array<string>, theme_size bigint"
+_TERMS_PER_THEME = 8
+_SEED = 0
 
-def story_topics(spark: SparkSession, data_dir: str, n_themes: int = 20) -> DataFrame:
-    articles = materialize(Dataset(spark, data_dir)["stored_articles"].select("id", article_terms().alias("terms")))
-    model = Pipeline(stages=[*tf_idf_stages(), KMeans(k=n_themes, seed=1)]).fit(articles)
-    return model.transform(articles).select("id", F.col("prediction").alias("theme_no"))
+
+def discover_themes(articles: DataFrame, n_themes: int) -> DataFrame:
+    """Give each article's ``id`` and ``title`` a theme, with the theme's terms and size.
+
+    Themes are clusters of TF-IDF vectors by cosine (spherical k-means), numbered from 1 by size.
+    An article that shares no telling term with any other gets none.
+    """
+    spark = articles.sparkSession
+    texts = materialize(articles.select("id", "title", article_terms()))
+    themed = no_rows(spark, f"id string, title string, {_THEMES}")
+    themeless = texts
+    if not texts.isEmpty():
+        vectorizer = Pipeline(stages=tf_idf_stages()).fit(texts)
+        vectors = vectorizer.transform(texts)
+        is_telling = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+        telling, themeless = vectors.where(is_telling), vectors.where(~is_telling)
+        if not telling.isEmpty():
+            clusters = KMeans(k=n_themes, distanceMeasure="cosine", seed=_SEED).fit(telling)
+            described = _describe(clusters, vectorizer.stages[0].vocabulary)
+            one_per_theme = F.broadcast(spark.createDataFrame(described, f"prediction int, {_THEMES}"))
+            assigned = clusters.transform(telling).join(one_per_theme, "prediction")
+            themed = assigned.select(themed.columns)
+    return themed.unionByName(themeless.select("id", "title"), allowMissingColumns=True)
+
+
+def _describe(clusters: KMeansModel, vocabulary: list[str]) -> pa.Table:
+    """One row per cluster, with the terms that weigh most above the average of all clusters."""
+    centres = np.array(clusters.clusterCenters())
+    sizes = np.array(clusters.summary.clusterSizes[: len(centres)])
+    excess = centres - centres.mean(axis=0) if len(centres) > 1 else centres
+    themes = []
+    for theme_no, cluster in enumerate(np.argsort(-sizes, kind="stable").tolist(), start=1):
+        strongest = np.argsort(-excess[cluster], kind="stable")[:_TERMS_PER_THEME]
+        themes.append(
+            {
+                "prediction": cluster,
+                "theme_no": theme_no,
+                "theme_terms": [vocabulary[term] for term in strongest if excess[cluster, term] > 0],
+                "theme_size": int(sizes[cluster]),
+            }
+        )
+    return pa.Table.from_pylist(themes)
+
+
+def story_topics(spark: SparkSession, data_dir: str, n_themes: int = 24) -> DataFrame:
+    """Every stored article with its theme and the terms that describe it, for browsing."""
+    return discover_themes(Dataset(spark, data_dir)["stored_articles"], n_themes)

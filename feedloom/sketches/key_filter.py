@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.entries import with_id
@@ -18,6 +18,7 @@ from feedloom.workspace import new_folder
 _WORDS = tuple(f"word{number}" for number in range(8))
 _IDS_PER_BLOCK = 40
 _MIN_BLOCKS = 256
+_BLOCKS_PER_FILE = 2_000_000
 _SCHEMA = ", ".join(f"{name} bigint" for name in ("n_blocks", "block", "n_ids", *_WORDS))
 
 
@@ -25,7 +26,8 @@ class KeyFilter:
     """Tells surely new ids from possibly stored ones. It never misses an id that was added.
 
     The filter has layers, known by their number of blocks. When the largest is full, a larger
-    one is begun, so ids can be added for ever without reading the old ones again.
+    one is begun, so ids are added without reading the old ones again. It takes under four bytes
+    per id. Each doubling adds about 0.3% of false claims, so rebuild it after five or so.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -34,21 +36,24 @@ class KeyFilter:
     def add(self, rows: DataFrame) -> None:
         """Add the ``id`` column of newly stored rows, and save the filter."""
         ids = with_id(rows).select("id")
-        n_blocks = F.lit(self._layer_for(ids.count())).cast("bigint")
+        n_blocks, total_blocks = self._assign_layers(ids.count())
         added = ids.select(
-            n_blocks.alias("n_blocks"),
+            n_blocks.cast("bigint").alias("n_blocks"),
             _block(n_blocks).alias("block"),
             F.lit(1).alias("n_ids"),
             *[bit.alias(word) for word, bit in _bits().items()],
         )
-        merged = self.blocks.read().unionByName(added).groupBy(*self.blocks.key)
-        self.blocks.replace(
-            merged.agg(F.sum("n_ids").alias("n_ids"), *[F.bit_or(word).alias(word) for word in _WORDS])
+        merged = (
+            self.blocks.read()
+            .unionByName(added)
+            .groupBy(*self.blocks.key)
+            .agg(F.sum("n_ids").alias("n_ids"), *[F.bit_or(word).alias(word) for word in _WORDS])
         )
+        self.blocks.replace(merged.repartition(total_blocks // _BLOCKS_PER_FILE + 1, "block"))
 
     def probe(self, rows: DataFrame) -> DataFrame:
         """Each distinct ``id`` with ``maybe_stored``, from the saved filter alone."""
-        layers = [layer["n_blocks"] for layer in self._layers()] or [_MIN_BLOCKS]
+        layers = list(self._layers()) or [_MIN_BLOCKS]
         all_set = reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()])
         return (
             with_id(rows)
@@ -61,16 +66,20 @@ class KeyFilter:
             .agg((F.count_if(all_set) > 0).alias("maybe_stored"))
         )
 
-    def _layers(self) -> list[Row]:
-        """One row per layer. Each is at least twice the size of the last, so they are few."""
-        return self.blocks.read().groupBy("n_blocks").agg(F.sum("n_ids").alias("n_ids")).collect()
-
-    def _layer_for(self, n_new: int) -> int:
-        n_blocks, n_held = max(self._layers(), default=(0, 0))
-        if n_blocks and n_held + n_new <= n_blocks * _IDS_PER_BLOCK:
-            return n_blocks
-        with_room_to_grow = n_new * 3 // 2 // _IDS_PER_BLOCK + 1
-        return max(with_room_to_grow, 2 * n_blocks, _MIN_BLOCKS)
+    def _layers(self) -> dict[int, int]:
+        """The ids held by each layer. Each layer doubles the filter, so they are few."""
+        return dict(self.blocks.read().groupBy("n_blocks").agg(F.sum("n_ids")).collect())
+
+    def _assign_layers(self, n_new: int) -> tuple[Column, int]:
+        """The layer of each new id, and the number of blocks that the filter will then have."""
+        layers = self._layers() or {max(2 * n_new // _IDS_PER_BLOCK, _MIN_BLOCKS): 0}
+        largest = max(layers)
+        room = largest * _IDS_PER_BLOCK - layers[largest]
+        if n_new <= max(room, 0):
+            return F.lit(largest), sum(layers)
+        new_layer = sum(layers) + 2 * (n_new - room) // _IDS_PER_BLOCK + 1
+        still_fits = F.pmod(F.xxhash64(F.lit("layer"), "id"), F.lit(n_new)) < room
+        return F.when(still_fits, largest).otherwise(new_layer), sum(layers) + new_layer
 
 
 def _block(n_blocks: Column) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -11,11 +10,12 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from feedloom import files
 
-_FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"v(\d+)-(\d+)")
 
 
 class Version(NamedTuple):
     number: int
+    attempt: int
     path: str
 
 
@@ -32,11 +32,12 @@ class Versions:
         self.folder = folder
 
     def newest_first(self) -> Iterator[Version]:
-        matches = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.folder))
-        attempts = [Version(int(one[1]), f"{self.folder}/{one[0]}") for one in matches if one]
-        for attempt in sorted(attempts, reverse=True):
-            if files.exists(self.spark, f"{attempt.path}/_SUCCESS"):
-                yield attempt
+        """The last complete attempt at each number."""
+        last_number = None
+        for one in sorted(self._attempts(), reverse=True):
+            if one.number != last_number and files.exists(self.spark, f"{one.path}/_SUCCESS"):
+                last_number = one.number
+                yield one
 
     def newest(self) -> Version | None:
         return next(self.newest_first(), None)
@@ -48,11 +49,16 @@ class Versions:
             raise FileNotFoundError(f"No complete version has been written to {self.folder}.")
         return newest.path
 
-    def write(self, writer: DataFrameWriter, number: int | None = None) -> Version:
-        """Save a version, by default the next one."""
+    def write(self, writer: DataFrameWriter, number: int | None = None) -> str:
+        """Save a version, by default the next one, and return its folder."""
         if number is None:
             newest = self.newest()
             number = newest.number + 1 if newest else 1
-        path = f"{self.folder}/v{number:08d}-{uuid.uuid4().hex[:12]}"
+        earlier = [one.attempt for one in self._attempts() if one.number == number]
+        path = f"{self.folder}/v{number:08d}-{max(earlier, default=0) + 1}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
-        return Version(number, path)
+        return path
+
+    def _attempts(self) -> list[Version]:
+        names = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.folder))
+        return [Version(int(n[1]), int(n[2]), f"{self.folder}/{n[0]}") for n in names if n]

@@ -9,6 +9,7 @@ import urllib.request
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from http.client import IncompleteRead
 from urllib.parse import urlsplit
 
 import pandas as pd
@@ -77,5 +78,7 @@ def _read(url: str, timeout_seconds: float) -> str:
             if time.monotonic() > deadline:
                 raise TimeoutError
             chunks.append(chunk)
+        if n_missing := getattr(response, "length", None):
+            raise IncompleteRead(b"".join(chunks), n_missing)
     data = b"".join(chunks)
     return decode_document(gzip.decompress(data) if data.startswith(_GZIP_MAGIC) else data, charset)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedloom import files
+
 
 def drain(writer: DataStreamWriter, progress: str, every: str | None = None) -> StreamingQuery:
     """Run the stream to its current end. The next run with the same ``progress`` goes on there.
@@ -29,4 +34,33 @@ def drain_batches(
     every: str | None = None,
 ) -> StreamingQuery:
     """Drain a stream into ``handle(batch, batch_id)``, which may see its last batch again."""
-    return drain(stream.writeStream.outputMode("update").foreachBatch(handle), progress, every)
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        _require_planned_files(stream.sparkSession, progress, batch_id)
+        handle(batch, batch_id)
+
+    return drain(stream.writeStream.outputMode("update").foreachBatch(checked), progress, every)
+
+
+def _require_planned_files(spark: SparkSession, progress: str, batch_id: int) -> None:
+    """Give a file stream what ``failOnDataLoss`` gives Kafka.
+
+    Spark fails on a file that vanishes during a batch. But one that vanishes after the batch is
+    planned and before it starts, say between a crash and the restart, is skipped in silence.
+    Only the saved progress still names that file.
+    """
+
+    def end_of(batch: int) -> int:
+        saved = files.read_text(spark, f"{progress}/offsets/{batch}")
+        found = re.search(r'"logOffset":(\d+)', saved)
+        return int(found[1]) if found else -1
+
+    planned = []
+    for listing in range(end_of(batch_id - 1) + 1, end_of(batch_id) + 1):
+        log = f"{progress}/sources/0/{listing}"
+        text = files.read_text(spark, log) or files.read_text(spark, f"{log}.compact")
+        entries = map(json.loads, text.splitlines()[1:])
+        planned += [unquote(entry["path"]) for entry in entries if entry["batchId"] == listing]
+    if planned:
+        # Loading checks in parallel that every path exists, and reads none of them.
+        spark.read.format("binaryFile").load(planned)

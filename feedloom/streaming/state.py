@@ -60,12 +60,10 @@ class UpsertTable:
         return rows.select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, one per key, unless this batch has already been written."""
-        written = [one.number for one in (self._snapshots.newest(), self._changes.newest()) if one]
-        if any(number > batch_id for number in written):
+        """Insert or replace rows, one per key. A repeated batch replaces its first attempt."""
+        written = (self._snapshots.newest(), self._changes.newest())
+        if any(version and version.number > batch_id for version in written):
             raise RuntimeError(f"{self._changes.folder} is ahead of the stream's saved progress.")
-        if batch_id in written:
-            return
         rows, destination = rows.select(*self._columns), self._changes
         if (batch_id + 1) % self.compact_every == 0:
             untouched = self.read(before=batch_id).join(rows, self.key, "left_anti")
