@@ -58,7 +58,10 @@ def take_over(spark: SparkSession, args: Namespace) -> None:
 
 def daily_run(spark: SparkSession, args: Namespace) -> None:
     """Poll the feeds if a list is given, then publish, then load."""
-    documents = _poll(spark, args) if args.feeds else _read(spark, args.documents, schemas.DOCUMENTS)
+    if args.feeds:
+        documents = _poll(spark, args)
+    else:
+        documents = _read(spark, args.documents, schemas.DOCUMENTS)
     print(*run_daily(documents, _publisher(spark, args), _target(spark, args), args.progress))
 
 
@@ -155,7 +158,8 @@ _COMMANDS = {
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="feedloom", description=__doc__)
-    parser.set_defaults(**{name.replace("-", "_"): it.get("default") for name, it in _OPTIONS.items()})
+    for option, settings in _OPTIONS.items():
+        parser.set_defaults(**{option.replace("-", "_"): settings.get("default")})
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
     for run, (required, optional) in _COMMANDS.items():

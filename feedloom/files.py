@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    store, location = locate(spark, path)
+    if not store.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if the file does not exist."""
     store, location = locate(spark, path)

@@ -49,8 +49,10 @@ def object_fields(text: Column, fields: Sequence[str]) -> Column:
     as_written = F.from_json(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"'), schema, _STRICT)
 
     def exact(record: Column, field: str) -> Column:
-        respelled = record[field].rlike(_RESPELLED_NUMBER)
-        return F.when(respelled, as_written[field]).otherwise(record[field]).alias(field)
+        value = record[field]
+        # The comparison spares ordinary text, which sorts after digits, the pattern match.
+        respelled = (value < "A") & value.rlike(_RESPELLED_NUMBER)
+        return F.when(respelled, as_written[field]).otherwise(value).alias(field)
 
     return let(
         parsed,
@@ -94,10 +96,11 @@ def member_types(text: Column) -> Column:
 
     def without_repeats(found: Column) -> Column:
         names = found["name"]
-        last_only = F.filter(
-            found,
-            lambda member, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), member["name"]),
-        )
+
+        def is_last(member: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), member["name"])
+
+        last_only = F.filter(found, is_last)
         return F.when(F.size(F.array_distinct(names)) == F.size(names), found).otherwise(last_only)
 
     return F.when(is_object(text), let(members, without_repeats))
@@ -109,16 +112,17 @@ def _parse_whole(
     """Parse a text that holds one JSON value and nothing else.
 
     ``from_json`` stops after the first value and ignores the rest. So the text is put in a list
-    before a marker that holds its hash, and is accepted only if that marker comes second and last.
+    before a marker, ``marker_json`` with the text's hash for ``%d``, and is accepted only if that
+    marker comes second and last.
     """
-    checksum = F.xxhash64(text)
-    listed = F.concat(F.lit('{"list":['), text, F.format_string(f",{marker_json}]}}", checksum))
+    checksum = F.xxhash64(text).cast("string")
+    opening, _, closing = f",{marker_json}]}}".rpartition("%d")
+    listed = F.concat(F.lit('{"list":['), text, F.lit(opening), checksum, F.lit(closing))
 
     def only_value(parsed: Column) -> Column:
         values = parsed["list"]
-        reached_end = read_marker(F.get(values, 1)) == checksum.cast("string")
-        is_whole = parsed["unparsed"].isNull() & (F.size(values) == 2) & reached_end
-        return F.when(is_whole, F.get(values, 0))
+        reached_end = (F.size(values) == 2) & (read_marker(F.get(values, 1)) == checksum)
+        return F.when(parsed["unparsed"].isNull() & reached_end, F.get(values, 0))
 
     schema = f"list array<{data_type}>, unparsed string"
     return let(F.from_json(listed, schema, _STRICT), only_value)

@@ -33,22 +33,24 @@ def rss_items(body: Column, fields: Sequence[str] = ARTICLE_FIELDS) -> Column:
     elements = {field: ELEMENT_OF_FIELD.get(field, field) for field in fields}
     children = ", ".join(f"{quoted(name)}: array<string>" for name in elements.values())
     channel = f"struct<item: array<struct<{children}>>>"
-    schema = f"rss array<struct<channel: array<{channel}>>>, unparsed string"
+    schema = f"_enclosing string, rss array<struct<channel: array<{channel}>>>, unparsed string"
 
-    # from_xml stops at the end of the root. Inside an outer element it reads the whole text.
+    # from_xml ignores the root's name and stops at its end. So an outer element is opened just
+    # before <rss>, if that is the root, and closed after the whole text.
     exact = _hide_other_cases(body, ["channel", "item", *elements.values()])
-    enclosed = F.concat(F.regexp_replace(exact, _BEFORE_ROOT, "$0<whole.text>"), F.lit("</whole.text>"))
+    opened = F.regexp_replace(exact, _BEFORE_ROOT, '$0<whole.text enclosing="yes">')
+    enclosed = F.concat(opened, F.lit("</whole.text>"))
 
     def article(item: Column) -> Column:
         return F.struct(*[F.get(item[name], 0).alias(field) for field, name in elements.items()])
 
     def items(parsed: Column) -> Column:
-        is_readable = parsed["unparsed"].isNull() & (F.size(parsed["rss"]) == 1)
-        channels = F.get(parsed["rss"], 0)["channel"]
-        return F.when(is_readable, F.transform(channel_items(channels), article))
+        has_one_root = parsed["_enclosing"].isNotNull() & (F.size(parsed["rss"]) == 1)
+        found = F.transform(channel_items(F.get(parsed["rss"], 0)["channel"]), article)
+        return F.when(parsed["unparsed"].isNull() & has_one_root, found)
 
-    has_rss_root = body.rlike(_BEFORE_ROOT) & body.rlike(_ROOT_END)
-    return F.when(has_rss_root, let(F.from_xml(enclosed, schema, XML_OPTIONS), items))
+    ends_with_root = body.endswith("</rss>") | body.endswith("</rss>\n") | body.rlike(_ROOT_END)
+    return F.when(ends_with_root, let(F.from_xml(enclosed, schema, XML_OPTIONS), items))
 
 
 def channel_items(channels: Column) -> Column:

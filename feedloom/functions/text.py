@@ -10,8 +10,6 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_text import to_json_object
-
 # Latin letters that Unicode does not decompose, and their usual ASCII spellings.
 _LIGATURES = {"ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE"}
 _STROKED = {"ø": "o", "Ø": "O", "ł": "l", "Ł": "L", "đ": "d", "Đ": "D"}
@@ -31,11 +29,12 @@ def is_blank(text: Column) -> Column:
 
 
 def digest(fields: Sequence[str]) -> Column:
-    """A SHA-256 of the fields, to compare versions without shuffling their text.
+    """A SHA-256 of text fields, to compare versions without shuffling their text.
 
     Null equals null and differs from the empty string.
     """
-    return F.unhex(F.sha2(to_json_object(fields), 256))
+    lengths = [F.coalesce(F.octet_length(field), F.lit(-1)).cast("string") for field in fields]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *fields), 256))
 
 
 def without_accents(text: Column) -> Column:

@@ -51,7 +51,8 @@ _SIGNS = {
 _ICU_TRANSFORM = "Any-Latin; Latin-ASCII; NFKD; Any-Latin; Latin-ASCII"
 _CHARACTERS_PER_CALL = 500
 _READING = re.compile(r"^\[(.+)\] > (.+);$", re.MULTILINE)
-_BETWEEN_HANZI = r"(\p{IsHan})(?=\p{IsHan})"
+# Noncharacters that enclose a syllable until the space between two adjacent ones is put in.
+_SYLLABLE_START, _SYLLABLE_END = "\ufdd0", "\ufdd1"
 
 
 def to_ascii(text: Column) -> Column:
@@ -61,15 +62,15 @@ def to_ascii(text: Column) -> Column:
     """
     spellings = _spellings()
 
+    def respell(one: str) -> str:
+        spelled = one.translate(spellings).replace(_SYLLABLE_END + _SYLLABLE_START, " ")
+        return spelled.encode("ascii", "ignore").decode("ascii")
+
     @F.pandas_udf("string")
-    def respell(texts: pd.Series) -> pd.Series:
-        return texts.map(
-            lambda one: one.translate(spellings).encode("ascii", "ignore").decode("ascii"),
-            na_action="ignore",
-        )
+    def transliterate(texts: pd.Series) -> pd.Series:
+        return texts.map(respell, na_action="ignore")
 
-    spaced = F.regexp_replace(text, _BETWEEN_HANZI, "$1 ")
-    return F.coalesce(respell(F.when(has_non_ascii(text), spaced)), text)
+    return F.coalesce(transliterate(F.when(has_non_ascii(text), text)), text)
 
 
 @cache
@@ -101,7 +102,7 @@ def _pinyin(icu) -> dict[str, str]:
     """Each hanzi's toneless syllable. Listing ICU's readings is far faster than applying them."""
     readings = _READING.findall(icu.getInstance("Han-Latin").toRules(False))
     return {
-        chr(code): _ascii_part(syllable)
+        chr(code): _SYLLABLE_START + _ascii_part(syllable) + _SYLLABLE_END
         for hanzi, syllable in readings
         for first, last in re.findall("(.)(?:-(.))?", hanzi)
         for code in range(ord(first), ord(last or first) + 1)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import utc_day
@@ -36,7 +36,7 @@ def labelled_articles(entries: DataFrame, feeds: DataFrame) -> DataFrame:
     )
     texts = entries.select("id", "title", "description", *ENTRY_ORDER)
     firsts = first_per_key(texts, ["id"], ENTRY_ORDER)
-    return firsts.join(known, "id", "left").select("id", "polled_at", "known_section", article_terms())
+    return firsts.select("id", "polled_at", article_terms()).join(known, "id", "left")
 
 
 def train_section_model(examples: DataFrame, path: str) -> None:
@@ -45,7 +45,7 @@ def train_section_model(examples: DataFrame, path: str) -> None:
     Complement naive Bayes (Rennie et al., ICML 2003) needs one pass over the examples and copes
     with sections of unequal size.
     """
-    labels = StringIndexer(inputCol="known_section", outputCol="label", stringOrderType="alphabetAsc")
+    labels = StringIndexer(inputCol="known_section", outputCol="label")
     stages = [labels, *tf_idf_stages(), NaiveBayes(modelType="complement")]
     Pipeline(stages=stages).fit(examples).save(path)
 
@@ -64,9 +64,8 @@ def section_classifier(
     """Train on the labelled articles first polled before a day; predict every article's section."""
     data = Dataset(spark, data_dir)
     is_training = F.col("known_section").isNotNull() & (utc_day(F.col("polled_at")) < train_before)
-    articles = materialize(
-        labelled_articles(data["feed_entries"], data["feeds"]).withColumn("is_training", is_training)
-    )
+    labelled = labelled_articles(data["feed_entries"], data["feeds"])
+    articles = materialize(labelled.withColumn("is_training", is_training))
     examples = articles.where("is_training")
     if examples.isEmpty():
         predicted = articles.withColumn("predicted_section", F.lit(None).cast("string"))

@@ -37,8 +37,8 @@ def discover_themes(articles: DataFrame, n_themes: int) -> DataFrame:
         if not telling.isEmpty():
             clusters = KMeans(k=n_themes, distanceMeasure="cosine", seed=_SEED).fit(telling)
             described = _describe(clusters, vectorizer.stages[0].vocabulary)
-            one_per_theme = F.broadcast(spark.createDataFrame(described, f"prediction int, {_THEMES}"))
-            assigned = clusters.transform(telling).join(one_per_theme, "prediction")
+            one_per_theme = spark.createDataFrame(described, f"prediction int, {_THEMES}")
+            assigned = clusters.transform(telling).join(F.broadcast(one_per_theme), "prediction")
             themed = assigned.select(themed.columns)
     return themed.unionByName(themeless.select("id", "title"), allowMissingColumns=True)
 
@@ -55,7 +55,7 @@ def _describe(clusters: KMeansModel, vocabulary: list[str]) -> pa.Table:
             {
                 "prediction": cluster,
                 "theme_no": theme_no,
-                "theme_terms": [vocabulary[term] for term in strongest if excess[cluster, term] > 0],
+                "theme_terms": [vocabulary[n] for n in strongest if excess[cluster, n] > 0],
                 "theme_size": int(sizes[cluster]),
             }
         )

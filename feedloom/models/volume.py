@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import utc_day
@@ -14,6 +14,8 @@ from feedloom.workspace import materialize
 
 # Each weekday's factor starts as if this many articles had come exactly as expected.
 _PRIOR_ARTICLES = 10
+# Sums of decimals, unlike those of doubles, do not depend on the order in which tasks finish.
+_EXACT = "decimal(28, 6)"
 
 
 def daily_arrivals(entries: DataFrame) -> DataFrame:
@@ -34,49 +36,50 @@ def forecast_arrivals(entries: DataFrame, first_day: date, n_days: int) -> DataF
     uses only polls before ``first_day``. A feed's very first day is left out of its mean, since
     that poll brings its whole backlog. A feed with no other day is taken to be a typical feed.
     """
-    day, start = F.col("day"), F.lit(first_day)
     arrivals = materialize(daily_arrivals(entries))
-    feeds = entries.groupBy("feed").agg(utc_day(F.min("polled_at")).alias("since"))
-    is_history = (day > F.col("since")) & (day < start)
-    by_weekday = [F.sum(F.when(is_history & (F.weekday(day) == n), F.col("n_new"))) for n in range(7)]
-    n_observed = F.datediff(start, "since") - 1
-    history = materialize(
-        feeds.where(F.col("since") < start)
-        .join(arrivals, "feed", "left")
-        .groupBy("feed", "since")
-        .agg(
-            F.array(*by_weekday).alias("by_weekday"),
-            F.try_divide(F.sum(F.when(is_history, F.col("n_new")).otherwise(0)), n_observed).alias("mean"),
-        )
-    )
-
-    days_since_weekday = F.pmod(F.weekday(start) - 1 - F.col("weekday"), 7)
-    n_such_days = F.floor((n_observed + 6 - days_since_weekday) / 7)
-    # A decimal sum does not depend on the order in which tasks finish.
-    expected = F.sum((F.col("mean") * n_such_days).cast("decimal(28, 6)")).cast("double")
-    factor = (F.zeroifnull(F.sum("n_new")) + _PRIOR_ARTICLES) / (F.zeroifnull(expected) + _PRIOR_ARTICLES)
-    seven_factors = (
-        history.select("since", "mean", F.posexplode("by_weekday").alias("weekday", "n_new"))
-        .groupBy("weekday")
-        .agg(factor.alias("factor"))
-    )
+    first_polls = entries.groupBy("feed").agg(utc_day(F.min("polled_at")).alias("since"))
+    feeds = first_polls.where(F.col("since") < first_day)
+    history = materialize(_observed_days(feeds, arrivals, last_day=first_day - timedelta(days=1)))
 
-    typical = history.agg(F.avg(F.log1p("mean").cast("decimal(28, 6)"))).scalar()
-    level = F.coalesce("mean", F.expm1(typical), F.lit(0.0))
-    horizon = F.sequence(start, F.lit(first_day + timedelta(days=n_days - 1)))
+    means = history.select("feed", "mean").distinct()
+    typical = means.agg(F.expm1(F.avg(F.log1p("mean").cast(_EXACT)))).scalar()
+    level = F.coalesce("mean", typical, F.lit(0.0)).alias("level")
+    horizon = F.lit([first_day + timedelta(days=ahead) for ahead in range(n_days)])
+    seven_factors = F.broadcast(_weekday_factors(history))
     return (
-        history.select("feed", level.alias("level"), F.explode(horizon).alias("day"))
-        .join(F.broadcast(seven_factors), F.weekday(day) == F.col("weekday"))
+        means.select("feed", level, F.explode(horizon).alias("day"))
+        .join(seven_factors, F.weekday("day") == F.col("weekday"), "left")
         .join(arrivals, ["feed", "day"], "left")
         .select(
             "feed",
-            day.alias("forecast_day"),
+            F.col("day").alias("forecast_day"),
             F.zeroifnull("n_new").alias("n_actual"),
-            (F.col("level") * F.col("factor")).alias("n_forecast"),
+            (F.col("level") * F.coalesce("factor", F.lit(1.0))).alias("n_forecast"),
         )
     )
 
 
+def _observed_days(feeds: DataFrame, arrivals: DataFrame, last_day: date) -> DataFrame:
+    """Each feed's days after its first, quiet ones included, with ``n_new`` and their ``mean``.
+
+    A feed without such a day gets one row of nulls.
+    """
+    days = F.when(F.col("since") < last_day, F.sequence(F.date_add("since", 1), F.lit(last_day)))
+    return (
+        feeds.select("feed", F.explode_outer(days).alias("day"))
+        .join(arrivals, ["feed", "day"], "left")
+        .withColumn("n_new", F.when(F.col("day").isNotNull(), F.zeroifnull("n_new")))
+        .withColumn("mean", F.avg("n_new").over(Window.partitionBy("feed")))
+    )
+
+
+def _weekday_factors(history: DataFrame) -> DataFrame:
+    """For each weekday, the articles that came over those that the feeds' means expected."""
+    came, expected = F.sum("n_new"), F.sum(F.col("mean").cast(_EXACT)).cast("double")
+    factor = (came + _PRIOR_ARTICLES) / (expected + _PRIOR_ARTICLES)
+    return history.groupBy(F.weekday("day").alias("weekday")).agg(factor.alias("factor"))
+
+
 def feed_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 1), n_days: int = 3
 ) -> DataFrame:

@@ -106,7 +106,8 @@ def _cursor_per_step(
         .withColumn("is_contested", F.count("*").over(copies) > 1)
     )
     contested = versions.where("is_contested")
-    counted = versions.select(*feed_step, F.when(F.col("is_last"), F.col("proposal")).alias("earned"))
+    if_last = F.when(F.col("is_last"), F.col("proposal"))
+    counted = versions.select(*feed_step, if_last.alias("earned"))
     while True:
         steps = counted.groupBy(*feed_step).agg(F.max("earned").alias("earned"))
         cursors = materialize(_running_cursor(materialize(steps), start, step))

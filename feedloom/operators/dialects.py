@@ -56,7 +56,8 @@ def _feed_items(body: Column, fields: Sequence[str]) -> Column:
         *[f"{quoted(name)}: array<string>" for name in elements],
     ]
     listed = f"array<struct<{', '.join(children)}>>"
-    schema = f"channel array<struct<item: {listed}>>, item {listed}, entry {listed}, unparsed string"
+    channels = f"array<struct<item: {listed}>>"
+    schema = f"channel {channels}, item {listed}, entry {listed}, unparsed string"
 
     def value(item: Column, field: str) -> Column:
         if field == "link":
@@ -66,10 +67,12 @@ def _feed_items(body: Column, fields: Sequence[str]) -> Column:
             return F.coalesce(item["_rdf:about"], text)
         return let(text, iso_to_rss_time) if field == "published" else text
 
+    def article(item: Column) -> Column:
+        return F.struct(*[value(item, field).alias(field) for field in fields])
+
     def items(root: Column) -> Column:
         found = F.coalesce(root["entry"], root["item"], rss.channel_items(root["channel"]))
-        articles = F.transform(found, lambda item: F.struct(*[value(item, f).alias(f) for f in fields]))
-        return F.when(root["unparsed"].isNull(), articles)
+        return F.when(root["unparsed"].isNull(), F.transform(found, article))
 
     parsed = F.from_xml(_without_atom_prefix(body), schema, rss.XML_OPTIONS)
     return F.when(body.rlike(_FEED_ROOT), let(parsed, items))

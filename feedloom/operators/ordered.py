@@ -122,7 +122,7 @@ def _carried_into_slices(
     hot_rows: DataFrame, position: Column, measures: dict[str, Running]
 ) -> DataFrame:
     summaries = hot_rows.groupBy("_key", "_slice").agg(
-        *[measure.summarize(measure.value, position).alias(name) for name, measure in measures.items()]
+        *[one.summarize(one.value, position).alias(name) for name, one in measures.items()]
     )
     earlier = _earlier_rows(["_key"], ["_slice"])
     return summaries.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.skew import salted_join
@@ -32,7 +32,8 @@ def overlapping_feeds(entries: DataFrame, min_shared: int) -> DataFrame:
     lists = held_back.groupBy("feed").agg(F.collect_list("id").alias("held"))
     profiles = sizes.join(lists, "feed", "left")
 
-    pairs = materialize(_count_pairs(materialize(shared.join(held_back, ["feed", "id"], "left_anti"))))
+    rare = materialize(shared.join(held_back, ["feed", "id"], "left_anti"))
+    pairs = materialize(_count_pairs(rare))
     described = pairs
     for side in "ab":
         profile = profiles.toDF(f"feed_{side}", f"n_{side}", f"held_{side}")
@@ -66,12 +67,13 @@ def _count_pairs(rare: DataFrame) -> DataFrame:
 def _add_held_back(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     """Look up the few ids that either feed of a pair held back in the other feed."""
 
-    def probes(ids, other_feed: str):
-        found = F.transform(ids, lambda one: F.struct(F.col(other_feed).alias("feed"), one.alias("id")))
-        return F.coalesce(found, F.array())
+    def probes(ids: Column, feed: str) -> Column:
+        asks = F.transform(ids, lambda one: F.struct(F.col(feed).alias("feed"), one.alias("id")))
+        return F.coalesce(asks, F.array())
 
-    both = F.concat(probes("held_a", "feed_b"), probes(F.array_except("held_b", "held_a"), "feed_a"))
-    asked = pairs.select(*_PAIR, "n_a", "n_b", "n_rare", F.inline_outer(both))
+    in_b = probes(F.col("held_a"), "feed_b")
+    in_a = probes(F.array_except("held_b", "held_a"), "feed_a")
+    asked = pairs.select(*_PAIR, "n_a", "n_b", "n_rare", F.inline_outer(F.concat(in_b, in_a)))
     return (
         salted_join(asked, shared, ["feed", "id"], "left")
         .groupBy(*_PAIR, "n_a", "n_b")

@@ -73,8 +73,9 @@ def trace_revisions(entries: DataFrame) -> DataFrame:
     """
     versions = entries.select("id", *ENTRY_ORDER, digest(CONTENT_FIELDS).alias("version"))
     with scratch(entries.sparkSession) as keep:
+        sightings = keep(last_in_poll(versions))
         compared = ordered.with_preceding(
-            keep(last_in_poll(versions)), ["id"], ENTRY_ORDER, previous=ordered.latest(F.col("version"))
+            sightings, ["id"], ENTRY_ORDER, previous=ordered.latest(F.col("version"))
         )
         begins = (~F.col("version").eqNullSafe(F.col("previous"))).cast("bigint").alias("begins")
         numbered = ordered.with_preceding(

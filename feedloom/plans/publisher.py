@@ -100,7 +100,9 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = trial_publisher(data, new_folder(spark, "publish"))
     publisher.run(data["feed_documents"])
     sent = publisher.topic.read().select(
-        header("fetch_id").cast("bigint").alias("fetch_id"), header("feed").alias("feed"), "msg_value"
+        header("fetch_id").cast("bigint").alias("fetch_id"),
+        header("feed").alias("feed"),
+        "msg_value",
     )
     return decode(salted_join(sent, publisher.cursors.read(), ["feed"], "left")).select(
         "fetch_id", "feed", *ARTICLE_FIELDS, F.col("cursor").alias("next_cursor")

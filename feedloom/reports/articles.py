@@ -68,15 +68,19 @@ def daily_section_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = (
         with_section(per_feed, data["feeds"], UNKNOWN_SECTION, keys_from=entries)
         .groupBy("id")
-        .agg(F.min("dating")["published_day"].alias("day"), F.collect_set(section).alias("sections"))
-        .where(F.col("day").isNotNull())
+        .agg(F.min("dating").alias("dating"), F.collect_set(section).alias("sections"))
+        .where(F.col("dating").isNotNull())
     )
     # Null stands for all days or all sections, so plain counts give the distinct totals too.
-    cells = articles.withColumn("published_day", F.explode(F.array("day", F.lit(None)))).withColumn(
-        "section_name", F.explode(F.array_append("sections", F.lit(None)))
+    days = F.array("dating.published_day", F.lit(None))
+    counts = (
+        articles.withColumn("published_day", F.explode(days))
+        .withColumn("section_name", F.explode(F.array_append("sections", F.lit(None))))
+        .groupBy(day, section)
+        .agg(F.count("*").alias("n"))
     )
-    counts = cells.groupBy(day, section).agg(F.count("*").alias("n"))
-    total_of_nothing = spark.range(1).toDF("n")
+    # Adding zero to the grand total makes sure of that row even without any article.
+    zero_total = spark.sql("SELECT 0L AS n")
     grain = (
         F.when(day.isNotNull() & section.isNotNull(), "day_section")
         .when(day.isNotNull(), "day")
@@ -84,7 +88,7 @@ def daily_section_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("total")
     )
     return (
-        counts.unionByName(total_of_nothing, allowMissingColumns=True)
+        counts.unionByName(zero_total, allowMissingColumns=True)
         .groupBy(day, section)
         .agg(F.sum("n").alias("n_articles"))
         .select(grain.alias("grain"), day, section, "n_articles")
@@ -96,7 +100,8 @@ def publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     entries = with_id(data["feed_entries"]).select("feed", "id", "published", *ENTRY_ORDER)
     seconds = F.unix_seconds("polled_at") - F.unix_seconds(publication_time(F.col("published")))
-    delays = first_per_key(entries, ["feed", "id"], ENTRY_ORDER).select("feed", seconds.alias("delay"))
+    firsts = first_per_key(entries, ["feed", "id"], ENTRY_ORDER)
+    delays = firsts.select("feed", seconds.alias("delay"))
 
     delay, n = F.col("delay"), F.col("n")
     n_counted = F.when(delay >= 0, n).otherwise(0)
@@ -133,9 +138,8 @@ def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     # Few ids collide, so they are found cheaply before anything is counted exactly.
     spread = linked.groupBy("id").agg((F.min("link") != F.max("link")).alias("collides"))
     colliding = materialize(spread.where("collides").select("id"))
-    uses = materialize(
-        salted_join(linked, colliding, ["id"], "left_semi").select("id", "link", "title", "feed").distinct()
-    )
+    affected = salted_join(linked, colliding, ["id"], "left_semi")
+    uses = materialize(affected.select("id", "link", "title", "feed").distinct())
     stored_links = stored.join(uses.select("link").distinct(), "link", "left_semi")
     stored_links = stored_links.select("link", F.lit(True).alias("is_stored")).distinct()
     unstored_link = F.when(F.col("is_stored").isNull(), F.col("link"))
@@ -145,7 +149,8 @@ def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("feed").alias("n_feeds"),
         F.count_distinct(unstored_link).alias("n_unstored_links"),
     )
-    return counts.join(stored.select("id", F.col("link").alias("stored_link")), "id", "left").select(
+    own_links = stored.select("id", F.col("link").alias("stored_link"))
+    return counts.join(own_links, "id", "left").select(
         "id", "n_links", "n_titles", "n_feeds", "stored_link", "n_unstored_links"
     )
 
@@ -160,10 +165,11 @@ def article_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = salted_join(linked, hubs.where(F.col("n_ids") > 1), ["link"])
     with scratch(spark) as keep:
         labels = connected_components(edges.select(F.col("id").alias("node"), "neighbour"), keep)
-        groups = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-        members = materialize(salted_join(labels, groups, ["label"]).withColumnRenamed("node", "id"))
-    return uses.select("id").distinct().join(members, "id", "left").select(
+        groups = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
+        members = materialize(salted_join(labels, groups, ["label"]).drop("label"))
+    ids = uses.select("id").distinct()
+    return ids.join(members, F.col("id") == F.col("node"), "left").select(
         "id",
         F.coalesce("lowest", "id").alias("group_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
+        F.coalesce("n", F.lit(1)).alias("group_size"),
     )

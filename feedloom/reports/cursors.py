@@ -70,7 +70,8 @@ def cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     saves = Dataset(spark, data_dir)["cursor_saves"].distinct()
     dated = saves.withColumn("day", iso_date(F.col("last_processed")))
     # Saves of the same instant are put in date order, so none of them looks back on a later date.
-    compared = ordered.with_preceding(dated, ["feed"], ["saved_at", "day"], best=ordered.greatest(day))
+    order = ["saved_at", "day"]
+    compared = ordered.with_preceding(dated, ["feed"], order, best=ordered.greatest(day))
     return compared.groupBy("feed").agg(
         F.count("*").alias("n_saves"),
         F.count_if(F.col("last_processed").isNotNull() & day.isNull()).alias("n_unreadable"),
@@ -83,12 +84,13 @@ def cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_newest_day_before(entries: DataFrame) -> DataFrame:
     """Distinct entries with ``newest_day``, their feed's latest one from earlier poll days."""
     poll_day = utc_day(F.col("polled_at")).alias("poll_day")
-    dated = with_published_day(with_id(entries))
-    dated = materialize(dated.select(*ENTRY_ORDER, "feed", "id", poll_day, "published_day").distinct())
+    columns = [*ENTRY_ORDER, "feed", "id", poll_day, "published_day"]
+    dated = materialize(with_published_day(with_id(entries)).select(columns).distinct())
+    days = dated.groupBy("feed", "poll_day").agg(F.max(credible_day("polled_at")).alias("newest"))
     # The window sees one row per day of a feed, however many entries the feed has.
-    earlier_days = Window.partitionBy("feed").orderBy("poll_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = dated.groupBy("feed", "poll_day").agg(F.max(credible_day("polled_at")).alias("newest_day"))
-    before = days.withColumn("newest_day", F.max("newest_day").over(earlier_days))
+    by_day = Window.partitionBy("feed").orderBy("poll_day")
+    newest_day = F.max("newest").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    before = days.select("feed", "poll_day", newest_day.alias("newest_day"))
     return salted_join(dated, before, ["feed", "poll_day"])
 
 

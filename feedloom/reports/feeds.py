@@ -45,13 +45,11 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_head_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publication time of each poll's first entry, or else the feed's previous value."""
     data = Dataset(spark, data_dir)
-    own_head = publication_time(F.col("published")).alias("own_head")
-    heads = data["feed_entries"].groupBy("poll_id").agg(F.min_by("published", "seq").alias("published"))
-    polls = materialize(
-        data["feed_polls"].join(heads, "poll_id", "left").select("feed", *_POLL_ORDER, own_head)
-    )
+    own_head = publication_time(F.min_by("published", "seq")).alias("own_head")
+    heads = data["feed_entries"].groupBy("poll_id").agg(own_head)
+    polls = data["feed_polls"].select("feed", *_POLL_ORDER).join(heads, "poll_id", "left")
     carried = ordered.with_preceding(
-        polls, ["feed"], _POLL_ORDER, earlier_head=ordered.latest(F.col("own_head"))
+        materialize(polls), ["feed"], _POLL_ORDER, earlier_head=ordered.latest(F.col("own_head"))
     )
     return carried.select(
         "poll_id",
@@ -135,7 +133,8 @@ def poll_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("poll_id").alias("compared_poll"),
         F.posexplode(F.array("poll_id", "previous_poll_id")).alias("side", "poll_id"),
     )
-    content = last_in_poll(entries.select(*ENTRY_KEY, "id", digest(CONTENT_FIELDS).alias("version")))
+    version = digest(CONTENT_FIELDS).alias("version")
+    content = last_in_poll(entries.select(*ENTRY_KEY, "id", version))
     now, before = F.col("now"), F.col("before")
     changes = (
         salted_join(content, sides, ["poll_id"], keys_from=entries)
@@ -158,9 +157,9 @@ def poll_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, how many entries have blank fields, bad dates or text outside ASCII."""
-    day = F.col("published_day")
+    day, texts = F.col("published_day"), ("id", "title", "link", "description")
     flaws = {
-        **{f"n_blank_{name}": is_blank(F.col(name)) for name in ("id", "title", "link", "description")},
+        **{f"n_blank_{name}": is_blank(F.col(name)) for name in texts},
         "n_undated": day.isNull(),
         "n_future": day > utc_day(F.col("polled_at")),
         "n_non_ascii": has_non_ascii(F.col("title")) | has_non_ascii(F.col("description")),

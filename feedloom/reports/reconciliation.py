@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators import offsets
@@ -38,12 +38,13 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(n_new > 0, F.col("first_kept")))["feed"].alias("first_feed"),
     )
 
-    def of_feed(name: str):
+    def of_feed(name: str) -> Column:
         return F.sum(F.when(F.col("is_feed_row"), F.col(name)))
 
     n_added = F.count_if(~F.col("is_feed_row"))
     return (
-        both.withColumns({"is_feed_row": F.col("feed").isNotNull(), "feed": F.coalesce("feed", "first_feed")})
+        both.withColumn("is_feed_row", F.col("feed").isNotNull())
+        .withColumn("feed", F.coalesce("feed", "first_feed"))
         .where(F.col("feed").isNotNull())
         .groupBy("feed")
         .agg(
@@ -129,10 +130,12 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         ~F.col("article_id").eqNullSafe(F.col("message_id")), "id_mismatch"
     )
     judged = salted_join(sends, messages, POSITION, "left", keys_from=acknowledged)
-    unreported = messages.join(acknowledged.select(*POSITION).distinct(), list(POSITION), "left_anti")
+    reported = acknowledged.select(*POSITION).distinct()
+    unreported = messages.join(reported, list(POSITION), "left_anti")
+    unreported = unreported.withColumn("problem", F.lit("unreported"))
     return (
         judged.withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
-        .unionByName(unreported.withColumn("problem", F.lit("unreported")), allowMissingColumns=True)
+        .unionByName(unreported, allowMissingColumns=True)
         .select("problem", *POSITION, "send_id", "article_id", "message_id")
     )

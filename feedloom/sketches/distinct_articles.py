@@ -32,14 +32,14 @@ class DailySketches:
 
     def estimates(self) -> DataFrame:
         """Per section and day with entries: that day's articles and those of the last seven."""
-        same_day = F.col("age") == 0
+        own_sketch = F.when(F.col("age") == 0, F.col("sketch"))
         return (
             self.table.read()
             .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
             .groupBy("section_name", F.date_add("poll_day", F.col("age")).alias("poll_day"))
             .agg(
-                F.bool_or(same_day).alias("was_polled"),
-                F.hll_sketch_estimate(F.hll_union_agg(F.when(same_day, F.col("sketch")))).alias("n_day"),
+                F.bool_or(own_sketch.isNotNull()).alias("was_polled"),
+                F.hll_sketch_estimate(F.hll_union_agg(own_sketch)).alias("n_day"),
                 F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_week"),
             )
             .where("was_polled")

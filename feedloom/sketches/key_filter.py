@@ -88,11 +88,11 @@ def _block(n_blocks: Column) -> Column:
 
 def _bits() -> dict[str, Column]:
     """The id's bit in each word. Six bits of a second hash choose each."""
-    choices = F.xxhash64(F.lit("bits"), "id")
-    one = F.lit(1).cast("bigint")
+    second_hash, one = F.xxhash64(F.lit("bits"), "id"), F.lit(1).cast("bigint")
+    places = [F.shiftright(second_hash, 6 * n).bitwiseAND(63) for n in range(len(_WORDS))]
     return {
-        word: F.call_function("shiftleft", one, F.shiftright(choices, 6 * n).bitwiseAND(63).cast("int"))
-        for n, word in enumerate(_WORDS)
+        word: F.call_function("shiftleft", one, place.cast("int"))
+        for word, place in zip(_WORDS, places)
     }
 
 

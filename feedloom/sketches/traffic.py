@@ -32,7 +32,8 @@ def approx_most_resent_ids(spark: SparkSession, data_dir: str, one_in: int = 100
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("n").alias("n_topic_messages"),
     )
-    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {one_in})")).alias("id", "n_estimate")
+    candidates = F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")
+    frequent = F.inline(candidates).alias("id", "n_estimate")
     estimate = F.col("n_estimate")
     return merged.select("topic", frequent, "n_topic_messages").where(
         (estimate > 1) & (estimate * one_in > F.col("n_topic_messages"))

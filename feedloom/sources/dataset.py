@@ -37,19 +37,14 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Parquet file or folder, and fail if a listed file vanishes before it is read.
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
+    """Stream a Parquet file or folder, and fail on a file that is gone or cannot be read.
 
-    By default a batch holds all files that have arrived, and jobs order the rows within it.
-    Set ``files_per_batch`` only if the files were written one after another in row order.
+    By default a batch holds all files that have arrived, and jobs order the rows within it. Pass
+    ``maxFilesPerTrigger`` only if the files were written one after another in row order.
     """
-    reader = spark.readStream.schema(schema).options(
-        ignoreMissingFiles=False, ignoreCorruptFiles=False
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    strict = {"ignoreMissingFiles": False, "ignoreCorruptFiles": False}
+    reader = spark.readStream.schema(schema).options(**strict, **options)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         folder, slash, name = path.rpartition("/")

@@ -48,7 +48,10 @@ class Table(ABC):
         Without an ``order``, rows of one key are taken to be copies.
         """
         incoming = rows.select(*map(quoted, dict.fromkeys([*self.columns, *order])))
-        firsts = first_per_key(incoming, self.key, order) if order else incoming.dropDuplicates(self.key)
+        if order:
+            firsts = first_per_key(incoming, self.key, order)
+        else:
+            firsts = incoming.dropDuplicates(self.key)
         # An anti join cannot broadcast its left side. The semi join can, if Spark finds the
         # incoming keys small enough, and then the table's keys are scanned but not shuffled.
         incoming_keys = rows.select(*self.key).distinct()

@@ -5,6 +5,7 @@ Both give messages the same columns, so that every job runs on either.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -12,11 +13,12 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom import files
 from feedloom.operators import ordered
 from feedloom.operators.skew import salted_join
-from feedloom.schemas import MESSAGES, PARTITION, POSITION
+from feedloom.schemas import MESSAGES, PARTITION
 from feedloom.sources.dataset import stream_parquet
-from feedloom.sources.tables import ParquetTable
+from feedloom.sources.tables import no_rows
 
 TOPIC_SCHEMA = f"{MESSAGES}, headers array<struct<key: string, value: binary>>"
 
@@ -47,7 +49,12 @@ def header(name: str) -> Column:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in a Parquet folder, with gapless offsets. There is one publisher at a time."""
+    """Messages in Parquet, one subfolder per publish, with gapless offsets.
+
+    There is one publisher at a time. A publish is written out of sight and then renamed, so a
+    stream never sees the later versions of a key without the earlier ones. On a store without
+    atomic renames, load after publishing rather than during it.
+    """
 
     spark: SparkSession
     path: str
@@ -76,16 +83,18 @@ class FolderTopic:
             numbered = salted_join(numbered, ends, PARTITION, "left", keys_from=placed)
             # A clock that was set back must not put new messages before older ones.
             offset, now = offset + F.zeroifnull("_end"), F.greatest(now, "_ended_at")
-        self._table().append(numbered.withColumns({"msg_offset": offset, "appended_at": now}))
+        stamped = numbered.withColumns({"msg_offset": offset, "appended_at": now})
+        subfolder = f"publish-{uuid.uuid4().hex}"
+        stamped.select(held.columns).write.parquet(f"{self.path}/_{subfolder}")
+        files.rename(self.spark, f"{self.path}/_{subfolder}", f"{self.path}/{subfolder}")
 
     def read(self) -> DataFrame:
-        return self._table().read()
+        if not files.exists(self.spark, self.path):
+            return no_rows(self.spark, TOPIC_SCHEMA)
+        return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, TOPIC_SCHEMA)
-
-    def _table(self) -> ParquetTable:
-        return ParquetTable(self.spark, self.path, TOPIC_SCHEMA, key=POSITION)
+        return stream_parquet(self.spark, self.path, TOPIC_SCHEMA, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

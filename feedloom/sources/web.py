@@ -40,7 +40,8 @@ def download(urls: DataFrame, timeout_seconds: float = 30, threads: int = 16) ->
             for batch in batches:
                 for start in range(0, len(batch), _BODIES_PER_BATCH):
                     addresses = batch["url"].iloc[start : start + _BODIES_PER_BATCH]
-                    yield pd.DataFrame(pool.map(fetch, addresses), columns=["url", "body", "failure"])
+                    answers = pool.map(fetch, addresses)
+                    yield pd.DataFrame(answers, columns=["url", "body", "failure"])
 
     # A list of addresses is tiny in bytes but slow to work through, so the width is explicit.
     addresses = urls.select("url").distinct().repartition(shuffle_width(urls))

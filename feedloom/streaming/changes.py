@@ -52,11 +52,10 @@ class ChangeFilter:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.progress = f"{folder}/progress"
-        self.last_versions = UpsertTable(
-            spark, f"{folder}/last_versions", "topic string, id string, version binary", self._ARTICLE
-        )
-        schema = f"{schemas.POSITIONS}, {schemas.ARTICLES}, change_kind string"
-        self.forwarded = UpsertTable(spark, f"{folder}/forwarded", schema, POSITION)
+        state = "topic string, id string, version binary"
+        self.last_versions = UpsertTable(spark, f"{folder}/last_versions", state, self._ARTICLE)
+        output = f"{schemas.POSITIONS}, {schemas.ARTICLES}, change_kind string"
+        self.forwarded = UpsertTable(spark, f"{folder}/forwarded", output, POSITION)
 
     def run(self, messages: DataFrame, every: str | None = None) -> None:
         articles = with_id(decode(messages)).select(
@@ -86,7 +85,8 @@ class ChangeFilter:
             )
             self.forwarded.upsert(changes, batch_id)
             versions = changes.select(*MESSAGE_ORDER, "id", "version")
-            self.last_versions.upsert(last_per_key(versions, self._ARTICLE, MESSAGE_ORDER), batch_id)
+            newest = last_per_key(versions, self._ARTICLE, MESSAGE_ORDER)
+            self.last_versions.upsert(newest, batch_id)
 
 
 def stream_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:

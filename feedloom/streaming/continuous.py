@@ -26,12 +26,15 @@ class ContinuousIngest:
     repeated after a crash meets the same cursors as the first time.
     """
 
-    def __init__(self, target: Table, quarantine: Quarantine, start: DataFrame, folder: str) -> None:
+    def __init__(
+        self, target: Table, quarantine: Quarantine, start: DataFrame, folder: str
+    ) -> None:
         self.target = target
         self.quarantine = quarantine
         self.start = start
         self.progress = f"{folder}/progress"
-        self.moved = UpsertTable(target.spark, f"{folder}/cursors", "feed string, cursor date", ["feed"])
+        schema = "feed string, cursor date"
+        self.moved = UpsertTable(target.spark, f"{folder}/cursors", schema, ["feed"])
 
     def run(self, documents: DataFrame, every: str | None = None) -> None:
         drain_batches(parse_rss(documents), self._ingest, self.progress, every)

@@ -146,7 +146,8 @@ class SilenceAlerts:
         self.alerts = UpsertTable(spark, f"{folder}/alerts", schema, ["feed", "silent_since"])
 
     def run(self, polls: DataFrame, every: str | None = None) -> None:
-        drain_batches(polls.select("feed", "polled_at", "failure"), self._watch, self.progress, every)
+        outcomes = polls.select("feed", "polled_at", "failure")
+        drain_batches(outcomes, self._watch, self.progress, every)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -167,7 +168,7 @@ class SilenceAlerts:
             )
             known = self.last_heard.read(batch_id)
             first_polls = slots.groupBy("feed").agg(F.min("first_poll").alias("heard_at"))
-            successes = slots.select("feed", F.explode(F.array_compact("successes")).alias("heard_at"))
+            successes = slots.select("feed", F.explode("successes").alias("heard_at")).dropna()
             heard = successes.unionByName(first_polls.join(known, "feed", "left_anti"))
 
             in_order = Window.partitionBy("feed").orderBy("heard_at")

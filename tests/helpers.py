@@ -51,7 +51,10 @@ def defined_result(data_dir: str, query: Callable) -> list[dict]:
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Iterable,
+    kind: str = "string",
 ) -> list:
     """Apply a column function to some values, keeping their order."""
     rows = spark.createDataFrame(list(enumerate(values)), f"n int, value {kind}")
@@ -69,7 +72,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict]) -
     wanted = Counter(map(_frozen, expected))
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:2]}; {len(missing)} missing, such as {missing[:2]}"
+        f"{len(extra)} unexpected rows, such as {extra[:2]}; "
+        f"{len(missing)} missing rows, such as {missing[:2]}"
     )
 
 

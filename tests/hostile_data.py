@@ -68,7 +68,9 @@ def rss_document(items: list[dict]) -> str:
         name = names.get(field, field)
         return "" if text is None else f"<{name}>{escape(text)}</{name}>"
 
-    listed = "".join(f"<item>{''.join(element(*pair) for pair in item.items())}</item>" for item in items)
+    listed = "".join(
+        f"<item>{''.join(element(*pair) for pair in item.items())}</item>" for item in items
+    )
     return f'<?xml version="1.0"?>\n<rss><channel><title>t</title>{listed}</channel></rss>\n'
 
 
@@ -94,7 +96,9 @@ class _Dice(random.Random):
         usual = {"title": "plain", "link": None, "published": None, "description": ""}
         varied = {
             "title": self.choice(TEXTS),
-            "link": self.choice([None, "", "", "", "", f"https://news.example/{self.randrange(200)}"]),
+            "link": self.choice(
+                [None, "", "", "", "", f"https://news.example/{self.randrange(200)}"]
+            ),
             "published": self.choice([f"{day:%a, %d %b %Y} {clock}"] * 30 + BAD_DATES),
             "description": self.choice(TEXTS),
         }
@@ -104,7 +108,12 @@ class _Dice(random.Random):
     def feeds(self) -> list[dict]:
         listed = [*zip(FEEDS, SECTIONS), ("never polled", "world")]
         return [
-            {"feed": feed, "url": f"https://{n // 2}.example", "topic": "news", "section_name": name}
+            {
+                "feed": feed,
+                "url": f"https://{n // 2}.example",
+                "topic": "news",
+                "section_name": name,
+            }
             for n, (feed, name) in enumerate(listed)
         ]
 
@@ -121,8 +130,19 @@ class _Dice(random.Random):
 
     def entries(self, polls: list[dict]) -> list[dict]:
         thumbnail = {"url": "https://img.example/1", "width": 320, "height": None}
-        media = [None, {"credit": "", "keywords": []}, {"keywords": ["é", None], "thumbnail": thumbnail}]
-        extras = [None, "", "{}", "[1]", '{"a":1} x', '{"a":{"b":1.50,"c":{}},"a_b": [ "x y", {} ]}']
+        media = [
+            None,
+            {"credit": "", "keywords": []},
+            {"keywords": ["é", None], "thumbnail": thumbnail},
+        ]
+        extras = [
+            None,
+            "",
+            "{}",
+            "[1]",
+            '{"a":1} x',
+            '{"a":{"b":1.50,"c":{}},"a_b": [ "x y", {} ]}',
+        ]
         dangling = {"poll_id": 999, "feed": "never listed", "polled_at": START}
         rows = []
         for poll in [*polls, dangling]:

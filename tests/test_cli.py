@@ -23,14 +23,22 @@ def run(spark, tmp_path):
 def feed(spark, tmp_path):
     document = tmp_path / "feed.xml"
     document.write_text(rss_document([{"id": "a", "title": "Café"}]), encoding="utf-8")
-    write_rows(tmp_path / "feeds" / "list.parquet", "feeds", [{"feed": "a", "url": document.as_uri()}])
+    write_rows(
+        tmp_path / "feeds" / "list.parquet", "feeds", [{"feed": "a", "url": document.as_uri()}]
+    )
     return document
 
 
 def test_daily_run_from_address_to_table(spark, run, feed, tmp_path):
     for _ in range(2):
-        run("daily-run", "feeds documents topic cursors target quarantine progress", "--normalize", "title")
-    assert spark.read.parquet(str(tmp_path / "target")).select("id", "title").collect() == [("a", "Cafe")]
+        run(
+            "daily-run",
+            "feeds documents topic cursors target quarantine progress",
+            "--normalize",
+            "title",
+        )
+    stored = spark.read.parquet(str(tmp_path / "target"))
+    assert stored.select("id", "title").collect() == [("a", "Cafe")]
 
 
 def test_separate_stages_into_a_database(spark, run, feed):
@@ -52,7 +60,9 @@ def test_upkeep_commands(spark, run, hostile_dir, tmp_path):
     run("widen", "target", *topic, "--add", "author")
     run("export", "target out")
 
-    assert "author" in spark.read.parquet(ParquetTable(spark, str(tmp_path / "target")).location).columns
+    assert "author" in spark.read.parquet(
+        ParquetTable(spark, str(tmp_path / "target")).location
+    ).columns
     [version] = (tmp_path / "out").iterdir()
     exported = {row["id"] for row in spark.read.json(str(version)).collect()}
     assert exported >= {entry["id"] for entry in brute_force.entries(hostile_dir)} - {None}

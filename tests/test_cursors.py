@@ -27,7 +27,10 @@ def test_future_dates_earn_no_cursor(spark):
     days = [("a", date(2024, 2, 27)), ("a", date(2024, 3, 1)), ("a", date(2024, 3, 2)), ("b", None)]
     rows = [(*day, utc(2024, 3, 1, 23, 59)) for day in days]
     dated = spark.createDataFrame(rows, "feed string, published_day date, seen_at timestamp")
-    assert dict(cursors.propose_cursors(dated, "seen_at").collect()) == {"a": date(2024, 2, 29), "b": None}
+    assert dict(cursors.propose_cursors(dated, "seen_at").collect()) == {
+        "a": date(2024, 2, 29),
+        "b": None,
+    }
 
 
 def test_the_store_never_goes_back(spark, tmp_path):

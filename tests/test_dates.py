@@ -38,14 +38,25 @@ def test_publication_time(spark):
 
 def test_days_and_hours_are_those_of_utc(spark):
     instants = [utc(2024, 6, 2, 23, 59, 59, 999999), utc(1969, 12, 31, 23, 59, 59, 500000)]
-    assert evaluate(spark, dates.utc_day, instants, "timestamp") == [date(2024, 6, 2), date(1969, 12, 31)]
+    assert evaluate(spark, dates.utc_day, instants, "timestamp") == [
+        date(2024, 6, 2),
+        date(1969, 12, 31),
+    ]
     hours = [utc(2024, 6, 2, 23), utc(1969, 12, 31, 23)]
     assert evaluate(spark, dates.utc_hour, instants, "timestamp") == hours
 
 
 def test_shift_date_text(spark):
     readable = {"2024-03-01": "2024-02-29", "2024-3-1": "2024-02-29", "0999-01-01": "0998-12-31"}
-    unreadable = ["2024-02-30", " 2024-03-01", "2024-03-01\n", "2024-03-01T00:00", "24-3-1", "", None]
+    unreadable = [
+        "2024-02-30",
+        " 2024-03-01",
+        "2024-03-01\n",
+        "2024-03-01T00:00",
+        "24-3-1",
+        "",
+        None,
+    ]
     found = evaluate(spark, lambda text: dates.shift_date_text(text, -1), [*readable, *unreadable])
     assert found == [*readable.values(), *[None] * len(unreadable)]
 

@@ -9,7 +9,9 @@ def ids(spark, *values):
 
 
 def test_the_whole_row_wins_with_its_nulls(spark):
-    rows = spark.createDataFrame([(0, "a", "x"), (1, "b", "y"), (2, "a", None)], "seq int, id string, t string")
+    rows = spark.createDataFrame(
+        [(0, "a", "x"), (1, "b", "y"), (2, "a", None)], "seq int, id string, t string"
+    )
     assert set(tuples(last_per_key(rows, ["id"], ["seq"]))) == {(2, "a", None), (1, "b", "y")}
     assert set(tuples(first_per_key(rows, ["id"], ["seq"]))) == {(0, "a", "x"), (1, "b", "y")}
     assert "partial_max_by" in physical_plan(last_per_key(rows, ["id"], ["seq"]))

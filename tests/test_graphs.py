@@ -22,7 +22,9 @@ def test_a_long_chain_needs_few_passes(spark):
             writes.append(rows)
             return materialize(rows)
 
-        labels = connected_components(spark.createDataFrame(edges, "node int, neighbour int"), counting)
+        labels = connected_components(
+            spark.createDataFrame(edges, "node int, neighbour int"), counting
+        )
         groups = defaultdict(list)
         for node, label in labels.collect():
             groups[label].append(node)
@@ -32,7 +34,9 @@ def test_a_long_chain_needs_few_passes(spark):
 
 def overlaps(spark, carried, min_shared):
     rows = [(feed, one) for feed, ids in carried.items() for one in [*ids, *ids, None]]
-    return tuples(overlapping_feeds(spark.createDataFrame(rows, "feed string, id string"), min_shared))
+    return tuples(
+        overlapping_feeds(spark.createDataFrame(rows, "feed string, id string"), min_shared)
+    )
 
 
 def all_pairs_overlaps(carried, min_shared):

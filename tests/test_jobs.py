@@ -31,7 +31,10 @@ def item(key, title, day):
 
 
 def documents(spark, day, *bodies):
-    rows = [(day * 10 + n, "a", "url", utc(2024, 6, day, 12), body, None) for n, body in enumerate(bodies)]
+    rows = [
+        (day * 10 + n, "a", "url", utc(2024, 6, day, 12), body, None)
+        for n, body in enumerate(bodies)
+    ]
     return spark.createDataFrame(rows, schemas.DOCUMENTS)
 
 
@@ -58,7 +61,9 @@ def test_two_days_of_overlapping_polls(spark, publisher, tmp_path):
     poll = [item("a", "v1", 2), item("a", "v2", 2), item("b", "v1", 3), item(None, "no id", 3)]
     # The cut-off second document is made up for the test.
     monday = documents(spark, 3, rss_document(poll), "<rss><chan")
-    assert run_daily(monday, publisher, target, progress) == (PublishReport(2, 1, 4, 2), LoadReport(2))
+    assert run_daily(monday, publisher, target, progress) == (
+        PublishReport(2, 1, 4, 2), LoadReport(2)
+    )
     assert publisher.cursors.read().collect() == [("a", date(2024, 6, 2))]
 
     run_daily(monday, publisher, target, progress)

@@ -79,7 +79,9 @@ def test_decoding_inverts_encoding(spark, articles):
 
 
 def test_nulls_are_written_and_the_first_field_is_the_key(spark):
-    [message] = records(encode(spark.createDataFrame([("é", None)], "v string, n string"), ["v", "n"]))
+    [message] = records(
+        encode(spark.createDataFrame([("é", None)], "v string, n string"), ["v", "n"])
+    )
     assert message["msg_key"] == "é".encode()
     assert json.loads(message["msg_value"]) == {"v": "é", "n": None}
 

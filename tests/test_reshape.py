@@ -48,7 +48,10 @@ def test_a_field_in_several_lists_appears_once(nested):
 
 
 def test_flatten_open_json(spark):
-    text = '{"a_b":1,"a":{"b":1.50,"B":null,"e":{}},"l":[ {"k" : "] x"}, [1e3] ],"\\u00e9":"\\"","t":true}'
+    text = (
+        '{"a_b":1,"a":{"b":1.50,"B":null,"e":{}},'
+        '"l":[ {"k" : "] x"}, [1e3] ],"\\u00e9":"\\"","t":true}'
+    )
     rows = spark.createDataFrame([(text,), ("[1]",), ('{"a":1} x',), (None,)], "x string")
     assert sorted(tuples(reshape.flatten_open(rows, "x")).elements()) == [
         ("x_a_B", "null", None),

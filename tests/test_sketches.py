@@ -23,7 +23,9 @@ from tests.hostile_data import write_tables
 def crowded_dir(spark, tmp_path_factory):
     """Far more distinct ids than any sketch has counters."""
     dice = random.Random(0)
-    ids = [f"once-{n}" for n in range(150_000)] + [f"often-{n}" for n in range(250) for _ in range(n)]
+    ids = [f"once-{n}" for n in range(150_000)] + [
+        f"often-{n}" for n in range(250) for _ in range(n)
+    ]
     dice.shuffle(ids)
     times = [utc(2024, 3, 1 + dice.randrange(9)) for _ in ids]
     payloads = [json.dumps({"id": one, "title": "x" * dice.randrange(300)}).encode() for one in ids]
@@ -53,7 +55,8 @@ def check_distinct_articles(spark, data_dir):
     for entry in table(data_dir, "feed_entries"):
         section = sections.get(entry["feed"])
         if entry["id"] is not None:
-            seen["unknown" if section is None else section, entry["polled_at"].date()].add(entry["id"])
+            day = entry["polled_at"].date()
+            seen["unknown" if section is None else section, day].add(entry["id"])
     estimates = approx_distinct_articles(spark, data_dir).collect()
     assert sorted(row[:2] for row in estimates) == sorted(seen)
     for section, day, n_day, n_week in estimates:
@@ -87,8 +90,12 @@ def check_message_sizes(spark, data_dir):
     groups = defaultdict(list)
     for message in table(data_dir, "topic_messages"):
         if message["msg_value"] is not None:
-            groups[message["topic"], message["appended_at"].date()].append(len(message["msg_value"]))
-    for topic, day, n, total, largest, *quantiles in approx_message_sizes(spark, data_dir).collect():
+            groups[message["topic"], message["appended_at"].date()].append(
+                len(message["msg_value"])
+            )
+    for topic, day, n, total, largest, *quantiles in approx_message_sizes(
+        spark, data_dir
+    ).collect():
         sizes = sorted(groups.pop((topic, day)))
         assert (n, total, largest) == (len(sizes), sum(sizes), sizes[-1])
         assert quantiles == sorted(quantiles)
@@ -120,7 +127,9 @@ def test_a_key_filter_grows_without_losing_ids_or_precision(spark, tmp_path):
         key_filter = KeyFilter(spark, str(tmp_path))
         key_filter.add(ids(n_stored, n_stored + n_new))
         n_stored += n_new
-        size = sum(file.stat().st_size for file in Path(key_filter.blocks.location).glob("*.parquet"))
+        size = sum(
+            file.stat().st_size for file in Path(key_filter.blocks.location).glob("*.parquet")
+        )
         assert size <= 4 * n_stored + 64 * 1024
     assert key_filter.probe(ids(0, n_stored)).where("NOT maybe_stored").isEmpty()
     assert key_filter.probe(ids(-50_000, 0)).where("maybe_stored").count() < 500

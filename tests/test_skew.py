@@ -37,7 +37,12 @@ def largest_task_share(rows, computed):
 def random_rows(spark, keys):
     dice = random.Random(3)
     rows = [
-        (dice.choice(keys), dice.choice([None, 1, 2, 3]), n, dice.choice([None] * 5 + [dice.randrange(99)]))
+        (
+            dice.choice(keys),
+            dice.choice([None, 1, 2, 3]),
+            n,
+            dice.choice([None] * 5 + [dice.randrange(99)]),
+        )
         for n in range(900)
     ]
     return spark.createDataFrame(rows, "key string, time int, n int, value int")
@@ -46,8 +51,12 @@ def random_rows(spark, keys):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, without_broadcast, how):
     rows = random_rows(spark, ["hot"] * 9 + ["unmatched"] * 6 + [None] * 6 + list("abcdef"))
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, x int")
-    assert_same_rows(salted_join(rows, lookup, ["key"], how), records(rows.join(lookup, "key", how)))
+    lookup = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, x int"
+    )
+    assert_same_rows(
+        salted_join(rows, lookup, ["key"], how), records(rows.join(lookup, "key", how))
+    )
 
 
 def test_salted_join_spreads_even_identical_rows(spark, uncoalesced, skewed):
@@ -74,10 +83,14 @@ def test_even_keys_are_not_hot(skewed):
     assert hot_key_test(skewed.where("false"), ["key"]) is None
 
 
-@pytest.mark.parametrize("keys", [["hot"] * 9 + [None] * 6 + list("abcdef"), list(map(str, range(40)))])
+@pytest.mark.parametrize(
+    "keys", [["hot"] * 9 + [None] * 6 + list("abcdef"), list(map(str, range(40)))]
+)
 def test_running_values_equal_a_plain_window(spark, keys):
     rows, value = random_rows(spark, keys), F.col("value")
-    earlier = Window.partitionBy("key").orderBy("time", "n").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("key").orderBy("time", "n").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     expected = rows.select(
         "*",
         F.zeroifnull(F.sum(value).over(earlier)).alias("total"),
@@ -96,6 +109,8 @@ def test_running_values_equal_a_plain_window(spark, keys):
 
 
 def test_running_values_spread_a_hot_key(uncoalesced, skewed):
-    counted = ordered.with_preceding(skewed, ["key"], ["time", "id"], n_before=ordered.total(F.lit(1)))
+    counted = ordered.with_preceding(
+        skewed, ["key"], ["time", "id"], n_before=ordered.total(F.lit(1))
+    )
     assert largest_task_share(counted, "n_before") < 0.25
     assert counted.where("key = -1 AND n_before * 2 <> id").isEmpty()

@@ -25,7 +25,9 @@ class Lots:
 
     def __init__(self, spark, rows, name, folder, order=()):
         self.spark, self.name, self.folder = spark, name, folder / name
-        self.rows = sorted(rows, key=itemgetter(*order)) if order else random.Random(0).sample(rows, len(rows))
+        self.rows = sorted(rows, key=itemgetter(*order)) if order else random.Random(0).sample(
+            rows, len(rows)
+        )
         self.folder.mkdir()
 
     def deliver(self, *numbers):
@@ -36,7 +38,9 @@ class Lots:
             os.utime(path, (1_700_000_000 + number,) * 2)
 
     def stream(self):
-        return stream_parquet(self.spark, str(self.folder), TABLE_SCHEMAS[self.name], files_per_batch=1)
+        return stream_parquet(
+            self.spark, str(self.folder), TABLE_SCHEMAS[self.name], maxFilesPerTrigger=1
+        )
 
 
 def forget_last_commit(progress):
@@ -104,7 +108,12 @@ def test_continuous_ingest(spark, hostile_dir, lots_of, quarantine, tmp_path):
 def test_delivery_monitor(spark, hostile_dir, lots_of, tmp_path, ahead):
     sides = [lots_of("send_reports", ["sent_at"]), lots_of("topic_messages", ["appended_at"])]
     monitor = delivery.DeliveryMonitor(spark, str(tmp_path / "job"))
-    for side, numbers in [(ahead, [0, 1]), (1 - ahead, [0]), (ahead, [2, 3]), (1 - ahead, [1, 2, 3])]:
+    for side, numbers in [
+        (ahead, [0, 1]),
+        (1 - ahead, [0]),
+        (ahead, [2, 3]),
+        (1 - ahead, [1, 2, 3]),
+    ]:
         sides[side].deliver(*numbers)
         monitor.run(*[lots.stream() for lots in sides])
     assert_same_rows(monitor.read(), defined_result(hostile_dir, delivery.stream_delivery_latency))
@@ -133,4 +142,6 @@ def test_a_late_report_joins_two_runs(spark, tmp_path):
         lots.deliver(*numbers)
         monitor.run(lots.stream())
         runs = records(monitor.read())
-        assert sorted((run["started_at"].minute, run["ended_at"].minute) for run in runs) == expected
+        assert sorted(
+            (run["started_at"].minute, run["ended_at"].minute) for run in runs
+        ) == expected

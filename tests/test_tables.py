@@ -88,7 +88,9 @@ def test_the_database_refuses_repeated_and_null_keys(spark, database, key):
 
 
 def test_postgresql_statement(spark):
-    table = DatabaseTable(spark, "jdbc:postgresql://db.example/news", "news.articles", ["id", 'a"b'])
+    table = DatabaseTable(
+        spark, "jdbc:postgresql://db.example/news", "news.articles", ["id", 'a"b']
+    )
     assert table.ddl() == 'CREATE TABLE news.articles ("id" text PRIMARY KEY, "a""b" text)'
     with pytest.raises(ValueError):
         DatabaseTable(spark, table.url, "articles; --")

@@ -45,7 +45,8 @@ def test_without_accents_leaves_other_scripts(spark):
 
 
 def test_is_blank(spark):
-    assert evaluate(spark, is_blank, [None, "", " \t\r\n", "\xa0", " a"]) == [True] * 3 + [False] * 2
+    blank, filled = [None, "", " \t\r\n"], ["\xa0", " a"]
+    assert evaluate(spark, is_blank, blank + filled) == [True, True, True, False, False]
 
 
 def test_digest_tells_null_empty_and_shifted_text_apart(spark):

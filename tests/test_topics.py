@@ -6,7 +6,9 @@ from tests.helpers import records, utc
 
 
 def messages(spark, numbers):
-    rows = [(n, None if n % 4 == 0 else b"hot" if n % 2 else str(n).encode(), b"{}") for n in numbers]
+    rows = [
+        (n, None if n % 4 == 0 else b"hot" if n % 2 else str(n).encode(), b"{}") for n in numbers
+    ]
     return spark.createDataFrame(rows, "n int, msg_key binary, msg_value binary").repartition(5)
 
 
@@ -17,7 +19,9 @@ def test_offsets_go_on_without_gaps_and_in_order(spark, tmp_path):
 
     held = records(topic.read().withColumn("n", header("n").cast("int")).orderBy("n"))
     assert [row["n"] for row in held] == list(range(300))
-    assert len({(row["topic"], row["partition_no"]) for row in held if row["msg_key"] == b"hot"}) == 1
+    assert len(
+        {(row["topic"], row["partition_no"]) for row in held if row["msg_key"] == b"hot"}
+    ) == 1
     for partition_no in range(3):
         rows = [row for row in held if row["partition_no"] == partition_no]
         assert [row["msg_offset"] for row in rows] == list(range(len(rows)))
@@ -35,8 +39,9 @@ def test_kafka_records_of_a_key_leave_one_task_in_order(spark):
 def test_kafka_rows_get_the_columns_of_a_folder_topic(spark, tmp_path):
     connector_rows = spark.createDataFrame(
         [(b"k", b"v", "news", 1, 2**40, utc(2024, 1, 1), 0, [("feed", b"a")])],
-        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
-        "timestampType int, headers array<struct<key: string, value: binary>>",
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int, "
+        "headers array<struct<key: string, value: binary>>",
     )
     converted = topics.from_kafka_records(connector_rows)
     assert converted.dtypes == FolderTopic(spark, str(tmp_path)).read().dtypes
@@ -45,7 +50,10 @@ def test_kafka_rows_get_the_columns_of_a_folder_topic(spark, tmp_path):
 
 def test_kafka_reads_from_the_start_and_fails_on_loss_unless_told_otherwise(spark):
     strict = KafkaTopic(spark, "broker.example:9092", "news")
-    assert strict.read_options.items() >= {"startingOffsets": "earliest", "failOnDataLoss": "true"}.items()
+    assert strict.read_options.items() >= {
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+    }.items()
     assert strict.write_options["kafka.acks"] == "all"
     lenient = KafkaTopic(spark, strict.servers, "news", {"failOnDataLoss": "false"})
     assert lenient.read_options["failOnDataLoss"] == "false"
