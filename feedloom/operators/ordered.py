@@ -13,9 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedloom.operators.skew import hot_key_test, shuffle_width
-
-_SLICES_PER_TASK = 4
+from feedloom.operators.skew import PARTS_PER_TASK, parts_per_key, shuffle_width
 
 
 @dataclass(frozen=True)
@@ -65,8 +63,8 @@ def with_preceding(
 
     The key and order columns are read several times, so materialize costly input first.
     """
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    parts = parts_per_key(rows, keys)
+    if parts is None:
         earlier = _earlier_rows(keys, order)
         return rows.withColumns(
             {
@@ -76,7 +74,7 @@ def with_preceding(
         )
 
     keyed = rows.withColumn("_key", F.struct(*keys))
-    position = F.struct(*order)
+    is_hot, position = parts > 1, F.struct(*order)
     sliced = _with_slice(keyed, is_hot, position)
     carried = _carried_into_slices(sliced.where(is_hot), position, measures)
     earlier = _earlier_rows([*keys, "_slice"], order)
@@ -99,7 +97,7 @@ def _with_slice(rows: DataFrame, is_hot: Column, position: Column) -> DataFrame:
     """Number consecutive slices of each hot key from 0. Other keys are one slice."""
     # Rows picked by hash serve as cut points, so slices are even however the positions cluster.
     # There are at most n_cuts of them, which bounds this broadcast and that of the summaries.
-    n_cuts = _SLICES_PER_TASK * shuffle_width(rows) - 1
+    n_cuts = PARTS_PER_TASK * shuffle_width(rows) - 1
     draw = F.xxhash64("_key", position)
     cuts = (
         rows.where(is_hot)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Parts land on tasks by hash, so they are made smaller than a task's share to even out.
+PARTS_PER_TASK = 4
+
 _JOINS_THAT_ALLOW_COPIES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -15,18 +20,24 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the keys that outweigh a whole shuffle task, or None if no key does.
+def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to split a row's key: 1 unless it is hot. None if no key is hot.
 
-    This runs one counting job over the key columns. Fewer than ``width`` keys can each hold
-    more than ``1 / width`` of the rows, so the list of their hashes is small for any input.
+    A key is hot if it outweighs a whole shuffle task. Finding out takes one counting job over
+    the key columns. Fewer than ``width`` keys can each hold more than ``1 / width`` of the rows,
+    and their parts follow their shares, so both are bounded by the width for any input.
     """
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("key_hash")).count()
-    n_rows = counts.agg(F.sum("count")).scalar()
-    hot = counts.where(F.col("count") * shuffle_width(rows) > n_rows).collect()
-    hashes = sorted(row["key_hash"] for row in hot if row["count"] > 1)
-    return key_hash.isin(hashes) if hashes else None
+    tasks_filled = F.col("count") * shuffle_width(rows) / counts.agg(F.sum("count")).scalar()
+    hot = counts.where((F.col("count") > 1) & (tasks_filled > 1)).select("key_hash", tasks_filled)
+
+    # Powers of two keep the expression to a few set lookups, however many keys are hot.
+    hashes_by_parts = defaultdict(list)
+    for one_hash, n_tasks in sorted(hot.collect()):
+        hashes_by_parts[2 ** math.ceil(math.log2(n_tasks * PARTS_PER_TASK))].append(one_hash)
+    cases = [F.when(key_hash.isin(hashes), parts) for parts, hashes in hashes_by_parts.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
 def salted_join(
@@ -37,7 +48,7 @@ def salted_join(
     *,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(lookup, on, how)``, with every hot key of ``rows`` spread over all tasks.
+    """``rows.join(lookup, on, how)``, with every hot key of ``rows`` spread over many tasks.
 
     Only the lookup rows of hot keys are copied. Nothing is hinted: Spark still broadcasts a
     lookup that passes its size check and shuffles any other. The key columns must have the same
@@ -48,14 +59,12 @@ def salted_join(
         raise ValueError(f"A salted join is one of {_JOINS_THAT_ALLOW_COPIES}, not {how!r}.")
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"The key columns {list(on)} differ in type between the two sides.")
-    is_hot = hot_key_test(rows if keys_from is None else keys_from, on)
-    if is_hot is None:
+    parts = parts_per_key(rows if keys_from is None else keys_from, on)
+    if parts is None:
         return rows.join(lookup, list(on), how)
 
     # The input partition separates even identical rows, and unlike a random number it is the
     # same when a lost task runs again.
-    width = shuffle_width(rows)
-    salt = F.when(is_hot, F.spark_partition_id() % width).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
-    copies = lookup.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % parts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")

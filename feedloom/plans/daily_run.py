@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-import time
 from collections.abc import Callable
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators.entries import last_in_poll
 from feedloom.operators.reshape import ColumnSpec
 from feedloom.plans.publisher import Publisher, PublishReport, publish_entries, trial_publisher
+from feedloom.retry import with_retries
 from feedloom.schemas import ENTRY_ORDER, quoted, text_schema
 from feedloom.sources.dataset import Dataset
 from feedloom.sources.quarantine import Quarantine
@@ -20,21 +18,6 @@ from feedloom.sources.topics import FolderTopic, Topic
 from feedloom.streaming.loader import Loader, LoadReport
 from feedloom.workspace import new_folder, scratch
 
-log = logging.getLogger(__name__)
-
-Result = TypeVar("Result")
-
-
-def with_retries(stage: Callable[[], Result], retries: int = 1, delay_seconds: float = 5) -> Result:
-    """Run a stage that is safe to repeat, again after a pause if it fails."""
-    for _ in range(retries):
-        try:
-            return stage()
-        except Exception:
-            log.warning("The stage failed; trying again in %s s", delay_seconds, exc_info=True)
-            time.sleep(delay_seconds)
-    return stage()
-
 
 def run_daily(
     documents: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -104,7 +105,7 @@ class ParquetTable(Table):
         return self._own_columns(self.written().unionByName(self.base, allowMissingColumns=True))
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._own_columns(rows)).mode("append").save(self.location)
+        _appending(self._writer(self._own_columns(rows))).save(self.location)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once. They may add columns but not lose any."""
@@ -152,4 +153,14 @@ class BucketedTable(Table):
     def append(self, rows: DataFrame) -> None:
         one_task_per_bucket = self._own_columns(rows).repartition(self.buckets, *self.key)
         writer = one_task_per_bucket.write.bucketBy(self.buckets, *self.key).sortBy(*self.key)
-        writer.saveAsTable(self.name, format="parquet", mode="append")
+        _appending(writer).saveAsTable(self.name, format="parquet")
+
+
+def _appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append through a staging folder that no other job has used.
+
+    All jobs stage under attempt 0 by default. The finished tasks of a job that was killed would
+    then be committed by the next job, which has just written the same rows again.
+    """
+    attempt = secrets.randbelow(2**31)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)

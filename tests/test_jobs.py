@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from feedloom import schemas
 from feedloom.operators.reshape import ColumnSpec
 from feedloom.plans import upkeep
-from feedloom.plans.daily_run import run_daily, with_retries
+from feedloom.plans.daily_run import run_daily
 from feedloom.plans.drills import DrillOutage, FailingTopic
 from feedloom.plans.history import PollHistory
 from feedloom.plans.publisher import Publisher, PublishReport
 from feedloom.plans.recovery import redrive
+from feedloom.retry import with_retries
 from feedloom.sources.cursor_store import CursorStore
 from feedloom.sources.dataset import Dataset
 from feedloom.sources.tables import ParquetTable

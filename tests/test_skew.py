@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedloom.operators import ordered
-from feedloom.operators.skew import hot_key_test, salted_join
+from feedloom.operators.skew import PARTS_PER_TASK, parts_per_key, salted_join, shuffle_width
 from tests.helpers import assert_same_rows, physical_plan, records
 
 N_ROWS = 60_000
@@ -78,9 +78,15 @@ def test_salted_join_refuses_what_salt_would_spoil(skewed):
         salted_join(skewed, skewed.select(F.col("key").cast("int")), ["key"])
 
 
+def test_copies_of_the_lookup_are_bounded_by_the_shuffle_width(spark):
+    all_hot = spark.range(700).select((F.col("id") % 7).alias("key"))
+    [n_copies] = all_hot.distinct().agg(F.sum(parts_per_key(all_hot, ["key"]))).first()
+    assert 7 < n_copies <= 2 * PARTS_PER_TASK * shuffle_width(all_hot)
+
+
 def test_even_keys_are_not_hot(skewed):
-    assert hot_key_test(skewed, ["id"]) is None
-    assert hot_key_test(skewed.where("false"), ["key"]) is None
+    assert parts_per_key(skewed, ["id"]) is None
+    assert parts_per_key(skewed.where("false"), ["key"]) is None
 
 
 @pytest.mark.parametrize(

@@ -41,6 +41,14 @@ def test_a_base_is_read_but_not_copied(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).select("id").collect() == [("b",)]
 
 
+def test_task_output_left_by_a_killed_job_is_not_committed_by_the_next(spark, tmp_path):
+    rows = articles(spark, ("a", "v1")).drop("n")
+    rows.write.parquet(str(tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"))
+    table = ParquetTable(spark, str(tmp_path))
+    table.append_new(rows)
+    assert titles(table) == [("a", "v1")]
+
+
 def test_a_replacement_that_stops_halfway_leaves_the_old_table(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path))
     table.append(articles(spark, ("a", "v1"), ("b", "v1")))
@@ -87,6 +95,24 @@ def test_the_database_refuses_repeated_and_null_keys(spark, database, key):
     assert titles(database) == [("a", "v1")]
 
 
+@pytest.mark.parametrize("key", ["a", None])
+def test_a_bulk_load_with_bad_keys_writes_nothing(spark, database, key):
+    with pytest.raises(ValueError, match="duplicate_key|null_key"):
+        database.bulk_load(articles(spark, ("a", "v1"), ("b", "v1"), (key, "v2")))
+    assert not database.exists()
+
+
+def test_a_task_that_is_lost_after_its_commit_does_not_fail_the_load(spark, database, monkeypatch):
+    def commit_and_run_again(rows):
+        monkeypatch.undo()
+        for _attempt in range(2):
+            database.append(articles(spark, ("a", "v1")))
+
+    monkeypatch.setattr(database, "append", commit_and_run_again)
+    database.append_new(articles(spark, ("a", "v1"), ("b", "v1")))
+    assert titles(database) == [("a", "v1"), ("b", "v1")]
+
+
 def test_postgresql_statement(spark):
     table = DatabaseTable(
         spark, "jdbc:postgresql://db.example/news", "news.articles", ["id", 'a"b']
