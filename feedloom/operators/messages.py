@@ -28,6 +28,8 @@ def decode(messages: DataFrame, fields: Sequence[str] = ARTICLE_FIELDS) -> DataF
     Only one strict JSON object in UTF-8 is ok. Other messages get null fields and never fail
     the job.
     """
+    if taken := set(fields) & {*messages.columns, "outcome"}:
+        raise ValueError(f"The fields {sorted(taken)} clash with columns of the messages.")
     record = json_text.object_fields(json_text.utf8_text(F.col("msg_value")), fields)
     outcome = (
         F.when(F.col("_record").isNotNull(), "ok")

@@ -17,10 +17,11 @@ _RANK_ACCURACY = 2000
 
 
 def approx_most_resent_ids(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
-    """The resent ids that make up more than one in ``one_in`` of a topic's messages.
+    """The articles that flood each topic with resends, with estimated counts.
 
-    All of those are reported, and none with less than half that share. A count is too high by
-    less than a quarter of the threshold, and exact while a topic has few distinct ids.
+    Every resent id with more than one in ``one_in`` of a topic's messages is reported, and none
+    with less than half that share. A count is too high by less than a quarter of the threshold,
+    and exact while a topic has few distinct ids.
     """
     ids = with_id(decode(Dataset(spark, data_dir)["topic_messages"], ["id"]))
     # A frequent-items sketch with m counters is off by at most 3.5 / m of its input.

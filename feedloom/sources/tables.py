@@ -122,11 +122,9 @@ class ParquetTable(Table):
         return self.columns + self.spark.read.parquet(location).columns
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self.partition_by:
-            return rows.write.format("parquet")
-        # Rebalancing gathers each folder's rows into few files, and splits an oversized folder.
-        gathered = rows.hint("rebalance", *self.partition_by)
-        return gathered.write.format("parquet").partitionBy(*self.partition_by)
+        # A load touches few folders, so rows are not shuffled by folder: one may hold most of them.
+        writer = rows.write.format("parquet")
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
 
 class BucketedTable(Table):

@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -86,6 +87,11 @@ def test_nulls_are_written_and_the_first_field_is_the_key(spark):
     assert json.loads(message["msg_value"]) == {"v": "é", "n": None}
 
 
+def test_a_field_may_not_hide_a_column_of_the_message(spark):
+    with pytest.raises(ValueError, match="msg_value"):
+        decode(messages_of(spark, []), ["id", "msg_value"])
+
+
 def test_a_filter_does_not_parse_again(spark):
     messages = decode(messages_of(spark, ["{}"]))
     filtered = messages.where("id IS NOT NULL AND outcome = 'ok'")
