@@ -44,3 +44,8 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not store.exists(location):
         return []
     return [status.getPath().getName() for status in store.listStatus(location)]
+
+
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """The names under a folder that Spark would read as data."""
+    return [name for name in child_names(spark, path) if not name.startswith(("_", "."))]

@@ -73,15 +73,18 @@ def string_content(text: Column) -> Column:
 
 def array_objects(text: Column) -> Column:
     """For a text that is exactly one JSON array: each object's JSON, null for other elements."""
-    # Elements are written anew when they are taken apart, so numbers travel as marked strings.
-    marked = F.regexp_replace(_tag_strings(text), _UP_TO_NEXT_NUMBER, '$1"n$2"')
-    elements = _parse_whole(marked, "array<string>", "[%d]", lambda marker: F.get(marker, 0))
+
+    def elements(array: Column) -> Column:
+        return _parse_whole(array, "array<string>", "[%d]", lambda marker: F.get(marker, 0))
 
     def unmarked_object(element: Column) -> Column:
         unmarked = F.regexp_replace(element, f'"n([^"]*+)"|(")s({_STRING_CONTENT}")', "$1$2$3")
         return F.when(element.startswith("{"), unmarked)
 
-    return F.when(text.rlike(r"\A\s*\["), F.transform(elements, unmarked_object))
+    # Elements are written anew when they are taken apart, so numbers travel as marked strings.
+    marked = F.regexp_replace(_tag_strings(text), _UP_TO_NEXT_NUMBER, '$1"n$2"')
+    is_array = text.rlike(r"\A\s*\[") & elements(text).isNotNull()
+    return F.when(is_array, F.transform(elements(marked), unmarked_object))
 
 
 def member_types(text: Column) -> Column:

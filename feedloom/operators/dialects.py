@@ -30,8 +30,9 @@ _ATOM_PREFIX = rss.PROLOG + r"<([\w-]+:)feed[\s/>]"
 def parse_any_dialect(documents: DataFrame, fields: Sequence[str] = ARTICLE_FIELDS) -> DataFrame:
     """Add ``items`` as ``parse_rss`` does, for any dialect. ``body`` may be text or bytes.
 
-    ISO times are respelled the RSS way, so cursors work on every dialect. Spark parses all
-    documents; only those that are not UTF-8 or not well-formed pass through Python first.
+    The ISO times of Atom and RSS 1.0 are respelled the RSS 2.0 way, so cursors work on every
+    dialect. Spark parses all documents; only those that are not UTF-8 or not well-formed pass
+    through Python first.
     """
     body = F.col("body")
     if isinstance(documents.schema["body"].dataType, BinaryType):
@@ -65,7 +66,9 @@ def _feed_items(body: Column, fields: Sequence[str]) -> Column:
         text = F.coalesce(*[F.get(item[name], 0) for name in sources[field]])
         if field == "id":
             return F.coalesce(item["_rdf:about"], text)
-        return let(text, iso_to_rss_time) if field == "published" else text
+        if field == "published":
+            return F.when(item["pubDate"].isNull(), let(text, iso_to_rss_time)).otherwise(text)
+        return text
 
     def article(item: Column) -> Column:
         return F.struct(*[value(item, field).alias(field) for field in fields])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +67,7 @@ class Publisher:
 
             passing = newer_than_cursor(with_published_day(with_id(items)), self.cursors.read())
             fresh = materialize(last_per_key(passing, ["fetch_id", "id"], ["seq"]))
-            records = self.spec.apply(fresh, carry=["feed", *_ITEM_ORDER])
-            messages = encode(records, self.spec.fields(fresh.schema))
-            self.topic.publish(messages, _ITEM_ORDER, headers=["fetch_id", "feed"])
+            _publish(fresh, self.topic, self.spec, _ITEM_ORDER, headers=["fetch_id", "feed"])
             self.cursors.save(propose_cursors(fresh, "fetched_at", self.lookback_days))
 
             fetched = parsed.select(F.array_size("items.id").alias("n_items")).agg(
@@ -81,8 +80,15 @@ class Publisher:
 
 def publish_entries(entries: DataFrame, topic: Topic, spec: ColumnSpec = ColumnSpec()) -> None:
     """Publish distinct landed entries in poll order, with ``poll_id`` and ``seq`` as headers."""
-    records = spec.apply(entries, carry=ENTRY_ORDER)
-    topic.publish(encode(records, spec.fields(entries.schema)), ENTRY_ORDER, headers=ENTRY_KEY)
+    _publish(entries, topic, spec, ENTRY_ORDER, headers=ENTRY_KEY)
+
+
+def _publish(
+    records: DataFrame, topic: Topic, spec: ColumnSpec, order: Sequence[str], headers: Sequence[str]
+) -> None:
+    beside = list(dict.fromkeys([*order, *headers]))
+    messages = encode(spec.apply(records, carry=beside), spec.fields(records.schema))
+    topic.publish(messages.select(*beside, "msg_key", "msg_value"), order, headers)
 
 
 def trial_publisher(data: Dataset, folder: str) -> Publisher:

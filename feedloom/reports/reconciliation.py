@@ -60,6 +60,7 @@ def _tally_documents(documents: DataFrame, cursors: DataFrame) -> DataFrame:
     parsed = parse_rss(documents, ["id", "published"]).select("feed", *DOCUMENT_ORDER, "items")
     items = (
         salted_join(parsed, cursors, ["feed"], "left", keys_from=documents)
+        .withColumn("is_unreadable", F.col("items").isNull())
         .select("*", F.posexplode_outer("items").alias("seq", "item"))
         .select("*", "item.*")
     )
@@ -68,7 +69,7 @@ def _tally_documents(documents: DataFrame, cursors: DataFrame) -> DataFrame:
     passing, has_id = is_item & passes(F.col("cursor")), F.col("id").isNotNull()
     counts = {
         "n_documents": F.count_if(is_first_row),
-        "n_unreadable": F.count_if(F.col("items").isNull()),
+        "n_unreadable": F.count_if("is_unreadable"),
         "n_items": F.count_if(is_item),
         "n_old": F.count_if(is_item & ~passing),
         "n_no_id": F.count_if(passing & ~has_id),

@@ -117,7 +117,7 @@ class ParquetTable(Table):
 
     def _stored_columns(self) -> list[str]:
         location = self.location
-        if all(name.startswith(("_", ".")) for name in files.child_names(self.spark, location)):
+        if not files.visible_names(self.spark, location):
             return self.columns
         return self.columns + self.spark.read.parquet(location).columns
 

@@ -12,15 +12,18 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedloom import files
 from feedloom.operators import ordered
 from feedloom.operators.skew import salted_join
-from feedloom.schemas import MESSAGES, PARTITION
+from feedloom.schemas import MESSAGES, PARTITION, POSITIONS
 from feedloom.sources.dataset import stream_parquet
 from feedloom.sources.tables import no_rows
 
 TOPIC_SCHEMA = f"{MESSAGES}, headers array<struct<key: string, value: binary>>"
+# Within a publish's folder. The underscore hides it from readers of the messages.
+_ENDS = "_before/ends"
 
 
 class Topic(Protocol):
@@ -49,7 +52,7 @@ def header(name: str) -> Column:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet, one subfolder per publish, with gapless offsets.
+    """Messages in Parquet, one numbered subfolder per publish, with gapless offsets.
 
     There is one publisher at a time. A publish is written out of sight and then renamed, so a
     stream never sees the later versions of a key without the earlier ones. On a store without
@@ -74,19 +77,22 @@ class FolderTopic:
         numbered = ordered.with_preceding(
             placed, PARTITION, ["_order"], _n_before=ordered.total(F.lit(1))
         )
-        held = self.read()
+        held = sorted(files.visible_names(self.spark, self.path))
+        if not all(map(str.isdigit, held)):
+            raise ValueError(f"{self.path} holds files that no publish wrote; it can only be read.")
+
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         offset, now = F.col("_n_before"), F.current_timestamp()
-        if not held.isEmpty():
-            ends = held.groupBy(*PARTITION).agg(
-                (F.max("msg_offset") + 1).alias("_end"), F.max("appended_at").alias("_ended_at")
-            )
+        if held:
+            ends = self._save_ends(f"{self.path}/{held[-1]}", staging)
             numbered = salted_join(numbered, ends, PARTITION, "left", keys_from=placed)
+            offset += F.zeroifnull(F.col("msg_offset") + 1)
             # A clock that was set back must not put new messages before older ones.
-            offset, now = offset + F.zeroifnull("_end"), F.greatest(now, "_ended_at")
+            now = F.greatest(now, "appended_at")
         stamped = numbered.withColumns({"msg_offset": offset, "appended_at": now})
-        subfolder = f"publish-{uuid.uuid4().hex}"
-        stamped.select(held.columns).write.parquet(f"{self.path}/_{subfolder}")
-        files.rename(self.spark, f"{self.path}/_{subfolder}", f"{self.path}/{subfolder}")
+        stamped.select(StructType.fromDDL(TOPIC_SCHEMA).names).write.parquet(staging, mode="append")
+        number = int(held[-1]) + 1 if held else 1
+        files.rename(self.spark, staging, f"{self.path}/{number:010d}")
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
@@ -96,6 +102,18 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return stream_parquet(self.spark, self.path, TOPIC_SCHEMA, recursiveFileLookup=True)
 
+    def _save_ends(self, previous: str, staging: str) -> DataFrame:
+        """Each partition's last offset and time so far, handed on from publish to publish.
+
+        Only the previous publish is read, so older ones cost nothing and may be expired.
+        """
+        reader = self.spark.read.schema(f"{POSITIONS}, appended_at timestamp")
+        inherited = [path for path in [f"{previous}/{_ENDS}"] if files.exists(self.spark, path)]
+        last = [F.max(column).alias(column) for column in ("msg_offset", "appended_at")]
+        ends = reader.parquet(previous, *inherited).groupBy(*PARTITION).agg(*last)
+        ends.write.parquet(f"{staging}/{_ENDS}")
+        return reader.parquet(f"{staging}/{_ENDS}")
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.operators.messages import value_bytes
 from feedloom.schemas import MESSAGES, PARTITION
 from feedloom.sources.dataset import Dataset
-from feedloom.streaming.runner import drain
+from feedloom.streaming.runner import drain_to_parquet
 from feedloom.workspace import new_folder
 
 
@@ -21,8 +21,8 @@ class RawArchive:
         self.folder = folder
 
     def run(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = messages.writeStream.format("parquet").option("path", f"{self.folder}/messages")
-        return drain(writer, f"{self.folder}/progress", every)
+        path, progress = f"{self.folder}/messages", f"{self.folder}/progress"
+        return drain_to_parquet(messages, path, progress, every)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGES).parquet(f"{self.folder}/messages")

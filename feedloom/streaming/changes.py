@@ -11,10 +11,10 @@ from feedloom.operators import ordered
 from feedloom.operators.dedup import last_per_key
 from feedloom.operators.entries import with_id
 from feedloom.operators.messages import decode
-from feedloom.schemas import ARTICLE_FIELDS, CONTENT_FIELDS, MESSAGE_ORDER, POSITION
+from feedloom.schemas import ARTICLE_FIELDS, CONTENT_FIELDS, MESSAGE_ORDER
 from feedloom.sources.dataset import Dataset
 from feedloom.streaming.runner import drain_batches
-from feedloom.streaming.state import UpsertTable
+from feedloom.streaming.state import BatchLog, UpsertTable
 from feedloom.workspace import new_folder, scratch
 
 
@@ -55,7 +55,7 @@ class ChangeFilter:
         state = "topic string, id string, version binary"
         self.last_versions = UpsertTable(spark, f"{folder}/last_versions", state, self._ARTICLE)
         output = f"{schemas.POSITIONS}, {schemas.ARTICLES}, change_kind string"
-        self.forwarded = UpsertTable(spark, f"{folder}/forwarded", output, POSITION)
+        self.forwarded = BatchLog(spark, f"{folder}/forwarded", output)
 
     def run(self, messages: DataFrame, every: str | None = None) -> None:
         articles = with_id(decode(messages)).select(
@@ -83,7 +83,7 @@ class ChangeFilter:
                 .where(~F.col("version").eqNullSafe(F.col("previous")))
                 .withColumn("change_kind", kind)
             )
-            self.forwarded.upsert(changes, batch_id)
+            self.forwarded.append(changes, batch_id)
             versions = changes.select(*MESSAGE_ORDER, "id", "version")
             newest = last_per_key(versions, self._ARTICLE, MESSAGE_ORDER)
             self.last_versions.upsert(newest, batch_id)

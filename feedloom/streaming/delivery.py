@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.schemas import POSITION
 from feedloom.sources.dataset import Dataset
-from feedloom.streaming.runner import drain
+from feedloom.streaming.runner import drain_to_parquet
 from feedloom.workspace import new_folder
 
 _EVENTS = "send_id bigint, feed string, topic string, latency_ms bigint"
@@ -50,8 +50,7 @@ class DeliveryMonitor:
 
         waiting = acknowledged.select("send_id", "feed", "topic")
         events = confirmations.unionByName(waiting, allowMissingColumns=True)
-        writer = events.writeStream.format("parquet").option("path", f"{self.folder}/events")
-        drain(writer, f"{self.folder}/progress", every)
+        drain_to_parquet(events, f"{self.folder}/events", f"{self.folder}/progress", every)
 
     def read(self) -> DataFrame:
         """One row per acknowledged send. One that is still waiting counts as not confirmed."""

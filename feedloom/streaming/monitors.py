@@ -6,56 +6,60 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.dates import HOUR_SECONDS, further_apart_than, time_slot, utc_hour
-from feedloom.operators.entries import with_id
 from feedloom.operators.messages import decode
 from feedloom.sources.dataset import Dataset
 from feedloom.streaming.runner import drain_batches
-from feedloom.streaming.state import UpsertTable
+from feedloom.streaming.state import UpsertTable, running_groups
 from feedloom.workspace import new_folder, scratch
 
 
 class HourlyCounts:
-    """Messages, rejects and exact distinct articles per topic and hour, in any arrival order."""
+    """Messages, rejects and exact distinct articles per topic and hour, in any arrival order.
+
+    A stream cannot count distinct values. So one streaming aggregate keeps a group for each
+    hour, with its running counts, and a group for each article of the hour, which adds one to
+    ``n_articles`` in the batch where it first appears.
+    """
 
     _HOUR = ("topic", "hour_start")
-    _COUNTS = ("n_messages", "n_undecodable", "n_no_id", "n_articles")
+    _RUNNING = ("n_messages", "n_undecodable", "n_no_id")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.progress = f"{folder}/progress"
-        hour = "topic string, hour_start timestamp"
-        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self.counts = UpsertTable(spark, f"{folder}/counts", f"{hour}, {counts}", self._HOUR)
-        self.seen = UpsertTable(spark, f"{folder}/seen", f"{hour}, id string", [*self._HOUR, "id"])
+        counts = ", ".join(f"{name} bigint" for name in (*self._RUNNING, "n_articles"))
+        schema = f"topic string, hour_start timestamp, {counts}"
+        self.counts = UpsertTable(spark, f"{folder}/counts", schema, self._HOUR)
 
     def run(self, messages: DataFrame, every: str | None = None) -> None:
-        hour_start = utc_hour(F.col("appended_at")).alias("hour_start")
-        sightings = decode(messages, ["id"]).select("topic", hour_start, "id", "outcome")
-        drain_batches(sightings, self._count, self.progress, every)
+        decodable = F.col("outcome") == "ok"
+        article_and_whole_hour = F.array_distinct(F.array("id", F.lit(None)))
+        sightings = (
+            decode(messages, ["id"])
+            .withColumn("hour_start", utc_hour(F.col("appended_at")))
+            .withColumn("article", F.explode(article_and_whole_hour))
+        )
+        groups = running_groups(
+            sightings,
+            [*self._HOUR, "article"],
+            F.count("*").alias("n_messages"),
+            F.count_if(~decodable).alias("n_undecodable"),
+            F.count_if(decodable & F.col("id").isNull()).alias("n_no_id"),
+        )
+        drain_batches(groups, self._update, self.progress, every)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _count(self, batch: DataFrame, batch_id: int) -> None:
-        decodable = F.col("outcome") == "ok"
-        with scratch(batch.sparkSession) as materialize:
-            per_id = materialize(
-                batch.groupBy(*self.seen.key).agg(
-                    F.count("*").alias("n_messages"),
-                    F.count_if(~decodable).alias("n_undecodable"),
-                    F.count_if(decodable & F.col("id").isNull()).alias("n_no_id"),
-                )
-            )
-            ids = with_id(per_id).select(*self.seen.key)
-            new_ids = ids.join(self.seen.read(batch_id, matching=ids), self.seen.key, "left_anti")
-            so_far = self.counts.read(batch_id, matching=per_id.select(*self._HOUR))
-            totals = (
-                so_far.unionByName(per_id, allowMissingColumns=True)
-                .unionByName(new_ids.withColumn("n_articles", F.lit(1)), allowMissingColumns=True)
-                .groupBy(*self._HOUR)
-                .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in self._COUNTS])
-            )
-            self.counts.upsert(totals, batch_id)
-            self.seen.upsert(new_ids, batch_id)
+    def _update(self, groups: DataFrame, batch_id: int) -> None:
+        is_whole_hour = F.col("article").isNull()
+        hours = groups.groupBy(*self._HOUR).agg(
+            *[F.max(F.when(is_whole_hour, F.col(name))).alias(name) for name in self._RUNNING],
+            F.count_if(~is_whole_hour & F.col("is_new")).alias("n_new"),
+        )
+        before = self.counts.read(batch_id).select(*self._HOUR, "n_articles")
+        updated = hours.join(before, list(self._HOUR), "left")
+        n_articles = F.zeroifnull("n_articles") + F.col("n_new")
+        self.counts.upsert(updated.withColumn("n_articles", n_articles), batch_id)
 
 
 class PublishRuns:
@@ -68,7 +72,6 @@ class PublishRuns:
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 300) -> None:
         self.gap_seconds = gap_seconds
         self.progress = f"{folder}/progress"
-        self.seen = UpsertTable(spark, f"{folder}/seen", "send_id bigint", ["send_id"])
         schema = (
             "feed string, started_at timestamp, ended_at timestamp, "
             "n_delivered bigint, n_failed bigint"
@@ -76,25 +79,22 @@ class PublishRuns:
         self.runs = UpsertTable(spark, f"{folder}/runs", schema, ["feed", "started_at"])
 
     def run(self, reports: DataFrame, every: str | None = None) -> None:
-        failed = F.col("failure").isNotNull().alias("failed")
-        sends = reports.select("send_id", "feed", "sent_at", failed)
-        drain_batches(sends, self._group, self.progress, every)
+        outcomes = reports.withColumn("failed", F.col("failure").isNotNull())
+        sends = running_groups(outcomes, ["send_id", "feed", "sent_at", "failed"])
+        drain_batches(sends.where("is_new"), self._group, self.progress, every)
 
     def read(self) -> DataFrame:
         return self.runs.read().where(F.col("ended_at").isNotNull())
 
-    def _group(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch(batch.sparkSession) as materialize:
-            sends = materialize(batch.distinct())
-            counted = self.seen.read(batch_id, matching=sends.select("send_id"))
-            new_sends = sends.join(counted, "send_id", "left_anti")
-            earlier = self.runs.read(batch_id, matching=sends.select("feed"))
+    def _group(self, new_sends: DataFrame, batch_id: int) -> None:
+        with scratch(new_sends.sparkSession) as materialize:
+            stretches = materialize(self._stretches(new_sends))
+            earlier = self.runs.read(batch_id, matching=stretches.select("feed"))
             earlier = earlier.where(F.col("ended_at").isNotNull())
-            merged = self._merge(earlier.unionByName(self._stretches(new_sends)))
+            merged = self._merge(earlier.unionByName(stretches))
             absorbed = earlier.select(*self.runs.key).join(merged, self.runs.key, "left_anti")
             changed = merged.join(earlier, merged.columns, "left_anti")
             self.runs.upsert(changed.unionByName(absorbed, allowMissingColumns=True), batch_id)
-            self.seen.upsert(new_sends, batch_id)
 
     def _stretches(self, sends: DataFrame) -> DataFrame:
         """Sends in one slot as long as the gap are always one run, so they need no ordering."""

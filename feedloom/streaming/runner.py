@@ -13,33 +13,43 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from feedloom import files
 
 
-def drain(writer: DataStreamWriter, progress: str, every: str | None = None) -> StreamingQuery:
-    """Run the stream to its current end. The next run with the same ``progress`` goes on there.
-
-    With ``every``, such as ``"1 minute"``, it keeps looking for new input instead of stopping.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
-
-
 def drain_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     progress: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Drain a stream into ``handle(batch, batch_id)``, which may see its last batch again."""
+    """Drain a stream into ``handle(batch, batch_id)``, which may see its last batch again.
+
+    The next run with the same ``progress`` goes on where this one stopped. With ``every``, such
+    as ``"1 minute"``, the stream keeps looking for new input instead of stopping.
+    """
 
     def checked(batch: DataFrame, batch_id: int) -> None:
         _require_planned_files(stream.sparkSession, progress, batch_id)
         handle(batch, batch_id)
 
-    return drain(stream.writeStream.outputMode("update").foreachBatch(checked), progress, every)
+    return _run(stream.writeStream.outputMode("update").foreachBatch(checked), progress, every)
+
+
+def drain_to_parquet(
+    stream: DataFrame, path: str, progress: str, every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`drain_batches`, but write each row exactly once through Spark's file sink."""
+    spark = stream.sparkSession
+    committed = filter(str.isdigit, files.child_names(spark, f"{progress}/commits"))
+    _require_planned_files(spark, progress, max(map(int, committed), default=-1) + 1)
+    return _run(stream.writeStream.format("parquet").option("path", path), progress, every)
+
+
+def _run(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return query
 
 
 def _require_planned_files(spark: SparkSession, progress: str, batch_id: int) -> None:
@@ -50,17 +60,18 @@ def _require_planned_files(spark: SparkSession, progress: str, batch_id: int) ->
     Only the saved progress still names that file.
     """
 
-    def end_of(batch: int) -> int:
-        saved = files.read_text(spark, f"{progress}/offsets/{batch}")
-        found = re.search(r'"logOffset":(\d+)', saved)
-        return int(found[1]) if found else -1
-
-    planned = []
-    for listing in range(end_of(batch_id - 1) + 1, end_of(batch_id) + 1):
-        log = f"{progress}/sources/0/{listing}"
-        text = files.read_text(spark, log) or files.read_text(spark, f"{log}.compact")
-        entries = map(json.loads, text.splitlines()[1:])
-        planned += [unquote(entry["path"]) for entry in entries if entry["batchId"] == listing]
+    def last_listings(batch: int) -> dict[int, int]:
+        per_source = files.read_text(spark, f"{progress}/offsets/{batch}").splitlines()[2:]
+        found = [re.search(r'"logOffset":(\d+)', offset) for offset in per_source]
+        return {source: int(one[1]) for source, one in enumerate(found) if one}
+
+    planned, done = [], last_listings(batch_id - 1)
+    for source, last in last_listings(batch_id).items():
+        for listing in range(done.get(source, -1) + 1, last + 1):
+            log = f"{progress}/sources/{source}/{listing}"
+            text = files.read_text(spark, log) or files.read_text(spark, f"{log}.compact")
+            entries = map(json.loads, text.splitlines()[1:])
+            planned += [unquote(entry["path"]) for entry in entries if entry["batchId"] == listing]
     if planned:
         # Loading checks in parallel that every path exists, and reads none of them.
         spark.read.format("binaryFile").load(planned)

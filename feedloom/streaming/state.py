@@ -1,14 +1,16 @@
-"""Tables that a stream writes once per batch, so that a repeated batch changes nothing.
+"""State and outputs for streams whose keys can be hot.
 
-Spark's keyed state functions hand all rows of a key to one task. Jobs whose keys can be hot
-keep their state in these tables instead, and update it with operators that spread such keys.
+Spark's ``dropDuplicates`` and keyed state functions hand all rows of a key to one task. So jobs
+keep their state in streaming aggregates, which combine rows before the shuffle, or in the tables
+below, which they update with operators that spread hot keys. The tables are written once per
+batch, so a repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +20,32 @@ from feedloom.sources.tables import no_rows
 from feedloom.sources.versions import Versions
 
 
+def running_groups(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """A streaming aggregate with ``is_new``, true in the batch where a group first appears.
+
+    Within a stream the current time is that of the batch, so it tells batches apart.
+    """
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg(*measures, is_new)
+
+
+class BatchLog:
+    """An append-only output with one Parquet folder per batch, for readers to follow in order."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema)
+        self._batches = Versions(spark, folder)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        own_columns = rows.select(*map(quoted, self.schema.names))
+        self._batches.write(own_columns.write.format("parquet"), batch_id)
+
+    def read(self) -> DataFrame:
+        return _read(self.spark, [one.path for one in self._batches.newest_first()], self.schema)
+
+
 class UpsertTable:
     """A keyed table stored as one Parquet folder of changed rows per batch.
 
@@ -49,10 +77,7 @@ class UpsertTable:
         anything is shuffled.
         """
         paths = self._paths(before)
-        if paths:
-            rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
-        else:
-            rows = no_rows(self.spark, self._stored_schema)
+        rows = _read(self.spark, paths, self._stored_schema)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(paths) > 1:
@@ -81,3 +106,7 @@ class UpsertTable:
             if change.number < limit:
                 paths.append(change.path)
         return paths
+
+
+def _read(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

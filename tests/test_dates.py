@@ -1,3 +1,5 @@
+"""Dates and times. The malformed ones are made up for the tests."""
+
 from datetime import date
 
 import pytest

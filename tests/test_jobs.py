@@ -79,7 +79,7 @@ def test_two_days_of_overlapping_polls(spark, publisher, tmp_path):
 
 def test_a_failed_publish_moves_no_cursor_and_loads_nothing(spark, publisher, tmp_path):
     target = ParquetTable(spark, str(tmp_path / "articles"))
-    failing = replace(publisher, topic=FailingTopic(publisher.topic, F.col("id") == "a"))
+    failing = replace(publisher, topic=FailingTopic(publisher.topic, F.col("msg_key") == b"a"))
     poll = documents(spark, 3, rss_document([item("a", "v1", 3), item("b", "v1", 3)]))
     with pytest.raises(DrillOutage):
         run_daily(poll, failing, target, str(tmp_path / "progress"), delay_seconds=0)

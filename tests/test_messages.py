@@ -56,16 +56,19 @@ def test_members_are_read_as_text(spark):
     assert dict(zip(ids, decoded(spark, ids, "id"))) == ids
 
 
-def test_random_damage_is_judged_as_by_a_strict_parser(spark):
+def randomly_damaged(whole):
     dice = random.Random(0)
-    whole = '{"id":"a\\n","x":[1,{"y":null},-2.5e3,"\\u00e9"],"title":"t", "link":true}'
-    payloads = []
     for _ in range(5000):
         text = whole
         for _ in range(dice.randint(1, 2)):
             at = dice.randrange(len(text) + 1)
             text = text[:at] + dice.choice(["", *'{}[]",:\\ \t0a']) + text[at + dice.randrange(3) :]
-        payloads.append(text)
+        yield text
+
+
+def test_random_damage_is_judged_as_by_a_strict_parser(spark):
+    whole = '{"id":"a\\n","x":[1,{"y":null},-2.5e3,"\\u00e9"],"title":"t", "link":true}'
+    payloads = list(randomly_damaged(whole))
     expected = [isinstance(brute_force.parse_json(text), dict) for text in payloads]
     assert [outcome == "ok" for outcome in decoded(spark, payloads, "outcome")] == expected
     assert evaluate(spark, json_text.is_object, payloads) == expected
@@ -110,6 +113,17 @@ def test_unwrap_goes_one_level_deep(spark):
     assert sorted(tuples(found)) == [(0, 5, "a"), (0, 6, "1.10"), (1, 0, "a")]
 
 
+def test_only_strict_arrays_are_unwrapped(spark):
+    payloads = list(randomly_damaged('[1, {"id":"a\\"", "n":-2.5e3}, "s", [{}], {"id":"n1"}]'))
+    for payload, objects in zip(payloads, evaluate(spark, json_text.array_objects, payloads)):
+        parsed = brute_force.parse_json(payload)
+        if isinstance(parsed, list):
+            expected = [one if isinstance(one, dict) else None for one in parsed]
+            assert [one and json.loads(one) for one in objects] == expected
+        else:
+            assert objects is None, payload
+
+
 def test_member_types(spark):
     text = '{"a":"7","b":7,"c":"{}","d":{"x":1,"x":2},"e":[],"":"s","a":null,"\\"":false}'
     members, not_an_object = evaluate(spark, json_text.member_types, [text, "[]"])

@@ -1,3 +1,5 @@
+"""Keeping, normalising and flattening. The malformed JSON is made up for the tests."""
+
 import pytest
 
 from feedloom.operators import reshape

@@ -6,6 +6,7 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from feedloom import schemas
 from feedloom.operators.cursors import saved_cursors
@@ -119,6 +120,19 @@ def test_delivery_monitor(spark, hostile_dir, lots_of, tmp_path, ahead):
     assert_same_rows(monitor.read(), defined_result(hostile_dir, delivery.stream_delivery_latency))
 
 
+def test_the_archive_reads_nothing_twice_and_notices_lost_input(spark, lots_of, tmp_path):
+    lots, job = lots_of("topic_messages"), archive.RawArchive(spark, str(tmp_path / "job"))
+    lots.deliver(0, 1)
+    job.run(lots.stream())
+    (lots.folder / "0.parquet").unlink()
+    assert not any(batch.numInputRows for batch in job.run(lots.stream()).recentProgress)
+
+    forget_last_commit(tmp_path / "job" / "progress")
+    (lots.folder / "1.parquet").unlink()
+    with pytest.raises(AnalysisException, match="1.parquet"):
+        job.run(lots.stream())
+
+
 def test_an_alert_does_not_wait_for_the_feeds_next_poll(spark, tmp_path):
     marks = [("quiet", 1, 0), ("busy", 2, 12), ("busy", 2, 13), ("quiet", 3, 0)]
     polls = [{"feed": feed, "polled_at": utc(2024, 3, day, hour)} for feed, day, hour in marks]

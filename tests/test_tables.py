@@ -77,6 +77,7 @@ def test_a_bucketed_table_is_joined_without_shuffling_it(spark, without_broadcas
 
 
 def test_the_database_keeps_text_exactly_and_reads_it_in_parallel(spark, database):
+    # The keys that look like SQL injection are made up for the test.
     keys = ["", " ", "007", "7", "it's", "' OR ''='", "a\\", "a", "a ", "A", "é", "😀", "\n"]
     rows = articles(spark, *zip(keys, [None, "", " x ", "北京😀" * 30_000] * 4))
     database.create()

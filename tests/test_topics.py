@@ -1,3 +1,6 @@
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from feedloom.sources import topics
@@ -28,6 +31,21 @@ def test_offsets_go_on_without_gaps_and_in_order(spark, tmp_path):
         assert rows == sorted(rows, key=lambda row: row["appended_at"])
 
 
+def test_offsets_go_on_after_old_publishes_have_expired(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    for numbers in ([1, 3], [], []):
+        topic.publish(messages(spark, numbers), ["n"])
+    shutil.rmtree(min(tmp_path.iterdir()))
+    topic.publish(messages(spark, [5]), ["n"])
+    assert topic.read().select("msg_key", "msg_offset").collect() == [(b"hot", 2)]
+
+
+def test_publishing_among_foreign_files_is_refused(spark, tmp_path):
+    (tmp_path / "messages.parquet").touch()
+    with pytest.raises(ValueError, match="only be read"):
+        FolderTopic(spark, str(tmp_path)).publish(messages(spark, [1]), ["n"])
+
+
 def test_kafka_records_of_a_key_leave_one_task_in_order(spark):
     prepared = topics.to_kafka_records(messages(spark, range(100)), "news", ["n"], ["n"])
     assert prepared.columns == ["topic", "key", "value", "headers"]
