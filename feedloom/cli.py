@@ -16,8 +16,8 @@ from feedloom.operators.cursors import LOOKBACK_DAYS
 from feedloom.operators.dialects import parse_any_dialect
 from feedloom.operators.documents import parse_rss
 from feedloom.operators.reshape import ColumnSpec
-from feedloom.plans import upkeep
-from feedloom.plans.daily_run import run_daily
+from feedloom.plans import recovery, upkeep
+from feedloom.plans.daily_run import ingest_entries, run_daily
 from feedloom.plans.history import PollHistory
 from feedloom.plans.polling import poll_feeds
 from feedloom.plans.publisher import Publisher
@@ -67,7 +67,7 @@ def daily_run(spark: SparkSession, args: Namespace) -> None:
 
 def create_table(spark: SparkSession, args: Namespace) -> None:
     """Create the article table in the target database, unless it exists."""
-    _database_table(spark, args).create()
+    _database_table(spark, args, _spec(args).flat_fields).create()
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -75,6 +75,24 @@ def land(spark: SparkSession, args: Namespace) -> None:
     PollHistory(spark, args.history).land(_read(spark, args.entries, schemas.ENTRIES))
 
 
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Publish and load parsed entries, whose nested fields can be expanded."""
+    ingest_entries(
+        _read(spark, args.entries, schemas.ENTRIES),
+        _spec(args),
+        _topic(spark, args),
+        lambda fields: _target(spark, args, fields),
+        Quarantine(spark, args.quarantine),
+        args.progress,
+    )
+
+
+def redrive(spark: SparkSession, args: Namespace) -> None:
+    """Publish again what can be recovered from the quarantined messages."""
+    quarantine = Quarantine(spark, args.quarantine)
+    recovery.redrive(quarantine.messages.read(), _topic(spark, args), quarantine)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Append every polled article that the target lacks."""
     entries = _read(spark, args.entries, schemas.ENTRIES)
@@ -119,6 +137,7 @@ _OPTIONS = {
     "documents": {"help": "Parquet table of downloaded documents"},
     "entries": {"help": "Parquet table of parsed entries"},
     "every": {"help": "keep running and look for input at this interval, such as '1 minute'"},
+    "expand": {"nargs": "+", "default": [], "help": "nested fields to flatten"},
     "feeds": {"help": "Parquet table with the columns feed and url"},
     "history": {"help": "folder of the poll history"},
     "kafka": {"nargs": "+", "default": [], "metavar": "KEY=VALUE", "help": "connector options"},
@@ -148,6 +167,8 @@ _COMMANDS = {
     ),
     create_table: ("target", "table keep normalize"),
     land: ("entries history", ""),
+    ingest: ("entries topic target quarantine progress", f"{_TARGET} expand kafka"),
+    redrive: ("quarantine topic", "kafka"),
     backfill: ("entries target quarantine", "table buckets connections keep"),
     merge: ("entries target", "keep"),
     widen: ("topic target add", "keep kafka"),
@@ -194,7 +215,7 @@ def _poll(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _spec(args: Namespace) -> ColumnSpec:
-    return ColumnSpec(args.keep, args.normalize)
+    return ColumnSpec(args.keep, args.normalize, args.expand)
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:
@@ -219,15 +240,16 @@ def _loader(spark: SparkSession, args: Namespace) -> Loader:
     return Loader(_target(spark, args), Quarantine(spark, args.quarantine), _spec(args).flat_fields)
 
 
-def _target(spark: SparkSession, args: Namespace) -> Table:
+def _target(spark: SparkSession, args: Namespace, fields: Sequence[str] = ()) -> Table:
+    fields = fields or _spec(args).flat_fields
     if args.target.startswith("jdbc:"):
-        table = _database_table(spark, args)
+        table = _database_table(spark, args, fields)
         table.create()
         return table
+    schema = schemas.text_schema(fields)
     if args.target.startswith("catalog:"):
-        schema = schemas.text_schema(_spec(args).flat_fields)
         return BucketedTable(spark, args.target.removeprefix("catalog:"), args.buckets, schema)
-    return _folder_table(spark, args)
+    return ParquetTable(spark, args.target, schema)
 
 
 def _folder_table(spark: SparkSession, args: Namespace) -> ParquetTable:
@@ -236,13 +258,12 @@ def _folder_table(spark: SparkSession, args: Namespace) -> ParquetTable:
     return ParquetTable(spark, args.target, schemas.text_schema(_spec(args).flat_fields))
 
 
-def _database_table(spark: SparkSession, args: Namespace) -> DatabaseTable:
+def _database_table(spark: SparkSession, args: Namespace, fields: Sequence[str]) -> DatabaseTable:
     credentials = {
         option: os.environ[variable]
         for option, variable in _CREDENTIAL_VARIABLES.items()
         if variable in os.environ
     }
-    fields = _spec(args).flat_fields
     return DatabaseTable(
         spark, args.target, args.table, fields, options=credentials, connections=args.connections
     )

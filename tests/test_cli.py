@@ -68,6 +68,24 @@ def test_upkeep_commands(spark, run, hostile_dir, tmp_path):
     assert exported >= {entry["id"] for entry in brute_force.entries(hostile_dir)} - {None}
 
 
+def test_expanding_entries_into_a_catalog_table(spark, run, hostile_dir):
+    entries = ["--entries", f"{hostile_dir}/feed_entries.parquet"]
+    target = ["--target", "catalog:expanded", "--buckets", "2"]
+    run("ingest", "topic quarantine progress", *entries, *target, "--keep=id", "--expand=origin")
+    assert spark.table("expanded").columns == ["id", "origin_href", "origin_title"]
+
+
+def test_redriven_messages_reach_the_table(spark, run, tmp_path):
+    # The needlessly wrapped message is made up for the test.
+    wrapped = {"topic": "news", "partition_no": 0, "msg_offset": 0, "msg_value": b'[{"id":"a"}]'}
+    write_rows(tmp_path / "old" / "0.parquet", "topic_messages", [wrapped])
+    old_topic = ["--topic", str(tmp_path / "old"), "--progress", str(tmp_path / "old-progress")]
+    run("load", "target quarantine", *old_topic)
+    run("redrive", "quarantine topic")
+    run("load", "topic target quarantine progress")
+    assert spark.read.parquet(str(tmp_path / "target")).select("id").collect() == [("a",)]
+
+
 def test_listing_and_running_queries(spark, run, hostile_dir, tmp_path, capsys):
     run("queries", "")
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
