@@ -67,7 +67,7 @@ def daily_run(spark: SparkSession, args: Namespace) -> None:
 
 def create_table(spark: SparkSession, args: Namespace) -> None:
     """Create the article table in the target database, unless it exists."""
-    _database_table(spark, args, _spec(args).flat_fields).create()
+    _database_table(spark, args).create()
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -75,13 +75,19 @@ def land(spark: SparkSession, args: Namespace) -> None:
     PollHistory(spark, args.history).land(_read(spark, args.entries, schemas.ENTRIES))
 
 
+def land_documents(spark: SparkSession, args: Namespace) -> None:
+    """Parse downloaded documents and add their items to the history table, each once."""
+    documents = _read(spark, args.documents, schemas.DOCUMENTS)
+    PollHistory(spark, args.history).land_documents(documents, Quarantine(spark, args.quarantine))
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Publish and load parsed entries, whose nested fields can be expanded."""
+    """Publish and load entries that are already parsed, without any cursor."""
     ingest_entries(
         _read(spark, args.entries, schemas.ENTRIES),
         _spec(args),
         _topic(spark, args),
-        lambda fields: _target(spark, args, fields),
+        _target(spark, args),
         Quarantine(spark, args.quarantine),
         args.progress,
     )
@@ -112,7 +118,7 @@ def widen(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the target as JSON lines by publication day, and print the export's folder."""
-    lines = upkeep.JsonExport(spark, args.out, _spec(args).flat_fields)
+    lines = upkeep.JsonExport(spark, args.out, _spec(args).fields())
     print(lines.write(_target(spark, args).read()))
 
 
@@ -153,21 +159,23 @@ _OPTIONS = {
     "timeout": {"type": float, "default": 30, "help": "seconds allowed per download"},
     "topic": {"help": "a folder or kafka://SERVERS/NAME"},
 }
-_TARGET = "table buckets connections keep normalize"
+_SPEC = "keep normalize expand"
+_TARGET = f"table buckets connections {_SPEC}"
 _PUBLISHER = "kafka any-dialect lookback-days"
 # Each command's required and optional options.
 _COMMANDS = {
     poll: ("feeds documents", "timeout"),
-    publish: ("documents topic cursors quarantine", f"{_PUBLISHER} keep normalize"),
+    publish: ("documents topic cursors quarantine", f"{_PUBLISHER} {_SPEC}"),
     load: ("topic target quarantine progress", f"{_TARGET} kafka every"),
     take_over: ("topic commits target quarantine progress", f"{_TARGET} kafka accept-loss"),
     daily_run: (
         "documents topic cursors target quarantine progress",
         f"feeds timeout {_PUBLISHER} {_TARGET}",
     ),
-    create_table: ("target", "table keep normalize"),
+    create_table: ("target", f"table {_SPEC}"),
     land: ("entries history", ""),
-    ingest: ("entries topic target quarantine progress", f"{_TARGET} expand kafka"),
+    land_documents: ("documents history quarantine", ""),
+    ingest: ("entries topic target quarantine progress", f"{_TARGET} kafka"),
     redrive: ("quarantine topic", "kafka"),
     backfill: ("entries target quarantine", "table buckets connections keep"),
     merge: ("entries target", "keep"),
@@ -237,33 +245,33 @@ def _publisher(spark: SparkSession, args: Namespace) -> Publisher:
 
 
 def _loader(spark: SparkSession, args: Namespace) -> Loader:
-    return Loader(_target(spark, args), Quarantine(spark, args.quarantine), _spec(args).flat_fields)
+    return Loader(_target(spark, args), Quarantine(spark, args.quarantine), _spec(args).fields())
 
 
-def _target(spark: SparkSession, args: Namespace, fields: Sequence[str] = ()) -> Table:
-    fields = fields or _spec(args).flat_fields
+def _target(spark: SparkSession, args: Namespace) -> Table:
     if args.target.startswith("jdbc:"):
-        table = _database_table(spark, args, fields)
+        table = _database_table(spark, args)
         table.create()
         return table
-    schema = schemas.text_schema(fields)
     if args.target.startswith("catalog:"):
+        schema = schemas.text_schema(_spec(args).fields())
         return BucketedTable(spark, args.target.removeprefix("catalog:"), args.buckets, schema)
-    return ParquetTable(spark, args.target, schema)
+    return _folder_table(spark, args)
 
 
 def _folder_table(spark: SparkSession, args: Namespace) -> ParquetTable:
     if args.target.startswith(("jdbc:", "catalog:")):
         raise SystemExit("This command needs a folder as its target.")
-    return ParquetTable(spark, args.target, schemas.text_schema(_spec(args).flat_fields))
+    return ParquetTable(spark, args.target, schemas.text_schema(_spec(args).fields()))
 
 
-def _database_table(spark: SparkSession, args: Namespace, fields: Sequence[str]) -> DatabaseTable:
+def _database_table(spark: SparkSession, args: Namespace) -> DatabaseTable:
     credentials = {
         option: os.environ[variable]
         for option, variable in _CREDENTIAL_VARIABLES.items()
         if variable in os.environ
     }
+    fields = _spec(args).fields()
     return DatabaseTable(
         spark, args.target, args.table, fields, options=credentials, connections=args.connections
     )

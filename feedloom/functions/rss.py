@@ -11,8 +11,18 @@ from pyspark.sql import functions as F
 from feedloom.functions.binding import let
 from feedloom.schemas import ARTICLE_FIELDS, quoted
 
-# Fields whose RSS element has another name. Any other field is read from its namesake.
-ELEMENT_OF_FIELD = {"id": "guid", "published": "pubDate"}
+# Text fields whose RSS element has another name. Any other is read from its namesake.
+_ELEMENT_OF_FIELD = {"id": "guid", "published": "pubDate"}
+# The elements behind the nested fields, with their declared types.
+_NESTED_ELEMENTS = {
+    "tags": {"category": "string"},
+    "origin": {"source": "struct<_url: string, _VALUE: string>"},
+    "media": {
+        "media:credit": "string",
+        "media:keywords": "string",
+        "media:thumbnail": "struct<_url: string, _width: string, _height: string, _VALUE: string>",
+    },
+}
 
 XML_OPTIONS = {"columnNameOfCorruptRecord": "unparsed"}
 
@@ -26,23 +36,24 @@ _ROOT_END = rf"(?s)<(?:/rss\s*|rss(?:\s[^<>]*)?/)>(?:{_FILLER})*+\z"
 def rss_items(body: Column, fields: Sequence[str] = ARTICLE_FIELDS) -> Column:
     """A document's items in order, or null unless it is well-formed XML with the root ``rss``.
 
-    A field is the trimmed text of the item's first child of that name: null if there is none
-    and empty if it is empty. Entities that a document defines for itself are never expanded,
-    since that is an attack on the reader; a document that uses one is unreadable.
+    A text field is the trimmed text of the item's first child of that name: null if there is
+    none and empty if it is empty. The fields ``tags``, ``origin`` and ``media`` are nested as in
+    the poll history. Entities that a document defines for itself are never expanded, since that
+    is an attack on the reader; a document that uses one is unreadable.
     """
-    elements = {field: ELEMENT_OF_FIELD.get(field, field) for field in fields}
-    children = ", ".join(f"{quoted(name)}: array<string>" for name in elements.values())
+    elements = {name: kind for field in fields for name, kind in _elements_of(field).items()}
+    children = ", ".join(f"{quoted(name)}: array<{kind}>" for name, kind in elements.items())
     channel = f"struct<item: array<struct<{children}>>>"
     schema = f"_enclosing string, rss array<struct<channel: array<{channel}>>>, unparsed string"
 
     # from_xml ignores the root's name and stops at its end. So an outer element is opened just
     # before <rss>, if that is the root, and closed after the whole text.
-    exact = _hide_other_cases(body, ["channel", "item", *elements.values()])
+    exact = _hide_other_cases(body, ["channel", "item", *elements])
     opened = F.regexp_replace(exact, _BEFORE_ROOT, '$0<whole.text enclosing="yes">')
     enclosed = F.concat(opened, F.lit("</whole.text>"))
 
     def article(item: Column) -> Column:
-        return F.struct(*[F.get(item[name], 0).alias(field) for field, name in elements.items()])
+        return F.struct(*[_value_of(field, item).alias(field) for field in fields])
 
     def items(parsed: Column) -> Column:
         has_one_root = parsed["_enclosing"].isNotNull() & (F.size(parsed["rss"]) == 1)
@@ -71,6 +82,37 @@ def lone_item(span: Column, fields: Sequence[str] = ARTICLE_FIELDS) -> Column:
     return let(rss_items(document, fields), lambda found: F.when(F.size(found) == 1, found[0]))
 
 
+def _elements_of(field: str) -> dict[str, str]:
+    return _NESTED_ELEMENTS.get(field) or {_ELEMENT_OF_FIELD.get(field, field): "string"}
+
+
+def _value_of(field: str, item: Column) -> Column:
+    firsts = [F.get(item[name], 0) for name in _elements_of(field)]
+    if field == "tags":
+        return item["category"]
+    if field == "origin":
+        return _origin(*firsts)
+    if field == "media":
+        return _media(*firsts)
+    return firsts[0]
+
+
+def _origin(source: Column) -> Column:
+    origin = F.struct(source["_url"].alias("href"), source["_VALUE"].alias("title"))
+    return F.when(source.isNotNull(), origin)
+
+
+def _media(credit: Column, keywords: Column, picture: Column) -> Column:
+    sizes = [picture[f"_{side}"].try_cast("int").alias(side) for side in ("width", "height")]
+    thumbnail = F.when(picture.isNotNull(), F.struct(picture["_url"].alias("url"), *sizes))
+    media = F.struct(
+        credit.alias("credit"),
+        F.array_remove(F.split(keywords, r"\s*,\s*"), "").alias("keywords"),
+        thumbnail.alias("thumbnail"),
+    )
+    return F.when(credit.isNotNull() | keywords.isNotNull() | picture.isNotNull(), media)
+
+
 def _hide_other_cases(body: Column, names: Sequence[str]) -> Column:
     """Double the name of tags like ``<TITLE>``, which ``from_xml`` would take for ``<title>``."""
     known = "|".join(map(re.escape, names))

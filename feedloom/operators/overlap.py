@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.skew import salted_join
-from feedloom.workspace import materialize
+from feedloom.workspace import materialize, scratch
 
 _FEEDS_PER_BLOCK = 256
 _PAIR = ("feed_a", "feed_b")
@@ -20,25 +20,26 @@ def overlapping_feeds(entries: DataFrame, min_shared: int) -> DataFrame:
     to find every pair (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). A page that
     all feeds pin thus pairs no feeds, yet still counts towards the pairs that are found.
     """
-    carried = materialize(entries.where(F.col("id").isNotNull()).select("feed", "id").distinct())
-    reach = carried.groupBy("id").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
-    shared = materialize(salted_join(carried, reach, ["id"]))
-
-    # Spark applies a limit on the rank before the shuffle too, so a large feed is no burden.
-    widest_first = Window.partitionBy("feed").orderBy(F.desc("reach"), "id")
-    ranked = shared.withColumn("rank", F.row_number().over(widest_first))
-    held_back = ranked.where(F.col("rank") < min_shared).select("feed", "id")
-    sizes = carried.groupBy("feed").agg(F.count("*").alias("n"))
-    lists = held_back.groupBy("feed").agg(F.collect_list("id").alias("held"))
-    profiles = sizes.join(lists, "feed", "left")
-
-    rare = materialize(shared.join(held_back, ["feed", "id"], "left_anti"))
-    pairs = materialize(_count_pairs(rare))
-    described = pairs
-    for side in "ab":
-        profile = profiles.toDF(f"feed_{side}", f"n_{side}", f"held_{side}")
-        described = salted_join(described, profile, [f"feed_{side}"], keys_from=pairs)
-    return _add_held_back(materialize(described), shared).where(F.col("n_shared") >= min_shared)
+    with scratch(entries.sparkSession) as keep:
+        carried = keep(entries.where(F.col("id").isNotNull()).select("feed", "id").distinct())
+        reach = carried.groupBy("id").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
+        shared = materialize(salted_join(carried, reach, ["id"]))
+
+        # Spark applies a limit on the rank before the shuffle too, so a large feed is no burden.
+        widest_first = Window.partitionBy("feed").orderBy(F.desc("reach"), "id")
+        ranked = shared.withColumn("rank", F.row_number().over(widest_first))
+        held_back = ranked.where(F.col("rank") < min_shared).select("feed", "id")
+        sizes = carried.groupBy("feed").agg(F.count("*").alias("n"))
+        lists = held_back.groupBy("feed").agg(F.collect_list("id").alias("held"))
+        profiles = sizes.join(lists, "feed", "left")
+
+        pairs = keep(_count_pairs(keep(shared.join(held_back, ["feed", "id"], "left_anti"))))
+        described = pairs
+        for side in "ab":
+            profile = profiles.toDF(f"feed_{side}", f"n_{side}", f"held_{side}")
+            described = salted_join(described, profile, [f"feed_{side}"], keys_from=pairs)
+        candidates = materialize(described)
+    return _add_held_back(candidates, shared).where(F.col("n_shared") >= min_shared)
 
 
 def _count_pairs(rare: DataFrame) -> DataFrame:

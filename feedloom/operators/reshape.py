@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StringType, StructType
 
 from feedloom.functions.json_leaves import json_leaves
 from feedloom.functions.transliterate import to_ascii
-from feedloom.schemas import ARTICLE_FIELDS, quoted
+from feedloom.schemas import ARTICLE_FIELDS, ENTRIES, quoted
 
 
 @dataclass(frozen=True)
@@ -26,13 +26,17 @@ class ColumnSpec:
     expand: Sequence[str] = ()
 
     @property
-    def flat_fields(self) -> list[str]:
-        """The kept and normalised fields, each once."""
-        return list(dict.fromkeys([*self.keep, *self.normalize]))
+    def inputs(self) -> list[str]:
+        """The fields of a record that the specification reads."""
+        return list(dict.fromkeys([*self.keep, *self.normalize, *self.expand]))
 
-    def fields(self, schema: StructType) -> list[str]:
-        """The output fields for records of this schema: kept, normalised, then leaves."""
-        return list(dict.fromkeys([*self.flat_fields, *leaf_columns(schema, self.expand)]))
+    def fields(self, schema: StructType | None = None) -> list[str]:
+        """The output fields, each once: kept, normalised, then the leaves of the expanded.
+
+        ``schema`` is that of the records, by default the one that feed items and entries share.
+        """
+        leaves = leaf_columns(schema or StructType.fromDDL(ENTRIES), self.expand)
+        return list(dict.fromkeys([*self.keep, *self.normalize, *leaves]))
 
     def apply(self, records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Reshape records to the ``carry`` columns followed by :meth:`fields`."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators.entries import last_in_poll
@@ -32,7 +30,7 @@ def run_daily(
 
     Loading starts only once publishing has succeeded.
     """
-    loader = Loader(target, publisher.quarantine, publisher.spec.flat_fields)
+    loader = Loader(target, publisher.quarantine, publisher.spec.fields())
     published = with_retries(lambda: publisher.run(documents), retries, delay_seconds)
     messages = publisher.topic.stream()
     loaded = with_retries(lambda: loader.run(messages, progress), retries, delay_seconds)
@@ -43,22 +41,16 @@ def ingest_entries(
     entries: DataFrame,
     spec: ColumnSpec,
     topic: Topic,
-    open_target: Callable[[list[str]], Table],
+    target: Table,
     quarantine: Quarantine,
     progress: str,
-) -> Table:
-    """Publish and load landed entries, with ``spec`` deciding both the message and the table.
-
-    ``open_target`` is given the derived field list and returns the table to fill.
-    """
-    fields = spec.fields(entries.schema)
-    used = {*ENTRY_ORDER, "id", *spec.flat_fields, *spec.expand}
+) -> None:
+    """Publish and load landed entries. ``target`` has the columns ``spec.fields()``."""
+    used = {*ENTRY_ORDER, "id", *spec.inputs}
     narrowed = entries.select(*[quoted(column) for column in entries.columns if column in used])
     with scratch(entries.sparkSession) as materialize:
         publish_entries(materialize(last_in_poll(narrowed)), topic, spec)
-    target = open_target(fields)
-    Loader(target, quarantine, fields).run(topic.stream(), progress)
-    return target
+    Loader(target, quarantine, spec.fields(entries.schema)).run(topic.stream(), progress)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +68,12 @@ def configured_ingest(
 ) -> DataFrame:
     """Ingest the landed entries with kept, normalised and expanded fields; return the table."""
     folder = new_folder(spark, "configured")
-    target = ingest_entries(
+    target = ParquetTable(spark, f"{folder}/articles", text_schema(spec.fields()))
+    ingest_entries(
         Dataset(spark, data_dir)["feed_entries"],
         spec,
         FolderTopic(spark, f"{folder}/topic"),
-        lambda fields: ParquetTable(spark, f"{folder}/articles", text_schema(fields)),
+        target,
         Quarantine(spark, f"{folder}/quarantine"),
         f"{folder}/progress",
     )

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from feedloom import schemas
 from feedloom.functions.dates import utc_day
 from feedloom.functions.text import digest
-from feedloom.operators import ordered
+from feedloom.operators import ordered, reshape
 from feedloom.operators.cursors import keep_under_moving_cursor, with_published_day
 from feedloom.operators.dedup import first_per_key
+from feedloom.operators.documents import items_of, parse_rss, unreadable
 from feedloom.operators.entries import distinct_entries, entries_at, last_in_poll, with_id
 from feedloom.schemas import ARTICLE_FIELDS, CONTENT_FIELDS, ENTRY_KEY, ENTRY_ORDER
 from feedloom.sources.cursor_store import CursorStore
 from feedloom.sources.dataset import Dataset
+from feedloom.sources.quarantine import Quarantine
 from feedloom.sources.tables import ParquetTable, Table
 from feedloom.workspace import materialize, new_folder, scratch
 
 REPLAYED_ARTICLES = f"{schemas.ARTICLES}, feed string, run_day date"
+_ITEM_FIELDS = (*ARTICLE_FIELDS, "author", "tags", "origin", "media")
 
 
 class PollHistory:
@@ -39,6 +42,15 @@ class PollHistory:
         landed = self.table.read().where(F.col("poll_day").isin(days))
         self.table.append(distinct_entries(load).join(landed, list(ENTRY_KEY), "left_anti"))
 
+    def land_documents(self, documents: DataFrame, quarantine: Quarantine) -> None:
+        """Parse downloads and land their items. Each is a poll, with its ``fetch_id`` as id."""
+        with scratch(documents.sparkSession) as keep:
+            parsed = keep(parse_rss(documents, _ITEM_FIELDS))
+            quarantine.documents.append_new(unreadable(parsed))
+            as_poll = {"fetch_id": "poll_id", "fetched_at": "polled_at"}
+            entries = items_of(parsed).withColumnsRenamed(as_poll)
+            self.land(reshape.keep(entries, self.table.columns))
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -116,6 +128,15 @@ def land_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def land_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the downloaded documents in a poll history, nested fields included; return it."""
+    folder = new_folder(spark, "history")
+    history = PollHistory(spark, f"{folder}/entries")
+    documents = Dataset(spark, data_dir)["feed_documents"]
+    history.land_documents(documents, Quarantine(spark, f"{folder}/quarantine"))
+    return history.read()
+
+
 def daily_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily run from nothing; return each article with the day it was added."""
     folder = new_folder(spark, "replay")

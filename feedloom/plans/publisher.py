@@ -58,7 +58,7 @@ class Publisher:
     lookback_days: int = LOOKBACK_DAYS
 
     def run(self, documents: DataFrame) -> PublishReport:
-        fields = list(dict.fromkeys([*ARTICLE_FIELDS, *self.spec.flat_fields]))
+        fields = list(dict.fromkeys([*ARTICLE_FIELDS, *self.spec.inputs]))
         with scratch(documents.sparkSession) as materialize:
             parsed = materialize(self.parser(documents, fields))
             items = items_of(parsed.select("feed", *DOCUMENT_ORDER, "items"))

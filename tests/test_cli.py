@@ -50,6 +50,13 @@ def test_separate_stages_into_a_database(spark, run, feed):
         assert DatabaseTable(spark, url, "articles").read().select("title").collect() == [("Café",)]
 
 
+def test_downloads_land_in_the_history_once(spark, run, feed, tmp_path):
+    run("poll", "feeds documents")
+    for _ in range(2):
+        run("land-documents", "documents history quarantine")
+    assert spark.read.parquet(str(tmp_path / "history")).select("title").collect() == [("Café",)]
+
+
 def test_upkeep_commands(spark, run, hostile_dir, tmp_path):
     entries = ["--entries", f"{hostile_dir}/feed_entries.parquet"]
     topic = ["--topic", f"{hostile_dir}/topic_messages.parquet"]

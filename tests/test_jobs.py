@@ -93,11 +93,14 @@ def test_a_stage_is_retried_once():
 
 
 def test_the_specification_reaches_from_document_to_table(spark, publisher, tmp_path):
-    spec = ColumnSpec(keep=["id", "author"], normalize=["title"])
-    target = ParquetTable(spark, str(tmp_path / "articles"), schemas.text_schema(spec.flat_fields))
-    poll = documents(spark, 3, rss_document([item("a", "Café", 3) | {"author": "Zoë"}]))
-    run_daily(poll, replace(publisher, spec=spec), target, str(tmp_path / "progress"))
-    assert records(target.read()) == [{"id": "a", "author": "Zoë", "title": "Cafe"}]
+    spec = ColumnSpec(keep=["id", "author"], normalize=["title"], expand=["origin"])
+    target = ParquetTable(spark, str(tmp_path / "articles"), schemas.text_schema(spec.fields()))
+    body = rss_document([item("a", "Café", 3) | {"author": "Zoë", "source": "Agency"}])
+    configured = replace(publisher, spec=spec)
+    run_daily(documents(spark, 3, body), configured, target, str(tmp_path / "progress"))
+    assert records(target.read()) == [
+        {"id": "a", "author": "Zoë", "title": "Cafe", "origin_href": None, "origin_title": "Agency"}
+    ]
 
 
 def test_overlapping_loads_land_each_entry_once_in_its_day(spark, hostile, hostile_dir, tmp_path):
