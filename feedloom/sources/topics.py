@@ -5,6 +5,7 @@ Both give messages the same columns, so that every job runs on either.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -20,10 +21,13 @@ from feedloom.operators.skew import salted_join
 from feedloom.schemas import MESSAGES, PARTITION, POSITIONS
 from feedloom.sources.dataset import stream_parquet
 from feedloom.sources.tables import no_rows
+from feedloom.workspace import Materialize, scratch
 
 TOPIC_SCHEMA = f"{MESSAGES}, headers array<struct<key: string, value: binary>>"
 # Within a publish's folder. The underscore hides it from readers of the messages.
 _ENDS = "_before/ends"
+# About what one task sends to one Kafka partition in a minute or two.
+_VERSIONS_PER_WAVE = 2_000_000
 
 
 class Topic(Protocol):
@@ -131,8 +135,10 @@ class KafkaTopic:
     def publish(
         self, messages: DataFrame, order: Sequence[str], headers: Sequence[str] = ()
     ) -> None:
-        records = to_kafka_records(messages, self.name, order, headers)
-        records.write.format("kafka").options(**self.write_options).save()
+        with scratch(self.spark) as materialize:
+            for wave in in_waves(messages, order, _VERSIONS_PER_WAVE, materialize):
+                records = to_kafka_records(wave, self.name, order, headers)
+                records.write.format("kafka").options(**self.write_options).save()
 
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options))
@@ -161,14 +167,31 @@ class KafkaTopic:
         }
 
 
+def in_waves(
+    messages: DataFrame, order: Sequence[str], versions_per_wave: int, materialize: Materialize
+) -> list[DataFrame]:
+    """Split messages into waves to be sent one after another, each with few enough of any key.
+
+    The broker numbers messages as they arrive, so the versions of a key cannot leave from
+    several tasks at once. Waves keep a hot key from becoming one endless task.
+    """
+    has_key = F.col("msg_key").isNotNull()
+    per_key = messages.where(has_key).groupBy("msg_key").count()
+    [most_versions] = per_key.agg(F.zeroifnull(F.max("count"))).first()
+    if most_versions <= versions_per_wave:
+        return [messages]
+    numbered = ordered.with_preceding(
+        messages, ["msg_key"], order, _n_before=ordered.total(has_key.cast("int"))
+    )
+    waves = materialize(numbered.withColumn("_wave", F.expr(f"_n_before div {versions_per_wave}")))
+    n_waves = math.ceil(most_versions / versions_per_wave)
+    return [waves.where(F.col("_wave") == number) for number in range(n_waves)]
+
+
 def to_kafka_records(
     messages: DataFrame, topic: str, order: Sequence[str], headers: Sequence[str] = ()
 ) -> DataFrame:
-    """Rows for the connector, in the order in which each task must send them.
-
-    The broker numbers messages as they arrive, so the versions of a key have to leave from one
-    task. That task streams them from a spilling sort, as fast as their one partition takes them.
-    """
+    """Rows for the connector, with each key's versions in one task and in order."""
     key = F.col("msg_key")
     return (
         messages.select(*_envelope(messages, topic, headers), F.struct(*order).alias("_order"))

@@ -35,8 +35,15 @@ class DeliveryMonitor:
 
     def run(self, reports: DataFrame, messages: DataFrame, every: str | None = None) -> None:
         acknowledged = reports.where(F.col("failure").isNull())
-        sends = acknowledged.select("send_id", "feed", "sent_at", *POSITION)
-        sends = sends.withWatermark("sent_at", self.disorder).alias("send")
+        # Copies of a report would all meet in one join task. Thinning them to one per input
+        # partition spreads that work, and reading the log drops the few that remain.
+        sends = (
+            acknowledged.select("send_id", "feed", "sent_at", *POSITION)
+            .withColumn("salt", F.spark_partition_id())
+            .withWatermark("sent_at", self.disorder)
+            .dropDuplicates(["send_id", "sent_at", "salt"])
+            .alias("send")
+        )
         arrivals = messages.select("appended_at", *POSITION)
         arrivals = arrivals.withWatermark("appended_at", self.disorder).alias("arrival")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.sources import topics
 from feedloom.sources.topics import FolderTopic, KafkaTopic, header
+from feedloom.workspace import scratch
 from tests.helpers import records, utc
 
 
@@ -54,6 +55,15 @@ def test_kafka_records_of_a_key_leave_one_task_in_order(spark):
     assert hot == [(hot[0][0], n) for n in range(1, 100, 2)]
 
 
+def test_a_hot_key_goes_to_kafka_in_ordered_waves(spark):
+    with scratch(spark) as materialize:
+        assert len(topics.in_waves(messages(spark, range(100)), ["n"], 50, materialize)) == 1
+        waves = topics.in_waves(messages(spark, range(100)), ["n"], 20, materialize)
+        numbers = [sorted(row["n"] for row in wave.collect()) for wave in waves]
+    first = sorted([*range(0, 100, 2), *range(1, 41, 2)])
+    assert numbers == [first, list(range(41, 81, 2)), list(range(81, 100, 2))]
+
+
 def test_kafka_rows_get_the_columns_of_a_folder_topic(spark, tmp_path):
     connector_rows = spark.createDataFrame(
         [(b"k", b"v", "news", 1, 2**40, utc(2024, 1, 1), 0, [("feed", b"a")])],
