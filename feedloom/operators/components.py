@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame, materialize: Materialize) -> DataFram
     merges = []
     while not graph.isEmpty():
         either = F.explode(F.array("node", "neighbour")).alias("candidate")
-        priority = F.struct(F.xxhash64("candidate", F.lit(len(merges))), "candidate")
+        # Each hash serves two passes: in the first a hub takes the lowest label around it, and
+        # in the second all its neighbours follow.
+        priority = F.struct(F.xxhash64("candidate", F.lit(len(merges) // 2)), "candidate")
         lowest = F.min_by("candidate", priority).alias("label")
         labels = materialize(graph.select("node", either).groupBy("node").agg(lowest))
         merges.append(labels)

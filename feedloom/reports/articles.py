@@ -140,7 +140,7 @@ def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     colliding = materialize(spread.where("collides").select("id"))
     affected = salted_join(linked, colliding, ["id"], "left_semi")
     uses = materialize(affected.select("id", "link", "title", "feed").distinct())
-    stored_links = stored.join(uses.select("link").distinct(), "link", "left_semi")
+    stored_links = salted_join(stored, uses.select("link").distinct(), ["link"], "left_semi")
     stored_links = stored_links.select("link", F.lit(True).alias("is_stored")).distinct()
     unstored_link = F.when(F.col("is_stored").isNull(), F.col("link"))
     counts = salted_join(uses, stored_links, ["link"], "left").groupBy("id").agg(

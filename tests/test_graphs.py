@@ -12,24 +12,31 @@ from feedloom.workspace import scratch
 from tests.helpers import tuples
 
 
-def test_a_long_chain_needs_few_passes(spark):
-    chain, star, pair = range(2000), range(5000, 7000), (9000, 9001)
-    edges = [*pairwise(chain), *[(star[-1], leaf) for leaf in star], pair, pair, (9999, 9999)]
-    writes = []
+def groups_and_passes(spark, edges):
+    writes, groups = [], defaultdict(list)
     with scratch(spark) as materialize:
 
         def counting(rows):
             writes.append(rows)
             return materialize(rows)
 
-        labels = connected_components(
-            spark.createDataFrame(edges, "node int, neighbour int"), counting
-        )
-        groups = defaultdict(list)
-        for node, label in labels.collect():
+        graph = spark.createDataFrame(edges, "node int, neighbour int")
+        for node, label in connected_components(graph, counting).collect():
             groups[label].append(node)
-    assert sorted(map(sorted, groups.values())) == [list(chain), list(star), list(pair)]
-    assert len(writes) < 60
+    return sorted(map(sorted, groups.values())), len(writes) // 2 - 1
+
+
+def test_a_long_chain_needs_few_passes(spark):
+    chain, star, pair = range(2000), range(5000, 7000), (9000, 9001)
+    edges = [*pairwise(chain), *[(star[-1], leaf) for leaf in star], pair, pair, (9999, 9999)]
+    groups, n_passes = groups_and_passes(spark, edges)
+    assert groups == [list(chain), list(star), list(pair)]
+    assert n_passes < 29
+
+
+def test_a_star_needs_two_passes(spark):
+    groups, n_passes = groups_and_passes(spark, [(77, leaf) for leaf in range(5000)])
+    assert groups == [list(range(5000))] and n_passes <= 2
 
 
 def overlaps(spark, carried, min_shared):

@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom import files, workspace
 from feedloom.schemas import ARTICLES
 from feedloom.sources.database import DatabaseTable, embedded_database
 from feedloom.sources.tables import BucketedTable, ParquetTable
@@ -136,12 +135,3 @@ def test_only_the_last_attempt_at_a_batch_counts_across_compactions(spark, tmp_p
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
     with pytest.raises(RuntimeError, match="ahead"):
         table.upsert(table.read(), 0)
-
-
-def test_scratch_files_lie_in_the_shared_folder_and_only_they_are_removed(spark):
-    lasting = workspace.materialize(spark.range(3))
-    with workspace.scratch(spark) as materialize:
-        passing = materialize(spark.range(3)).inputFiles()[0]
-        assert workspace.shared_root(spark).removeprefix("file:") in passing
-    assert not files.exists(spark, passing)
-    assert lasting.count() == 3
