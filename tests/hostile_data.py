@@ -23,7 +23,7 @@ from tests.helpers import utc
 
 FEEDS = ["a/latest", "a/world", "A/world", "b/sport", "b/sport ", "ü/home", "", "007", "unlisted"]
 SECTIONS = ["latest", "world", "world", "sport", None, "home", "unknown", ""]
-TOPICS = ["news", "News", "007", "a/b=c %", ""]
+TOPICS = ["news", "News", "007", "a/b=c % 新闻" * 30, ""]
 IDS = ["", " ", "a", "a ", " a", "A", "007", "7", "it's", "é", "e\u0301", "～", "😀", "null"]
 IDS += [f"story-{number}" for number in range(70)]
 TEXTS = [None, "", " \t", "plain", "Café ß", "Москва 北京 😀", '<b>x</b> & "y"\n\\', "\u2028"]
