@@ -43,7 +43,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     store, location = locate(spark, path)
     if not store.exists(location):
         return []
-    return [status.getPath().getName() for status in store.listStatus(location)]
+    # Joined on the JVM, because a call per name is slow once a stream has left thousands.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(store.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [child.rpartition("/")[2] for child in joined.split("\0") if child]
 
 
 def visible_names(spark: SparkSession, path: str) -> list[str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedloom import schemas
 from feedloom.functions.text import digest
@@ -30,13 +31,14 @@ class LatestVersions:
         schema = f"{schemas.ARTICLES}, updated_at timestamp, n_messages bigint"
         self.articles = UpsertTable(spark, f"{folder}/articles", schema, ["id"])
 
-    def run(self, messages: DataFrame, every: str | None = None) -> None:
+    def run(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         newest = with_id(decode(messages)).groupBy("id").agg(
             F.max_by(F.struct(*CONTENT_FIELDS), F.struct(*MESSAGE_ORDER)).alias("content"),
             F.max("appended_at").alias("updated_at"),
             F.count("*").alias("n_messages"),
         )
-        drain_batches(newest.select("*", "content.*"), self.articles.upsert, self.progress, every)
+        touched = newest.select("*", "content.*")
+        return drain_batches(touched, self.articles.upsert, self.progress, every)
 
     def read(self) -> DataFrame:
         return self.articles.read()
@@ -57,11 +59,11 @@ class ChangeFilter:
         output = f"{schemas.POSITIONS}, {schemas.ARTICLES}, change_kind string"
         self.forwarded = BatchLog(spark, f"{folder}/forwarded", output)
 
-    def run(self, messages: DataFrame, every: str | None = None) -> None:
+    def run(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         articles = with_id(decode(messages)).select(
             *MESSAGE_ORDER, *ARTICLE_FIELDS, digest(CONTENT_FIELDS).alias("version")
         )
-        drain_batches(articles, self._forward, self.progress, every)
+        return drain_batches(articles, self._forward, self.progress, every)
 
     def read(self) -> DataFrame:
         return self.forwarded.read()

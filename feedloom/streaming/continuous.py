@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedloom import schemas
 from feedloom.operators.cursors import keep_under_moving_cursor, saved_cursors, with_published_day
@@ -36,8 +37,8 @@ class ContinuousIngest:
         schema = "feed string, cursor date"
         self.moved = UpsertTable(target.spark, f"{folder}/cursors", schema, ["feed"])
 
-    def run(self, documents: DataFrame, every: str | None = None) -> None:
-        drain_batches(parse_rss(documents), self._ingest, self.progress, every)
+    def run(self, documents: DataFrame, every: str | None = None) -> StreamingQuery:
+        return drain_batches(parse_rss(documents), self._ingest, self.progress, every)
 
     def cursors(self, before: int | None = None) -> DataFrame:
         """Each feed's cursor now, or as a given batch found it."""

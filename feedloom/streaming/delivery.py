@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.schemas import POSITION
 from feedloom.sources.dataset import Dataset
@@ -33,7 +34,9 @@ class DeliveryMonitor:
         self.patience = patience
         self.disorder = disorder
 
-    def run(self, reports: DataFrame, messages: DataFrame, every: str | None = None) -> None:
+    def run(
+        self, reports: DataFrame, messages: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         acknowledged = reports.where(F.col("failure").isNull())
         # Copies of a report would all meet in one join task. Thinning them to one per input
         # partition spreads that work, and reading the log drops the few that remain.
@@ -57,7 +60,7 @@ class DeliveryMonitor:
 
         waiting = acknowledged.select("send_id", "feed", "topic")
         events = confirmations.unionByName(waiting, allowMissingColumns=True)
-        drain_to_parquet(events, f"{self.folder}/events", f"{self.folder}/progress", every)
+        return drain_to_parquet(events, f"{self.folder}/events", f"{self.folder}/progress", every)
 
     def read(self) -> DataFrame:
         """One row per acknowledged send. One that is still waiting counts as not confirmed."""

@@ -1,9 +1,15 @@
-"""Live monitors of topics, publishers and feeds. None of them drops a late row."""
+"""Live monitors of topics, publishers and feeds.
+
+By default no row is too late, so a monitor remembers every key that it has seen. Where input is
+known never to be later than some time, such as ``"7 days"``, pass that as ``forget_after`` to
+bound the state.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.functions.dates import HOUR_SECONDS, further_apart_than, time_slot, utc_hour
 from feedloom.operators.messages import decode
@@ -24,13 +30,14 @@ class HourlyCounts:
     _HOUR = ("topic", "hour_start")
     _RUNNING = ("n_messages", "n_undecodable", "n_no_id")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, forget_after: str | None = None) -> None:
+        self.forget_after = forget_after
         self.progress = f"{folder}/progress"
         counts = ", ".join(f"{name} bigint" for name in (*self._RUNNING, "n_articles"))
         schema = f"topic string, hour_start timestamp, {counts}"
         self.counts = UpsertTable(spark, f"{folder}/counts", schema, self._HOUR)
 
-    def run(self, messages: DataFrame, every: str | None = None) -> None:
+    def run(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         decodable = F.col("outcome") == "ok"
         article_and_whole_hour = F.array_distinct(F.array("id", F.lit(None)))
         sightings = (
@@ -38,6 +45,8 @@ class HourlyCounts:
             .withColumn("hour_start", utc_hour(F.col("appended_at")))
             .withColumn("article", F.explode(article_and_whole_hour))
         )
+        if self.forget_after:
+            sightings = sightings.withWatermark("hour_start", self.forget_after)
         groups = running_groups(
             sightings,
             [*self._HOUR, "article"],
@@ -45,7 +54,7 @@ class HourlyCounts:
             F.count_if(~decodable).alias("n_undecodable"),
             F.count_if(decodable & F.col("id").isNull()).alias("n_no_id"),
         )
-        drain_batches(groups, self._update, self.progress, every)
+        return drain_batches(groups, self._update, self.progress, every)
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -69,7 +78,14 @@ class PublishRuns:
     the absorbed run is then overwritten by a row without an end, which readers skip.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 300) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap_seconds: int = 300,
+        forget_after: str | None = None,
+    ) -> None:
+        self.forget_after = forget_after
         self.gap_seconds = gap_seconds
         self.progress = f"{folder}/progress"
         schema = (
@@ -78,10 +94,12 @@ class PublishRuns:
         )
         self.runs = UpsertTable(spark, f"{folder}/runs", schema, ["feed", "started_at"])
 
-    def run(self, reports: DataFrame, every: str | None = None) -> None:
+    def run(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         outcomes = reports.withColumn("failed", F.col("failure").isNotNull())
+        if self.forget_after:
+            outcomes = outcomes.withWatermark("sent_at", self.forget_after)
         sends = running_groups(outcomes, ["send_id", "feed", "sent_at", "failed"])
-        drain_batches(sends.where("is_new"), self._group, self.progress, every)
+        return drain_batches(sends.where("is_new"), self._group, self.progress, every)
 
     def read(self) -> DataFrame:
         return self.runs.read().where(F.col("ended_at").isNotNull())
@@ -145,9 +163,9 @@ class SilenceAlerts:
         schema = "feed string, silent_since timestamp, resumed_at timestamp"
         self.alerts = UpsertTable(spark, f"{folder}/alerts", schema, ["feed", "silent_since"])
 
-    def run(self, polls: DataFrame, every: str | None = None) -> None:
+    def run(self, polls: DataFrame, every: str | None = None) -> StreamingQuery:
         outcomes = polls.select("feed", "polled_at", "failure")
-        drain_batches(outcomes, self._watch, self.progress, every)
+        return drain_batches(outcomes, self._watch, self.progress, every)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

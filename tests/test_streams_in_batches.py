@@ -82,6 +82,24 @@ def test_stateful_jobs(spark, hostile_dir, lots_of, tmp_path, job_type, query, s
     assert_same_rows(job.read(), defined_result(hostile_dir, query))
 
 
+@pytest.mark.parametrize(
+    ("job_type", "query", "source", "time"),
+    [
+        (monitors.HourlyCounts, monitors.stream_hourly_counts, "topic_messages", "appended_at"),
+        (monitors.PublishRuns, monitors.stream_publish_runs, "send_reports", "sent_at"),
+    ],
+)
+def test_forgetting_old_keys_changes_nothing_for_timely_input(
+    spark, hostile_dir, lots_of, tmp_path, job_type, query, source, time
+):
+    job = job_type(spark, str(tmp_path / "job"), forget_after="1 day")
+    lots = lots_of(source, [time])
+    lots.deliver(*range(N_LOTS))
+    batches = job.run(lots.stream()).recentProgress
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in batches) > 0
+    assert_same_rows(job.read(), defined_result(hostile_dir, query))
+
+
 def test_loader(spark, hostile_dir, lots_of, quarantine, tmp_path):
     job = loader.Loader(ParquetTable(spark, str(tmp_path / "articles")), quarantine)
     progress = str(tmp_path / "progress")
