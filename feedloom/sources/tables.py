@@ -14,6 +14,8 @@ from feedloom.operators.dedup import first_per_key
 from feedloom.schemas import ARTICLES, quoted
 from feedloom.sources.versions import Versions
 
+_STAGING_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
@@ -105,7 +107,8 @@ class ParquetTable(Table):
         return self._own_columns(self.written().unionByName(self.base, allowMissingColumns=True))
 
     def append(self, rows: DataFrame) -> None:
-        _appending(self._writer(self._own_columns(rows))).save(self.location)
+        writer = self._writer(self._own_columns(rows)).option(_STAGING_ATTEMPT, _unused_attempt())
+        writer.save(self.location, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once. They may add columns but not lose any."""
@@ -131,7 +134,8 @@ class BucketedTable(Table):
     """A catalog table bucketed by its key: the target to choose for very many articles.
 
     However large a batch is, checking it against the table shuffles only the batch. Give the
-    table at least as many buckets as the session has shuffle partitions.
+    table at least as many buckets as the session has shuffle partitions, and the session a
+    metastore, without which the catalog forgets the table when the run ends.
     """
 
     def __init__(
@@ -151,14 +155,18 @@ class BucketedTable(Table):
     def append(self, rows: DataFrame) -> None:
         one_task_per_bucket = self._own_columns(rows).repartition(self.buckets, *self.key)
         writer = one_task_per_bucket.write.bucketBy(self.buckets, *self.key).sortBy(*self.key)
-        _appending(writer).saveAsTable(self.name, format="parquet")
+        # The catalog would keep a writer's option for all later appends, so the session gets it.
+        rows.sparkSession.conf.set(_STAGING_ATTEMPT, _unused_attempt())
+        try:
+            writer.saveAsTable(self.name, format="parquet", mode="append")
+        finally:
+            rows.sparkSession.conf.unset(_STAGING_ATTEMPT)
 
 
-def _appending(writer: DataFrameWriter) -> DataFrameWriter:
-    """Append through a staging folder that no other job has used.
+def _unused_attempt() -> int:
+    """A number for an append's staging folder that no other job has used.
 
     All jobs stage under attempt 0 by default. The finished tasks of a job that was killed would
     then be committed by the next job, which has just written the same rows again.
     """
-    attempt = secrets.randbelow(2**31)
-    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    return secrets.randbelow(2**31)

@@ -89,12 +89,14 @@ class UpsertTable:
         written = (self._snapshots.newest(), self._changes.newest())
         if any(version and version.number > batch_id for version in written):
             raise RuntimeError(f"{self._changes.folder} is ahead of the stream's saved progress.")
-        rows, destination = rows.select(*self._columns), self._changes
+        rows = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("_batch_id"))
+        destination = self._changes
         if (batch_id + 1) % self.compact_every == 0:
-            untouched = self.read(before=batch_id).join(rows, self.key, "left_anti")
-            rows, destination = rows.unionByName(untouched), self._snapshots
-        stamped = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-        destination.write(stamped.write.format("parquet"), batch_id)
+            # The rows are used only once, since they may come from Spark's state store.
+            earlier = _read(self.spark, self._paths(batch_id), self._stored_schema)
+            rows = last_per_key(rows.unionByName(earlier), self.key, ["_batch_id"])
+            destination = self._snapshots
+        destination.write(rows.write.format("parquet"), batch_id)
 
     def _paths(self, before: int | None) -> list[str]:
         limit = float("inf") if before is None else before

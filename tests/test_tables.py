@@ -1,5 +1,7 @@
+import re
 import uuid
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +77,19 @@ def test_a_bucketed_table_is_joined_without_shuffling_it(spark, without_broadcas
     assert physical_plan(known).count("Exchange") == 1
 
 
+def test_no_two_appends_to_a_bucketed_table_share_a_staging_folder(spark):
+    table = BucketedTable(spark, f"articles_{uuid.uuid4().hex}", buckets=1)
+    table.append(articles(spark, ("a", "v1")))
+    [file] = map(Path, [urlsplit(uri).path for uri in table.read().inputFiles()])
+    [definition] = spark.sql(f"SHOW CREATE TABLE {table.name}").first()
+    for attempt in ["0", *re.findall(r"attempt.id' = '(\d+)", definition)]:
+        leftover = file.parent / "_temporary" / attempt / "task_202401010000_0001_m_000000"
+        leftover.mkdir(parents=True)
+        (leftover / f"left-{attempt}-{file.name}").write_bytes(file.read_bytes())
+    table.append(articles(spark, ("b", "v1")))
+    assert titles(table) == [("a", "v1"), ("b", "v1")]
+
+
 def test_the_database_keeps_text_exactly_and_reads_it_in_parallel(spark, database):
     # The keys that look like SQL injection are made up for the test.
     keys = ["", " ", "007", "7", "it's", "' OR ''='", "a\\", "a", "a ", "A", "é", "😀", "\n"]
