@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.schemas import quoted
+
 # Parts land on tasks by hash, so they are made smaller than a task's share to even out.
 PARTS_PER_TASK = 4
 
 _JOINS_THAT_ALLOW_COPIES = ("inner", "left", "left_semi", "left_anti")
+_TYPES_IN_SALT = ("int", "bigint", "string", "binary", "date", "timestamp")
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -52,8 +55,9 @@ def salted_join(
 
     Only the lookup rows of hot keys are copied. Nothing is hinted: Spark still broadcasts a
     lookup that passes its size check and shuffles any other. The key columns must have the same
-    types on both sides. If ``rows`` is costly to compute, ``keys_from`` names a cheaper frame
-    with the same hot keys to count instead.
+    types on both sides. The salt reads the plain columns of ``rows``, so select the needed ones
+    first. If ``rows`` is costly to compute, ``keys_from`` names a cheaper frame with the same hot
+    keys to count instead.
     """
     if how not in _JOINS_THAT_ALLOW_COPIES:
         raise ValueError(f"A salted join is one of {_JOINS_THAT_ALLOW_COPIES}, not {how!r}.")
@@ -63,8 +67,10 @@ def salted_join(
     if parts is None:
         return rows.join(lookup, list(on), how)
 
-    # The input partition separates even identical rows, and unlike a random number it is the
-    # same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % parts)
+    # A row's values tell it from other rows, and its input partition from most of its copies.
+    # Unlike a random number, both are the same when a lost task runs again.
+    values = [quoted(name) for name, kind in rows.dtypes if kind in _TYPES_IN_SALT]
+    salt = F.when(parts > 1, F.pmod(F.hash(F.spark_partition_id(), *values), parts)).otherwise(0)
+    salted = rows.withColumn("_salt", salt)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -65,9 +65,12 @@ def since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows that are newer than their feed's saved cursor, or lack a day or cursor."""
     data = Dataset(spark, data_dir)
     dated = cursors.with_published_day(data["feed_entries"])
-    return cursors.newer_than_cursor(dated, cursors.saved_cursors(data["cursor_saves"])).select(
-        *ENTRY_KEY, "feed", "id", "published_day", F.col("cursor").alias("saved_cursor")
+    passing = cursors.newer_than_cursor(
+        dated.select(*ENTRY_KEY, "feed", "id", "published_day"),
+        cursors.saved_cursors(data["cursor_saves"]),
     )
+    saved_cursor = F.col("cursor").alias("saved_cursor")
+    return passing.select(*ENTRY_KEY, "feed", "id", "published_day", saved_cursor)
 
 
 def cursor_advance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,13 +134,14 @@ def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that were used for several links, where the primary key may hide other articles."""
     data = Dataset(spark, data_dir)
     stored = data["stored_articles"]
-    linked = with_id(data["feed_entries"]).where(F.col("link") != "")
+    entries = data["feed_entries"].select("id", "link", "title", "feed")
+    linked = with_id(entries).where(F.col("link") != "")
     # Few ids collide, so they are found cheaply before anything is counted exactly.
     spread = linked.groupBy("id").agg((F.min("link") != F.max("link")).alias("collides"))
     colliding = materialize(spread.where("collides").select("id"))
-    affected = salted_join(linked, colliding, ["id"], "left_semi")
-    uses = materialize(affected.select("id", "link", "title", "feed").distinct())
-    stored_links = salted_join(stored, uses.select("link").distinct(), ["link"], "left_semi")
+    uses = materialize(salted_join(linked, colliding, ["id"], "left_semi").distinct())
+    own_links = stored.select("id", "link")
+    stored_links = salted_join(own_links, uses.select("link").distinct(), ["link"], "left_semi")
     stored_links = stored_links.select("link", F.lit(True).alias("is_stored")).distinct()
     unstored_link = F.when(F.col("is_stored").isNull(), F.col("link"))
     counts = salted_join(uses, stored_links, ["link"], "left").groupBy("id").agg(
@@ -149,9 +150,9 @@ def id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("feed").alias("n_feeds"),
         F.count_distinct(unstored_link).alias("n_unstored_links"),
     )
-    own_links = stored.select("id", F.col("link").alias("stored_link"))
+    stored_link = F.col("link").alias("stored_link")
     return counts.join(own_links, "id", "left").select(
-        "id", "n_links", "n_titles", "n_feeds", "stored_link", "n_unstored_links"
+        "id", "n_links", "n_titles", "n_feeds", stored_link, "n_unstored_links"
     )
 
 

@@ -92,7 +92,7 @@ def end_to_end_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = data["topic_messages"]
     polled = data["feed_entries"].select(*ENTRY_KEY, "id").distinct()
     sent = offsets.with_committed_offset(
-        decode(messages, ["id"]),
+        decode(messages, ["id"]).select(*POSITION, "id"),
         offsets.committed_offsets(data["consumer_commits"]),
         keys_from=messages,
     )

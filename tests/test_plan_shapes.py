@@ -45,6 +45,20 @@ def test_number_of_shuffles(spark, hostile_dir, query, expected):
     assert n_shuffles(physical_plan(query(spark, hostile_dir))) == expected
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        steps.since_cursor,
+        steps.anti_join_new,
+        articles.article_catalog,
+        articles.daily_section_volume,
+        reconciliation.end_to_end_reconciliation,
+    ],
+)
+def test_salted_queries_do_not_read_descriptions_that_they_do_not_need(spark, hostile_dir, query):
+    assert "description" not in physical_plan(query(spark, hostile_dir))
+
+
 def test_a_small_batch_reads_only_the_stored_keys_and_does_not_shuffle_them(
     spark, hostile_dir, tmp_path, appended_plans
 ):

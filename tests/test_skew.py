@@ -66,6 +66,11 @@ def test_salted_join_spreads_even_identical_rows(spark, uncoalesced, skewed):
     assert largest_task_share(salted_join(copies, lookup, ["key"]), "x") < 0.25
 
 
+def test_salted_join_spreads_a_hot_key_that_is_read_from_one_partition(spark, uncoalesced, skewed):
+    lookup = spark.range(-1, N_ROWS).select(F.col("id").alias("key"), F.col("id").alias("x"))
+    assert largest_task_share(salted_join(skewed.coalesce(1), lookup, ["key"]), "x") < 0.25
+
+
 def test_a_small_lookup_is_still_broadcast(spark, skewed):
     joined = salted_join(skewed, spark.range(-1, 5).toDF("key"), ["key"], "left_anti")
     assert "Exchange hashpartitioning" not in physical_plan(joined)
