@@ -66,11 +66,22 @@ def salted_join(
     parts = parts_per_key(rows if keys_from is None else keys_from, on)
     if parts is None:
         return rows.join(lookup, list(on), how)
-
-    # A row's values tell it from other rows, and its input partition from most of its copies.
-    # Unlike a random number, both are the same when a lost task runs again.
-    values = [quoted(name) for name, kind in rows.dtypes if kind in _TYPES_IN_SALT]
-    salt = F.when(parts > 1, F.pmod(F.hash(F.spark_partition_id(), *values), parts)).otherwise(0)
-    salted = rows.withColumn("_salt", salt)
+    salted = rows.withColumn("_salt", _salt(rows, parts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def gather_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together for writing, but leave a hot key in several parts."""
+    parts = parts_per_key(rows, keys)
+    salted = rows.withColumn("_salt", F.lit(0) if parts is None else _salt(rows, parts))
+    return salted.hint("rebalance", *keys, "_salt").drop("_salt")
+
+
+def _salt(rows: DataFrame, parts: Column) -> Column:
+    """A row's values tell it from other rows, and its input partition from most of its copies.
+
+    Unlike a random number, both are the same when a lost task runs again.
+    """
+    values = [quoted(name) for name, kind in rows.dtypes if kind in _TYPES_IN_SALT]
+    return F.when(parts > 1, F.pmod(F.hash(F.spark_partition_id(), *values), parts)).otherwise(0)
