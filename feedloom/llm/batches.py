@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from feedloom.functions.binding import ship_with_tasks
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

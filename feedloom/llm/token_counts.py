@@ -28,6 +28,7 @@ from feedloom.llm.word_memo import WHITE_SPACE, WordMemo
 _SPACE_RUN = re.compile(f"[{WHITE_SPACE}]{{2,}}")
 # The pieces of the byte-level split pattern that fall in two when they lose their last letter.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+_PAIRS_REMEMBERED = 1 << 17
 
 
 def count_prefixes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -81,6 +82,7 @@ class PrefixCounter(WordMemo):
         kinds = parts["model"]["type"], (parts["pre_tokenizer"] or {}).get("type")
         if kinds != ("BPE", "ByteLevel") or parts["normalizer"]:
             raise ValueError(f"The tokenizer {path} is not a plain byte-level BPE.")
+        self._guesses: dict[str, str] = {}
 
     def tables(self, texts: pa.Array) -> pa.ListArray:
         changes, bounds = self.apply(texts)
@@ -100,33 +102,44 @@ class PrefixCounter(WordMemo):
 
     def _ordinary_counts(self, text: str, tokens_before: int) -> list[int]:
         counts = [tokens_before]
-        for _symbols, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
-            counts += [counts[start] + count for count in self._piece_counts(text[start:end])]
-            if text[start:end] in _LONG_CONTRACTIONS:
+        for symbols, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
+            counts += self._piece_counts(text[start:end], symbols, counts[start])
+            if symbols in _LONG_CONTRACTIONS:
                 counts[start + 2] = counts[start] + 2
         # White space gives its last character to the next word, but is one piece at a text's end.
         for run in _SPACE_RUN.finditer(text):
             start, end = run.span()
-            counts[start + 1 : end + 1] = [counts[start] + n for n in self._piece_counts(run[0])]
+            [(symbols, _span)] = self._speller.pre_tokenize_str(run[0])
+            counts[start + 1 : end + 1] = self._piece_counts(run[0], symbols, counts[start])
         return counts[1:]
 
-    def _piece_counts(self, piece: str) -> list[int]:
-        """The count after each code point of a piece within which any bytes may merge."""
-        [(symbols, _span)] = self._speller.pre_tokenize_str(piece)
-        vocabulary, longest, stay_apart = self._vocabulary, self._longest_ending, self._stay_apart
-        counts, last_tokens = [0], [""]
-        for end in range(1, len(symbols) + 1):
-            reach = longest.get(symbols[max(end - 2, 0) : end], 1)
-            for start in range(max(end - reach, 0), end):
-                token = symbols[start:end]
-                if token in vocabulary and stay_apart(last_tokens[start], token):
-                    break
-            counts.append(counts[start] + 1)
+    def _piece_counts(self, piece: str, symbols: str, tokens_before: int) -> list[int]:
+        """The count after each code point of a piece, whose bytes are spelled as ``symbols``."""
+        stay_apart, guesses = self._stay_apart, self._guesses
+        counts, last_tokens, token = [tokens_before], [""], ""
+        for end, symbol in enumerate(symbols, start=1):
+            # Only one token can pass the test, so the one that passed it last time is tried first.
+            step = token + symbol
+            token = guesses.get(step, symbol)
+            start = end - len(token)
+            if not (symbols.endswith(token, 0, end) and stay_apart(last_tokens[start], token)):
+                token = guesses[step] = self._last_token(symbols, end, last_tokens)
+            counts.append(counts[end - len(token)] + 1)
             last_tokens.append(token)
+        if len(guesses) > _PAIRS_REMEMBERED:
+            guesses.clear()
         if piece.isascii():
             return counts[1:]
         return [counts[end] for end in accumulate(len(letter.encode()) for letter in piece)]
 
+    def _last_token(self, symbols: str, end: int, last_tokens: list[str]) -> str:
+        reach = self._longest_ending.get(symbols[max(end - 2, 0) : end], 1)
+        for start in range(max(end - reach, 0), end):
+            token = symbols[start:end]
+            if token in self._vocabulary and self._stay_apart(last_tokens[start], token):
+                return token
+        raise ValueError("The tokenizer has no token for one of the 256 bytes.")
+
     @cached_property
     def _speller(self) -> ByteLevel:
         return ByteLevel(add_prefix_space=False, use_regex=False)
@@ -145,7 +158,7 @@ class PrefixCounter(WordMemo):
         """Whether two tokens in a row encode as themselves. The first may be empty."""
         model = self.tokenizer.model
 
-        @lru_cache(maxsize=1 << 17)
+        @lru_cache(maxsize=_PAIRS_REMEMBERED)
         def stay_apart(left: str, right: str) -> bool:
             encoded = [token.value for token in model.tokenize(left + right)]
             return encoded == ([left, right] if left else [right])

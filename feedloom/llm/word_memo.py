@@ -1,8 +1,8 @@
 """Tokenizer work that is done once for each distinct word instead of once for each occurrence.
 
-The tokenizers in use never let a token reach from a word into the white space after it. A text
-can therefore be cut before every such space, and each word, with the space before it, be treated
-alone. Words repeat so much that this is an order of magnitude faster than encoding whole texts.
+The tokenizers in use never let a token reach from a word into the white space, comma or full stop
+after it. A text can therefore be cut there, and each word, with the space before it, be treated
+alone. Words repeat so much that this is several times faster than encoding whole texts.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from feedloom.functions.binding import ship_with_tasks
@@ -23,9 +24,9 @@ WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-MEMO_BYTES = 96 << 20
-_ENTRY_OVERHEAD_BYTES = 160
-_PROBE_WORDS = ["It's", " in", " the", "  2nd", "\n\nline.", "\nÉté", " (北京)!", " "]
+MEMO_BYTES = 48 << 20
+_NUMBERS = pa.large_list(pa.int32())
+_PROBE = "It's in the  2nd\n\nline, too.\nÉté (北京)! "
 
 
 def tokenizer_path(name: str) -> str:
@@ -41,12 +42,14 @@ class WordMemo(ABC):
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        whole, *words = self._load().encode_batch(
-            ["".join(_PROBE_WORDS), *_PROBE_WORDS], add_special_tokens=False
-        )
-        if whole.ids != [token for word in words for token in word.ids]:
+        self._words, self._numbers = pa.array([], pa.large_string()), pa.array([], _NUMBERS)
+
+        tokenizer = self._load()
+        added = tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + "".join(token.content for token in added)
+        texts = [probe, *_cut_into_words(pa.array([probe]))[0].to_pylist()]
+        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        if whole != [token for word in words for token in word]:
             raise ValueError(f"The tokenizer {path} does not encode words independently.")
 
     @abstractmethod
@@ -61,12 +64,9 @@ class WordMemo(ABC):
         """The numbers of all texts in one array, and the bounds of each text's numbers in it."""
         words, text_bounds = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        if self._known_bytes > MEMO_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        distinct = [known.get(word) or self._learn(word) for word in coded.dictionary.to_pylist()]
-        data, bounds = _buffers(pa.array(distinct, pa.large_binary()).take(coded.indices))
-        return data.view("<i4"), bounds[text_bounds] // 4
+        entries = self._entries_of(coded.dictionary)
+        numbers = self._numbers.take(entries).take(coded.indices)
+        return numbers.values.to_numpy(), numbers.offsets.to_numpy()[text_bounds]
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -74,10 +74,23 @@ class WordMemo(ABC):
         tokenizer.no_padding()
         return tokenizer
 
-    def _learn(self, word: str) -> bytes:
-        numbers = self._known[word] = np.array(self.compute(word), "<i4").tobytes()
-        self._known_bytes += len(word) + len(numbers) + _ENTRY_OVERHEAD_BYTES
-        return numbers
+    def _entries_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where the memo holds each of these words, after learning those that it lacks."""
+        if self._words.nbytes + self._numbers.nbytes > MEMO_BYTES:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            half = len(self._words) // 2
+            self._words, self._numbers = self._words[:half], self._numbers[:half]
+        # The search runs from the memo to the words, because hashing the smaller side is cheaper.
+        matches = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+
+        new_words = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new_words))
+        new_numbers = pa.array(map(self.compute, new_words.to_pylist()), _NUMBERS)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._numbers = pa.concat_arrays([self._numbers, new_numbers])
+        return entries
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +115,9 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     wide = [int.from_bytes(space.encode()) for space in WHITE_SPACE if not space.isascii()]
     is_bound[unsure[np.isin(before, wide) | np.isin(before & 0xFFFF, wide)]] = False
 
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_bound[stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]] = True
+
     is_bound[text_bounds] = True
     bounds = np.flatnonzero(is_bound)
     words = pa.LargeStringArray.from_buffers(
