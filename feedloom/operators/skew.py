@@ -13,6 +13,8 @@ from feedloom.schemas import quoted
 
 # Parts land on tasks by hash, so they are made smaller than a task's share to even out.
 PARTS_PER_TASK = 4
+# A task puts this many of its first rows into the sample, and ever fewer of the later ones.
+SAMPLED_IN_FULL = 1024
 
 _JOINS_THAT_ALLOW_COPIES = ("inner", "left", "left_semi", "left_anti")
 _TYPES_IN_SALT = ("int", "bigint", "string", "binary", "date", "timestamp")
@@ -26,19 +28,23 @@ def shuffle_width(rows: DataFrame) -> int:
 def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts to split a row's key: 1 unless it is hot. None if no key is hot.
 
-    A key is hot if it outweighs a whole shuffle task. Finding out takes one counting job over
-    the key columns. Fewer than ``width`` keys can each hold more than ``1 / width`` of the rows,
-    and their parts follow their shares, so both are bounded by the width for any input.
+    A key is hot if it outweighs a whole shuffle task. The answer steers only the plan, so it comes
+    from a sample of the key columns. Fewer than ``width`` keys can each hold more than
+    ``1 / width`` of the rows, and their parts follow their shares, so both are bounded by the
+    width for any input.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count()
-    tasks_filled = F.col("count") * shuffle_width(rows) / counts.agg(F.sum("count")).scalar()
-    hot = counts.where((F.col("count") > 1) & (tasks_filled > 1)).select("key_hash", tasks_filled)
+    key_hash, width = F.xxhash64(*keys), shuffle_width(rows)
+    sample = _weighted_sample(rows.select(key_hash.alias("key_hash")))
+    counts = sample.rollup("key_hash").agg(F.sum("weight").alias("n"), F.count("*").alias("seen"))
+    largest = counts.where("seen > 1").orderBy(F.desc("n"), "key_hash").limit(width + 1)
+    n_rows_by_hash = dict(largest.select("key_hash", "n").collect())
+    n_rows = n_rows_by_hash.pop(None, 0)
 
     # Powers of two keep the expression to a few set lookups, however many keys are hot.
     hashes_by_parts = defaultdict(list)
-    for one_hash, n_tasks in sorted(hot.collect()):
-        hashes_by_parts[2 ** math.ceil(math.log2(n_tasks * PARTS_PER_TASK))].append(one_hash)
+    for one_hash, n in sorted(n_rows_by_hash.items()):
+        if (n_tasks := n * width / n_rows) > 1:
+            hashes_by_parts[2 ** math.ceil(math.log2(n_tasks * PARTS_PER_TASK))].append(one_hash)
     cases = [F.when(key_hash.isin(hashes), parts) for parts, hashes in hashes_by_parts.items()]
     return F.coalesce(*cases, F.lit(1)) if cases else None
 
@@ -53,16 +59,18 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)``, with every hot key of ``rows`` spread over many tasks.
 
-    Only the lookup rows of hot keys are copied. Nothing is hinted: Spark still broadcasts a
-    lookup that passes its size check and shuffles any other. The key columns must have the same
+    Only the lookup rows of hot keys are copied. A lookup that passes Spark's size check is
+    broadcast instead, and then ``rows`` is read only once. The key columns must have the same
     types on both sides. The salt reads the plain columns of ``rows``, so select the needed ones
     first. If ``rows`` is costly to compute, ``keys_from`` names a cheaper frame with the same hot
-    keys to count instead.
+    keys to sample instead.
     """
     if how not in _JOINS_THAT_ALLOW_COPIES:
         raise ValueError(f"A salted join is one of {_JOINS_THAT_ALLOW_COPIES}, not {how!r}.")
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"The key columns {list(on)} differ in type between the two sides.")
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
     parts = parts_per_key(rows if keys_from is None else keys_from, on)
     if parts is None:
         return rows.join(lookup, list(on), how)
@@ -78,6 +86,24 @@ def gather_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return salted.hint("rebalance", *keys, "_salt").drop("_salt")
 
 
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """The optimizer's own test: its size estimate against ``autoBroadcastJoinThreshold``."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _weighted_sample(rows: DataFrame) -> DataFrame:
+    """Some rows, each with the ``weight`` of those it stands for. It needs no count in advance.
+
+    A task's n-th row is kept with a chance of ``SAMPLED_IN_FULL / n``, so a task of ten million
+    rows sends on about ten thousand.
+    """
+    numbered = rows.withColumn("number", F.monotonically_increasing_id())
+    place_in_task = F.col("number").bitwiseAND((1 << 33) - 1)
+    weighted = numbered.withColumn("weight", F.floor(place_in_task / SAMPLED_IN_FULL) + 1)
+    return weighted.where(F.pmod(F.xxhash64("number"), "weight") == 0).drop("number")
+
+
 def _salt(rows: DataFrame, parts: Column) -> Column:
     """A row's values tell it from other rows, and its input partition from most of its copies.
 
