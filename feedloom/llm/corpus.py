@@ -16,7 +16,8 @@ from feedloom.operators.skew import salted_join
 
 BLANK = r"\x20\x09-\x0D"
 MAX_BROADCAST_BYTES = 32 << 20
-_KEY_BYTES = 64
+# Room for one row key in a broadcast table.
+KEY_BYTES = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,5 +77,5 @@ def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     ``unwanted`` is read twice, so it should be stored. While it is small, no text is shuffled.
     """
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    size = unwanted.count() * _KEY_BYTES
+    size = unwanted.count() * KEY_BYTES
     return join_lookup(keyed, unwanted.toDF("key"), ["key"], "left_anti", size).select("row.*")

@@ -1,7 +1,7 @@
 """The corpus operators on a dataset folder, with production settings and compact results.
 
-Each function takes ``(spark, data_dir)`` and reads whole tables. Where an operator returns texts
-or token ids, the report holds their digest, so that two runs are cheap to compare.
+Where an operator returns texts, token ids or secrets, its report holds their digest, so that two
+runs are cheap to compare and a report leaks nothing.
 """
 
 from __future__ import annotations
@@ -9,9 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm import decontamination, line_dedup, packing, quality, token_counts
+from feedloom.llm import (
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    token_counts,
+    warc,
+)
 from feedloom.llm.corpus import read_table
+from feedloom.llm.forest import Forest
 from feedloom.llm.word_memo import tokenizer_path
+from feedloom.workspace import new_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -24,6 +36,33 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def personal_data_report(docs: DataFrame, tagger: personal_data.Tagger) -> DataFrame:
+    """Per document, the counts and digest of the spans that rules find, and all its spans."""
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+    kinds = by_rule["kind"]
+    return personal_data.find_personal_data(docs, tagger).select(
+        "doc_id",
+        *(
+            (_size(kinds) - _size(F.array_remove(kinds, kind))).alias(f"n_{kind}")
+            for kind in personal_data.BASE_KINDS
+        ),
+        F.sha2(personal_data.spell_spans(by_rule), 256).alias("base_sha256"),
+        personal_data.spell_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def secrets_report(docs: DataFrame, forest: Forest, dictionary: DataFrame) -> DataFrame:
+    """The place, digest and verdict of every candidate for a secret."""
+    return secret_scan.scan_secrets(docs, forest, dictionary).select(
+        "doc_id",
+        "start",
+        (F.col("start") + F.length("value")).alias("end"),
+        F.sha2("value", 256).alias("value_sha256"),
+        F.round("score", 4).alias("score"),
+        "is_secret",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; return where each piece goes."""
     return packing_plan(read_table(spark, data_dir, "documents"))
@@ -36,6 +75,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", digest)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as deduplicated WARC files; return what a reader of those files finds."""
+    folder = new_folder(spark, "warc")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    index = warc.resolve_revisits(warc.read_archives(spark, folder))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its bytes and tokens, and how many code points fit in the token limit."""
     docs = read_table(spark, data_dir, "documents")
@@ -64,6 +111,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies and whether it is the one that stays."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text statistics and whether it is fit to train on."""
     verdicts = quality.judge_quality(read_table(spark, data_dir, "documents"))
