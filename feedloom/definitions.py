@@ -6,15 +6,15 @@ run it. It documents them, and the tests compare the two.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 
 def sql_for(query: Callable) -> str | None:
     """The query's SQL with the shared terms put in front, or None if it has none."""
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
-    terms = (resources.files("feedloom") / "terms.sql").read_text(encoding="utf-8")
+    terms = Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")
     return f"{terms}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
