@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.sql import Column
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.binding import let
 from feedloom.functions.text import without_accents
 
-# Only the most frequent terms get a dimension, which bounds every model built on the vectors.
-VOCABULARY_SIZE = 1 << 18
+# Every term is hashed to a dimension. Beyond the upper size terms share one, but none is dropped.
+MIN_DIMENSIONS, MAX_DIMENSIONS = 1 << 12, 1 << 18
+_DIMENSIONS_PER_TERM = 4
 
 _MARKUP = r"</?[A-Za-z][^<>]*>|&#?\w+;"
 _WORD = r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"
@@ -21,8 +22,7 @@ _HANZI_PAIR = r"(?=(\p{IsHan}{2}))"
 def article_terms() -> Column:
     """The distinct words of ``title`` and ``description``, without markup, case and accents.
 
-    Hanzi are written without spaces, so each pair of neighbours stands for a word. Every article
-    also has the empty term, which weighs nothing but keeps the vocabulary from being empty.
+    Hanzi are written without spaces, so each pair of neighbours stands for a word.
     """
     prose = F.regexp_replace(F.concat_ws(" ", "title", "description"), _MARKUP, " ")
     words = let(
@@ -32,13 +32,16 @@ def article_terms() -> Column:
             F.regexp_extract_all(text, F.lit(_HANZI_PAIR), 1),
         ),
     )
-    return F.array_append(words, "").alias("terms")
+    return words.alias("terms")
 
 
-def tf_idf_stages() -> list[Estimator | Transformer]:
+def tf_idf_stages(texts: DataFrame) -> list[Estimator | Transformer]:
     """Stages that turn ``terms`` into ``features`` of unit length, where rare terms weigh most."""
+    [n_terms] = texts.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()
+    roomy = 1 << (n_terms * _DIMENSIONS_PER_TERM).bit_length()
+    size = min(max(roomy, MIN_DIMENSIONS), MAX_DIMENSIONS)
     return [
-        CountVectorizer(inputCol="terms", outputCol="present", vocabSize=VOCABULARY_SIZE),
+        HashingTF(inputCol="terms", outputCol="present", numFeatures=size, binary=True),
         IDF(inputCol="present", outputCol="weighted", minDocFreq=2),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]

@@ -46,7 +46,7 @@ def train_section_model(examples: DataFrame, path: str) -> None:
     with sections of unequal size.
     """
     labels = StringIndexer(inputCol="known_section", outputCol="label")
-    stages = [labels, *tf_idf_stages(), NaiveBayes(modelType="complement")]
+    stages = [labels, *tf_idf_stages(examples), NaiveBayes(modelType="complement")]
     Pipeline(stages=stages).fit(examples).save(path)
 
 

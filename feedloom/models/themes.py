@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.models.features import article_terms, tf_idf_stages
@@ -30,36 +28,37 @@ def discover_themes(articles: DataFrame, n_themes: int) -> DataFrame:
     themed = no_rows(spark, f"id string, title string, {_THEMES}")
     themeless = texts
     if not texts.isEmpty():
-        vectorizer = Pipeline(stages=tf_idf_stages()).fit(texts)
+        vectorizer = Pipeline(stages=tf_idf_stages(texts)).fit(texts)
         vectors = vectorizer.transform(texts)
         is_telling = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
         telling, themeless = vectors.where(is_telling), vectors.where(~is_telling)
         if not telling.isEmpty():
             clusters = KMeans(k=n_themes, distanceMeasure="cosine", seed=_SEED).fit(telling)
-            described = _describe(clusters, vectorizer.stages[0].vocabulary)
-            one_per_theme = spark.createDataFrame(described, f"prediction int, {_THEMES}")
-            assigned = clusters.transform(telling).join(F.broadcast(one_per_theme), "prediction")
-            themed = assigned.select(themed.columns)
+            assigned = materialize(clusters.transform(telling).select(*texts.columns, "prediction"))
+            one_per_theme = F.broadcast(_describe(assigned, texts.count()))
+            themed = assigned.join(one_per_theme, "prediction").select(themed.columns)
     return themed.unionByName(themeless.select("id", "title"), allowMissingColumns=True)
 
 
-def _describe(clusters: KMeansModel, vocabulary: list[str]) -> pa.Table:
-    """One row per cluster, with the terms that weigh most above the average of all clusters."""
-    centres = np.array(clusters.clusterCenters())
-    sizes = np.array(clusters.summary.clusterSizes[: len(centres)])
-    excess = centres - centres.mean(axis=0) if len(centres) > 1 else centres
-    themes = []
-    for theme_no, cluster in enumerate(np.argsort(-sizes, kind="stable").tolist(), start=1):
-        strongest = np.argsort(-excess[cluster], kind="stable")[:_TERMS_PER_THEME]
-        themes.append(
-            {
-                "prediction": cluster,
-                "theme_no": theme_no,
-                "theme_terms": [vocabulary[n] for n in strongest if excess[cluster, n] > 0],
-                "theme_size": int(sizes[cluster]),
-            }
-        )
-    return pa.Table.from_pylist(themes)
+def _describe(assigned: DataFrame, n_articles: int) -> DataFrame:
+    """One row per cluster, with the terms whose share in it most exceeds their share overall."""
+    counted = assigned.groupBy("prediction").count().orderBy(F.desc("count"), "prediction")
+    numbered = [(number, *row) for number, row in enumerate(counted.collect(), start=1)]
+    sizes = assigned.sparkSession.createDataFrame(
+        numbered, "theme_no int, prediction int, theme_size bigint"
+    )
+
+    uses = assigned.select("prediction", F.explode("terms").alias("term"))
+    within = uses.groupBy("term", "prediction").agg(F.count("*").alias("n"))
+    overall = F.sum("n").over(Window.partitionBy("term")) / n_articles
+    excess = (F.col("n") / F.col("theme_size") - overall) * -F.log(overall)
+    scored = within.join(F.broadcast(sizes), "prediction").withColumn("excess", excess)
+    rank = F.row_number().over(Window.partitionBy("prediction").orderBy(F.desc("excess"), "term"))
+    ranked = scored.where("excess > 0").withColumn("rank", rank)
+    terms = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("theme_terms")
+    named = ranked.where(F.col("rank") <= _TERMS_PER_THEME).groupBy("prediction").agg(terms)
+    described = sizes.join(named, "prediction", "left")
+    return described.withColumn("theme_terms", F.coalesce("theme_terms", F.array()))
 
 
 def story_topics(spark: SparkSession, data_dir: str, n_themes: int = 24) -> DataFrame:
