@@ -23,6 +23,14 @@ _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_NEXT_NUMBER = rf'\G((?:"{_STRING_CONTENT}"|[^"\d-])*+)(-?\d[\d.eE+-]*+)'
 # What Spark makes of a JSON number that it does not hand on as written: 1.50, 1e3, 1e999, -0.
 _RESPELLED_NUMBER = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity"|0)\z'
+# The parser has a fixed limit on the length of names, but none on values. So a long name travels
+# as the value of a member of its own, followed by a member that holds its value.
+_LONGEST_NAME = 40_000
+_NAME_MEMBER, _VALUE_MEMBER = "long name", "its value"
+_UP_TO_NEXT_LONG_NAME = (
+    rf'\G((?:[^"]++|"{_STRING_CONTENT}"(?!\s*+:)|"(?:[^"\\]|\\.){{0,{_LONGEST_NAME}}}+")*+)'
+    rf'("{_STRING_CONTENT}")'
+)
 
 
 def utf8_text(data: Column) -> Column:
@@ -39,20 +47,26 @@ def object_fields(text: Column, fields: Sequence[str]) -> Column:
     """A struct of the named members as text; null unless the text is exactly one JSON object.
 
     Names are case-sensitive and the last of a repeated name counts. Strings are unescaped,
-    numbers and booleans stay as written, and arrays and objects become compact JSON.
+    and arrays and objects become compact JSON. Numbers stay as written, at any depth.
     """
     schema = text_schema(fields)
     parsed = _parse_whole(
         text, f"struct<{schema}>", f'{{"{fields[0]}":%d}}', lambda marker: marker[fields[0]]
     )
     # Evaluated only for the rare member that needs it: the ids 1.1 and 1.10 must stay apart.
-    as_written = F.from_json(F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"'), schema, _STRICT)
+    tagged_schema = text_schema(f"s{field}" for field in fields)
+    marked = F.from_json(_without_long_names(_mark_scalars(text)), tagged_schema, _STRICT)
+
+    def as_written(value: Column) -> Column:
+        is_nested = value.startswith("[") | value.startswith("{")
+        return F.when(is_nested, _unmark(value)).otherwise(F.substr(value, F.lit(2)))
 
     def exact(record: Column, field: str) -> Column:
         value = record[field]
         # The comparison spares ordinary text, which sorts after digits, the pattern match.
         respelled = (value < "A") & value.rlike(_RESPELLED_NUMBER)
-        return F.when(respelled, as_written[field]).otherwise(value).alias(field)
+        doubtful = respelled | value.startswith("[") | value.startswith("{")
+        return F.when(doubtful, let(marked[f"s{field}"], as_written)).otherwise(value).alias(field)
 
     return let(
         parsed,
@@ -78,24 +92,28 @@ def array_objects(text: Column) -> Column:
         return _parse_whole(array, "array<string>", "[%d]", lambda marker: F.get(marker, 0))
 
     def unmarked_object(element: Column) -> Column:
-        unmarked = F.regexp_replace(element, f'"n([^"]*+)"|(")s({_STRING_CONTENT}")', "$1$2$3")
-        return F.when(element.startswith("{"), unmarked)
+        return F.when(element.startswith("{"), _unmark(element))
 
-    # Elements are written anew when they are taken apart, so numbers travel as marked strings.
-    marked = F.regexp_replace(_tag_strings(text), _UP_TO_NEXT_NUMBER, '$1"n$2"')
     is_array = text.rlike(r"\A\s*\[") & elements(text).isNotNull()
-    return F.when(is_array, F.transform(elements(marked), unmarked_object))
+    return F.when(is_array, F.transform(elements(_mark_scalars(text)), unmarked_object))
 
 
 def member_types(text: Column) -> Column:
     """The top-level members of a JSON object as ``(name, json_type)``; of a repeat, the last."""
-    members = F.transform(
-        F.map_entries(F.from_json(_tag_strings(text), "map<string, string>", _STRICT)),
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(2)).alias("name"),
-            _type_of_tagged(member["value"]).alias("json_type"),
-        ),
-    )
+    parsed = F.from_json(_without_long_names(_tag_strings(text)), "map<string, string>", _STRICT)
+
+    def described(entries: Column) -> Column:
+        def describe(entry: Column, index: Column) -> Column:
+            name = F.when(entry["key"] == _VALUE_MEMBER, F.get(entries, index - 1)["value"])
+            member = F.struct(
+                F.substr(name.otherwise(entry["key"]), F.lit(2)).alias("name"),
+                _type_of_tagged(entry["value"]).alias("json_type"),
+            )
+            return F.when(entry["key"] != _NAME_MEMBER, member)
+
+        return F.array_compact(F.transform(entries, describe))
+
+    members = let(F.map_entries(parsed), described)
 
     def without_repeats(found: Column) -> Column:
         names = found["name"]
@@ -120,7 +138,8 @@ def _parse_whole(
     """
     checksum = F.xxhash64(text).cast("string")
     opening, _, closing = f",{marker_json}]}}".rpartition("%d")
-    listed = F.concat(F.lit('{"list":['), text, F.lit(opening), checksum, F.lit(closing))
+    value = _without_long_names(text)
+    listed = F.concat(F.lit('{"list":['), value, F.lit(opening), checksum, F.lit(closing))
 
     def only_value(parsed: Column) -> Column:
         values = parsed["list"]
@@ -131,6 +150,23 @@ def _parse_whole(
     return let(F.from_json(listed, schema, _STRICT), only_value)
 
 
+def _without_long_names(text: Column) -> Column:
+    two_members = f'$1"{_NAME_MEMBER}":$2,"{_VALUE_MEMBER}"'
+    moved = F.regexp_replace(text, _UP_TO_NEXT_LONG_NAME, two_members)
+    return F.when(F.octet_length(text) > _LONGEST_NAME, moved).otherwise(text)
+
+
+def _mark_scalars(text: Column) -> Column:
+    """Nested values are written anew when taken apart, so numbers travel as strings ``n...``."""
+    return F.regexp_replace(_tag_strings(text), _UP_TO_NEXT_NUMBER, '$1"n$2"')
+
+
+def _unmark(nested: Column) -> Column:
+    long_name = f'(?<=[{{,])"{_NAME_MEMBER}":("{_STRING_CONTENT}"),"{_VALUE_MEMBER}"'
+    scalar = f'"n([^"]*+)"|(")s({_STRING_CONTENT}")'
+    return F.regexp_replace(F.regexp_replace(nested, long_name, "$1"), scalar, "$1$2$3")
+
+
 def _tag_strings(text: Column) -> Column:
     """Start every JSON string with ``s``, so that ``"7"`` and ``7`` differ once read as text."""
     return F.regexp_replace(text, f'"({_STRING_CONTENT}"?)', '"s$1')

@@ -29,8 +29,11 @@ def parse_xml(text: str) -> Element | None:
 
 
 def item_fields(item: Element) -> dict:
-    texts = {field: item.findtext(name) for field, name in _ELEMENTS.items()}
-    return {field: text and text.strip(" \t\r\n") for field, text in texts.items()}
+    return {field: text_of(item.find(name)) for field, name in _ELEMENTS.items()}
+
+
+def text_of(element: Element | None) -> str | None:
+    return None if element is None else "".join(element.itertext()).strip(" \t\r\n")
 
 
 def rss_items(body: str | None) -> list[dict] | None:
@@ -51,8 +54,19 @@ def parse_json(data: bytes | str | None, **hooks):
         return NOT_JSON
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
+AS_WRITTEN = {"parse_int": Number, "parse_float": Number}
+
+
 def compact(value) -> str:
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(value, list):
+        return f"[{','.join(map(compact, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value.items()) + "}"
+    return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
 
 
 def message_fields(members: dict) -> dict:
@@ -73,7 +87,7 @@ def publication_time(text: str | None) -> datetime | None:
 
 
 def publication_day(item: dict) -> date | None:
-    instant = publication_time(item["published"])
+    instant = item.get("iso_time") or publication_time(item["published"])
     return instant and instant.astimezone(timezone.utc).date()
 
 

@@ -56,6 +56,26 @@ def test_members_are_read_as_text(spark):
     assert dict(zip(ids, decoded(spark, ids, "id"))) == ids
 
 
+def test_nested_numbers_stay_as_written(spark):
+    values = ["[1e3,12345678901234567890.123456789,1e999,-0]", '{"n1":"n2","s":[1.50,"\\"7"]}']
+    payloads = [f'{{"id":{value}}}' for value in [*values, *map(json.dumps, values)]]
+    assert decoded(spark, payloads, "id") == values * 2
+
+
+def test_member_names_of_any_length(spark):
+    name = 'n"é' * 20_000
+    nested = brute_force.compact({name: [name, 1]})
+    whole = f'{{{json.dumps(name)} :7,"id":"a","title":{nested}}}'
+    payloads = [whole, whole[:-1], whole.replace(" :7", "")]
+    assert decoded(spark, payloads, "outcome", "id", "title") == [
+        ("ok", "a", nested),
+        *[("malformed", None, None)] * 2,
+    ]
+    [members] = evaluate(spark, json_text.member_types, [whole])
+    expected = [(name, "number"), ("id", "string"), ("title", "object")]
+    assert [tuple(member.values()) for member in members] == expected
+
+
 def randomly_damaged(whole):
     dice = random.Random(0)
     for _ in range(5000):
