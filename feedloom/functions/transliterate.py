@@ -53,6 +53,7 @@ _CHARACTERS_PER_CALL = 500
 _READING = re.compile(r"^\[(.+)\] > (.+);$", re.MULTILINE)
 # Noncharacters that enclose a syllable until the space between two adjacent ones is put in.
 _SYLLABLE_START, _SYLLABLE_END = "\ufdd0", "\ufdd1"
+_WITHOUT_SPELLING = re.compile(f"[^\\x00-\\x7f{_SYLLABLE_START}{_SYLLABLE_END}]+")
 
 
 def to_ascii(text: Column) -> Column:
@@ -63,8 +64,9 @@ def to_ascii(text: Column) -> Column:
     spellings = _spellings()
 
     def respell(one: str) -> str:
-        spelled = one.translate(spellings).replace(_SYLLABLE_END + _SYLLABLE_START, " ")
-        return spelled.encode("ascii", "ignore").decode("ascii")
+        spelled = _WITHOUT_SPELLING.sub("", one.translate(spellings))
+        spaced = spelled.replace(_SYLLABLE_END + _SYLLABLE_START, " ")
+        return spaced.encode("ascii", "ignore").decode("ascii")
 
     @F.pandas_udf("string")
     def transliterate(texts: pd.Series) -> pd.Series:

@@ -9,6 +9,7 @@ SPELLINGS = {
     "Café Café ß œ ø ł Æ": "Cafe Cafe ss oe o l AE",
     "Москва, Щука и Южный": "Moskva, Shchuka i Iuzhnyi",
     "北京": "bei jing",
+    "北京😀上海": "bei jing shang hai",
     "绿女𠀀": "lu nu he",
     "Αθήνα": "Athena",
     "“a” ‘b’ – c…\xa0d": "\"a\" 'b' - c... d",
