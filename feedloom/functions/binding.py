@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def in_python(helper: Callable[..., str], values: Column) -> Column:
+    """Apply a helper, in Arrow batches, to the values that are not null: the few that need it."""
+
+    @F.arrow_udf("string")
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.array([None if one is None else helper(one) for one in batch.tolist()], "string")
+
+    return apply(values)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's Python helpers along with the tasks, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -12,6 +12,10 @@ _RSS_TIME = (
     r"(?i)\A(?:mon|tue|wed|thu|fri|sat|sun), \d{1,2} [a-z]{3} (?!0000)\d{4} "
     r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d (?:gmt|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00))\z"
 )
+_ATOM_TIME = (
+    r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
+    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))\z"
+)
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:?\d\d)\z"
 
@@ -30,6 +34,13 @@ def publication_day(text: Column) -> Column:
     return utc_day(publication_time(text))
 
 
+def item_day(text: Column) -> Column:
+    """Like :func:`publication_day`, but also for text such as ``2024-03-04T07:30:00+08:00``."""
+    whole_seconds = F.regexp_replace(text, r"\.\d+", "")
+    iso_time = F.when(text.rlike(_ATOM_TIME), whole_seconds.try_cast("timestamp"))
+    return utc_day(F.coalesce(publication_time(text), iso_time))
+
+
 def time_slot(instant: Column, seconds: int) -> Column:
     """How many whole periods of this length lie between the epoch and the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -1,4 +1,4 @@
-"""Two small per-document helpers for feeds that are oddly encoded or sloppily escaped."""
+"""Small per-document helpers for feeds that are oddly encoded or sloppily escaped."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import codecs
 import re
 from contextlib import suppress
 from html.entities import html5
+from xml.etree.ElementTree import Element, TreeBuilder, tostring
+from xml.parsers import expat
 
 from feedloom.functions.binding import ship_with_tasks
 
@@ -13,11 +15,18 @@ ship_with_tasks(__name__)
 
 # The UTF-32 marks come first because one of them begins with a UTF-16 mark.
 _BYTE_ORDER_MARKS = {
-    codecs.BOM_UTF32_LE: "utf-32",
-    codecs.BOM_UTF32_BE: "utf-32",
-    codecs.BOM_UTF16_LE: "utf-16",
-    codecs.BOM_UTF16_BE: "utf-16",
+    codecs.BOM_UTF32_LE: "utf-32-le",
+    codecs.BOM_UTF32_BE: "utf-32-be",
+    codecs.BOM_UTF16_LE: "utf-16-le",
+    codecs.BOM_UTF16_BE: "utf-16-be",
+    codecs.BOM_UTF8: "utf-8",
 }
+_WIDE_BRACKETS = {b"<\0": "utf-16-le", b"\0<": "utf-16-be"}
+# Python's names for real character sets. Its other codecs, such as unicode_escape, are none.
+_CHARACTER_SET = re.compile(
+    r"ascii|utf-(8|16|32)(-[bl]e)?|(iso|cp|koi8|gb|big5|euc|shift_jis|mac|tis)[\w-]*"
+)
+_CHARSET_PARAMETER = re.compile(r""";\s*charset\s*=\s*["']?([^\s"';]+)""", re.IGNORECASE)
 _DECLARED_ENCODING = re.compile(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([\w.-]+)""")
 _XML_ENTITIES = ("amp;", "lt;", "gt;", "quot;", "apos;")
 _CDATA_OR_AMPERSAND = re.compile(
@@ -26,20 +35,70 @@ _CDATA_OR_AMPERSAND = re.compile(
 _FORBIDDEN_IN_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 
-def decode_document(data: bytes, charset: str | None = None) -> str:
-    """The text of a document, by its byte order mark, as UTF-8, or in the encoding it names.
+def decode_document(data: bytes, content_type: str | None = None) -> str:
+    """The text of a document, by its first bytes, as UTF-8, or in the character set it names.
 
     Valid UTF-8 is trusted before any label, since labels are often wrong. The last resort is
-    Windows-1252, which is what unlabelled legacy feeds mostly use.
+    Windows-1252, which is what unlabelled legacy feeds mostly use. Nothing is dropped.
     """
-    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if data.startswith(mark)]
-    declared = _DECLARED_ENCODING.match(data)
-    for encoding in filter(None, [*marked, "utf-8", charset, declared and declared[1].decode()]):
-        with suppress(UnicodeError, LookupError):
+    for encoding in [*_evident_encodings(data), "utf-8", *_named_encodings(data, content_type)]:
+        with suppress(UnicodeError):
             return data.decode(encoding)
     return data.decode("windows-1252", "replace")
 
 
+def decode_response(data: bytes, content_type: str | None) -> str | None:
+    """The text by the rules of XML over HTTP, where labels come before UTF-8; None if nothing fits.
+
+    The byte order mark, leading white space and a cut-off last character are dropped.
+    """
+    unmarked = data.removeprefix(next(filter(data.startswith, _BYTE_ORDER_MARKS), b""))
+    named = _named_encodings(unmarked, content_type)
+    for encoding in [*_evident_encodings(data), *named, "utf-8", "windows-1252"]:
+        with suppress(UnicodeError):
+            return codecs.getincrementaldecoder(encoding)().decode(unmarked).lstrip(" \t\r\n")
+    return None
+
+
+def parse_tree(text: str, namespaces: bool = False) -> tuple[Element | None, int | None]:
+    """The root, or None unless the text is well-formed, and where the root starts, if anywhere.
+
+    Declared entities are expanded, within the parser's limit on amplification. An external entity
+    is never loaded and gives no text. With ``namespaces``, names are ``<namespace>}<local name>``.
+    """
+    parser, builder = expat.ParserCreate("utf-8", "}" if namespaces else None), TreeBuilder()
+    data, root_start = text.encode(), None
+
+    def start_root(name: str, attributes: dict[str, str]) -> None:
+        nonlocal root_start
+        root_start = len(data[: parser.CurrentByteIndex].decode())
+        parser.StartElementHandler = builder.start
+        builder.start(name, attributes)
+
+    parser.StartElementHandler, parser.EndElementHandler = start_root, builder.end
+    parser.CharacterDataHandler, parser.buffer_text = builder.data, True
+    try:
+        parser.Parse(data, True)
+    except expat.ExpatError:
+        return None, root_start
+    return builder.close(), root_start
+
+
+def plain_markup(text: str) -> str:
+    """The same feed with its entities expanded and only text inside the fields of its items.
+
+    Text that is not well-formed is returned as it is.
+    """
+    root, _start = parse_tree(text)
+    if root is None:
+        return text
+    for child in root:
+        is_item = child.tag.rpartition(":")[2] in ("item", "entry")
+        for field in child if is_item else (field for item in child for field in item):
+            field.text, field[:] = "".join(field.itertext()), []
+    return tostring(root, "unicode").replace("\r", "&#13;")
+
+
 def mend_markup(text: str) -> str:
     """Fix the usual slips: output before the XML, control characters, bare ``&``, ``&nbsp;``."""
 
@@ -53,3 +112,18 @@ def mend_markup(text: str) -> str:
 
     _stray_output, bracket, markup = _FORBIDDEN_IN_XML.sub("", text).partition("<")
     return _CDATA_OR_AMPERSAND.sub(escape, bracket + markup)
+
+
+def _evident_encodings(data: bytes) -> list[str]:
+    starts = _BYTE_ORDER_MARKS | _WIDE_BRACKETS
+    return [encoding for start, encoding in starts.items() if data.startswith(start)]
+
+
+def _named_encodings(data: bytes, content_type: str | None) -> list[str]:
+    """The real character sets that the header and then the XML declaration name."""
+    header, declared = _CHARSET_PARAMETER.search(content_type or ""), _DECLARED_ENCODING.match(data)
+    names = []
+    for label in filter(None, [header and header[1], declared and declared[1].decode()]):
+        with suppress(LookupError, ValueError):
+            names.append(codecs.lookup(label).name)
+    return list(filter(_CHARACTER_SET.fullmatch, names))

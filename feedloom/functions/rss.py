@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.binding import let
+from feedloom.functions.binding import in_python, let
+from feedloom.functions.markup import plain_markup
 from feedloom.schemas import ARTICLE_FIELDS, quoted
 
 # Text fields whose RSS element has another name. Any other is read from its namesake.
@@ -38,14 +39,15 @@ def rss_items(body: Column, fields: Sequence[str] = ARTICLE_FIELDS) -> Column:
 
     A text field is the trimmed text of the item's first child of that name: null if there is
     none and empty if it is empty. The fields ``tags``, ``origin`` and ``media`` are nested as in
-    the poll history. Entities that a document defines for itself are never expanded, since that
-    is an attack on the reader; a document that uses one is unreadable.
+    the poll history. A field's text includes that of its descendants. Entities that a document
+    declares are expanded, but an external one is never loaded.
     """
     elements = {name: kind for field in fields for name, kind in _elements_of(field).items()}
     children = ", ".join(f"{quoted(name)}: array<{kind}>" for name, kind in elements.items())
     channel = f"struct<item: array<struct<{children}>>>"
     schema = f"_enclosing string, rss array<struct<channel: array<{channel}>>>, unparsed string"
 
+    body = simplified(body, list(elements))
     # from_xml ignores the root's name and stops at its end. So an outer element is opened just
     # before <rss>, if that is the root, and closed after the whole text.
     exact = _hide_other_cases(body, ["channel", "item", *elements])
@@ -64,6 +66,18 @@ def rss_items(body: Column, fields: Sequence[str] = ARTICLE_FIELDS) -> Column:
     return F.when(ends_with_root, let(F.from_xml(enclosed, schema, XML_OPTIONS), items))
 
 
+def simplified(body: Column, elements: Sequence[str]) -> Column:
+    """The document in a form that ``from_xml`` reads rightly, which nearly all have already.
+
+    Only one with a document type, or with markup inside one of ``elements``, goes through Python.
+    """
+    names = "|".join(map(re.escape, elements))
+    start_tag = rf"""<(?:{names})(?:\s(?:[^<>"']|"[^<"]*"|'[^<']*')*+)?(?<!/)>"""
+    content = r"(?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>)*+"
+    is_intricate = body.rlike(rf"(?s)<!DOCTYPE\s++(?!html)|{start_tag}{content}<[^/]")
+    return F.coalesce(in_python(plain_markup, F.when(is_intricate, body)), body)
+
+
 def channel_items(channels: Column) -> Column:
     """The items of all parsed channels as one array, which is empty rather than null."""
     return F.coalesce(F.flatten(F.array_compact(channels["item"])), F.array())

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from feedloom.functions import markup, rss
-from feedloom.functions.binding import evaluated_once, let
+from feedloom.functions.binding import evaluated_once, in_python, let
 from feedloom.functions.dates import iso_to_rss_time
 from feedloom.functions.json_text import utf8_text
 from feedloom.operators.documents import drop_read_bodies
@@ -36,9 +35,11 @@ def parse_any_dialect(documents: DataFrame, fields: Sequence[str] = ARTICLE_FIEL
     """
     body = F.col("body")
     if isinstance(documents.schema["body"].dataType, BinaryType):
-        recoded = _in_python(markup.decode_document, F.when(utf8_text(body).isNull(), body))
-        documents = documents.withColumn("body", F.coalesce(utf8_text(body), recoded))
-    mended = _in_python(markup.mend_markup, F.when(F.col("_as_is").isNull(), body))
+        # UTF-16 can pass for UTF-8, but XML in UTF-8 holds no zero byte.
+        is_other = utf8_text(body).isNull() | F.contains(F.substring(body, 1, 2), F.lit(b"\0"))
+        recoded = in_python(markup.decode_document, F.when(is_other, body))
+        documents = documents.withColumn("body", F.coalesce(recoded, utf8_text(body)))
+    mended = in_python(markup.mend_markup, F.when(F.col("_as_is").isNull(), body))
     items = F.coalesce("_as_is", _feed_items(F.col("_mended"), fields))
     return drop_read_bodies(
         documents.withColumn("_as_is", evaluated_once(_feed_items(body, fields)))
@@ -77,7 +78,8 @@ def _feed_items(body: Column, fields: Sequence[str]) -> Column:
         found = F.coalesce(root["entry"], root["item"], rss.channel_items(root["channel"]))
         return F.when(root["unparsed"].isNull(), F.transform(found, article))
 
-    parsed = F.from_xml(_without_atom_prefix(body), schema, rss.XML_OPTIONS)
+    plain = rss.simplified(_without_atom_prefix(body), ["link", *elements])
+    parsed = F.from_xml(plain, schema, rss.XML_OPTIONS)
     return F.when(body.rlike(_FEED_ROOT), let(parsed, items))
 
 
@@ -93,11 +95,3 @@ def _without_atom_prefix(body: Column) -> Column:
     prefix = F.regexp_extract(body, _ATOM_PREFIX, 1)
     plain = F.regexp_replace(body, F.concat(F.lit("(</?)"), prefix), F.lit("$1"))
     return F.when(prefix == "", body).otherwise(plain)
-
-
-def _in_python(helper: Callable[..., str], values: Column) -> Column:
-    @F.pandas_udf("string")
-    def apply(batch: pd.Series) -> pd.Series:
-        return batch.map(helper, na_action="ignore")
-
-    return apply(values)

@@ -29,7 +29,8 @@ def items_of(parsed: DataFrame) -> DataFrame:
     """One row per item, with ``seq``, its position in the document from 0."""
     context = [column for column in parsed.columns if column not in ("body", "items")]
     numbered = parsed.select(*context, F.posexplode("items").alias("seq", "item"))
-    return numbered.select(*context, F.col("seq").cast("bigint"), "item.*")
+    intact = numbered.where(F.col("item").isNotNull())
+    return intact.select(*context, F.col("seq").cast("bigint"), "item.*")
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:

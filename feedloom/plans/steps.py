@@ -18,6 +18,7 @@ from feedloom.operators.dialects import parse_any_dialect
 from feedloom.operators.entries import distinct_entries, last_in_poll, with_id
 from feedloom.operators.messages import decode, encode
 from feedloom.operators.reshape import ColumnSpec
+from feedloom.operators.responses import faulty, parse_responses
 from feedloom.schemas import ARTICLE_FIELDS, CONTENT_FIELDS, ENTRY_KEY, POSITION
 from feedloom.sources.cursor_store import CursorStore
 from feedloom.sources.dataset import Dataset
@@ -48,6 +49,13 @@ def any_dialect_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_documents(Dataset(spark, data_dir)["feed_documents"], quarantine, parse_any_dialect)
 
 
+def mixed_dialect_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per item of every raw response, in any dialect and character set, or salvaged."""
+    parsed = materialize(parse_responses(Dataset(spark, data_dir)["feed_responses"]))
+    Quarantine(spark, new_folder(spark, "quarantine")).responses.append_new(faulty(parsed))
+    return documents.items_of(parsed.select("response_id", "feed", "is_salvaged", "items"))
+
+
 def parse_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's publication text as an instant and a UTC day, null if it names none."""
     entries = Dataset(spark, data_dir)["feed_entries"].select(*ENTRY_KEY, "published").distinct()

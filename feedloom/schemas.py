@@ -45,6 +45,10 @@ ENTRIES = (
 DOCUMENTS = (
     "fetch_id bigint, feed string, url string, fetched_at timestamp, body string, failure string"
 )
+RESPONSES = (
+    "response_id bigint, feed string, url string, fetched_at timestamp, http_status int, "
+    "content_type string, etag string, last_modified string, raw_body binary, failure string"
+)
 CURSOR_SAVES = "feed string, saved_at timestamp, last_processed string"
 POSITIONS = "topic string, partition_no bigint, msg_offset bigint"
 MESSAGES = f"{POSITIONS}, appended_at timestamp, msg_key binary, msg_value binary"

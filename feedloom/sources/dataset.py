@@ -11,6 +11,7 @@ TABLE_SCHEMAS = {
     "feed_polls": schemas.POLLS,
     "feed_entries": schemas.ENTRIES,
     "feed_documents": schemas.DOCUMENTS,
+    "feed_responses": schemas.RESPONSES,
     "cursor_saves": schemas.CURSOR_SAVES,
     "topic_messages": schemas.MESSAGES,
     "send_reports": schemas.SEND_REPORTS,
@@ -41,7 +42,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: objec
     """Stream a Parquet file or folder, and fail on a file that is gone or cannot be read.
 
     By default a batch holds all files that have arrived, and jobs order the rows within it. Pass
-    ``maxFilesPerTrigger`` only if the files were written one after another in row order.
+    ``maxFilesPerTrigger`` only if the files were written one after another in row order. The
+    loader needs no such promise: it cuts a large batch into ordered lots itself.
     """
     strict = {"ignoreMissingFiles": False, "ignoreCorruptFiles": False}
     reader = spark.readStream.schema(schema).options(**strict, **options)

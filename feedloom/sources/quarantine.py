@@ -9,15 +9,18 @@ from feedloom.sources.tables import ParquetTable
 
 
 class Quarantine:
-    """Four tables under one folder. They are keyed, so a rerun sets nothing aside twice.
+    """Tables under one folder. They are keyed, so a rerun sets nothing aside twice.
 
-    ``documents`` holds unreadable documents with their text; ``items`` and ``entries`` hold
-    downloaded items and landed entries without an id; ``messages`` holds rejected messages with
-    their position, their bytes and the reason.
+    ``documents`` and ``responses`` hold unreadable or broken downloads with their content, and
+    ``unlisted`` the documents of feeds without a topic. ``items`` and ``entries`` hold downloaded
+    items and landed entries without an id. ``messages`` holds rejected messages with their
+    position, bytes and reason, and ``redriven`` the positions of those that were won back.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.documents = ParquetTable(spark, f"{folder}/documents", schemas.DOCUMENTS)
+        self.responses = ParquetTable(spark, f"{folder}/responses", schemas.RESPONSES)
+        self.unlisted = ParquetTable(spark, f"{folder}/unlisted", schemas.DOCUMENTS)
         self.items = ParquetTable(
             spark,
             f"{folder}/items",
@@ -33,3 +36,6 @@ class Quarantine:
         self.messages = ParquetTable(
             spark, f"{folder}/messages", f"{schemas.MESSAGES}, reason string", key=schemas.POSITION
         )
+        self.redriven = ParquetTable(
+            spark, f"{folder}/redriven", schemas.POSITIONS, key=schemas.POSITION
+        )

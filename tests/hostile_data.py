@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -47,7 +48,7 @@ def write_rows(path: Path, table_name: str, rows: list[dict]) -> None:
 def generate(seed: int = 1) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     polls, messages = dice.polls(), dice.messages()
-    return {
+    tables = {
         "feeds": dice.feeds(),
         "feed_polls": polls,
         "feed_entries": dice.with_copies(dice.entries(polls)),
@@ -58,6 +59,13 @@ def generate(seed: int = 1) -> dict[str, list[dict]]:
         "consumer_commits": dice.with_copies(dice.commits(messages)),
         "stored_articles": [dice.article(START) | {"id": one} for one in dice.sample(IDS, 30)],
     }
+    responses = [
+        document
+        | {"response_id": document["fetch_id"], "http_status": dice.choice([200] * 9 + [500, None])}
+        | {"raw_body": document["body"] and document["body"].encode(encoding)}
+        for document, encoding in zip(tables["feed_documents"], cycle(["utf-8", "utf-16"]))
+    ]
+    return tables | {"feed_responses": responses}
 
 
 def rss_document(items: list[dict]) -> str:
