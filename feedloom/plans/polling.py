@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom import schemas
+from feedloom.operators.dedup import last_per_key
 from feedloom.operators.skew import salted_join
-from feedloom.sources.tables import Table
-from feedloom.sources.web import download
+from feedloom.sources.tables import ParquetTable, Table
+from feedloom.sources.web import download, download_changed
 from feedloom.workspace import scratch
 
+_VALIDATORS = ("etag", "last_modified")
+
 
 def poll_feeds(feeds: DataFrame, documents: Table, timeout_seconds: float = 30) -> DataFrame:
     """Append one row per ``(feed, url)`` to ``documents``, and return those rows from there.
@@ -23,3 +29,46 @@ def poll_feeds(feeds: DataFrame, documents: Table, timeout_seconds: float = 30)
         polled = salted_join(feeds.select("feed", "url"), materialize(answers), ["url"], "left")
         documents.append(polled.withColumn("fetch_id", F.monotonically_increasing_id() + first_id))
     return documents.read().where(F.col("fetch_id") >= first_id)
+
+
+class ConditionalPoller:
+    """Polls with each feed's saved ETag or Last-Modified, so an unchanged feed sends no body.
+
+    ``folder`` holds two tables. ``responses`` gets a row for every poll, with the status 304 where
+    nothing had changed. ``validators`` gets the headers of every download, but only after its body
+    is stored, so a stop in between costs a download and never loses one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.responses = ParquetTable(spark, f"{folder}/responses", schemas.RESPONSES)
+        saved = f"response_id bigint, {schemas.text_schema(['feed', 'url', *_VALIDATORS])}"
+        self.validators = ParquetTable(spark, f"{folder}/validators", saved)
+
+    def saved_validators(self) -> DataFrame:
+        """The headers of the last download of each feed from each of its addresses."""
+        newest = last_per_key(self.validators.read(), ["feed", "url"], ["response_id"])
+        return newest.drop("response_id")
+
+    def run(
+        self,
+        feeds: DataFrame,
+        fetch: Callable[[DataFrame], DataFrame] = download_changed,
+        now: Column | None = None,
+    ) -> DataFrame:
+        """Poll every ``(feed, url)`` once, and return the new rows of ``responses``."""
+        [first_id] = self.responses.read().agg(F.zeroifnull(F.max("response_id") + 1)).first()
+        known = feeds.select("feed", "url").join(self.saved_validators(), ["feed", "url"], "left")
+        with scratch(feeds.sparkSession) as materialize:
+            request = F.struct("url", *_VALIDATORS).alias("request")
+            asked = materialize(known.select("feed", request))
+            answered = salted_join(asked, materialize(fetch(asked)), ["request"], "left")
+            stamps = {
+                "response_id": F.monotonically_increasing_id() + first_id,
+                "fetched_at": F.current_timestamp() if now is None else now,
+                **{name: F.nullif(F.col(name), F.lit("")) for name in _VALIDATORS},
+            }
+            rows = answered.select("feed", "request.url", "answer.*")
+            self.responses.append(rows.withColumns(stamps))
+        polled = self.responses.read().where(F.col("response_id") >= first_id)
+        self.validators.append(polled.where(F.col("raw_body").isNotNull()))
+        return polled

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import gzip
+import io
+import sys
 import threading
 import time
 import urllib.request
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from functools import partial
+from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from http import HTTPStatus
 from http.client import IncompleteRead
+from itertools import islice
+from urllib.error import HTTPError
 from urllib.parse import urlsplit
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedloom.functions.binding import ship_with_tasks
 from feedloom.functions.markup import decode_document
@@ -21,65 +28,133 @@ from feedloom.operators.skew import shuffle_width
 
 ship_with_tasks(__name__)
 
+# A larger answer, packed or unpacked, is a failure. It is never shortened.
+MAX_BODY_BYTES = 64 << 20
+ANSWER = (
+    "http_status int, content_type string, etag string, last_modified string, raw_body binary, "
+    "failure string"
+)
 _SCHEMES = ("http", "https", "file")
 _REQUEST_HEADERS = {"User-Agent": "feedloom", "Accept-Encoding": "gzip"}
 _GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 1 << 16
-_BODIES_PER_BATCH = 256
+_BATCH_BYTES = 8 << 20
 
 
-def download(urls: DataFrame, timeout_seconds: float = 30, threads: int = 16) -> DataFrame:
+def download(urls: DataFrame, timeout_seconds: float = 30) -> DataFrame:
     """Fetch each distinct ``url`` once. Returns ``url`` and either ``body`` or ``failure``.
 
     Downloads are not repeatable, so write the result down before using it more than once.
     """
+    requests = urls.select(F.struct("url").alias("request"))
+    answers = _fetch_all(requests, fetch_text, "body string, failure string", timeout_seconds)
+    return answers.select("request.url", "answer.*")
 
-    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fetch = partial(fetch_one, timeout_seconds=timeout_seconds)
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), _BODIES_PER_BATCH):
-                    addresses = batch["url"].iloc[start : start + _BODIES_PER_BATCH]
-                    answers = pool.map(fetch, addresses)
-                    yield pd.DataFrame(answers, columns=["url", "body", "failure"])
 
-    # A list of addresses is tiny in bytes but slow to work through, so the width is explicit.
-    addresses = urls.select("url").distinct().repartition(shuffle_width(urls))
-    return addresses.mapInPandas(fetch_partition, "url string, body string, failure string")
+def download_changed(requests: DataFrame, timeout_seconds: float = 30) -> DataFrame:
+    """Each distinct ``request`` of ``url``, ``etag`` and ``last_modified``, with its ``answer``.
+
+    The server sends no body, and the status 304, if the validators show that nothing has changed.
+    """
+    return _fetch_all(requests, fetch_one, ANSWER, timeout_seconds)
+
 
+def fetch_text(url: str, timeout_seconds: float) -> dict:
+    """The decoded ``body``, or the ``failure``."""
+    answer = fetch_one(url, timeout_seconds)
+    if "raw_body" not in answer:
+        return {"failure": answer.get("failure", "the answer has no body")}
+    return {"body": decode_document(answer["raw_body"], answer["content_type"])}
 
-def fetch_one(url: str, timeout_seconds: float) -> tuple[str, str | None, str | None]:
-    """``(url, body, failure)``. The time limit covers the whole download, name lookup included."""
-    outcome: Future[str] = Future()
+
+def fetch_one(
+    url: str, timeout_seconds: float, etag: str | None = None, last_modified: str | None = None
+) -> dict:
+    """The parts of ``ANSWER`` that apply. The time limit covers even the name lookup."""
+    # A server must ignore the date if it is given a tag.
+    name, validator = ("If-None-Match", etag) if etag else ("If-Modified-Since", last_modified)
+    headers = _REQUEST_HEADERS | ({name: validator} if validator else {})
+    outcome: Future[dict] = Future()
 
     def attempt() -> None:
         try:
-            outcome.set_result(_read(url, timeout_seconds))
+            outcome.set_result(_read(url, headers, timeout_seconds))
         except Exception as error:
             outcome.set_exception(error)
 
     threading.Thread(target=attempt, daemon=True).start()
     try:
-        return url, outcome.result(timeout_seconds), None
+        return outcome.result(timeout_seconds)
     except TimeoutError:
-        return url, None, f"no complete answer within {timeout_seconds} seconds"
+        return {"failure": f"no complete answer within {timeout_seconds} seconds"}
     except Exception as error:
-        return url, None, f"{type(error).__name__}: {error}"
+        status = error.code if isinstance(error, HTTPError) else None
+        if status == HTTPStatus.NOT_MODIFIED and validator:
+            return {"http_status": status}
+        failure = f"{type(error).__name__}: {error}".encode(errors="replace").decode()
+        return {"http_status": status, "failure": failure}
+
 
+def _fetch_all(
+    requests: DataFrame, fetch: Callable, answer: str, timeout_seconds: float, threads: int = 16
+) -> DataFrame:
+    # A list of addresses is tiny in bytes but slow to work through, so the width is explicit.
+    spread = requests.select("request").distinct().repartition(shuffle_width(requests))
+    schema = StructType([*spread.schema]).add("answer", StructType.fromDDL(answer))
+    arrow_schema = to_arrow_schema(schema)
 
-def _read(url: str, timeout_seconds: float) -> str:
+    def ask(request: dict) -> dict:
+        return {"request": request, "answer": fetch(**request, timeout_seconds=timeout_seconds)}
+
+    def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task holds one body per thread, and one batch of bounded size."""
+        waiting = (request for batch in batches for request in batch["request"].tolist())
+        running, rows, n_bytes = set(), [], 0
+        with ThreadPoolExecutor(threads) as pool:
+            while True:
+                n_idle = threads - len(running)
+                running |= {pool.submit(ask, one) for one in islice(waiting, n_idle)}
+                if not running or n_bytes >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, n_bytes = [], 0
+                if not running:
+                    return
+                done, running = wait(running, return_when=FIRST_COMPLETED)
+                for row in map(Future.result, done):
+                    rows.append(row)
+                    n_bytes += sum(map(sys.getsizeof, row["answer"].values()))
+
+    return spread.mapInArrow(fetch_partition, schema)
+
+
+def _read(url: str, headers: dict[str, str], timeout_seconds: float) -> dict:
     if urlsplit(url).scheme not in _SCHEMES:
         raise ValueError(f"the address must start with one of {', '.join(_SCHEMES)}")
     deadline = time.monotonic() + timeout_seconds
-    request = urllib.request.Request(url, headers=_REQUEST_HEADERS)
+    request = urllib.request.Request(url, headers=headers)
     with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
-        charset = response.headers.get_content_charset()
-        chunks = []
+        if response.status not in (None, HTTPStatus.OK):
+            raise HTTPError(url, response.status, response.reason, response.headers, None)
+        data = bytearray()
         while chunk := response.read1(_READ_BYTES):
             if time.monotonic() > deadline:
                 raise TimeoutError
-            chunks.append(chunk)
+            data += chunk
+            _check_size(data)
         if n_missing := getattr(response, "length", None):
-            raise IncompleteRead(b"".join(chunks), n_missing)
-    data = b"".join(chunks)
-    return decode_document(gzip.decompress(data) if data.startswith(_GZIP_MAGIC) else data, charset)
+            raise IncompleteRead(data, n_missing)
+    if data.startswith(_GZIP_MAGIC):
+        data = gzip.GzipFile(fileobj=io.BytesIO(data)).read(MAX_BODY_BYTES + 1)
+        _check_size(data)
+    return {
+        "http_status": int(HTTPStatus.OK),
+        "content_type": response.headers["Content-Type"],
+        "etag": response.headers["ETag"],
+        "last_modified": response.headers["Last-Modified"],
+        "raw_body": bytes(data),
+    }
+
+
+def _check_size(data: bytes) -> None:
+    if len(data) > MAX_BODY_BYTES:
+        raise ValueError(f"the answer is larger than {MAX_BODY_BYTES} bytes")

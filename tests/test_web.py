@@ -9,10 +9,13 @@ import urllib.error
 import urllib.request
 from types import SimpleNamespace
 
+import pytest
+
 from feedloom import schemas
 from feedloom.plans.polling import poll_feeds
+from feedloom.sources import web
 from feedloom.sources.tables import ParquetTable
-from feedloom.sources.web import fetch_one
+from feedloom.sources.web import fetch_one, fetch_text
 from tests.helpers import records
 
 URL = "https://news.example/rss"
@@ -48,13 +51,13 @@ def test_polling_lands_bodies_and_failures_once(spark, tmp_path):
 def test_a_compressed_answer_in_a_legacy_charset(monkeypatch):
     headers = "Content-Type: text/xml; charset=koi8-r\r\nContent-Encoding: gzip"
     answer_with(monkeypatch, headers, gzip.compress("Москва".encode("koi8-r")))
-    assert fetch_one(URL, 5) == (URL, "Москва", None)
+    assert fetch_text(URL, 5) == {"body": "Москва"}
 
 
 def test_an_answer_that_is_cut_off_is_a_failure(monkeypatch):
     answer_with(monkeypatch, "Content-Length: 100", b"<rss>")
-    _url, body, failure = fetch_one(URL, 5)
-    assert body is None and "IncompleteRead" in failure
+    answer = fetch_text(URL, 5)
+    assert "body" not in answer and "IncompleteRead" in answer["failure"]
 
 
 def test_an_error_status_is_a_failure(monkeypatch):
@@ -62,14 +65,47 @@ def test_an_error_status_is_a_failure(monkeypatch):
         raise urllib.error.HTTPError(request.full_url, 503, "Unavailable", None, None)
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert "503" in fetch_one(URL, 5)[2]
+    assert "503" in fetch_text(URL, 5)["failure"]
 
 
 def test_a_silent_address_is_given_up(monkeypatch):
     released = threading.Event()
     monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: released.wait(30))
     started = time.monotonic()
-    _url, body, failure = fetch_one(URL, 0.2)
+    answer = fetch_text(URL, 0.2)
     released.set()
-    assert body is None and "0.2 seconds" in failure
+    assert "body" not in answer and "0.2 seconds" in answer["failure"]
     assert time.monotonic() - started < 5
+
+
+def test_a_codec_that_is_no_character_set_is_not_used(monkeypatch):
+    body = b'<?xml version="1.0" encoding="unicode_escape"?><rss>\\ud800 \xe9</rss>'
+    answer_with(monkeypatch, "Content-Type: text/xml; charset=utf-7", body)
+    assert fetch_text(URL, 5) == {"body": body.decode("windows-1252")}
+
+
+@pytest.mark.parametrize("body", [b"x" * 1001, gzip.compress(b"x" * 500_000)], ids=["raw", "gzip"])
+def test_an_oversized_answer_is_a_failure_and_not_shortened(monkeypatch, body):
+    monkeypatch.setattr(web, "MAX_BODY_BYTES", 1000)
+    answer_with(monkeypatch, "Content-Type: text/xml", body)
+    assert fetch_text(URL, 5) == {"failure": "ValueError: the answer is larger than 1000 bytes"}
+
+
+@pytest.mark.parametrize(
+    ("etag", "expected"),
+    [('W/"1"', {"If-none-match": 'W/"1"'}), (None, {"If-modified-since": "Monday"})],
+)
+def test_validators_are_sent_and_not_modified_is_no_failure(monkeypatch, etag, expected):
+    def unchanged(request, timeout):
+        conditions = {name: v for name, v in request.headers.items() if name.startswith("If-")}
+        status = 304 if conditions == expected else 400
+        raise urllib.error.HTTPError(request.full_url, status, "", None, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", unchanged)
+    assert fetch_one(URL, 5, etag, "Monday") == {"http_status": 304}
+
+
+def test_the_validators_of_an_answer_are_kept(monkeypatch):
+    answer_with(monkeypatch, 'ETag: "2"\r\nLast-Modified: Tuesday', b"<rss/>")
+    answer = fetch_one(URL, 5, '"1"')
+    assert (answer["etag"], answer["last_modified"]) == ('"2"', "Tuesday")
