@@ -38,6 +38,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode("utf-8")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    store, location = locate(spark, path)
+    with closing(store.create(location)) as stream:
+        stream.write(text.encode("utf-8"))
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder; none if the folder does not exist."""
     store, location = locate(spark, path)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from feedloom import files
 from feedloom.operators.dedup import first_per_key
 from feedloom.schemas import ARTICLES, quoted
-from feedloom.sources.versions import Versions
+from feedloom.sources.replaceable import ReplaceableFolder
 
 _STAGING_ATTEMPT = "mapreduce.job.application.attempt.id"
 
@@ -86,40 +86,35 @@ class ParquetTable(Table):
         self.path = path
         self.partition_by = list(partition_by)
         self.base = base
-        self._rewrites = Versions(spark, f"{path}/_rewrites")
-
-    @property
-    def location(self) -> str:
-        """The folder with the current files: ``path``, until the table is first replaced."""
-        newest = self._rewrites.newest()
-        return newest.path if newest else self.path
+        self._folder = ReplaceableFolder(spark, path)
 
     def written(self) -> DataFrame:
         """The rows in the table's own files, without those of ``base``."""
-        location = self.location
+        location = self._folder.location
         if not files.exists(self.spark, location):
             return no_rows(self.spark, self.schema)
         return self._own_columns(self.spark.read.schema(self.schema).parquet(location))
 
     def read(self) -> DataFrame:
-        if self.base is None or self.location != self.path:
+        if self.base is None or self._folder.was_replaced():
             return self.written()
         return self._own_columns(self.written().unionByName(self.base, allowMissingColumns=True))
 
     def append(self, rows: DataFrame) -> None:
         writer = self._writer(self._own_columns(rows)).option(_STAGING_ATTEMPT, _unused_attempt())
-        writer.save(self.location, mode="append")
+        writer.save(self._folder.location, mode="append")
+        self._folder.settle()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once. They may add columns but not lose any."""
         lost = set(self._stored_columns()) - set(rows.columns)
         if lost:
             raise ValueError(f"Replacing {self.path} would lose the columns {sorted(lost)}.")
-        self._rewrites.write(self._writer(rows))
+        self._folder.replace(self._writer(rows))
         self.schema = rows.schema
 
     def _stored_columns(self) -> list[str]:
-        location = self.location
+        location = self._folder.location
         if not files.visible_names(self.spark, location):
             return self.columns
         return self.columns + self.spark.read.parquet(location).columns

@@ -42,22 +42,11 @@ class Versions:
     def newest(self) -> Version | None:
         return next(self.newest_first(), None)
 
-    def current_path(self) -> str:
-        """The folder of the newest version, which must exist."""
-        newest = self.newest()
-        if newest is None:
-            raise FileNotFoundError(f"No complete version has been written to {self.folder}.")
-        return newest.path
-
-    def write(self, writer: DataFrameWriter, number: int | None = None) -> str:
-        """Save a version, by default the next one, and return its folder."""
-        if number is None:
-            newest = self.newest()
-            number = newest.number + 1 if newest else 1
+    def write(self, writer: DataFrameWriter, number: int) -> None:
+        """Save a further attempt at a version."""
         earlier = [one.attempt for one in self._attempts() if one.number == number]
         path = f"{self.folder}/v{number:08d}-{max(earlier, default=0) + 1}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
-        return path
 
     def _attempts(self) -> list[Version]:
         names = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.folder))

@@ -8,12 +8,14 @@ batch, so a repeated batch changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedloom import files
 from feedloom.operators.dedup import last_per_key
 from feedloom.schemas import quoted
 from feedloom.sources.tables import no_rows
@@ -31,19 +33,24 @@ def running_groups(stream: DataFrame, keys: Sequence[str], *measures: Column) ->
 
 
 class BatchLog:
-    """An append-only output with one Parquet folder per batch, for readers to follow in order."""
+    """An append-only Parquet table with a folder ``batch=<n>`` per batch, each written once."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self.spark = spark
+        self.folder = folder
         self.schema = StructType.fromDDL(schema)
-        self._batches = Versions(spark, folder)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        own_columns = rows.select(*map(quoted, self.schema.names))
-        self._batches.write(own_columns.write.format("parquet"), batch_id)
+        """Write the batch out of sight and rename it, unless an earlier attempt got that far."""
+        committed = f"{self.folder}/batch={batch_id}"
+        if not files.exists(self.spark, committed):
+            staged = f"{self.folder}/_staged-{uuid.uuid4().hex}"
+            rows.select(*map(quoted, self.schema.names)).write.parquet(staged)
+            files.rename(self.spark, staged, committed)
 
     def read(self) -> DataFrame:
-        return _read(self.spark, [one.path for one in self._batches.newest_first()], self.schema)
+        paths = [self.folder] if files.exists(self.spark, self.folder) else []
+        return _read(self.spark, paths, self.schema).drop("batch")
 
 
 class UpsertTable:

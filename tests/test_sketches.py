@@ -128,7 +128,7 @@ def test_a_key_filter_grows_without_losing_ids_or_precision(spark, tmp_path):
         key_filter.add(ids(n_stored, n_stored + n_new))
         n_stored += n_new
         size = sum(
-            file.stat().st_size for file in Path(key_filter.blocks.location).glob("*.parquet")
+            file.stat().st_size for file in Path(key_filter.blocks.path).glob("*.parquet")
         )
         assert size <= 4 * n_stored + 64 * 1024
     assert key_filter.probe(ids(0, n_stored)).where("NOT maybe_stored").isEmpty()

@@ -6,6 +6,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from feedloom import files
 from feedloom.schemas import ARTICLES
 from feedloom.sources.database import DatabaseTable, embedded_database
 from feedloom.sources.tables import BucketedTable, ParquetTable
@@ -63,6 +64,23 @@ def test_a_replacement_that_stops_halfway_leaves_the_old_table(spark, tmp_path):
     assert titles(ParquetTable(spark, str(tmp_path))) == [("a", "v2"), ("b", "v2"), ("c", "v1")]
 
 
+def test_a_replacement_that_stops_between_its_renames_is_completed(spark, tmp_path, monkeypatch):
+    table, rename = ParquetTable(spark, str(tmp_path / "articles")), files.rename
+    table.append(articles(spark, ("a", "v1")))
+
+    def stop_before_the_last(session, path, new_path):
+        if new_path == table.path:
+            raise OSError("stopped")
+        rename(session, path, new_path)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(files, "rename", stop_before_the_last)
+        table.replace(table.read().withColumn("title", F.lit("v2")))
+    table.append_new(articles(spark, ("a", "v3"), ("b", "v1")))
+    plain = spark.read.parquet(table.path).select("id", "title")
+    assert sorted(plain.collect()) == [("a", "v2"), ("b", "v1")]
+
+
 def test_a_replacement_may_not_lose_columns_that_the_caller_did_not_declare(spark, tmp_path):
     ParquetTable(spark, str(tmp_path), f"{ARTICLES}, n int").append(articles(spark, ("a", "v1")))
     narrow = ParquetTable(spark, str(tmp_path))
@@ -128,6 +146,33 @@ def test_a_task_that_is_lost_after_its_commit_does_not_fail_the_load(spark, data
     assert titles(database) == [("a", "v1"), ("b", "v1")]
 
 
+def test_loading_makes_no_serial_pass_over_the_keys(spark, database, monkeypatch):
+    database.create()
+    monkeypatch.setattr(database, "_query", None)
+    for keys in ("aBcD", "cDeF", "zZ0 "):
+        database.append_new(articles(spark, *((key, "v1") for key in keys)))
+    assert titles(database) == [(key, "v1") for key in sorted("aBcDeFzZ0 ")]
+    assert "numPartitions=3" in physical_plan(database.read())
+
+
+def test_any_key_bounds_give_a_complete_read(spark, database):
+    database.append(articles(spark, *((key, "v1") for key in ["", "a", "a ", "m", "z"])))
+    bounded = DatabaseTable(spark, database.url, "articles", key_bounds=["x", "a ", "a", "x", "'"])
+    assert titles(bounded) == titles(database)
+
+
+def test_an_unreachable_database_is_not_taken_for_an_absent_table(spark, database):
+    assert not DatabaseTable(spark, database.url, "other.articles").exists()
+    with pytest.raises(Exception, match="not found|FAILED_JDBC"):
+        DatabaseTable(spark, "jdbc:derby:memory:nowhere", "articles").exists()
+
+
+def test_a_key_too_long_for_derby_is_refused_before_writing(spark, database):
+    with pytest.raises(ValueError, match="over 32000 characters"):
+        database.append_new(articles(spark, ("a", "v1"), ("😀" * 16_001, "v1")))
+    assert not database.exists()
+
+
 def test_postgresql_statement(spark):
     table = DatabaseTable(
         spark, "jdbc:postgresql://db.example/news", "news.articles", ["id", 'a"b']
