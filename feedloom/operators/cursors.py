@@ -7,6 +7,7 @@ newest publication day, and later items of that day still get through on the nex
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,35 +93,50 @@ def _cursor_per_step(
 
     The cursor is a running maximum, with one catch. The last copy of an id in a poll can always
     be counted: if it is blocked, it is too old to move the cursor. But an earlier copy counts
-    only when the cursor blocks all later ones. So the maximum starts from the last copies and
-    is raised until no earlier copy changes it. Only ids repeated within a poll are revisited.
+    only when the cursor blocks all later ones. So the maximum is first taken over the last copies.
+    The few earlier copies that could still raise it are folded in order, and it is taken again.
     """
     feed_step = ["feed", *step]
     proposal = F.date_sub(credible_day(seen_at), LOOKBACK_DAYS).alias("proposal")
     # After the aggregate, a window holds one row per publication day, not one per copy.
-    copies = Window.partitionBy(*same_article)
+    later = Window.partitionBy(*same_article).orderBy(F.desc("seq"))
+    later = later.rowsBetween(Window.unboundedPreceding, -1)
     versions = materialize(
         dated.groupBy("feed", *same_article, "published_day", proposal)
         .agg(F.max("seq").alias("seq"))
-        .withColumn("is_last", F.col("seq") == F.max("seq").over(copies))
-        .withColumn("is_contested", F.count("*").over(copies) > 1)
+        .withColumn("needs", F.max(F.coalesce("published_day", F.lit(date.max))).over(later))
     )
-    contested = versions.where("is_contested")
-    if_last = F.when(F.col("is_last"), F.col("proposal"))
-    counted = versions.select(*feed_step, if_last.alias("earned"))
-    while True:
-        steps = counted.groupBy(*feed_step).agg(F.max("earned").alias("earned"))
-        cursors = materialize(_running_cursor(materialize(steps), start, step))
-        passing = salted_join(contested, cursors, feed_step).where(passes(F.col("cursor")))
-        reached = F.greatest("cursor", "earned")
-        raising = materialize(
-            last_per_key(passing, same_article, ["seq"])
-            .where(~F.greatest("proposal", reached).eqNullSafe(reached))
-            .select(*feed_step, F.col("proposal").alias("earned"))
-        )
-        if raising.isEmpty():
-            return cursors
-        counted = cursors.select(*feed_step, "earned").unionByName(raising)
+
+    def running(earnings: DataFrame) -> DataFrame:
+        steps = earnings.groupBy(*feed_step).agg(F.max("earned").alias("earned"))
+        return materialize(_running_cursor(materialize(steps), start, step))
+
+    if_last = F.when(F.col("needs").isNull(), F.col("proposal"))
+    cursors = running(versions.select(*feed_step, if_last.alias("earned")))
+    reached = F.greatest("cursor", "earned")
+    contested = salted_join(versions.where("needs < proposal"), cursors, feed_step)
+    promising = contested.where(~F.greatest("proposal", reached).eqNullSafe(reached))
+    raising = materialize(_raises(promising, step))
+    if raising.isEmpty():
+        return cursors
+    return running(cursors.select(*feed_step, "earned").unionByName(raising))
+
+
+def _raises(offers: DataFrame, step: Sequence[str]) -> DataFrame:
+    """The offers that count, because their step meets the cursor that each ``needs``."""
+    offer = F.struct(F.struct(*step).alias("step"), "cursor", "needs", "proposal")
+    by_feed = offers.groupBy("feed").agg(F.sort_array(F.collect_set(offer)).alias("offers"))
+
+    def consider(taken: Column, one: Column) -> Column:
+        earlier = F.filter(taken, lambda other: other["step"] < one["step"])
+        met = F.greatest(one["cursor"], F.array_max(earlier["proposal"]))
+        is_higher = F.forall(taken, lambda other: other["proposal"] < one["proposal"])
+        counts = is_higher & (met >= one["needs"])
+        return F.when(counts, F.array_append(taken, one)).otherwise(taken)
+
+    none = F.array().cast(by_feed.schema["offers"].dataType.simpleString())
+    taken = by_feed.select("feed", F.inline(F.aggregate("offers", none, consider)))
+    return taken.select("feed", "step.*", F.col("proposal").alias("earned"))
 
 
 def _running_cursor(steps: DataFrame, start: DataFrame | None, step: Sequence[str]) -> DataFrame:

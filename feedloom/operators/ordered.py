@@ -89,6 +89,29 @@ def with_preceding(
     )
 
 
+def number_distinct(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_hot_rows: int = 100_000
+) -> DataFrame:
+    """Keep one of the rows that tie in key and order, and add its place ``_n`` in the key, from 0.
+
+    Copies are neighbours once sorted, so the other columns are shuffled only once. A key of fewer
+    than ``min_hot_rows`` rows is not worth the passes that slicing takes.
+    """
+    parts, position = parts_per_key(rows, keys, min_hot_rows), F.struct(*order)
+    sliced = rows.withColumns({"_slice": F.lit(0), "_carried": F.lit(0)})
+    if parts is not None:
+        sliced = _with_slice(rows.withColumn("_key", F.struct(*keys)), parts > 1, position)
+        places = sliced.where(parts > 1).select("_key", "_slice", *order).distinct()
+        carried = F.sum("count").over(_earlier_rows(["_key"], ["_slice"])).alias("_carried")
+        starts = places.groupBy("_key", "_slice").count().select("_key", "_slice", carried)
+        sliced = sliced.join(F.broadcast(starts), ["_key", "_slice"], "left")
+    in_order = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    number = F.zeroifnull("_carried").cast("bigint") + F.dense_rank().over(in_order) - 1
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    numbered = sliced.withColumns({"_n": number, "_is_first": is_first})
+    return numbered.where("_is_first").select(*rows.columns, "_n")
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

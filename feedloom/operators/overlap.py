@@ -9,6 +9,11 @@ from feedloom.operators.skew import salted_join
 from feedloom.workspace import materialize, scratch
 
 _FEEDS_PER_BLOCK = 256
+# An id is widespread if more feeds than this carry it.
+_WIDE_REACH = 16
+# A feed with up to this many widespread ids holds all of them back.
+_FEW_WIDE_IDS = 16
+_IDS_PER_SIGNATURE = 3
 _PAIR = ("feed_a", "feed_b")
 
 
@@ -19,6 +24,9 @@ def overlapping_feeds(entries: DataFrame, min_shared: int) -> DataFrame:
     qualifying pair shares cannot be among them for either feed, so the remaining ids are enough
     to find every pair (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). A page that
     all feeds pin thus pairs no feeds, yet still counts towards the pairs that are found.
+
+    Feeds that take a few stories each from a common pool would still nearly all pair up. So they
+    hold back all their widespread ids, and become candidates only by sharing several of them.
     """
     with scratch(entries.sparkSession) as keep:
         carried = keep(entries.where(F.col("id").isNotNull()).select("feed", "id").distinct())
@@ -28,12 +36,21 @@ def overlapping_feeds(entries: DataFrame, min_shared: int) -> DataFrame:
         # Spark applies a limit on the rank before the shuffle too, so a large feed is no burden.
         widest_first = Window.partitionBy("feed").orderBy(F.desc("reach"), "id")
         ranked = shared.withColumn("rank", F.row_number().over(widest_first))
-        held_back = ranked.where(F.col("rank") < min_shared).select("feed", "id")
+        widest = keep(
+            ranked.where(F.col("rank") <= max(_FEW_WIDE_IDS + 1, min_shared - 1))
+            .withColumn("is_wide", F.col("reach") > _WIDE_REACH)
+            .withColumn("n_wide", F.count_if("is_wide").over(Window.partitionBy("feed")))
+        )
+        is_pooled = F.col("is_wide") & (F.col("n_wide") <= _FEW_WIDE_IDS) & F.lit(min_shared > 1)
+        held_back = widest.where((F.col("rank") < min_shared) | is_pooled).select("feed", "id")
         sizes = carried.groupBy("feed").agg(F.count("*").alias("n"))
         lists = held_back.groupBy("feed").agg(F.collect_list("id").alias("held"))
         profiles = sizes.join(lists, "feed", "left")
 
-        pairs = keep(_count_pairs(keep(shared.join(held_back, ["feed", "id"], "left_anti"))))
+        rare = keep(shared.join(held_back, ["feed", "id"], "left_anti"))
+        pooled = _pool_candidates(widest.where(is_pooled), rare, min_shared)
+        found = _count_pairs(rare).unionByName(pooled.withColumn("n_rare", F.lit(0)))
+        pairs = keep(found.groupBy(*_PAIR).agg(F.max("n_rare").alias("n_rare")))
         described = pairs
         for side in "ab":
             profile = profiles.toDF(f"feed_{side}", f"n_{side}", f"held_{side}")
@@ -42,6 +59,27 @@ def overlapping_feeds(entries: DataFrame, min_shared: int) -> DataFrame:
     return _add_held_back(candidates, shared).where(F.col("n_shared") >= min_shared)
 
 
+def _pool_candidates(pooled: DataFrame, rare: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that may qualify although their rarest shared id is in ``pooled``.
+
+    If both feeds hold that id back, they are joined on sets of their rarest few shared ids. Enough
+    wider ids must remain to reach ``min_shared``, which limits the ranks that those can have.
+    """
+    size = min(_IDS_PER_SIGNATURE, min_shared)
+    prefix = pooled.where(F.col("rank") > min_shared - size)
+    sets = prefix.groupBy("feed").agg(F.collect_list("id").alias("ids"))
+    members = [f"id{number}" for number in range(size)]
+    for member in members:
+        later = F.filter("ids", lambda one: one > F.col(member))
+        sets = sets.withColumn(member, F.explode("ids")).withColumn("ids", later)
+    signatures = sets.select("feed", F.xxhash64(*members).alias("id"))
+
+    holders = pooled.where(F.col("rank") >= min_shared).select("id", F.col("feed").alias("holder"))
+    mixed = salted_join(holders, rare.where(F.col("reach") > _WIDE_REACH), ["id"])
+    mixed = mixed.select(F.least("holder", "feed"), F.greatest("holder", "feed"))
+    return _count_pairs(signatures).select(*_PAIR).union(mixed)
+
+
 def _count_pairs(rare: DataFrame) -> DataFrame:
     """``n_rare``, the number of these ids that each pair of feeds shares."""
     # Ids with the same carriers, told by a 128-bit signature, are paired once and weighted.

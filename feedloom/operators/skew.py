@@ -25,13 +25,13 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def parts_per_key(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> Column | None:
     """Into how many parts to split a row's key: 1 unless it is hot. None if no key is hot.
 
-    A key is hot if it outweighs a whole shuffle task. The answer steers only the plan, so it comes
-    from a sample of the key columns. Fewer than ``width`` keys can each hold more than
-    ``1 / width`` of the rows, and their parts follow their shares, so both are bounded by the
-    width for any input.
+    A key is hot if it outweighs a whole shuffle task and has ``min_rows`` rows. The answer steers
+    only the plan, so it comes from a sample of the key columns. Fewer than ``width`` keys can each
+    hold more than ``1 / width`` of the rows, and their parts follow their shares, so both are
+    bounded by the width for any input.
     """
     key_hash, width = F.xxhash64(*keys), shuffle_width(rows)
     sample = _weighted_sample(rows.select(key_hash.alias("key_hash")))
@@ -43,7 +43,7 @@ def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     # Powers of two keep the expression to a few set lookups, however many keys are hot.
     hashes_by_parts = defaultdict(list)
     for one_hash, n in sorted(n_rows_by_hash.items()):
-        if (n_tasks := n * width / n_rows) > 1:
+        if (n_tasks := n * width / n_rows) > 1 and n >= min_rows:
             hashes_by_parts[2 ** math.ceil(math.log2(n_tasks * PARTS_PER_TASK))].append(one_hash)
     cases = [F.when(key_hash.isin(hashes), parts) for parts, hashes in hashes_by_parts.items()]
     return F.coalesce(*cases, F.lit(1)) if cases else None

@@ -24,9 +24,8 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     per_id = _tally_documents(data["feed_documents"], saved_cursors(data["cursor_saves"]))
-    # By now an id has one row per feed at most, and adaptive execution can split what is left.
     stored = data["stored_articles"].select("id", F.lit(True).alias("is_stored"))
-    marked = per_id.join(stored, "id", "left").fillna({"is_stored": False})
+    marked = salted_join(materialize(per_id), stored, ["id"], "left").fillna({"is_stored": False})
 
     # One pass gives both each feed's sums and, for each new id, the feed that brings it first.
     sums = ["n_documents", "n_unreadable", "n_items", "n_old", "n_no_id", "n_superseded"]

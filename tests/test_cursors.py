@@ -50,6 +50,7 @@ def test_an_earlier_copy_moves_the_cursor_once_the_later_copy_is_blocked(spark):
         for seq, day in enumerate(days)
     ]
     schema = "feed string, poll int, seq int, id string, published_day date, seen_at timestamp"
+    writes = []
     with scratch(spark) as materialize:
         kept, final = cursors.keep_under_moving_cursor(
             spark.createDataFrame(rows, schema),
@@ -57,11 +58,12 @@ def test_an_earlier_copy_moves_the_cursor_once_the_later_copy_is_blocked(spark):
             step=["poll"],
             poll="poll",
             seen_at="seen_at",
-            materialize=materialize,
+            materialize=lambda frame: writes.append(frame) or materialize(frame),
         )
         kept_days = {row["poll"]: row["published_day"].day for row in kept.collect()}
         assert kept_days == {1: 5, 2: 10, 3: 15, 4: 20, 6: 20, 7: 21}
         assert final.collect() == [("a", june(20))]
+    assert len(writes) == 6
 
 
 def test_a_replay_saves_the_final_cursors(spark, hostile_dir, tmp_path):

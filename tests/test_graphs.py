@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from feedloom.operators import overlap
 from feedloom.operators.components import connected_components
 from feedloom.operators.overlap import overlapping_feeds
 from feedloom.workspace import scratch
@@ -69,3 +70,17 @@ def test_pages_that_every_feed_pins_count(spark, n_pinned):
     pinned = {f"pinned-{n}" for n in range(n_pinned)}
     carried = {f"feed-{n}": pinned | {f"story-{n // 2}"} for n in range(300)}
     assert overlaps(spark, carried, 5) == all_pairs_overlaps(carried, 5)
+
+
+def test_a_common_pool_of_stories_forms_few_candidates(spark, monkeypatch):
+    dice, pool = random.Random(0), [f"story-{n}" for n in range(40)]
+    carried = {f"feed-{n}": set(dice.sample(pool, 30 if n < 2 else 6)) for n in range(500)}
+    counts, add_held_back = [], overlap._add_held_back
+
+    def counting(pairs, shared):
+        counts.append(pairs.count())
+        return add_held_back(pairs, shared)
+
+    monkeypatch.setattr(overlap, "_add_held_back", counting)
+    assert overlaps(spark, carried, 5) == all_pairs_overlaps(carried, 5)
+    assert counts[0] < 4000

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from feedloom.operators.ordered import number_distinct
 from feedloom.plans import steps
 from feedloom.plans.history import PollHistory
 from feedloom.reports import articles, feeds, reconciliation
@@ -83,5 +84,11 @@ def test_headlines_are_cut_to_ten_before_the_shuffle(spark, hostile_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
-def test_the_dry_run_parses_each_document_once(spark, hostile_dir):
+def test_the_dry_run_parses_each_document_once(spark, hostile_dir, monkeypatch):
+    monkeypatch.setattr(reconciliation, "materialize", lambda rows: rows)
     assert physical_plan(reconciliation.ingest_funnel(spark, hostile_dir)).count("from_xml") == 1
+
+
+def test_numbering_messages_and_dropping_copies_share_one_shuffle(spark, hostile_dir):
+    entries = Dataset(spark, hostile_dir)["feed_entries"]
+    assert n_shuffles(physical_plan(number_distinct(entries, ["feed"], ["poll_id", "seq"]))) == 1

@@ -125,3 +125,23 @@ def test_running_values_spread_a_hot_key(uncoalesced, skewed):
     )
     assert largest_task_share(counted, "n_before") < 0.25
     assert counted.where("key = -1 AND n_before * 2 <> id").isEmpty()
+
+
+@pytest.mark.parametrize("min_hot_rows", [0, 10**6])
+def test_numbering_drops_copies_and_leaves_no_gaps(spark, min_hot_rows):
+    rows = random_rows(spark, ["hot"] * 9 + [None] * 6 + list("abcdef"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("time", "n")) - 1
+    repeated = rows.union(rows.where("n % 3 = 0"))
+    found = ordered.number_distinct(repeated, ["key"], ["time", "n"], min_hot_rows)
+    assert_same_rows(found, records(rows.withColumn("_n", place)))
+
+
+def test_a_hot_key_at_the_end_of_one_long_partition_is_found(spark):
+    rows = spark.range(300_000, numPartitions=1).select(F.least("id", F.lit(200_000)).alias("key"))
+    hot = rows.where(parts_per_key(rows, ["key"]) > 1).distinct()
+    assert hot.collect() == [(200_000,)]
+
+
+def test_a_small_lookup_causes_no_extra_scan(spark):
+    unreadable = spark.range(9).select(F.raise_error("scanned").cast("long").alias("key"))
+    assert salted_join(unreadable, spark.range(5).toDF("key"), ["key"]).columns == ["key"]
