@@ -5,13 +5,13 @@ Both give messages the same columns, so that every job runs on either.
 
 from __future__ import annotations
 
-import math
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,19 +26,25 @@ from feedloom.workspace import Materialize, scratch
 TOPIC_SCHEMA = f"{MESSAGES}, headers array<struct<key: string, value: binary>>"
 # Within a publish's folder. The underscore hides it from readers of the messages.
 _ENDS = "_before/ends"
-# About what one task sends to one Kafka partition in a minute or two.
-_VERSIONS_PER_WAVE = 2_000_000
+# Within a topic's folder: how many files each publish has. It outlasts the messages.
+_LEDGER = "_ledger"
+
+
+class DataLossError(RuntimeError):
+    """Messages that a reader has not read are no longer on the topic."""
 
 
 class Topic(Protocol):
+    name: str
+
     def publish(
         self, messages: DataFrame, order: Sequence[str], headers: Sequence[str] = ()
-    ) -> None:
-        """Write every row's ``msg_key`` and ``msg_value``, or raise.
+    ) -> DataFrame:
+        """Write every row's ``msg_key`` and ``msg_value`` and return those messages, or raise.
 
-        Messages of one key share a partition, where they follow the ``order`` columns, which
-        must tell all rows apart. The ``headers`` columns travel beside the payload. A column
-        ``topic`` routes each row; without it, rows go to the topic's own name.
+        Messages of one key share a partition, where they follow the ``order`` columns. Rows that
+        are equal in those are copies, and are written once. The ``headers`` columns travel beside
+        the payload. A column ``topic`` routes each row; without it, rows go to the topic's name.
         """
 
     def read(self) -> DataFrame:
@@ -47,6 +53,13 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream from the earliest one, failing if unread ones vanish."""
 
+    def publishes(self) -> range:
+        """The numbers from the oldest publish held to the newest made, if the topic has such."""
+        return range(1, 1)
+
+    def require_publishes(self, after: int) -> None:
+        """Raise ``DataLossError`` for a loss since that publish which a stream would not notice."""
+
 
 def header(name: str) -> Column:
     """The text of a header of a message that was read from a topic."""
@@ -55,7 +68,7 @@ def header(name: str) -> Column:
 
 
 @dataclass(frozen=True)
-class FolderTopic:
+class FolderTopic(Topic):
     """Messages in Parquet, one numbered subfolder per publish, with gapless offsets.
 
     There is one publisher at a time. A publish is written out of sight and then renamed, so a
@@ -70,7 +83,7 @@ class FolderTopic:
 
     def publish(
         self, messages: DataFrame, order: Sequence[str], headers: Sequence[str] = ()
-    ) -> None:
+    ) -> DataFrame:
         key = F.col("msg_key")
         placement = F.when(key.isNull(), F.xxhash64(*order)).otherwise(F.xxhash64(key))
         placed = messages.select(
@@ -78,15 +91,13 @@ class FolderTopic:
             F.pmod(placement, F.lit(self.partitions)).alias("partition_no"),
             F.struct(*order).alias("_order"),
         )
-        numbered = ordered.with_preceding(
-            placed, PARTITION, ["_order"], _n_before=ordered.total(F.lit(1))
-        )
+        numbered = ordered.number_distinct(placed, PARTITION, ["_order"])
         held = sorted(files.visible_names(self.spark, self.path))
         if not all(map(str.isdigit, held)):
             raise ValueError(f"{self.path} holds files that no publish wrote; it can only be read.")
 
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        offset, now = F.col("_n_before"), F.current_timestamp()
+        offset, now = F.col("_n"), F.current_timestamp()
         if held:
             ends = self._save_ends(f"{self.path}/{held[-1]}", staging)
             numbered = salted_join(numbered, ends, PARTITION, "left", keys_from=placed)
@@ -94,9 +105,15 @@ class FolderTopic:
             # A clock that was set back must not put new messages before older ones.
             now = F.greatest(now, "appended_at")
         stamped = numbered.withColumns({"msg_offset": offset, "appended_at": now})
-        stamped.select(StructType.fromDDL(TOPIC_SCHEMA).names).write.parquet(staging, mode="append")
-        number = int(held[-1]) + 1 if held else 1
-        files.rename(self.spark, staging, f"{self.path}/{number:010d}")
+        written = Observation()
+        counted = stamped.observe(written, F.count("*").alias("n"))
+        counted.select(StructType.fromDDL(TOPIC_SCHEMA).names).write.parquet(staging, mode="append")
+
+        name = f"{self.publishes().stop:010d}"
+        n_files = len(files.visible_names(self.spark, staging)) if written.get["n"] else 0
+        files.rename(self.spark, staging, f"{self.path}/{name}")
+        files.write_text(self.spark, f"{self.path}/{_LEDGER}/{name}", str(n_files))
+        return self.spark.read.schema(TOPIC_SCHEMA).parquet(f"{self.path}/{name}")
 
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
@@ -104,7 +121,27 @@ class FolderTopic:
         return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, TOPIC_SCHEMA, recursiveFileLookup=True)
+        messages = stream_parquet(self.spark, self.path, TOPIC_SCHEMA, recursiveFileLookup=True)
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{10})/[^/]+$", 1)
+        return messages.withColumn("publish_no", folder.try_cast("bigint"))
+
+    def publishes(self) -> range:
+        held = self._numbers_in(self.path)
+        stop = max([0, *held, *self._numbers_in(f"{self.path}/{_LEDGER}")]) + 1
+        return range(min(held, default=stop), stop)
+
+    def require_publishes(self, after: int) -> None:
+        for number in range(after + 1, self.publishes().stop):
+            n_files = files.read_text(self.spark, f"{self.path}/{_LEDGER}/{number:010d}")
+            held = files.visible_names(self.spark, f"{self.path}/{number:010d}")
+            if len(held) < int(n_files or 1):
+                raise DataLossError(
+                    f"Messages of publish {number} vanished unread from {self.path}. "
+                    "Accept the loss to go on without them."
+                )
+
+    def _numbers_in(self, folder: str) -> list[int]:
+        return [int(name) for name in files.child_names(self.spark, folder) if name.isdigit()]
 
     def _save_ends(self, previous: str, staging: str) -> DataFrame:
         """Each partition's last offset and time so far, handed on from publish to publish.
@@ -120,25 +157,32 @@ class FolderTopic:
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
+class KafkaTopic(Topic):
     """A Kafka topic, through Spark's connector. For reading, ``name`` may be a comma list.
 
     ``options`` go to the connector and override the defaults, for example
     ``maxOffsetsPerTrigger``, ``startingOffsets`` or ``kafka.security.protocol``.
+    ``versions_per_wave`` is how many messages of one key a task may send; see :func:`in_waves`.
     """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    versions_per_wave: int = 2_000_000
 
     def publish(
         self, messages: DataFrame, order: Sequence[str], headers: Sequence[str] = ()
-    ) -> None:
+    ) -> DataFrame:
+        since = {
+            "startingTimestamp": str(time.time_ns() // 1_000_000),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
         with scratch(self.spark) as materialize:
-            for wave in in_waves(messages, order, _VERSIONS_PER_WAVE, materialize):
+            for wave in in_waves(messages, order, self.versions_per_wave, materialize):
                 records = to_kafka_records(wave, self.name, order, headers)
                 records.write.format("kafka").options(**self.write_options).save()
+        return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options | since))
 
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.read_options))
@@ -175,16 +219,10 @@ def in_waves(
     The broker numbers messages as they arrive, so the versions of a key cannot leave from
     several tasks at once. Waves keep a hot key from becoming one endless task.
     """
-    has_key = F.col("msg_key").isNotNull()
-    per_key = messages.where(has_key).groupBy("msg_key").count()
-    [most_versions] = per_key.agg(F.zeroifnull(F.max("count"))).first()
-    if most_versions <= versions_per_wave:
-        return [messages]
-    numbered = ordered.with_preceding(
-        messages, ["msg_key"], order, _n_before=ordered.total(has_key.cast("int"))
-    )
-    waves = materialize(numbered.withColumn("_wave", F.expr(f"_n_before div {versions_per_wave}")))
-    n_waves = math.ceil(most_versions / versions_per_wave)
+    numbered = ordered.number_distinct(messages, ["msg_key"], order)
+    wave = F.when(F.col("msg_key").isNull(), 0).otherwise(F.expr(f"_n div {versions_per_wave}"))
+    waves = materialize(numbered.withColumn("_wave", wave))
+    [n_waves] = waves.agg(F.zeroifnull(F.max("_wave") + 1)).first()
     return [waves.where(F.col("_wave") == number) for number in range(n_waves)]
 
 

@@ -9,23 +9,29 @@ from pyspark.sql.streaming import StreamingQuery
 from feedloom.operators.messages import value_bytes
 from feedloom.schemas import MESSAGES, PARTITION
 from feedloom.sources.dataset import Dataset
-from feedloom.streaming.runner import drain_to_parquet
+from feedloom.streaming.backlog import Backlog
+from feedloom.streaming.runner import drain_batches
+from feedloom.streaming.state import BatchLog
 from feedloom.workspace import new_folder
 
 
 class RawArchive:
-    """Every message exactly once and undecoded, through Spark's transactional file sink."""
+    """Every message exactly once and undecoded, in a Parquet table under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
+        self.path = f"{folder}/messages"
+        self.progress = f"{folder}/progress"
 
     def run(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        path, progress = f"{self.folder}/messages", f"{self.folder}/progress"
-        return drain_to_parquet(messages, path, progress, every)
+        def copy(batch: DataFrame, batch_id: int) -> None:
+            complete = Backlog(batch, self.progress, batch_id).messages
+            BatchLog(self.spark, self.path, complete.schema.toDDL()).append(complete, batch_id)
+
+        return drain_batches(messages, copy, self.progress, every)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGES).parquet(f"{self.folder}/messages")
+        return BatchLog(self.spark, self.path, MESSAGES).read()
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:

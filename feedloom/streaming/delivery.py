@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,8 @@ from feedloom.sources.dataset import Dataset
 from feedloom.streaming.runner import drain_to_parquet
 from feedloom.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 _EVENTS = "send_id bigint, feed string, topic string, latency_ms bigint"
 
 
@@ -20,6 +24,9 @@ class DeliveryMonitor:
     Each stream must be in its own time order, give or take ``disorder``. One may be any distance
     ahead of the other, because the join forgets a row only once both have passed it. A send is
     logged when it arrives and again when it is confirmed, so waiting sends are always visible.
+
+    A row that comes later than that is not matched, so its send may wrongly show as unconfirmed.
+    Such rows are counted in ``n_too_late``, and a run that meets any logs a warning.
     """
 
     def __init__(
@@ -33,6 +40,7 @@ class DeliveryMonitor:
         self.folder = folder
         self.patience = patience
         self.disorder = disorder
+        self.n_too_late = 0
 
     def run(
         self, reports: DataFrame, messages: DataFrame, every: str | None = None
@@ -60,7 +68,12 @@ class DeliveryMonitor:
 
         waiting = acknowledged.select("send_id", "feed", "topic")
         events = confirmations.unionByName(waiting, allowMissingColumns=True)
-        return drain_to_parquet(events, f"{self.folder}/events", f"{self.folder}/progress", every)
+        query = drain_to_parquet(events, f"{self.folder}/events", f"{self.folder}/progress", every)
+        operators = [one for batch in query.recentProgress for one in batch.stateOperators]
+        if n_dropped := sum(one.numRowsDroppedByWatermark for one in operators):
+            self.n_too_late += n_dropped
+            log.warning("%d rows were over %s late and went unmatched", n_dropped, self.disorder)
+        return query
 
     def read(self) -> DataFrame:
         """One row per acknowledged send. One that is still waiting counts as not confirmed."""

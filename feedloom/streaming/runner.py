@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Callable
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedloom import files
+from feedloom.sources.topics import DataLossError
 
 
 def drain_batches(
@@ -24,21 +22,29 @@ def drain_batches(
     The next run with the same ``progress`` goes on where this one stopped. With ``every``, such
     as ``"1 minute"``, the stream keeps looking for new input instead of stopping.
     """
+    losses: list[DataLossError] = []
 
-    def checked(batch: DataFrame, batch_id: int) -> None:
-        _require_planned_files(stream.sparkSession, progress, batch_id)
-        handle(batch, batch_id)
+    def noting_loss(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch, batch_id)
+        except DataLossError as loss:
+            losses.append(loss)
+            raise
 
-    return _run(stream.writeStream.outputMode("update").foreachBatch(checked), progress, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(noting_loss)
+    try:
+        return _run(writer, progress, every)
+    except StreamingQueryException as failure:
+        # Lost input calls for a decision rather than a retry, so it keeps its own type.
+        if losses:
+            raise losses[0] from failure
+        raise
 
 
 def drain_to_parquet(
     stream: DataFrame, path: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Like :func:`drain_batches`, but write each row exactly once through Spark's file sink."""
-    spark = stream.sparkSession
-    committed = filter(str.isdigit, files.child_names(spark, f"{progress}/commits"))
-    _require_planned_files(spark, progress, max(map(int, committed), default=-1) + 1)
     return _run(stream.writeStream.format("parquet").option("path", path), progress, every)
 
 
@@ -50,28 +56,3 @@ def _run(writer: DataStreamWriter, progress: str, every: str | None) -> Streamin
     finally:
         query.stop()
     return query
-
-
-def _require_planned_files(spark: SparkSession, progress: str, batch_id: int) -> None:
-    """Give a file stream what ``failOnDataLoss`` gives Kafka.
-
-    Spark fails on a file that vanishes during a batch. But one that vanishes after the batch is
-    planned and before it starts, say between a crash and the restart, is skipped in silence.
-    Only the saved progress still names that file.
-    """
-
-    def last_listings(batch: int) -> dict[int, int]:
-        per_source = files.read_text(spark, f"{progress}/offsets/{batch}").splitlines()[2:]
-        found = [re.search(r'"logOffset":(\d+)', offset) for offset in per_source]
-        return {source: int(one[1]) for source, one in enumerate(found) if one}
-
-    planned, done = [], last_listings(batch_id - 1)
-    for source, last in last_listings(batch_id).items():
-        for listing in range(done.get(source, -1) + 1, last + 1):
-            log = f"{progress}/sources/{source}/{listing}"
-            text = files.read_text(spark, log) or files.read_text(spark, f"{log}.compact")
-            entries = map(json.loads, text.splitlines()[1:])
-            planned += [unquote(entry["path"]) for entry in entries if entry["batchId"] == listing]
-    if planned:
-        # Loading checks in parallel that every path exists, and reads none of them.
-        spark.read.format("binaryFile").load(planned)

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from feedloom import files
 
@@ -55,6 +55,13 @@ def scratch(spark: SparkSession) -> Iterator[Materialize]:
         store.delete(location, True)
 
 
+def with_totals(materialize: Materialize, rows: DataFrame, *totals: Column) -> tuple:
+    """The materialized rows, followed by some aggregates that are taken while they are written."""
+    observation = Observation()
+    named = [total.alias(f"total{number}") for number, total in enumerate(totals)]
+    return materialize(rows.observe(observation, *named)), *observation.get.values()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several outputs read. Lost blocks are recomputed from their lineage."""

@@ -6,13 +6,13 @@ from operator import itemgetter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from feedloom import schemas
 from feedloom.operators.cursors import saved_cursors
 from feedloom.schemas import ARTICLE_FIELDS, DOCUMENT_ORDER, MESSAGE_ORDER
 from feedloom.sources.dataset import TABLE_SCHEMAS, Dataset, stream_parquet
 from feedloom.sources.tables import ParquetTable
+from feedloom.sources.topics import DataLossError
 from feedloom.streaming import archive, changes, continuous, delivery, loader, monitors
 from tests import brute_force
 from tests.helpers import assert_same_rows, defined_result, pick, records, table, utc
@@ -80,6 +80,9 @@ def test_stateful_jobs(spark, hostile_dir, lots_of, tmp_path, job_type, query, s
     job = job_type(spark, str(tmp_path / "job"))
     run_with_crashes(job.run, tmp_path / "job" / "progress", lots_of(source, order))
     assert_same_rows(job.read(), defined_result(hostile_dir, query))
+    if job_type is changes.ChangeFilter:
+        plain = spark.read.parquet(job.forwarded.folder).drop("batch")
+        assert_same_rows(plain, records(job.read()))
 
 
 @pytest.mark.parametrize(
@@ -138,6 +141,16 @@ def test_delivery_monitor(spark, hostile_dir, lots_of, tmp_path, ahead):
     assert_same_rows(monitor.read(), defined_result(hostile_dir, delivery.stream_delivery_latency))
 
 
+def test_the_delivery_monitor_counts_rows_that_come_too_late(spark, lots_of, tmp_path):
+    sides = [lots_of("send_reports", ["sent_at"]), lots_of("topic_messages", ["appended_at"])]
+    monitor = delivery.DeliveryMonitor(spark, str(tmp_path / "job"))
+    for number in (3, 0):
+        for lots in sides:
+            lots.deliver(number)
+        monitor.run(*[lots.stream() for lots in sides])
+        assert (monitor.n_too_late > 0) == (number == 0)
+
+
 def test_the_archive_reads_nothing_twice_and_notices_lost_input(spark, lots_of, tmp_path):
     lots, job = lots_of("topic_messages"), archive.RawArchive(spark, str(tmp_path / "job"))
     lots.deliver(0, 1)
@@ -147,7 +160,7 @@ def test_the_archive_reads_nothing_twice_and_notices_lost_input(spark, lots_of,
 
     forget_last_commit(tmp_path / "job" / "progress")
     (lots.folder / "1.parquet").unlink()
-    with pytest.raises(AnalysisException, match="1.parquet"):
+    with pytest.raises(DataLossError, match="batch 1"):
         job.run(lots.stream())
 
 
