@@ -7,6 +7,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +20,19 @@ from feedloom.operators.reshape import ColumnSpec
 from feedloom.plans import recovery, upkeep
 from feedloom.plans.daily_run import ingest_entries, run_daily
 from feedloom.plans.history import PollHistory
-from feedloom.plans.polling import poll_feeds
-from feedloom.plans.publisher import Publisher
+from feedloom.plans.polling import ConditionalPoller, poll_feeds
+from feedloom.plans.publisher import Publisher, PublishReport
 from feedloom.session import build_session
+from feedloom.sketches.filtered_load import FilteredTable
+from feedloom.sketches.key_filter import KeyFilter
 from feedloom.sources.cursor_store import CursorStore
 from feedloom.sources.database import DatabaseTable
+from feedloom.sources.publish_log import PublishLog
 from feedloom.sources.quarantine import Quarantine
 from feedloom.sources.tables import BucketedTable, ParquetTable, Table
 from feedloom.sources.topics import FolderTopic, KafkaTopic, Topic
-from feedloom.streaming.loader import Loader
+from feedloom.sources.web import download_changed
+from feedloom.streaming.loader import LOT_SIZE, Loader, TopicTables
 
 # Database credentials come from the environment, so they show in no command line or log.
 _CREDENTIAL_VARIABLES = {"user": "FEEDLOOM_DB_USER", "password": "FEEDLOOM_DB_PASSWORD"}
@@ -41,12 +46,15 @@ def poll(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the new items of downloaded documents and move the cursors."""
-    print(_publisher(spark, args).run(_read(spark, args.documents, schemas.DOCUMENTS)))
+    published = _publisher(spark, args).run(_downloads(spark, args))
+    print(published)
+    _fail_if_refused(published)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append the topic's unseen articles to the target table."""
-    print(_loader(spark, args).run(_topic(spark, args).stream(), args.progress, args.every))
+    topic = _topic(spark, args)
+    print(_loader(spark, args).follow(topic, args.progress, args.every, args.accept_loss))
 
 
 def take_over(spark: SparkSession, args: Namespace) -> None:
@@ -58,11 +66,10 @@ def take_over(spark: SparkSession, args: Namespace) -> None:
 
 def daily_run(spark: SparkSession, args: Namespace) -> None:
     """Poll the feeds if a list is given, then publish, then load."""
-    if args.feeds:
-        documents = _poll(spark, args)
-    else:
-        documents = _read(spark, args.documents, schemas.DOCUMENTS)
-    print(*run_daily(documents, _publisher(spark, args), _target(spark, args), args.progress))
+    documents = _poll(spark, args) if args.feeds else _downloads(spark, args)
+    reports = run_daily(documents, _publisher(spark, args), _target(spark, args), args.progress)
+    print(*reports)
+    _fail_if_refused(reports[0])
 
 
 def create_table(spark: SparkSession, args: Namespace) -> None:
@@ -117,9 +124,9 @@ def widen(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Export the target as JSON lines by publication day, and print the export's folder."""
+    """Export the target as JSON lines by publication day."""
     lines = upkeep.JsonExport(spark, args.out, _spec(args).fields())
-    print(lines.write(_target(spark, args).read()))
+    lines.write(_target(spark, args).read())
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -132,10 +139,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _OPTIONS = {
-    "accept-loss": {"action": "store_true", "help": "go on although unread offsets are missing"},
+    "accept-loss": {"action": "store_true", "help": "go on although unread messages are missing"},
     "add": {"nargs": "+", "metavar": "FIELD", "help": "fields to add"},
     "any-dialect": {"action": "store_true", "help": "also read Atom, RSS 1.0 and sloppy markup"},
     "buckets": {"type": int, "default": 1024, "help": "buckets of a catalog target"},
+    "by-topic": {"action": "store_true", "help": "use each feed's topic, and a table per topic"},
     "commits": {"help": "folder of committed offsets"},
     "connections": {"type": int, "default": 8, "help": "parallel connections to a database"},
     "cursors": {"help": "folder of the cursor store"},
@@ -144,40 +152,46 @@ _OPTIONS = {
     "entries": {"help": "Parquet table of parsed entries"},
     "every": {"help": "keep running and look for input at this interval, such as '1 minute'"},
     "expand": {"nargs": "+", "default": [], "help": "nested fields to flatten"},
-    "feeds": {"help": "Parquet table with the columns feed and url"},
+    "feeds": {"help": "Parquet table with the columns feed, url and perhaps topic"},
     "history": {"help": "folder of the poll history"},
     "kafka": {"nargs": "+", "default": [], "metavar": "KEY=VALUE", "help": "connector options"},
     "keep": {"nargs": "+", "default": schemas.ARTICLE_FIELDS, "help": "fields, the key first"},
+    "key-summary": {"help": "folder of a summary of the stored ids, which spares most lookups"},
+    "logs": {"help": "folder for the record of polls, entries and sends"},
     "lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "days that are read again"},
+    "lot-size": {"type": int, "default": LOT_SIZE, "help": "messages to load at a time"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the command 'queries'"},
     "normalize": {"nargs": "+", "default": [], "help": "fields to transliterate to ASCII"},
     "out": {"help": "output folder"},
     "progress": {"help": "folder for the stream's saved progress"},
     "quarantine": {"help": "folder for what is set aside"},
+    "raw": {"action": "store_true", "help": "keep downloads as bytes and skip unchanged feeds"},
+    "salvage": {"action": "store_true", "help": "also publish the intact items of broken feeds"},
     "table": {"default": "articles", "help": "name of the table in a database"},
     "target": {"help": "a folder, catalog:NAME or a JDBC URL"},
     "timeout": {"type": float, "default": 30, "help": "seconds allowed per download"},
     "topic": {"help": "a folder or kafka://SERVERS/NAME"},
 }
 _SPEC = "keep normalize expand"
-_TARGET = f"table buckets connections {_SPEC}"
-_PUBLISHER = "kafka any-dialect lookback-days"
+_TARGET = f"table buckets connections key-summary {_SPEC}"
+_PUBLISHER = "kafka any-dialect salvage raw lookback-days feeds by-topic logs"
+_LOADER = "kafka accept-loss lot-size"
 # Each command's required and optional options.
 _COMMANDS = {
-    poll: ("feeds documents", "timeout"),
+    poll: ("feeds documents", "timeout raw"),
     publish: ("documents topic cursors quarantine", f"{_PUBLISHER} {_SPEC}"),
-    load: ("topic target quarantine progress", f"{_TARGET} kafka every"),
-    take_over: ("topic commits target quarantine progress", f"{_TARGET} kafka accept-loss"),
+    load: ("topic target quarantine progress", f"{_TARGET} {_LOADER} by-topic every"),
+    take_over: ("topic commits target quarantine progress", f"{_TARGET} {_LOADER}"),
     daily_run: (
         "documents topic cursors target quarantine progress",
-        f"feeds timeout {_PUBLISHER} {_TARGET}",
+        f"timeout {_PUBLISHER} {_TARGET}",
     ),
     create_table: ("target", f"table {_SPEC}"),
     land: ("entries history", ""),
     land_documents: ("documents history quarantine", ""),
     ingest: ("entries topic target quarantine progress", f"{_TARGET} kafka"),
     redrive: ("quarantine topic", "kafka"),
-    backfill: ("entries target quarantine", "table buckets connections keep"),
+    backfill: ("entries target quarantine", "table buckets connections key-summary keep"),
     merge: ("entries target", "keep"),
     widen: ("topic target add", "keep kafka"),
     export: ("target out", _TARGET),
@@ -217,9 +231,24 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.raw:
+        return ConditionalPoller(spark, args.documents).responses.read()
+    return _read(spark, args.documents, schemas.DOCUMENTS)
+
+
+def _fail_if_refused(published: PublishReport) -> None:
+    if published.n_failed:
+        raise SystemExit(f"{published.n_failed} sends failed; their feeds keep their cursors.")
+
+
 def _poll(spark: SparkSession, args: Namespace) -> DataFrame:
+    feeds = _read(spark, args.feeds, schemas.FEEDS)
+    if args.raw:
+        fetch = partial(download_changed, timeout_seconds=args.timeout)
+        return ConditionalPoller(spark, args.documents).run(feeds, fetch)
     documents = ParquetTable(spark, args.documents, schemas.DOCUMENTS)
-    return poll_feeds(_read(spark, args.feeds, schemas.FEEDS), documents, args.timeout)
+    return poll_feeds(feeds, documents, args.timeout)
 
 
 def _spec(args: Namespace) -> ColumnSpec:
@@ -234,6 +263,8 @@ def _topic(spark: SparkSession, args: Namespace) -> Topic:
 
 
 def _publisher(spark: SparkSession, args: Namespace) -> Publisher:
+    if args.by_topic and not args.feeds:
+        raise SystemExit("--by-topic takes the topics from --feeds.")
     return Publisher(
         _topic(spark, args),
         CursorStore(spark, args.cursors),
@@ -241,14 +272,25 @@ def _publisher(spark: SparkSession, args: Namespace) -> Publisher:
         _spec(args),
         parse_any_dialect if args.any_dialect else parse_rss,
         args.lookback_days,
+        args.salvage,
+        _read(spark, args.feeds, schemas.FEEDS) if args.by_topic else None,
+        PublishLog(spark, args.logs) if args.logs else None,
     )
 
 
 def _loader(spark: SparkSession, args: Namespace) -> Loader:
-    return Loader(_target(spark, args), Quarantine(spark, args.quarantine), _spec(args).fields())
+    quarantine = Quarantine(spark, args.quarantine)
+    return Loader(_target(spark, args), quarantine, _spec(args).fields(), args.lot_size)
 
 
 def _target(spark: SparkSession, args: Namespace) -> Table:
+    table = _plain_target(spark, args)
+    return FilteredTable(table, KeyFilter(spark, args.key_summary)) if args.key_summary else table
+
+
+def _plain_target(spark: SparkSession, args: Namespace) -> Table:
+    if args.by_topic:
+        return TopicTables(spark, _folder_table(spark, args).path, _spec(args).fields())
     if args.target.startswith("jdbc:"):
         table = _database_table(spark, args)
         table.create()

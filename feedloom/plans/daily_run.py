@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.operators.entries import last_in_poll
 from feedloom.operators.reshape import ColumnSpec
 from feedloom.plans.publisher import Publisher, PublishReport, publish_entries, trial_publisher
 from feedloom.retry import with_retries
-from feedloom.schemas import ENTRY_ORDER, quoted, text_schema
+from feedloom.schemas import ARTICLES, ENTRY_ORDER, quoted, text_schema
 from feedloom.sources.dataset import Dataset
 from feedloom.sources.quarantine import Quarantine
 from feedloom.sources.tables import ParquetTable, Table
 from feedloom.sources.topics import FolderTopic, Topic
-from feedloom.streaming.loader import Loader, LoadReport
+from feedloom.streaming.loader import Loader, LoadReport, TopicTables, subscribe
 from feedloom.workspace import new_folder, scratch
 
 
@@ -26,14 +29,14 @@ def run_daily(
     retries: int = 1,
     delay_seconds: float = 5,
 ) -> tuple[PublishReport, LoadReport]:
-    """Take documents through the topic into ``target``. Running again adds nothing.
+    """Take documents or responses through the topic into ``target``. Running again adds nothing.
 
     Loading starts only once publishing has succeeded.
     """
     loader = Loader(target, publisher.quarantine, publisher.spec.fields())
+    subscribe(documents.sparkSession, publisher.topic, progress)
     published = with_retries(lambda: publisher.run(documents), retries, delay_seconds)
-    messages = publisher.topic.stream()
-    loaded = with_retries(lambda: loader.run(messages, progress), retries, delay_seconds)
+    loaded = with_retries(lambda: loader.follow(publisher.topic, progress), retries, delay_seconds)
     return published, loaded
 
 
@@ -50,7 +53,7 @@ def ingest_entries(
     narrowed = entries.select(*[quoted(column) for column in entries.columns if column in used])
     with scratch(entries.sparkSession) as materialize:
         publish_entries(materialize(last_in_poll(narrowed)), topic, spec)
-    Loader(target, quarantine, spec.fields(entries.schema)).run(topic.stream(), progress)
+    Loader(target, quarantine, spec.fields(entries.schema)).follow(topic, progress)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,26 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.written()
 
 
+def feeds_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the daily run with each feed's own topic and a table per topic; return all the tables."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "routed-run")
+    publisher = replace(trial_publisher(data, folder), feeds=data["feeds"])
+    targets = TopicTables(spark, f"{folder}/articles")
+    run_daily(data["feed_documents"], publisher, targets, f"{folder}/progress")
+    sent = publisher.topic.read().groupBy("topic", F.col("msg_key").cast("string").alias("id"))
+    counts = sent.agg(F.count("*").alias("n_messages"))
+    return targets.read().drop("table").join(counts, ["topic", "id"], "left")
+
+
+def raw_responses_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the daily run on raw responses, broken ones too; return each added article's origin."""
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "raw-run")
+    traced = f"{ARTICLES}, feed string, fetch_id bigint, is_salvaged boolean"
+    target = ParquetTable(spark, f"{folder}/articles", traced, base=data["stored_articles"])
+    run_daily(data["feed_responses"], trial_publisher(data, folder), target, f"{folder}/progress")
+    return target.written().withColumnRenamed("fetch_id", "response_id")
+
+
 def configured_ingest(
     spark: SparkSession,
     data_dir: str,

@@ -5,32 +5,32 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.cursors import (
-    LOOKBACK_DAYS,
-    newer_than_cursor,
-    propose_cursors,
-    with_published_day,
-)
+from feedloom.functions.dates import item_day, publication_day
+from feedloom.operators.cursors import LOOKBACK_DAYS, newer_than_cursor, propose_cursors
 from feedloom.operators.dedup import last_per_key
-from feedloom.operators.documents import Parser, items_of, parse_rss, unreadable
-from feedloom.operators.entries import distinct_entries, with_id
+from feedloom.operators.documents import Parser, items_of, parse_rss, salvage_items, unreadable
+from feedloom.operators.entries import with_id
 from feedloom.operators.messages import decode, encode
 from feedloom.operators.reshape import ColumnSpec
+from feedloom.operators.responses import faulty, parse_responses
 from feedloom.operators.skew import salted_join
 from feedloom.schemas import ARTICLE_FIELDS, DOCUMENT_ORDER, ENTRY_KEY, ENTRY_ORDER
 from feedloom.sources.cursor_store import CursorStore
 from feedloom.sources.dataset import Dataset
+from feedloom.sources.publish_log import PublishLog
 from feedloom.sources.quarantine import Quarantine
 from feedloom.sources.topics import FolderTopic, Topic, header
-from feedloom.workspace import new_folder, scratch
+from feedloom.workspace import Materialize, new_folder, scratch, with_totals
 
 log = logging.getLogger(__name__)
 
 _ITEM_ORDER = (*DOCUMENT_ORDER, "seq")
+_ITEM_HEADERS = ("fetch_id", "seq", "feed", "is_salvaged")
 
 
 @dataclass(frozen=True)
@@ -39,15 +39,21 @@ class PublishReport:
     n_unreadable: int
     n_fetched: int
     n_sent: int
+    n_failed: int = 0
 
 
 @dataclass(frozen=True)
 class Publisher:
     """Publishes the items that are newer than their feed's cursor, then moves the cursors.
 
-    Messages are keyed by id and carry their document's ``fetch_id`` and ``feed`` as headers.
+    Messages are keyed by id and carry their item's ``fetch_id``, ``seq`` and ``feed`` as headers.
     Cursors are saved only after the write has succeeded, so a failed run can repeat messages
-    but never lose one. ``parser`` may be ``parse_any_dialect`` for feeds that are not RSS 2.0.
+    but never lose one. ``parser`` may be ``parse_any_dialect`` for feeds that are not RSS 2.0, and
+    ``salvage`` adds the intact items of broken documents.
+
+    With a ``feeds`` list, each feed goes to its own ``topic`` and unlisted feeds are set aside.
+    With a ``record``, every poll, entry and send is logged. A topic that refuses its messages then
+    no longer fails the run: its sends are logged as failed, and their feeds keep their cursors.
     """
 
     topic: Topic
@@ -56,39 +62,121 @@ class Publisher:
     spec: ColumnSpec = ColumnSpec()
     parser: Parser = parse_rss
     lookback_days: int = LOOKBACK_DAYS
-
-    def run(self, documents: DataFrame) -> PublishReport:
-        fields = list(dict.fromkeys([*ARTICLE_FIELDS, *self.spec.inputs]))
-        with scratch(documents.sparkSession) as materialize:
-            parsed = materialize(self.parser(documents, fields))
-            items = items_of(parsed.select("feed", *DOCUMENT_ORDER, "items"))
-            self.quarantine.documents.append_new(unreadable(parsed))
-            self.quarantine.items.append_new(items.where(F.col("id").isNull()))
-
-            passing = newer_than_cursor(with_published_day(with_id(items)), self.cursors.read())
-            fresh = materialize(last_per_key(passing, ["fetch_id", "id"], ["seq"]))
-            _publish(fresh, self.topic, self.spec, _ITEM_ORDER, headers=["fetch_id", "feed"])
-            self.cursors.save(propose_cursors(fresh, "fetched_at", self.lookback_days))
-
-            fetched = parsed.select(F.array_size("items.id").alias("n_items")).agg(
-                F.count("*"), F.count_if(F.col("n_items").isNull()), F.zeroifnull(F.sum("n_items"))
+    salvage: bool = False
+    feeds: DataFrame | None = None
+    record: PublishLog | None = None
+
+    def run(self, downloads: DataFrame) -> PublishReport:
+        """Publish documents, or raw responses, which may be in any dialect and are salvaged."""
+        is_raw, published = "raw_body" in downloads.columns, F.col("published")
+        with scratch(downloads.sparkSession) as materialize:
+            parsed, *fetched = with_totals(
+                materialize,
+                parse_responses(downloads) if is_raw else self.parser(downloads, self._fields),
+                F.count("*"),
+                F.count_if(F.col("items").isNull()),
+                F.zeroifnull(F.sum(F.array_size("items"))),
             )
-            report = PublishReport(*fetched.first(), n_sent=fresh.count())
+            set_aside = self._set_aside_responses if is_raw else self._set_aside_documents
+            set_aside(downloads, parsed)
+            parsed = parsed.withColumnRenamed("response_id", "fetch_id")
+            day = item_day(published) if is_raw else publication_day(published)
+            items = self._items(parsed, materialize).withColumn("published_day", day)
+            report = PublishReport(*fetched, *self._publish_items(parsed, items, materialize))
         log.info("Fetched %d items and sent %d", report.n_fetched, report.n_sent)
         return report
 
+    @property
+    def _fields(self) -> list[str]:
+        return list(dict.fromkeys([*ARTICLE_FIELDS, *self.spec.inputs]))
+
+    def _set_aside_documents(self, documents: DataFrame, parsed: DataFrame) -> None:
+        self.quarantine.documents.append_new(unreadable(parsed))
+        if self.feeds is not None:
+            self.quarantine.unlisted.append_new(self._route(documents, "left_anti"))
+
+    def _set_aside_responses(self, responses: DataFrame, parsed: DataFrame) -> None:
+        self.quarantine.responses.append_new(faulty(parsed))
+        if self.feeds is not None:
+            self.quarantine.responses.append_new(self._route(responses, "left_anti"))
+
+    def _items(self, parsed: DataFrame, materialize: Materialize) -> DataFrame:
+        context = [name for name in parsed.columns if name in (*DOCUMENT_ORDER, *_ITEM_HEADERS)]
+        items = items_of(parsed.select(*context, "items"))
+        if not self.salvage or "body" not in parsed.columns:
+            return items
+        broken = unreadable(parsed).select(*context, "body")
+        return items.unionByName(materialize(salvage_items(broken, self._fields)))
+
+    def _publish_items(
+        self, parsed: DataFrame, items: DataFrame, materialize: Materialize
+    ) -> tuple[int, int]:
+        """Send the fresh items and move the cursors. Returns how many were sent and refused."""
+        self.quarantine.items.append_new(items.where(F.col("id").isNull()))
+        passing = newer_than_cursor(with_id(items), self.cursors.read())
+        if self.feeds is not None:
+            passing = self._route(passing, "inner")
+        latest = last_per_key(passing, ["fetch_id", "id"], ["seq"])
+        fresh, n_fresh = with_totals(materialize, latest, F.count("*"))
+        sent, n_failed = fresh, 0
+        if self.record is None:
+            self._send(fresh)
+        else:
+            self.record.record_polls(parsed, items)
+            outcomes = materialize(self._send_and_report(fresh))
+            self.record.record_sends(outcomes)
+            failed = outcomes.where(F.col("failure").isNotNull())
+            sent = salted_join(fresh, failed.select("feed").distinct(), ["feed"], "left_anti")
+            n_failed = failed.count()
+        self.cursors.save(propose_cursors(sent, "fetched_at", self.lookback_days))
+        return n_fresh - n_failed, n_failed
+
+    def _route(self, rows: DataFrame, how: str) -> DataFrame:
+        return salted_join(rows, self.feeds.select("feed", "topic").dropna(), ["feed"], how)
+
+    def _send(self, items: DataFrame) -> DataFrame:
+        headers = [name for name in _ITEM_HEADERS if name in items.columns]
+        route = [] if self.feeds is None else ["topic"]
+        return _publish(items, self.topic, self.spec, _ITEM_ORDER, headers, route)
+
+    def _send_and_report(self, items: DataFrame) -> DataFrame:
+        """Each send with its position or ``failure``. Refusing topics are found by halving."""
+        topic = F.lit(self.topic.name) if self.feeds is None else F.col("topic")
+        sends = items.select("fetch_id", "seq", "feed", "id", topic.alias("topic"))
+        sends = sends.withColumn("sent_at", F.lit(datetime.now(timezone.utc)))
+        try:
+            written = self._send(items)
+        except Exception as error:
+            names = sorted(name for [name] in sends.select("topic").distinct().collect())
+            if len(names) <= 1:
+                log.warning("Could not publish to %s", names, exc_info=True)
+                return sends.withColumn("failure", F.lit(f"{type(error).__name__}: {error}"[:500]))
+            is_early = F.col("topic") < names[len(names) // 2]
+            early, late = (self._send_and_report(items.where(c)) for c in (is_early, ~is_early))
+            return early.unionByName(late, allowMissingColumns=True)
+        origin = [header(name).cast("bigint").alias(name) for name in ("fetch_id", "seq")]
+        positions = written.groupBy(*origin).agg(F.max(F.struct("msg_offset", "partition_no")))
+        acknowledged = positions.toDF("fetch_id", "seq", "at").select("fetch_id", "seq", "at.*")
+        failure = F.when(F.col("msg_offset").isNull(), "not found on the topic")
+        return sends.join(acknowledged, ["fetch_id", "seq"], "left").withColumn("failure", failure)
+
 
 def publish_entries(entries: DataFrame, topic: Topic, spec: ColumnSpec = ColumnSpec()) -> None:
-    """Publish distinct landed entries in poll order, with ``poll_id`` and ``seq`` as headers."""
+    """Publish landed entries once each, in poll order, with ``poll_id`` and ``seq`` as headers."""
     _publish(entries, topic, spec, ENTRY_ORDER, headers=ENTRY_KEY)
 
 
 def _publish(
-    records: DataFrame, topic: Topic, spec: ColumnSpec, order: Sequence[str], headers: Sequence[str]
-) -> None:
-    beside = list(dict.fromkeys([*order, *headers]))
+    records: DataFrame,
+    topic: Topic,
+    spec: ColumnSpec,
+    order: Sequence[str],
+    headers: Sequence[str],
+    route: Sequence[str] = (),
+) -> DataFrame:
+    beside = list(dict.fromkeys([*order, *headers, *route]))
     messages = encode(spec.apply(records, carry=beside), spec.fields(records.schema))
-    topic.publish(messages.select(*beside, "msg_key", "msg_value"), order, headers)
+    return topic.publish(messages.select(*beside, "msg_key", "msg_value"), order, headers)
 
 
 def trial_publisher(data: Dataset, folder: str) -> Publisher:
@@ -118,7 +206,7 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill an empty topic with every landed entry; return the messages and their positions."""
     topic = FolderTopic(spark, new_folder(spark, "refill"))
-    publish_entries(distinct_entries(Dataset(spark, data_dir)["feed_entries"]), topic)
+    publish_entries(Dataset(spark, data_dir)["feed_entries"], topic)
     return topic.read().select(
         *[header(name).cast("bigint").alias(name) for name in ENTRY_KEY],
         F.col("msg_key").cast("string"),

@@ -18,15 +18,18 @@ def redrive(messages: DataFrame, topic: Topic, quarantine: Quarantine) -> None:
     """Publish again the articles that were wrapped in an array or encoded twice.
 
     Each goes to the topic that it came from, with its first position in the headers. The
-    undecodable messages that yield nothing are kept in the quarantine with their bytes.
+    undecodable messages that yield nothing are kept in the quarantine with their bytes. A
+    message is marked once its articles are published, and later runs pass over it.
     """
-    undecodable = decode(messages, ["id"]).where(F.col("outcome") != "ok").drop("id")
+    pending = messages.join(quarantine.redriven.read(), list(POSITION), "left_anti")
+    undecodable = decode(pending, ["id"]).where(F.col("outcome") != "ok").drop("id")
     with scratch(messages.sparkSession) as materialize:
         rejected = materialize(undecodable.withColumn("reason", F.col("outcome")))
         recovered = materialize(encode(unwrap(rejected)))
         topic.publish(recovered, [*MESSAGE_ORDER, "element_no"], headers=[*POSITION, "element_no"])
         won_back = recovered.select(*POSITION).distinct()
         quarantine.messages.append_new(rejected.join(won_back, list(POSITION), "left_anti"))
+        quarantine.redriven.append(won_back)
 
 
 def redrive_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@ import pytest
 from feedloom import cli
 from feedloom.catalog import QUERIES
 from feedloom.sources.database import DatabaseTable, embedded_database
-from feedloom.sources.tables import ParquetTable
 from tests import brute_force
 from tests.hostile_data import rss_document, write_rows
 
@@ -23,9 +22,8 @@ def run(spark, tmp_path):
 def feed(spark, tmp_path):
     document = tmp_path / "feed.xml"
     document.write_text(rss_document([{"id": "a", "title": "Café"}]), encoding="utf-8")
-    write_rows(
-        tmp_path / "feeds" / "list.parquet", "feeds", [{"feed": "a", "url": document.as_uri()}]
-    )
+    listed = {"feed": "a", "url": document.as_uri(), "topic": "home"}
+    write_rows(tmp_path / "feeds" / "list.parquet", "feeds", [listed])
     return document
 
 
@@ -41,12 +39,22 @@ def test_daily_run_from_address_to_table(spark, run, feed, tmp_path):
     assert stored.select("id", "title").collect() == [("a", "Cafe")]
 
 
+def test_daily_run_on_raw_responses_by_topic_with_logs(spark, run, feed, tmp_path):
+    atom = '<feed xmlns="http://www.w3.org/2005/Atom"><entry><id>é</id></entry></feed>'
+    feed.write_text(atom, encoding="utf-16")
+    folders = "feeds documents topic cursors target quarantine progress logs"
+    run("daily-run", folders, "--raw", "--by-topic")
+    assert spark.read.parquet(str(tmp_path / "target" / "table=home")).first()["id"] == "é"
+    [send] = spark.read.parquet(str(tmp_path / "logs" / "send_reports.parquet")).collect()
+    assert (send["topic"], send["msg_offset"], send["failure"]) == ("home", 0, None)
+
+
 def test_separate_stages_into_a_database(spark, run, feed):
     run("poll", "feeds documents")
     run("publish", "documents topic cursors quarantine", "--any-dialect")
     with embedded_database(spark) as url:
         run("create-table", "", "--target", url)
-        run("load", "topic quarantine progress", "--target", url)
+        run("load", "topic quarantine progress key-summary", "--target", url)
         assert DatabaseTable(spark, url, "articles").read().select("title").collect() == [("Café",)]
 
 
@@ -67,11 +75,8 @@ def test_upkeep_commands(spark, run, hostile_dir, tmp_path):
     run("widen", "target", *topic, "--add", "author")
     run("export", "target out")
 
-    assert "author" in spark.read.parquet(
-        ParquetTable(spark, str(tmp_path / "target")).location
-    ).columns
-    [version] = (tmp_path / "out").iterdir()
-    exported = {row["id"] for row in spark.read.json(str(version)).collect()}
+    assert "author" in spark.read.parquet(str(tmp_path / "target")).columns
+    exported = {row["id"] for row in spark.read.json(str(tmp_path / "out")).collect()}
     assert exported >= {entry["id"] for entry in brute_force.entries(hostile_dir)} - {None}
 
 

@@ -3,7 +3,6 @@
 import json
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,13 +11,15 @@ from feedloom import schemas
 from feedloom.operators.reshape import ColumnSpec
 from feedloom.plans import upkeep
 from feedloom.plans.daily_run import run_daily
-from feedloom.plans.drills import DrillOutage, FailingTopic
+from feedloom.plans.drills import DrillOutage, FailingTopic, RefusingTopic
 from feedloom.plans.history import PollHistory
 from feedloom.plans.publisher import Publisher, PublishReport
 from feedloom.plans.recovery import redrive
+from feedloom.reports.feeds import ingest_counts
 from feedloom.retry import with_retries
 from feedloom.sources.cursor_store import CursorStore
 from feedloom.sources.dataset import Dataset
+from feedloom.sources.publish_log import PublishLog
 from feedloom.sources.tables import ParquetTable
 from feedloom.sources.topics import FolderTopic
 from feedloom.streaming.loader import LoadReport
@@ -87,6 +88,27 @@ def test_a_failed_publish_moves_no_cursor_and_loads_nothing(spark, publisher, tm
     assert publisher.cursors.read().isEmpty() and target.read().isEmpty()
 
 
+def test_reports_run_on_the_logs_of_routed_runs(spark, publisher, tmp_path):
+    routes = [("a", "url", "home", None, None), ("b", "url", "sport", None, None)]
+    feeds = spark.createDataFrame(routes, schemas.FEEDS)
+    feeds.write.parquet(str(tmp_path / "logs" / "feeds.parquet"))
+    # The cut-off document is made up for the test.
+    cut = rss_document([item("x", "v1", 3)]).removesuffix("</rss>")
+    polls = documents(spark, 3, cut, cut, cut).withColumn("feed", F.expr("chr(fetch_id + 67)"))
+    logs = PublishLog(spark, str(tmp_path / "logs"))
+    routed = replace(publisher, feeds=feeds, record=logs, salvage=True)
+
+    first = replace(routed, topic=RefusingTopic(publisher.topic, "sport")).run(polls)
+    assert (first.n_sent, first.n_failed) == (1, 1)
+    assert publisher.cursors.read().collect() == [("a", date(2024, 6, 2))]
+    routed.run(polls)
+
+    assert publisher.quarantine.unlisted.read().select("feed", "body").collect() == [("c", cut)]
+    assert logs.sends.read().select("send_id").distinct().count() == 4
+    counts = ingest_counts(spark, str(tmp_path / "logs")).drop("is_listed", "n_failed_polls")
+    assert sorted(counts.collect()) == [("a", 1, 1, 2, 0), ("b", 1, 1, 1, 1), ("c", 1, 1, 0, 0)]
+
+
 def test_a_stage_is_retried_once():
     divisors = iter([0, 2])
     assert with_retries(lambda: 4 / next(divisors), delay_seconds=0) == 2
@@ -124,9 +146,9 @@ def test_backfill_stores_every_id_once(hostile, hostile_dir, stored, quarantine)
 
 def test_merging_again_writes_nothing(hostile, stored):
     upkeep.merge_corrections(hostile["feed_entries"], stored)
-    merged_at = stored.location
+    merged_files = sorted(stored.read().inputFiles())
     outcomes = upkeep.merge_corrections(hostile["feed_entries"], stored)
-    assert stored.location == merged_at != stored.path
+    assert sorted(stored.read().inputFiles()) == merged_files
     assert outcomes.select("outcome").distinct().collect() == [("unchanged",)]
 
 
@@ -137,24 +159,33 @@ def test_added_columns_outlive_their_messages_and_a_merge(hostile, stored):
     upkeep.merge_corrections(hostile["feed_entries"], stored)
     assert stored.columns == [*schemas.ARTICLE_FIELDS, "author", "lang"] and authors
     assert_same_rows(stored.read().select("id", "author").dropna(), authors)
+    assert_same_rows(stored.spark.read.parquet(stored.path), records(stored.read()))
 
 
 def test_an_export_replaces_the_one_before(spark, hostile, tmp_path):
     export = upkeep.JsonExport(spark, str(tmp_path))
     export.write(hostile["stored_articles"])
     article = dict.fromkeys(schemas.ARTICLE_FIELDS) | {"id": "007", "title": "é\n"}
-    folder = export.write(spark.createDataFrame([article], schemas.ARTICLES))
+    export.write(spark.createDataFrame([article], schemas.ARTICLES))
 
     assert records(export.read()) == [article | {"published_day": None}]
-    [file] = Path(folder).glob("*/*.json")
+    [file] = tmp_path.glob("*/*.json")
     assert file.parent.name == "published_day=undated"
     assert json.loads(file.read_text(encoding="utf-8")) == article
+    assert spark.read.json(str(tmp_path)).select("id").collect() == [("007",)]
+
+
+def test_an_export_does_not_take_the_place_of_other_files(spark, hostile, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="no export wrote"):
+        upkeep.JsonExport(spark, str(tmp_path)).write(hostile["stored_articles"])
 
 
 def test_redrive_keeps_what_it_cannot_recover(spark, publisher, quarantine):
     # These damaged payloads are made up for the test.
     payloads = [b'[{"id":"a"}]', b'{"id":"fine"}', b"[{}]", b"\xff"]
     rows = [("sport", 0, n, utc(2024, 3, 1), None, payload) for n, payload in enumerate(payloads)]
-    redrive(spark.createDataFrame(rows, schemas.MESSAGES), publisher.topic, quarantine)
+    for _ in range(2):
+        redrive(spark.createDataFrame(rows, schemas.MESSAGES), publisher.topic, quarantine)
     assert publisher.topic.read().select("topic", "msg_key").collect() == [("sport", b"a")]
     assert sorted(row["msg_value"] for row in records(quarantine.messages.read())) == payloads[2:]
