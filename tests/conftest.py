@@ -37,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the datasets.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,11 +47,14 @@ def hostile_dir(spark, tmp_path_factory) -> str:
     return hostile_data.write_tables(tmp_path_factory.mktemp("hostile"), hostile_data.generate())
 
 
-@pytest.fixture(scope="session", params=["typical", "hostile", "empty"])
+@pytest.fixture(scope="session", params=["typical", "odd", "hostile", "empty"])
 def data_dir(request, spark, tmp_path_factory) -> str:
     """Each kind of dataset in turn."""
-    if request.param == "typical":
-        return str(request.getfixturevalue("data_root") / "sf0.01")
+    if name := {"typical": "sf0.01", "odd": "odd"}.get(request.param):
+        folder = request.getfixturevalue("data_root") / name
+        if name == "odd" and not folder.exists():
+            pytest.skip("There is no dataset with nulls and repeated keys.")
+        return str(folder)
     if request.param == "hostile":
         return request.getfixturevalue("hostile_dir")
     return hostile_data.write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -7,6 +7,7 @@ import io
 from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.definitions import sql_for
-from feedloom.sources.dataset import TABLE_SCHEMAS
 
 
 def utc(*parts: int) -> datetime:
@@ -41,8 +41,8 @@ def sql(data_dir: str, statement: str) -> list[dict]:
 
 def sql_table(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return _in_utc(pa.table(connection.sql(statement)))
 
 
