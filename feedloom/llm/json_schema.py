@@ -18,16 +18,16 @@ def violations(value: Column, schema: Column) -> Column:
     """A sorted ``path:keyword`` for each rule that the value breaks; none if either is null."""
 
     def check_level(state: Column, _level: Column) -> Column:
-        return F.struct(
-            F.flatten(F.transform(state["checks"], _checks_within)).alias("checks"),
-            F.concat(state["found"], F.flatten(F.transform(state["checks"], _broken))).alias("found"),
-        )
+        broken = F.flatten(F.transform(state["checks"], _broken))
+        within = F.flatten(F.transform(state["checks"], _checks_within))
+        return F.struct(within.alias("checks"), F.concat(state["found"], broken).alias("found"))
 
     root = F.filter(F.array(_check(F.lit("$"), value, schema)), _is_due).cast(_CHECKS)
     start = F.struct(root.alias("checks"), F.array().cast("array<string>").alias("found"))
     # A schema cannot be nested more deeply than it has objects.
     n_levels = F.zeroifnull(F.regexp_count(F.to_json(schema), F.lit(r"\{"))) + 1
-    return F.sort_array(F.aggregate(F.array_repeat(F.lit(0), n_levels), start, check_level)["found"])
+    levels = F.array_repeat(F.lit(0), n_levels)
+    return F.sort_array(F.aggregate(levels, start, check_level)["found"])
 
 
 def _check(path: Column, value: Column, schema: Column) -> Column:
@@ -55,7 +55,8 @@ def _type_of(value: Column) -> Column:
 def _broken(check: Column) -> Column:
     """The violations of this value itself, without those of its members and elements."""
     value, kind = check["value"], _type_of(check["value"])
-    types = F.coalesce(_rule(check, "type", "array<string>"), F.array(_rule(check, "type", "string")))
+    only_type = F.array(_rule(check, "type", "string"))
+    types = F.coalesce(_rule(check, "type", "array<string>"), only_type)
     is_number = (kind == "integer") & F.array_contains(types, "number")
     number = F.when(kind.isin("integer", "number"), value.try_cast("double"))
     length = F.when(kind == "string", F.length(value.try_cast("string")))

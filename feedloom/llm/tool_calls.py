@@ -112,9 +112,8 @@ def _in_dependency_order(calls: Column) -> Column:
         )
 
     waiting = F.transform(calls, with_needs)
-    start = F.struct(
-        F.slice(waiting, 1, 0).alias("placed"), waiting.alias("waiting"), F.lit(True).alias("moving")
-    )
+    none = F.slice(waiting, 1, 0)
+    start = F.struct(none.alias("placed"), waiting.alias("waiting"), F.lit(True).alias("moving"))
     return F.aggregate(calls, start, release, finish)
 
 
@@ -135,7 +134,7 @@ def _mentions(messages: DataFrame) -> DataFrame:
 
 
 def _findings(mentions: DataFrame, tools: DataFrame) -> DataFrame:
-    """Per message: its ``problems`` and, for a result, the ``tool`` and where it was ``asked_at``."""
+    """Per message: its ``problems`` and, for a result, its ``tool`` and ``asked_at``."""
     is_call, is_result, is_reference = (F.col("kind") == k for k in ("call", "result", "reference"))
     place, first_call = F.col("message_key.place"), F.col("first_call")
     links = (

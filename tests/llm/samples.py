@@ -3,15 +3,10 @@
 from __future__ import annotations
 
 import random
-from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.definitions import sql_for
-
 ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "one", "ÉTÉ\xa0Été 北京😀 \x00\x1c", "x" * 100_000]
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = ["key", "row", "words", "lines", "node", "kept", "number", "_salt", "a.b"]
@@ -27,10 +22,3 @@ def corpus(spark: SparkSession, rows, schema: str = "doc_id long, text string")
     frame = spark.createDataFrame(list(rows), schema).toArrow()
     extras = [F.lit(7).alias(name) for name in CLASHING_COLUMNS]
     return spark.createDataFrame(frame).coalesce(3).select("*", *extras)
-
-
-def defined_result(data_dir: Path, query) -> list[dict]:
-    with duckdb.connect() as connection:
-        for path in data_dir.glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
-        return pa.table(connection.sql(sql_for(query))).to_pylist()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.decontamination import drop_contaminated, find_contamination, winnow
 from feedloom.llm.queries import benchmark_contamination
-from tests.helpers import assert_same_rows, evaluate, tuples
-from tests.llm.samples import ODD_TEXTS, corpus, defined_result, prose
+from tests.helpers import assert_same_rows, defined_result, evaluate, tuples
+from tests.llm.samples import ODD_TEXTS, corpus, prose
 
 ITEMS = "item_id long, text string"
 

@@ -5,8 +5,8 @@ import pytest
 
 from feedloom.llm.line_dedup import dedup_lines, drop_shared_lines
 from feedloom.llm.queries import deduplicated_lines
-from tests.helpers import assert_same_rows, tuples
-from tests.llm.samples import ODD_TEXTS, corpus, defined_result
+from tests.helpers import assert_same_rows, defined_result, tuples
+from tests.llm.samples import ODD_TEXTS, corpus
 
 LINES = ["Accept all cookies", " ACCEPT all cookies\r", "123456789", "1234567890", "😀" * 9, ""]
 LINES += ["Été à Paris", "été à paris", "\xa0Été à Paris", "\x0bÉté à PARIS\t"]
@@ -34,10 +34,8 @@ def brute_force(rows, min_documents):
 @pytest.mark.parametrize("min_documents", [2, 25])
 def test_equals_brute_force(spark, without_broadcast, min_documents):
     dice = random.Random(1)
-    rows = [
-        (dice.choice([n, n, n, -n, 5, None]), "\n".join(dice.choices([*LINES, f"own line {n}"], k=6)))
-        for n in range(80)
-    ]
+    texts = ["\n".join(dice.choices([*LINES, f"own line {n}"], k=6)) for n in range(80)]
+    rows = [(dice.choice([n, n, n, -n, 5, None]), text) for n, text in enumerate(texts)]
     rows += [*enumerate(ODD_TEXTS * 2, 100), *rows[:9], (200, "Accept all cookies\n" * 20_000)]
     found = dedup_lines(corpus(spark, rows), min_documents)
     found = found.select("row.doc_id", "kept_text", "n_lines", "n_dropped")

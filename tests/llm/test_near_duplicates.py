@@ -22,7 +22,8 @@ def brute_force(rows):
     sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
     neighbours = defaultdict(list)
     for (a, first), (b, second) in combinations(sets.items(), 2):
-        if (shared := len(first & second)) and 4 * shared >= 3 * (len(first) + len(second) - shared):
+        shared = len(first & second)
+        if shared and 4 * shared >= 3 * (len(first) + len(second) - shared):
             neighbours[a].append(b)
             neighbours[b].append(a)
     component = {None: None}

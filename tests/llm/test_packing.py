@@ -46,7 +46,8 @@ def gapless_sequences(pieces, capacity):
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece["offset"]):
         earlier = sequences[piece["sequence_id"]]
-        assert piece["offset"] == sum(one["length"] for one in earlier) <= capacity - piece["length"]
+        assert piece["offset"] == sum(one["length"] for one in earlier)
+        assert piece["offset"] + piece["length"] <= capacity
         earlier.append(piece)
     return sequences
 
@@ -85,7 +86,7 @@ def test_sequences_hold_exactly_the_tokens_of_the_documents(spark):
         number: b"".join(piece["ids"] for piece in members)
         for number, members in gapless_sequences(found, 64).items()
     }
-    assert {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))} == expected
+    assert dict(assemble_sequences(packed).select("sequence_id", "ids").collect()) == expected
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):

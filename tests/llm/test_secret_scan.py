@@ -44,13 +44,15 @@ def test_the_forest_learns_what_no_single_feature_tells(spark):
     def vote(tree, features):
         node = 1
         for _level in range(forest.depth):
-            node = 2 * node + (features[forest.features[tree][node]] > forest.thresholds[tree][node])
+            value = features[forest.features[tree][node]]
+            node = 2 * node + (value > forest.thresholds[tree][node])
         return forest.shares[tree][node]
 
     found = records(held_out)
     assert sum((row["p"] >= 0.5) == row["label"] for row in found) >= 970
     for row in found:
-        assert row["p"] == pytest.approx(sum(vote(tree, row["features"]) for tree in range(12)) / 12)
+        votes = [vote(tree, row["features"]) for tree in range(12)]
+        assert row["p"] == pytest.approx(sum(votes) / 12)
 
 
 def test_false_positives_are_removed_from_held_out_documents(spark, without_broadcast):

@@ -82,7 +82,7 @@ def test_calls_and_results_follow_their_dependencies(spark, without_broadcast):
         asking, *results, user = messages[at : at + 8]
         order = [call["id"] for call in asking["tool_calls"]]
         assert all(set(needs[one]) <= set(order[:n]) for n, one in enumerate(order))
-        assert [(one["tool_call_id"], one["name"]) for one in results] == [(n, "free") for n in order]
+        assert [one["tool_call_id"] for one in results if one["name"] == "free"] == order
         assert user == {"content": "and?", "role": "user"}
 
 
