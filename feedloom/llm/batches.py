@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedloom.functions.binding import ship_with_tasks
+from feedloom.operators.skew import shuffle_width
 
 SLICE_BYTES = 4 << 20
+_RESULT_ROWS = 4096
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,6 +35,39 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like ``applyInArrow`` on integer keys, but many small groups share one trip to Python."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, pa.RecordBatch]]:
+        for batch in batches:
+            values = np.stack([batch[key].to_numpy() for key in keys], axis=1)
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tobytes(), batch.slice(start, end - start)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, n_rows = [], 0
+        for _key, parts in groupby(runs(batches), itemgetter(0)):
+            first, *more = (part for _key, part in parts)
+            if result := function(pa.concat_batches([first, *more]) if more else first):
+                results.append(result)
+                n_rows += len(result)
+            if n_rows >= _RESULT_ROWS:
+                yield pa.concat_batches(results)
+                results, n_rows = [], 0
+        if results:
+            yield pa.concat_batches(results)
+
+    # The rows are small but slow to work through, so tasks are not left to be merged by size.
+    spread = rows.repartition(shuffle_width(rows), *keys)
+    return spread.sortWithinPartitions(*keys).mapInArrow(apply, schema)
+
+
 def share_with_workers(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of fixed size together with its class, so executors need no install."""
     return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(value)))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.binding import ship_with_tasks
-from feedloom.llm.batches import bounds_of, text_slices
+from feedloom.llm.batches import bounds_of, map_groups, text_slices
 from feedloom.llm.corpus import KEY_BYTES, join_lookup, row_key, text_or_empty, without
 from feedloom.llm.linking import DisjointSets, smallest_reachable
 from feedloom.llm.odd_sketch import Similarity
@@ -143,18 +143,12 @@ def _compare(
     store: Materialize,
 ) -> DataFrame:
     """The confirmed ``(node, neighbour)`` links within the tiles."""
-
-    def screen(tile: pa.Table) -> pa.Table:
-        return _screen(tile, similarity)
-
-    def confirm(tile: pa.Table) -> pa.Table:
-        return _confirm(tile, similarity)
-
     schema = tiles.select(*_TILE, "node", "component", F.array("node").alias("partners")).schema
     sketched = salted_join(tiles, sketches, ["node"])
-    suspects = store(sketched.groupBy(*_TILE).applyInArrow(screen, schema))
+    suspects = store(map_groups(sketched, _TILE, partial(_screen, similarity), schema))
     with_texts = salted_join(suspects, texts, ["node"])
-    return store(with_texts.groupBy(*_TILE).applyInArrow(confirm, "node long, neighbour long"))
+    confirm = partial(_confirm, similarity)
+    return store(map_groups(with_texts, _TILE, confirm, "node long, neighbour long"))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +166,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch(columns)
 
 
-def _screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _screen(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch | None:
     """The tile's nodes that are in a pair which passes the sketch test, with their partners."""
     side, block = tile["side"].to_numpy(), tile["block"].to_numpy()
     rows = np.flatnonzero(block == tile["row_block"][0].as_py())
@@ -188,6 +182,8 @@ def _screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
     left, right = left[is_due], right[is_due]
     is_new = (earlier[left] != earlier[right]).all(axis=1)
     left, right = left[is_new], right[is_new]
+    if not len(left):
+        return None
 
     bounds = bounds_of(np.bincount(left, minlength=len(tile))).astype(np.int32)
     partners = pa.ListArray.from_arrays(bounds, tile["node"].to_numpy()[right])
@@ -195,12 +191,12 @@ def _screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return listed.take(np.union1d(left, right))
 
 
-def _confirm(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _confirm(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
     """Compare full sets, skipping every pair that earlier links have already connected."""
     nodes = tile["node"].to_pylist()
     known = dict(zip(nodes, tile["component"].to_pylist()))
     sets: dict[int, list[np.ndarray]] = {}
-    for batch in text_slices(tile.to_batches()):
+    for batch in text_slices([tile]):
         for node, shingles in zip(batch["node"].tolist(), similarity.shingle_sets(batch["text"])):
             sets.setdefault(node, []).append(shingles)
 
@@ -212,7 +208,8 @@ def _confirm(tile: pa.Table, similarity: Similarity) -> pa.Table:
             ):
                 links.append((node, partner))
                 joined.unite(known[node], known[partner])
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "neighbour"])
+    ends = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.record_batch(list(ends), ["node", "neighbour"])
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -220,8 +217,8 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, matrix.ravel())
 
 
-def _as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
 ship_with_tasks(__name__)
