@@ -15,6 +15,7 @@ from feedloom.schemas import quoted
 PARTS_PER_TASK = 4
 # A task puts this many of its first rows into the sample, and ever fewer of the later ones.
 SAMPLED_IN_FULL = 1024
+_TASKS_PER_SAMPLE_TASK = 16
 
 _JOINS_THAT_ALLOW_COPIES = ("inner", "left", "left_semi", "left_anti")
 _TYPES_IN_SALT = ("int", "bigint", "string", "binary", "date", "timestamp")
@@ -36,7 +37,8 @@ def parts_per_key(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> Co
     key_hash, width = F.xxhash64(*keys), shuffle_width(rows)
     sample = _weighted_sample(rows.select(key_hash.alias("key_hash")))
     counts = sample.rollup("key_hash").agg(F.sum("weight").alias("n"), F.count("*").alias("seen"))
-    largest = counts.where("seen > 1").orderBy(F.desc("n"), "key_hash").limit(width + 1)
+    repeated = counts.where("seen > 1").coalesce(math.ceil(width / _TASKS_PER_SAMPLE_TASK))
+    largest = repeated.orderBy(F.desc("n"), "key_hash").limit(width + 1)
     n_rows_by_hash = dict(largest.select("key_hash", "n").collect())
     n_rows = n_rows_by_hash.pop(None, 0)
 
