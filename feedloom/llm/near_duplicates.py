@@ -31,6 +31,7 @@ from feedloom.workspace import Materialize, materialize, scratch
 # A tile compares two blocks of about this many nodes.
 BLOCK_NODES = 256
 _TILE = ["bucket", "row_block", "column_block"]
+_LINKS = "node long, neighbour long"
 _SKETCHES = """
     doc_id long, content long, n_shingles long, set_hash binary, bands array<long>, odd array<long>
 """
@@ -58,8 +59,14 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
     texts = texts.select("key.*", "text")
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    with scratch(docs.sparkSession) as store:
-        sketches = store(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
+    with scratch(docs.sparkSession) as keep:
+        sketches = keep(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
+        n_files = max(len(sketches.inputFiles()), docs.sparkSession.sparkContext.defaultParallelism)
+
+        def store(rows: DataFrame) -> DataFrame:
+            """What is derived from the texts needs no more files than tasks have read them."""
+            return keep(rows.coalesce(n_files))
+
         first = F.min(F.struct(F.col("doc_id").alias("node"), "content", "bands", "odd"))
         by_set = sketches.where(linkable).groupBy("set_hash").agg(first.alias("first"))
         nodes = store(by_set.select("set_hash", "first.*"))
@@ -145,10 +152,11 @@ def _compare(
     """The confirmed ``(node, neighbour)`` links within the tiles."""
     schema = tiles.select(*_TILE, "node", "component", F.array("node").alias("partners")).schema
     sketched = salted_join(tiles, sketches, ["node"])
-    suspects = store(map_groups(sketched, _TILE, partial(_screen, similarity), schema))
-    with_texts = salted_join(suspects, texts, ["node"])
-    confirm = partial(_confirm, similarity)
-    return store(map_groups(with_texts, _TILE, confirm, "node long, neighbour long"))
+    suspects = map_groups(sketched, _TILE, partial(_screen, similarity), schema)
+    # Tiles keep the full width of a shuffle. Only their small results are gathered for writing.
+    with_texts = salted_join(store(suspects.hint("rebalance")), texts, ["node"])
+    links = map_groups(with_texts, _TILE, partial(_confirm, similarity), _LINKS)
+    return store(links.hint("rebalance"))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
