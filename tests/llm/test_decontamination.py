@@ -74,6 +74,15 @@ def test_winnowing_keeps_few_fingerprints_but_one_in_every_stretch(spark):
     assert max(b - a for a, b in zip([-1, *places], [*places, 2996])) <= 6
 
 
+def test_a_passage_is_found_at_every_place_in_a_long_text(spark):
+    item = prose(random.Random(0), 10)
+    starts = [0, *range(1010, 1030), 69_990]
+    rows = [(start, " ".join(["x"] * start + item)) for start in starts]
+    found = find_contamination(corpus(spark, rows), corpus(spark, [(1, " ".join(item))], ITEMS))
+    expected = {start: list(range(start, start + 10)) for start in starts}
+    assert dict(found.select("doc_id", "hit_words").collect()) == expected
+
+
 def test_empty_tables(spark):
     docs, items = corpus(spark, [(1, "a b")]), corpus(spark, [(1, "a b")], ITEMS)
     assert find_contamination(docs.limit(0), items).count() == 0
