@@ -74,7 +74,7 @@ def test_a_cut_search_places_everything_and_is_no_worse_than_best_fit(max_fillin
 def test_sequences_hold_exactly_the_tokens_of_the_documents(spark):
     dice = random.Random(0)
     texts = [" ".join(prose(dice, dice.randint(1, 60))) for _ in range(300)]
-    texts += [*ODD_TEXTS, "It's a <|endoftext|>, ΟΔΟΣ é ́x.  İ1.5,a.B"]
+    texts += [*ODD_TEXTS, "It's a <|endoftext|>, ΟΔΟΣ e\u0301 \u0301x.\u2003 İ1.5,a.B"]
     rows = [*enumerate(texts), (None, "no id"), (0, texts[0])]
     pieces = cut_pieces(corpus(spark, rows), tokenizer_path(PACKING_TOKENIZER), capacity=64)
     packed = pack_pieces(pieces, capacity=64, shard_pieces=100)

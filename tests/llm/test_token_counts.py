@@ -13,7 +13,7 @@ from tests.helpers import assert_same_rows, physical_plan, table
 from tests.llm.samples import ODD_TEXTS, corpus
 
 FRAGMENTS = [" ", " ", "\n", "'", "re", "ll", "'ve", "s", ".", ",", "the", "ing", "12", "é", "😀"]
-FRAGMENTS += ["<|endoftext|>", "<|end", "====", "北京", "\x1c", "​", *WHITE_SPACE]
+FRAGMENTS += ["<|endoftext|>", "<|end", "====", "北京", "\x1c", "\u200b", *WHITE_SPACE]
 
 
 @pytest.fixture(scope="module")
