@@ -1,8 +1,11 @@
 """Check JSON values against JSON Schemas, both given as columns of variants.
 
-Supported at any depth: ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, ``minLength``,
-``maxLength``, ``minItems``, ``maxItems``, ``items``, ``required``, ``properties`` and
-``additionalProperties``. Other keywords are ignored.
+Supported at any depth: ``type``, ``enum``, ``const``, ``minimum``, ``maximum``,
+``exclusiveMinimum``, ``exclusiveMaximum``, ``minLength``, ``maxLength``, ``minItems``,
+``maxItems``, ``uniqueItems``, ``items``, ``required``, ``properties`` and
+``additionalProperties``. A ``$ref`` to the root, or to an entry of its ``$defs`` or
+``definitions``, stands for that schema, which may be recursive. Any other reference, such as one
+to a further reference, cannot be checked and is reported as ``$ref``. Other keywords are ignored.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedloom.functions.binding import let
+
 _MEMBERS, _ELEMENTS = "map<string, variant>", "array<variant>"
 _CHECKS = "array<struct<path string, value variant, schema variant>>"
 
@@ -18,18 +23,34 @@ def violations(value: Column, schema: Column) -> Column:
     """A sorted ``path:keyword`` for each rule that the value breaks; none if either is null."""
 
     def check_level(state: Column, _level: Column) -> Column:
-        broken = F.flatten(F.transform(state["checks"], _broken))
-        within = F.flatten(F.transform(state["checks"], _checks_within))
-        return F.struct(within.alias("checks"), F.concat(state["found"], broken).alias("found"))
+        def descend(checks: Column) -> Column:
+            found = F.concat(state["found"], F.flatten(F.transform(checks, _broken)))
+            within = F.flatten(F.transform(checks, _checks_within))
+            return F.struct(within.alias("checks"), found.alias("found"))
+
+        checks = F.transform(state["checks"], lambda check: _dereferenced(check, schema))
+        return F.when(F.size(state["checks"]) > 0, let(checks, descend)).otherwise(state)
 
     root = F.filter(F.array(_check(F.lit("$"), value, schema)), _is_due).cast(_CHECKS)
     start = F.struct(root.alias("checks"), F.array().cast("array<string>").alias("found"))
-    # A schema cannot be nested more deeply than it has objects.
-    n_levels = F.zeroifnull(F.regexp_count(F.to_json(schema), F.lit(r"\{"))) + 1
+    # A value cannot be nested more deeply than it has objects and arrays.
+    n_levels = F.zeroifnull(F.regexp_count(F.to_json(value), F.lit(r"[{\[]"))) + 1
     levels = F.array_repeat(F.lit(0), n_levels)
     return F.sort_array(F.aggregate(levels, start, check_level)["found"])
 
 
+def _dereferenced(check: Column, root: Column) -> Column:
+    """The check with the schema that its ``$ref`` names, if the root schema holds that one."""
+    reference = _rule(check, "$ref", "string")
+    target = F.when(reference.isNull(), check["schema"]).when(reference == "#", root)
+    for section in ("$defs", "definitions"):
+        prefix = f"#/{section}/"
+        entries = F.try_variant_get(root, f"$.{section}", _MEMBERS)
+        entry = F.try_element_at(entries, F.substr(reference, F.lit(len(prefix) + 1)))
+        target = target.when(reference.startswith(prefix), entry)
+    return _check(check["path"], check["value"], F.coalesce(target, check["schema"]))
+
+
 def _check(path: Column, value: Column, schema: Column) -> Column:
     return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
 
@@ -42,6 +63,13 @@ def _rule(check: Column, keyword: str, kind: str = "variant") -> Column:
     return F.try_variant_get(check["schema"], f"$.{keyword}", kind)
 
 
+def _exclusive_bound(check: Column, keyword: str) -> Column:
+    """Newer schemas give the bound as a number; older ones mark the plain bound with ``true``."""
+    written = _rule(check, f"exclusive{keyword.title()}", "string")
+    plain = _rule(check, keyword, "double")
+    return F.when(written == "true", plain).otherwise(written.try_cast("double"))
+
+
 def _type_of(value: Column) -> Column:
     name = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
     is_whole = value.try_cast("double") % 1 == 0
@@ -62,17 +90,23 @@ def _broken(check: Column) -> Column:
     length = F.when(kind == "string", F.length(value.try_cast("string")))
     n_items = F.array_size(value.try_cast(_ELEMENTS))
     choices = F.transform(_rule(check, "enum", _ELEMENTS), lambda choice: F.to_json(choice))
+    items = F.transform(value.try_cast(_ELEMENTS), lambda item: F.to_json(item))
+    has_repeats = F.array_size(F.array_distinct(items)) < n_items
     tests = {
+        "$ref": _rule(check, "$ref").isNotNull(),
         "unexpected": F.to_json(check["schema"]) == "false",
         "type": ~(F.array_contains(types, kind) | is_number),
         "enum": ~F.array_contains(choices, F.to_json(value)),
         "const": F.to_json(_rule(check, "const")) != F.to_json(value),
         "minimum": number < _rule(check, "minimum", "double"),
         "maximum": number > _rule(check, "maximum", "double"),
+        "exclusiveMinimum": number <= _exclusive_bound(check, "minimum"),
+        "exclusiveMaximum": number >= _exclusive_bound(check, "maximum"),
         "minLength": length < _rule(check, "minLength", "long"),
         "maxLength": length > _rule(check, "maxLength", "long"),
         "minItems": n_items < _rule(check, "minItems", "long"),
         "maxItems": n_items > _rule(check, "maxItems", "long"),
+        "uniqueItems": F.when(_rule(check, "uniqueItems", "boolean"), has_repeats),
     }
     failed = F.array_compact(F.array(*(F.when(test, f":{name}") for name, test in tests.items())))
     present = F.map_keys(value.try_cast(_MEMBERS))
