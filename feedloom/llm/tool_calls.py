@@ -39,27 +39,35 @@ def format_chats(turns: DataFrame, tools: DataFrame) -> DataFrame:
     Repeated rows count once. Messages that tie in ``turn`` are ordered by a hash of their content,
     and a null turn comes first. Rows with a null ``conv_id`` are one conversation. Null text and
     role are written as null. Of several schemas for one tool, the greatest as text is used.
+
+    ``turns`` is read twice. Links and positions are worked out on keys, so the texts are never
+    stored and are shuffled only once, to lose their copies and meet their positions.
     """
-    with scratch(turns.sparkSession) as store:
-        messages = store(_messages(turns))
-        mentions = store(_mentions(messages))
-        findings = _findings(mentions, tools)
-        joined = messages.join(findings, "message_key", "left")
-        own = F.col("message_key.place")
-        formatted = materialize(
-            joined.select(
-                "message_key.conv_id",
-                F.coalesce("asked_at", F.struct(own, F.lit(-1).alias("rank"))).alias("slot"),
-                own.alias("place"),
-                "role",
-                _canonical_message().alias("message"),
-                F.coalesce("problems", F.array()).alias("problems"),
-            )
-        )
-    counted = ordered.with_preceding(
-        formatted, ["conv_id"], ["slot", "place"], position=ordered.total(F.lit(1))
+    messages = _messages(turns)
+    placed = _once_each(messages).join(_layout(messages, tools), "message_key")
+    return placed.select(
+        "message_key.conv_id",
+        "position",
+        "message_key.place.turn",
+        "role",
+        _canonical_message().alias("message"),
+        "problems",
     )
-    return counted.select("conv_id", "position", "place.turn", "role", "message", "problems")
+
+
+def _layout(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """Per ``message_key``: its ``position``, its ``problems`` and a result's ``tool``. Stored."""
+    own = F.col("message_key.place")
+    slot = F.coalesce("asked_at", F.struct(own, F.lit(-1).alias("rank"))).alias("slot")
+    with scratch(messages.sparkSession) as store:
+        outline = store(_once_each(messages.drop("text")))
+        findings = _findings(store(_mentions(outline, tools)), outline.select("message_key"))
+        slots = store(findings.select("message_key.*", slot, "tool", "problems"))
+        counted = ordered.with_preceding(
+            slots, ["conv_id"], ["slot", "place"], position=ordered.total(F.lit(1))
+        )
+        key = F.struct("conv_id", "place").alias("message_key")
+        return materialize(counted.select(key, "position", "tool", "problems"))
 
 
 def _messages(turns: DataFrame) -> DataFrame:
@@ -75,12 +83,18 @@ def _messages(turns: DataFrame) -> DataFrame:
         "calls": F.lit(calls).cast(TOOL_CALLS),
         "answers": F.lit(answered).cast("string"),
     }
-    rows = turns.select(
-        "conv_id", "turn", *(value.alias(name) for name, value in content.items())
-    ).distinct()
+    rows = turns.select("conv_id", "turn", *(value.alias(name) for name, value in content.items()))
     place = F.struct("turn", F.xxhash64(F.to_json(F.struct(*content))).alias("content"))
     keyed = rows.select(F.struct("conv_id", place.alias("place")).alias("message_key"), *content)
-    return keyed.withColumn("calls", _in_dependency_order(F.col("calls")))
+    # A stored key has nullable fields. A join that had to cast to those would shuffle once more.
+    as_stored = keyed.schema["message_key"].dataType.toNullable()
+    return keyed.withColumn("message_key", F.col("message_key").cast(as_stored))
+
+
+def _once_each(messages: DataFrame) -> DataFrame:
+    """The messages without their copies, and with their calls in order."""
+    unique = messages.dropDuplicates(["message_key"])
+    return unique.withColumn("calls", _in_dependency_order(F.col("calls")))
 
 
 def _in_dependency_order(calls: Column) -> Column:
@@ -117,10 +131,30 @@ def _in_dependency_order(calls: Column) -> Column:
     return F.aggregate(calls, start, release, finish)
 
 
-def _mentions(messages: DataFrame) -> DataFrame:
-    """One row for every ``call``, ``result`` and ``reference``, with the ``call_key`` it names."""
+def _checked_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """Every call, with the ``faults`` of its arguments in place of the arguments themselves."""
+    schemas = tools.groupBy(F.col("name").cast("string")).agg(
+        F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters")
+    )
     calls = messages.select("message_key", F.posexplode("calls").alias("rank", "call"))
-    calls = calls.select("message_key", "rank", "call.*")
+    calls = salted_join(calls.select("message_key", "rank", "call.*"), schemas, ["name"], "left")
+    arguments = F.try_parse_json("arguments")
+    failed = _names_of_failed(
+        unknown_tool=F.col("parameters").isNull(),
+        invalid_json=arguments.isNull(),
+        cycle=F.col("stuck"),
+    )
+    faults = F.concat(failed, violations(arguments, F.try_parse_json("parameters")))
+    return calls.select("message_key", "rank", "id", "name", "needs", faults.alias("faults"))
+
+
+def _names_of_failed(**tests: Column) -> Column:
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+
+
+def _mentions(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """One row for every ``call``, ``result`` and ``reference``, with the ``call_key`` it names."""
+    calls = _checked_calls(messages, tools)
     results = messages.where("role = 'tool'").select("message_key", F.col("answers").alias("id"))
     kinds = [
         calls.drop("needs").withColumns({"kind": F.lit("call"), "named": F.col("id")}),
@@ -133,7 +167,7 @@ def _mentions(messages: DataFrame) -> DataFrame:
     return every.withColumn("call_key", F.struct("message_key.conv_id", "named")).drop("named")
 
 
-def _findings(mentions: DataFrame, tools: DataFrame) -> DataFrame:
+def _findings(mentions: DataFrame, message_keys: DataFrame) -> DataFrame:
     """Per message: its ``problems`` and, for a result, its ``tool`` and ``asked_at``."""
     is_call, is_result, is_reference = (F.col("kind") == k for k in ("call", "result", "reference"))
     place, first_call = F.col("message_key.place"), F.col("first_call")
@@ -146,34 +180,23 @@ def _findings(mentions: DataFrame, tools: DataFrame) -> DataFrame:
             F.count_if(is_call).alias("n_calls"),
         )
     )
-    schemas = tools.groupBy(F.col("name").cast("string")).agg(
-        F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters")
-    )
-    described = salted_join(mentions, schemas, ["name"], "left")
-    linked = salted_join(
-        described, links.hint("shuffle_hash"), ["call_key"], "left", keys_from=mentions
+    linked = salted_join(mentions, links.hint("shuffle_hash"), ["call_key"], "left")
+    failed = _names_of_failed(
+        missing_id=F.col("id").isNull(),
+        duplicate_id=is_call & (F.col("n_calls") > 1),
+        unanswered=is_call & F.col("first_result").isNull(),
+        unknown_reference=is_reference & (first_call.isNull() | (first_call["place"] > place)),
+        orphan_result=is_result & first_call.isNull(),
+        duplicate_result=is_result & (place > F.col("first_result")),
     )
-
-    arguments = F.try_parse_json("arguments")
-    tests = {
-        "missing_id": F.col("id").isNull(),
-        "duplicate_id": is_call & (F.col("n_calls") > 1),
-        "unknown_tool": is_call & F.col("parameters").isNull(),
-        "invalid_json": is_call & arguments.isNull(),
-        "cycle": F.col("stuck"),
-        "unanswered": is_call & F.col("first_result").isNull(),
-        "unknown_reference": is_reference & (first_call.isNull() | (first_call["place"] > place)),
-        "orphan_result": is_result & first_call.isNull(),
-        "duplicate_result": is_result & (place > F.col("first_result")),
-    }
-    failed = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
-    found = F.concat(failed, violations(arguments, F.try_parse_json("parameters")))
+    found = F.concat(failed, F.coalesce("faults", F.array()))
     judged = linked.select(
         "message_key",
         F.transform(found, lambda what: F.concat_ws(":", "id", what)).alias("problems"),
         F.when(is_result, first_call).alias("asked"),
     )
-    return judged.groupBy("message_key").agg(
+    every = judged.unionByName(message_keys, allowMissingColumns=True)
+    return every.groupBy("message_key").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
         F.max("asked").dropFields("name").alias("asked_at"),
         F.max("asked")["name"].alias("tool"),

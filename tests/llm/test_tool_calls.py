@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -119,5 +120,19 @@ def test_plain_conversations_with_nulls_and_ties(spark):
     assert all({"content": text, "role": None} in messages for text in ODD_TEXTS)
 
 
+def test_texts_are_not_stored_and_are_shuffled_once(spark, without_broadcast, tmp_path, capsys):
+    rows = [(n % 3, n, "user", f"remark {n}") for n in range(20)]
+    corpus(spark, rows * 2, PLAIN).write.parquet(str(tmp_path / "turns"))
+    tools = corpus(spark, [], "name string, parameters string")
+    chats = format_chats(spark.read.parquet(str(tmp_path / "turns")), tools)
+
+    stored = [path for path in chats.inputFiles() if "/turns/" not in path]
+    assert "remark" not in str(spark.read.parquet(*stored).collect())
+    chats.explain()
+    # One shuffle moves the texts, and the other their positions.
+    assert len(re.findall(r"\bExchange ", capsys.readouterr().out)) == 2
+    assert chats.count() == len(rows)
+
+
 def test_no_turns(spark):
     assert formatted(spark, []) == []
