@@ -1,133 +1,318 @@
 """Check JSON values against JSON Schemas, both given as columns of variants.
 
-Supported at any depth: ``type``, ``enum``, ``const``, ``minimum``, ``maximum``,
-``exclusiveMinimum``, ``exclusiveMaximum``, ``minLength``, ``maxLength``, ``minItems``,
-``maxItems``, ``uniqueItems``, ``items``, ``required``, ``properties`` and
-``additionalProperties``. A ``$ref`` to the root, or to an entry of its ``$defs`` or
-``definitions``, stands for that schema, which may be recursive. Any other reference, such as one
-to a further reference, cannot be checked and is reported as ``$ref``. Other keywords are ignored.
+These keywords are checked at any depth:
+
+- any value: ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not`` and ``$ref``
+- numbers: ``minimum``, ``maximum``, ``exclusiveMinimum``, ``exclusiveMaximum`` and ``multipleOf``
+- strings: ``minLength``, ``maxLength`` and ``pattern``, read as a Java regular expression
+- arrays: ``minItems``, ``maxItems``, ``uniqueItems``, ``prefixItems`` and ``items``
+- objects: ``minProperties``, ``maxProperties``, ``required``, ``properties`` and
+  ``additionalProperties``
+
+A ``$ref`` names the root or an entry of its ``$defs`` or ``definitions``, and may be recursive. No
+rule passes just because it cannot be checked: any other reference, a circle of references and an
+invalid pattern count as broken, and the keywords in ``UNCHECKED`` are reported as ``unchecked``.
+
+A *check* pairs a part of the value with a part of the schema, and leads to further checks. Each
+alternative of a *choice* (``anyOf``, ``oneOf``, ``not``) is a *trial* of its own, whose faults are
+not reported but decide the choice once all checks are done.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedloom.functions.binding import let
 
+UNCHECKED = """
+    $dynamicRef additionalItems contains dependencies dependentRequired dependentSchemas if
+    patternProperties propertyNames unevaluatedItems unevaluatedProperties
+""".split()
+
 _MEMBERS, _ELEMENTS = "map<string, variant>", "array<variant>"
-_CHECKS = "array<struct<path string, value variant, schema variant>>"
+_FAULT = "struct<trial long, text string>"
+_PROGRESS = f"""struct<
+    checks array<struct<
+        trial long, path string, value variant, schema variant, followed array<string>
+    >>,
+    faults array<{_FAULT}>,
+    choices array<array<struct<fault {_FAULT}, fewest int, most int, trials array<string>>>>
+>"""
+_NO_TRIAL = 0
 
 
 def violations(value: Column, schema: Column) -> Column:
     """A sorted ``path:keyword`` for each rule that the value breaks; none if either is null."""
+    whole = _check(F.lit(_NO_TRIAL), F.lit("$"), value, schema)
+    reported = F.filter(let(whole, _all_faults), lambda fault: fault["trial"] == _NO_TRIAL)
+    return F.sort_array(F.array_distinct(reported["text"]))
+
+
+def _all_faults(whole: Column) -> Column:
+    """Work through the checks breadth first, and then through the choices from the innermost."""
+    root = whole["schema"]
+    # A value cannot be nested more deeply than it has objects and arrays. On one level, no
+    # reference is followed twice, so no part of the schema is met more than twice.
+    levels = F.array_repeat(F.lit(0), _n_containers(whole["value"]) + 1)
+    hops = F.array_repeat(F.lit(0), 2 * _n_containers(root) + 1)
+
+    def if_open(progress: Column, further: Column) -> Column:
+        return F.when(F.size(progress["checks"]) > 0, further).otherwise(progress)
+
+    def hop(progress: Column, _hop: Column) -> Column:
+        return if_open(progress, _advance(progress, root))
+
+    def descend(progress: Column, _level: Column) -> Column:
+        return if_open(progress, F.aggregate(hops, progress, hop))
+
+    def finish(progress: Column) -> Column:
+        return F.aggregate(progress["choices"], progress["faults"], _decide)
+
+    start = F.struct(F.filter(F.array(whole), _is_due), F.array(), F.array()).cast(_PROGRESS)
+    return F.aggregate(levels, start, descend, finish)
+
 
-    def check_level(state: Column, _level: Column) -> Column:
-        def descend(checks: Column) -> Column:
-            found = F.concat(state["found"], F.flatten(F.transform(checks, _broken)))
-            within = F.flatten(F.transform(checks, _checks_within))
-            return F.struct(within.alias("checks"), found.alias("found"))
+def _n_containers(value: Column) -> Column:
+    return F.zeroifnull(F.regexp_count(F.to_json(value), F.lit(r"[{\[]")))
 
-        checks = F.transform(state["checks"], lambda check: _dereferenced(check, schema))
-        return F.when(F.size(state["checks"]) > 0, let(checks, descend)).otherwise(state)
 
-    root = F.filter(F.array(_check(F.lit("$"), value, schema)), _is_due).cast(_CHECKS)
-    start = F.struct(root.alias("checks"), F.array().cast("array<string>").alias("found"))
-    # A value cannot be nested more deeply than it has objects and arrays.
-    n_levels = F.zeroifnull(F.regexp_count(F.to_json(value), F.lit(r"[{\[]"))) + 1
-    levels = F.array_repeat(F.lit(0), n_levels)
-    return F.sort_array(F.aggregate(levels, start, check_level)["found"])
+def _advance(progress: Column, root: Column) -> Column:
+    """Do the open checks, and open those that they lead to."""
 
+    def of_all(function: Callable[[Column], Column]) -> Column:
+        return F.flatten(F.transform(progress["checks"], function))
 
-def _dereferenced(check: Column, root: Column) -> Column:
-    """The check with the schema that its ``$ref`` names, if the root schema holds that one."""
+    def with_choices(choices: Column) -> Column:
+        # Equal trials are held once, so that recursive alternatives do not multiply.
+        trials = F.transform(F.array_distinct(F.flatten(choices["trials"])), _first_check)
+        further = of_all(lambda check: F.concat(_checks_within(check), _checks_beside(check, root)))
+        faults = of_all(lambda check: _own_faults(check, root))
+        return F.struct(
+            F.filter(F.concat(further, trials), _is_due).alias("checks"),
+            F.concat(progress["faults"], faults).alias("faults"),
+            F.concat(F.array(choices), progress["choices"]).alias("choices"),
+        )
+
+    return let(of_all(_choices), with_choices)
+
+
+def _check(
+    trial: Column, path: Column, value: Column, schema: Column, followed: Column | None = None
+) -> Column:
+    """``followed`` lists the references that led to ``schema`` since ``value`` was reached."""
+    followed = F.array().cast("array<string>") if followed is None else followed
+    parts = {"trial": trial, "path": path, "value": value, "schema": schema, "followed": followed}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def _is_due(check: Column) -> Column:
+    return check["value"].isNotNull() & check["schema"].isNotNull()
+
+
+def _fault(check: Column, ending: Column) -> Column:
+    return F.struct(check["trial"].alias("trial"), F.concat(check["path"], ending).alias("text"))
+
+
+def _rule(check: Column, keyword: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(check["schema"], f"$.{keyword}", kind)
+
+
+def _checks_within(check: Column) -> Column:
+    """The checks of the value's members or elements."""
+
+    def of_member(member: Column) -> Column:
+        declared = F.try_element_at(_rule(check, "properties", _MEMBERS), member["key"])
+        schema = F.coalesce(declared, _rule(check, "additionalProperties"))
+        path = F.concat_ws(".", check["path"], member["key"])
+        return _check(check["trial"], path, member["value"], schema)
+
+    def of_element(element: Column, n: Column) -> Column:
+        # Older schemas list the leading elements under ``items``.
+        leading = F.coalesce(*(_rule(check, name, _ELEMENTS) for name in ("prefixItems", "items")))
+        schema = F.coalesce(F.get(leading, n), _rule(check, "items"))
+        path = F.concat(check["path"], F.lit("["), n.cast("string"), F.lit("]"))
+        return _check(check["trial"], path, element, schema)
+
+    return F.coalesce(
+        F.transform(F.map_entries(check["value"].try_cast(_MEMBERS)), of_member),
+        F.transform(check["value"].try_cast(_ELEMENTS), of_element),
+        F.array(),
+    )
+
+
+def _checks_beside(check: Column, root: Column) -> Column:
+    """The checks of the same value against the schemas of ``allOf`` and ``$ref``."""
+
+    def against(schema: Column, followed: Column) -> Column:
+        return _check(check["trial"], check["path"], check["value"], schema, followed)
+
+    reference, followed = _rule(check, "$ref", "string"), check["followed"]
+    listed = F.transform(_rule(check, "allOf", _ELEMENTS), lambda part: against(part, followed))
+    named = F.array(against(_referred_schema(check, root), F.array_append(followed, reference)))
+    return F.concat(
+        F.coalesce(listed, F.array()), F.when(reference.isNotNull(), named).otherwise(F.array())
+    )
+
+
+def _referred_schema(check: Column, root: Column) -> Column:
+    """The schema that ``$ref`` names; null if the root lacks it or it closes a circle."""
     reference = _rule(check, "$ref", "string")
-    target = F.when(reference.isNull(), check["schema"]).when(reference == "#", root)
+    target = F.when(F.array_contains(check["followed"], reference), None)
+    target = target.when(reference == "#", root)
     for section in ("$defs", "definitions"):
         prefix = f"#/{section}/"
         entries = F.try_variant_get(root, f"$.{section}", _MEMBERS)
         entry = F.try_element_at(entries, F.substr(reference, F.lit(len(prefix) + 1)))
         target = target.when(reference.startswith(prefix), entry)
-    return _check(check["path"], check["value"], F.coalesce(target, check["schema"]))
+    return target
 
 
-def _check(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _choices(check: Column) -> Column:
+    """Each choice's ``trials``, how many of them may pass, and its ``fault`` otherwise."""
 
+    def as_trial(schema: Column) -> Column:
+        return F.to_json(F.array(check["value"], schema, check["followed"].cast("variant")))
 
-def _is_due(check: Column) -> Column:
-    return check["value"].isNotNull() & check["schema"].isNotNull()
+    def choice(keyword: str, schemas: Column, fewest: int, most: Column | int) -> Column:
+        described = F.struct(
+            _fault(check, F.lit(f":{keyword}")).alias("fault"),
+            F.lit(fewest).alias("fewest"),
+            F.lit(most).alias("most"),
+            F.transform(schemas, as_trial).alias("trials"),
+        )
+        return F.when(F.get(schemas, 0).isNotNull(), described)
+
+    any_of, one_of = _rule(check, "anyOf", _ELEMENTS), _rule(check, "oneOf", _ELEMENTS)
+    return F.array_compact(
+        F.array(
+            choice("anyOf", any_of, 1, F.size(any_of)),
+            choice("oneOf", one_of, 1, 1),
+            choice("not", F.array(_rule(check, "not")), 0, 0),
+        )
+    )
 
 
-def _rule(check: Column, keyword: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(check["schema"], f"$.{keyword}", kind)
+def _first_check(trial: Column) -> Column:
+    def opened(parts: Column) -> Column:
+        followed = parts[2].try_cast("array<string>")
+        return _check(F.xxhash64(trial), F.lit(""), parts[0], parts[1], followed)
 
+    return let(F.try_parse_json(trial).try_cast(_ELEMENTS), opened)
 
-def _exclusive_bound(check: Column, keyword: str) -> Column:
-    """Newer schemas give the bound as a number; older ones mark the plain bound with ``true``."""
-    written = _rule(check, f"exclusive{keyword.title()}", "string")
-    plain = _rule(check, keyword, "double")
-    return F.when(written == "true", plain).otherwise(written.try_cast("double"))
+
+def _decide(faults: Column, choices: Column) -> Column:
+    """``faults``, and that of every choice of which too few or too many trials have passed."""
+
+    def broken(failed: Column) -> Column:
+        def has_passed(trial: Column) -> Column:
+            return ~F.array_contains(failed, F.xxhash64(trial))
+
+        def is_broken(choice: Column) -> Column:
+            n_passed = F.size(F.filter(choice["trials"], has_passed))
+            return let(n_passed, lambda n: ~n.between(choice["fewest"], choice["most"]))
+
+        return F.filter(choices, is_broken)["fault"]
+
+    return F.concat(faults, let(F.array_distinct(faults["trial"]), broken))
+
+
+def _own_faults(check: Column, root: Column) -> Column:
+    """The faults of this value itself, without those of its members and elements."""
+
+    def endings(kind: Column) -> Column:
+        by_kind = (
+            F.when(kind == "string", _string_faults(check))
+            .when(kind == "object", _object_faults(check))
+            .when(kind == "array", _array_faults(check))
+            .when(kind.isin("integer", "number"), _number_faults(check))
+        )
+        return F.concat(_general_faults(check, kind, root), by_kind.otherwise(F.array()))
+
+    return F.transform(let(_type_of(check["value"]), endings), lambda end: _fault(check, end))
 
 
 def _type_of(value: Column) -> Column:
-    name = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    is_whole = value.try_cast("double") % 1 == 0
-    return (
-        F.when(name.isin("object", "array", "string", "boolean"), name)
-        .when(name == "void", "null")
-        .otherwise(F.when(is_whole, "integer").otherwise("number"))
-    )
+    def in_json_terms(name: Column) -> Column:
+        kind = F.when(name == "VOID", "null")
+        for same in ("string", "object", "array", "boolean"):
+            kind = kind.when(name.startswith(same.upper()), same)
+        return kind.when(value.try_cast("double") % 1 == 0, "integer").otherwise("number")
+
+    return let(F.schema_of_variant(value), in_json_terms)
 
 
-def _broken(check: Column) -> Column:
-    """The violations of this value itself, without those of its members and elements."""
-    value, kind = check["value"], _type_of(check["value"])
+def _failed(tests: dict[str, Column]) -> Column:
+    return F.array_compact(F.array(*(F.when(test, f":{name}") for name, test in tests.items())))
+
+
+def _size_tests(check: Column, measure: str, size: Column) -> dict[str, Column]:
+    least, most = f"min{measure}", f"max{measure}"
+    return {least: _rule(check, least, "long") > size, most: _rule(check, most, "long") < size}
+
+
+def _general_faults(check: Column, kind: Column, root: Column) -> Column:
+    written = F.to_json(check["value"])
     only_type = F.array(_rule(check, "type", "string"))
     types = F.coalesce(_rule(check, "type", "array<string>"), only_type)
     is_number = (kind == "integer") & F.array_contains(types, "number")
-    number = F.when(kind.isin("integer", "number"), value.try_cast("double"))
-    length = F.when(kind == "string", F.length(value.try_cast("string")))
-    n_items = F.array_size(value.try_cast(_ELEMENTS))
-    choices = F.transform(_rule(check, "enum", _ELEMENTS), lambda choice: F.to_json(choice))
-    items = F.transform(value.try_cast(_ELEMENTS), lambda item: F.to_json(item))
-    has_repeats = F.array_size(F.array_distinct(items)) < n_items
+    allowed = F.transform(_rule(check, "enum", _ELEMENTS), lambda one: F.to_json(one))
+    keywords = F.map_keys(check["schema"].try_cast(_MEMBERS))
     tests = {
-        "$ref": _rule(check, "$ref").isNotNull(),
-        "unexpected": F.to_json(check["schema"]) == "false",
+        "$ref": _rule(check, "$ref").isNotNull() & _referred_schema(check, root).isNull(),
+        "unchecked": F.exists(keywords, lambda keyword: keyword.isin(UNCHECKED)),
+        "unexpected": ~check["schema"].try_cast("boolean"),
         "type": ~(F.array_contains(types, kind) | is_number),
-        "enum": ~F.array_contains(choices, F.to_json(value)),
-        "const": F.to_json(_rule(check, "const")) != F.to_json(value),
+        "enum": ~F.array_contains(allowed, written),
+        "const": F.to_json(_rule(check, "const")) != written,
+    }
+    return _failed(tests)
+
+
+def _number_faults(check: Column) -> Column:
+    number = check["value"].try_cast("double")
+    # Decimals come first, because in binary 0.3 is no multiple of 0.1.
+    remainders = (
+        F.try_mod(check["value"].try_cast(kind), _rule(check, "multipleOf", kind))
+        for kind in ("decimal(38, 18)", "double")
+    )
+    tests = {
         "minimum": number < _rule(check, "minimum", "double"),
         "maximum": number > _rule(check, "maximum", "double"),
         "exclusiveMinimum": number <= _exclusive_bound(check, "minimum"),
         "exclusiveMaximum": number >= _exclusive_bound(check, "maximum"),
-        "minLength": length < _rule(check, "minLength", "long"),
-        "maxLength": length > _rule(check, "maxLength", "long"),
-        "minItems": n_items < _rule(check, "minItems", "long"),
-        "maxItems": n_items > _rule(check, "maxItems", "long"),
-        "uniqueItems": F.when(_rule(check, "uniqueItems", "boolean"), has_repeats),
+        "multipleOf": F.coalesce(*remainders) != 0,
     }
-    failed = F.array_compact(F.array(*(F.when(test, f":{name}") for name, test in tests.items())))
-    present = F.map_keys(value.try_cast(_MEMBERS))
-    absent = F.array_except(_rule(check, "required", "array<string>"), present)
-    missing = F.transform(absent, lambda name: F.format_string(".%s:required", name))
-    endings = F.concat(failed, F.coalesce(missing, F.array()))
-    return F.transform(endings, lambda ending: F.concat(check["path"], ending))
+    return _failed(tests)
 
 
-def _checks_within(check: Column) -> Column:
-    def of_member(member: Column) -> Column:
-        declared = F.try_element_at(_rule(check, "properties", _MEMBERS), member["key"])
-        schema = F.coalesce(declared, _rule(check, "additionalProperties"))
-        return _check(F.concat_ws(".", check["path"], member["key"]), member["value"], schema)
+def _exclusive_bound(check: Column, keyword: str) -> Column:
+    """Newer schemas give the bound as a number; older ones mark the plain bound with ``true``."""
+    written = _rule(check, f"exclusive{keyword.title()}", "string")
+    plain = _rule(check, keyword, "double")
+    return F.when(written == "true", plain).otherwise(written.try_cast("double"))
 
-    def of_element(element: Column, n: Column) -> Column:
-        return _check(F.format_string("%s[%d]", check["path"], n), element, _rule(check, "items"))
 
-    within = F.coalesce(
-        F.transform(F.map_entries(check["value"].try_cast(_MEMBERS)), of_member),
-        F.transform(check["value"].try_cast(_ELEMENTS), of_element),
-        F.array().cast(_CHECKS),
-    )
-    return F.filter(within, _is_due)
+def _string_faults(check: Column) -> Column:
+    text, pattern = check["value"].try_cast("string"), _rule(check, "pattern", "string")
+    # Matching against an invalid pattern would fail the job.
+    valid = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    mismatch = pattern.isNotNull() & ~F.coalesce(F.rlike(text, valid), F.lit(False))
+    return _failed(_size_tests(check, "Length", F.length(text)) | {"pattern": mismatch})
+
+
+def _array_faults(check: Column) -> Column:
+    elements = check["value"].try_cast(_ELEMENTS)
+    different = F.array_distinct(F.transform(elements, lambda element: F.to_json(element)))
+    repeats = F.when(_rule(check, "uniqueItems", "boolean"), F.size(different) < F.size(elements))
+    return _failed(_size_tests(check, "Items", F.size(elements)) | {"uniqueItems": repeats})
+
+
+def _object_faults(check: Column) -> Column:
+    present = F.map_keys(check["value"].try_cast(_MEMBERS))
+    absent = F.array_except(_rule(check, "required", "array<string>"), present)
+    missing = F.transform(absent, lambda name: F.format_string(".%s:required", name))
+    sizes = _failed(_size_tests(check, "Properties", F.size(present)))
+    return F.concat(sizes, F.coalesce(missing, F.array()))

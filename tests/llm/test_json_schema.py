@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedloom.llm.json_schema import violations
@@ -43,11 +44,46 @@ CASES = [
     ({"uniqueItems": False}, [1, 1], []),
 ]
 
+OPTIONAL = {"anyOf": [{"type": "string", "minLength": 2}, {"type": "null"}]}
+WHOLE_OR_LARGE = {"oneOf": [{"type": "integer"}, {"minimum": 2}]}
+CHAIN = {"$ref": "#/$defs/a", "maximum": 1, "$defs": {"a": {"$ref": "#/$defs/b"}, "b": OPTIONAL}}
+# Two of the alternatives descend, so forty levels have a million million ways through.
+FORKING = {"anyOf": [{"type": "integer"}, NESTED_LISTS, {**NESTED_LISTS, "minItems": 1}]}
+CHOICES = [
+    ({"items": OPTIONAL}, ["ab", None, "a", 1, "a"], ["$[2]:anyOf", "$[3]:anyOf", "$[4]:anyOf"]),
+    ({"items": WHOLE_OR_LARGE}, [1, 2.5, 3, 1.5], ["$[2]:oneOf", "$[3]:oneOf"]),
+    ({"items": {"not": WHOLE_OR_LARGE}}, [1, 3], ["$[0]:not"]),
+    ({"oneOf": [True, True]}, 1, ["$:oneOf"]),
+    ({"oneOf": [False, {}]}, None, []),
+    ({"anyOf": [{"properties": {"a": OPTIONAL}}, {"required": ["b"]}]}, {"a": 1}, ["$:anyOf"]),
+    ({"anyOf": [{"properties": {"a": OPTIONAL}}, {"required": ["b"]}]}, {"a": 1, "b": 1}, []),
+    ({"allOf": [{"const": 2}, {"allOf": [{"const": 3}, OPTIONAL]}]}, 1, ["$:anyOf", "$:const"]),
+    (CHAIN, 2, ["$:anyOf", "$:maximum"]),
+    ({"anyOf": [{"$ref": "#"}]}, 1, ["$:anyOf"]),
+    (FORKING, json.loads("[" * 40 + "1" + "]" * 40), []),
+    (FORKING, json.loads("[" * 40 + "1.5" + "]" * 40), ["$:anyOf"]),
+    ({"anyOf": "nonsense", "oneOf": [], "allOf": 3}, 1, []),
+]
+LIMITS = [
+    ({"items": {"pattern": "^[A-Z]{2}$"}}, ["DE", "DEU", 1], ["$[1]:pattern"]),
+    ({"pattern": "b+$"}, "a" * 100_000 + "b", []),
+    ({"pattern": "("}, "(", ["$:pattern"]),
+    ({"items": {"multipleOf": 0.1}}, [0.3, 0.35, 7], ["$[1]:multipleOf"]),
+    ({"multipleOf": 2}, 2.0**100, []),
+    ({"multipleOf": 0}, 1, []),
+    ({"minProperties": 1}, {}, ["$:minProperties"]),
+    ({"maxProperties": 1}, {"a": 1, "b": None}, ["$:maxProperties"]),
+    ({"prefixItems": [{"type": "null"}], "items": False}, [1, 2], ["$[0]:type", "$[1]:unexpected"]),
+    ({"items": [{"type": "null"}]}, [1, 2], ["$[0]:type"]),
+    ({"items": {"contains": {}}, "title": "a note"}, [[]], ["$[0]:unchecked"]),
+]
+
 
-def test_references_exclusive_bounds_and_unique_items(spark):
+@pytest.mark.parametrize("cases", [CASES, CHOICES, LIMITS], ids=["references", "choices", "limits"])
+def test_each_broken_rule_is_named(spark, cases):
     def check(text):
         pair = F.parse_json(text).cast("array<variant>")
         return violations(pair[1], pair[0])
 
-    found = evaluate(spark, check, [json.dumps([schema, value]) for schema, value, _ in CASES])
-    assert list(found) == [expected for _schema, _value, expected in CASES]
+    found = evaluate(spark, check, [json.dumps([schema, value]) for schema, value, _ in cases])
+    assert list(found) == [expected for _schema, _value, expected in cases]
