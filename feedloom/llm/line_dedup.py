@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.corpus import ascii_lower, row_key, text_or_empty
+from feedloom.functions.binding import evaluated_once
+from feedloom.llm.corpus import BLANK, ascii_lower, row_key, text_or_empty
 from feedloom.operators.skew import salted_join
 from feedloom.workspace import materialize, scratch
 
@@ -43,14 +44,19 @@ def dedup_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -
 def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
     """``docs`` with the texts that :func:`dedup_lines` leaves, and ``n_chars`` brought up to date.
 
-    Every row stays, even if no line of it does. A row that loses no line is unchanged.
+    A row that is left with nothing but blanks goes, as an exact copy usually is. A row that loses
+    no line is unchanged, even if its text is null or empty.
     """
     edited = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
         edited = edited.withField("n_chars", n_chars)
-    row = F.when(F.col("n_dropped") > 0, edited).otherwise(F.col("row"))
-    return dedup_lines(docs, min_documents, min_length).select(row.alias("row")).select("row.*")
+    is_unchanged = F.col("n_dropped") == 0
+    row = F.when(is_unchanged, F.col("row")).otherwise(edited)
+    cleaned = dedup_lines(docs, min_documents, min_length)
+    cleaned = cleaned.withColumn("kept_text", evaluated_once(F.col("kept_text")))
+    left = cleaned.where(is_unchanged | F.col("kept_text").rlike(f"[^{BLANK}]"))
+    return left.select(row.alias("row")).select("row.*")
 
 
 def _lines_to_drop(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:

@@ -51,6 +51,13 @@ def test_dropping_keeps_rows_and_columns_and_updates_the_length(spark):
     assert sorted(tuples(cleaned.select("doc_id", "text", "n_chars"))) == expected
 
 
+def test_only_a_row_that_dedup_leaves_blank_is_dropped(spark):
+    text = "a shared line\n \nanother shared line"
+    staying = [(1, text), (3, ""), (4, " \n"), (5, None), (None, text)]
+    cleaned = drop_shared_lines(corpus(spark, [*staying, (2, text), (2, text)]))
+    assert tuples(cleaned.select("doc_id", "text")) == Counter(staying)
+
+
 def test_no_documents(spark):
     assert drop_shared_lines(corpus(spark, [])).count() == 0
 

@@ -26,7 +26,6 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
 
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    # An exact copy loses all its lines, so only its end token is left.
-    expected = packing_plan(corpus(spark, (clean | {0: spoiled[0], 103: ""}).items()))
+    expected = packing_plan(corpus(spark, (clean | {0: spoiled[0]}).items()))
     contents = ["doc_id", "piece", "length", "ids_crc32"]
     assert tuples(packed.select(contents)) == tuples(expected.select(contents))
