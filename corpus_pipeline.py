@@ -23,7 +23,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document holds."""
+    """Remove the lines that an earlier document holds, and documents made only of such lines."""
     return drop_shared_lines(docs)
 
 
