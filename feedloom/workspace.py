@@ -62,16 +62,6 @@ def with_totals(materialize: Materialize, rows: DataFrame, *totals: Column) -> t
     return materialize(rows.observe(observation, *named)), *observation.get.values()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that several outputs read. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
