@@ -32,8 +32,11 @@ def parts_per_key(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> Co
     A key is hot if it outweighs a whole shuffle task and has ``min_rows`` rows. The answer steers
     only the plan, so it comes from a sample of the key columns. Fewer than ``width`` keys can each
     hold more than ``1 / width`` of the rows, and their parts follow their shares, so both are
-    bounded by the width for any input.
+    bounded by the width for any input. With a ``min_rows``, input that Spark would broadcast whole
+    is too small to split and is not sampled.
     """
+    if min_rows and _fits_broadcast(rows):
+        return None
     key_hash, width = F.xxhash64(*keys), shuffle_width(rows)
     sample = _weighted_sample(rows.select(key_hash.alias("key_hash")))
     counts = sample.rollup("key_hash").agg(F.sum("weight").alias("n"), F.count("*").alias("seen"))

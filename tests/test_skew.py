@@ -142,6 +142,16 @@ def test_a_hot_key_at_the_end_of_one_long_partition_is_found(spark):
     assert hot.collect() == [(200_000,)]
 
 
+def test_numbering_a_small_input_causes_no_extra_scan(spark):
+    unreadable = spark.range(9).select("id", F.raise_error("scanned").cast("long").alias("key"))
+    assert ordered.number_distinct(unreadable, ["key"], ["id"]).columns == ["id", "key", "_n"]
+
+
+def test_numbering_spreads_a_hot_key(uncoalesced, skewed):
+    numbered = ordered.number_distinct(skewed, ["key"], ["time", "id"], min_hot_rows=1000)
+    assert largest_task_share(numbered, "_n") < 0.25
+
+
 def test_a_small_lookup_causes_no_extra_scan(spark):
     unreadable = spark.range(9).select(F.raise_error("scanned").cast("long").alias("key"))
     assert salted_join(unreadable, spark.range(5).toDF("key"), ["key"]).columns == ["key"]
