@@ -23,9 +23,11 @@ class RawArchive:
         self.path = f"{folder}/messages"
         self.progress = f"{folder}/progress"
 
-    def run(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+    def run(
+        self, messages: DataFrame, every: str | None = None, accept_loss: bool = False
+    ) -> StreamingQuery:
         def copy(batch: DataFrame, batch_id: int) -> None:
-            complete = Backlog(batch, self.progress, batch_id).messages
+            complete = Backlog(batch, self.progress, batch_id, accept_loss).messages
             BatchLog(self.spark, self.path, complete.schema.toDDL()).append(complete, batch_id)
 
         return drain_batches(messages, copy, self.progress, every)

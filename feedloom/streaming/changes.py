@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,9 +16,10 @@ from feedloom.operators.entries import with_id
 from feedloom.operators.messages import decode
 from feedloom.schemas import ARTICLE_FIELDS, CONTENT_FIELDS, MESSAGE_ORDER
 from feedloom.sources.dataset import Dataset
+from feedloom.streaming.backlog import require_whole_batch
 from feedloom.streaming.runner import drain_batches
 from feedloom.streaming.state import BatchLog, UpsertTable
-from feedloom.workspace import new_folder, scratch
+from feedloom.workspace import new_folder, scratch, with_totals
 
 
 class LatestVersions:
@@ -59,18 +62,23 @@ class ChangeFilter:
         output = f"{schemas.POSITIONS}, {schemas.ARTICLES}, change_kind string"
         self.forwarded = BatchLog(spark, f"{folder}/forwarded", output)
 
-    def run(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+    def run(
+        self, messages: DataFrame, every: str | None = None, accept_loss: bool = False
+    ) -> StreamingQuery:
         articles = with_id(decode(messages)).select(
             *MESSAGE_ORDER, *ARTICLE_FIELDS, digest(CONTENT_FIELDS).alias("version")
         )
-        return drain_batches(articles, self._forward, self.progress, every)
+        forward = partial(self._forward, accept_loss=accept_loss)
+        return drain_batches(articles, forward, self.progress, every)
 
     def read(self) -> DataFrame:
         return self.forwarded.read()
 
-    def _forward(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch(batch.sparkSession) as materialize:
-            articles = materialize(batch)
+    def _forward(self, batch: DataFrame, batch_id: int, accept_loss: bool) -> None:
+        spark = batch.sparkSession
+        with scratch(spark) as materialize:
+            articles, size = with_totals(materialize, batch, F.count("*"))
+            require_whole_batch(spark, self.progress, batch_id, size, "articles", accept_loss)
             # Remembered versions have no position, so they sort before the batch's messages.
             remembered = self.last_versions.read(batch_id, matching=articles.select(*self._ARTICLE))
             compared = ordered.with_preceding(

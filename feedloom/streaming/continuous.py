@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,9 +16,10 @@ from feedloom.schemas import DOCUMENT_ORDER
 from feedloom.sources.dataset import Dataset
 from feedloom.sources.quarantine import Quarantine
 from feedloom.sources.tables import ParquetTable, Table
+from feedloom.streaming.backlog import require_whole_batch
 from feedloom.streaming.runner import drain_batches
 from feedloom.streaming.state import UpsertTable
-from feedloom.workspace import new_folder, scratch
+from feedloom.workspace import new_folder, scratch, with_totals
 
 
 class ContinuousIngest:
@@ -37,17 +40,22 @@ class ContinuousIngest:
         schema = "feed string, cursor date"
         self.moved = UpsertTable(target.spark, f"{folder}/cursors", schema, ["feed"])
 
-    def run(self, documents: DataFrame, every: str | None = None) -> StreamingQuery:
-        return drain_batches(parse_rss(documents), self._ingest, self.progress, every)
+    def run(
+        self, documents: DataFrame, every: str | None = None, accept_loss: bool = False
+    ) -> StreamingQuery:
+        ingest = partial(self._ingest, accept_loss=accept_loss)
+        return drain_batches(parse_rss(documents), ingest, self.progress, every)
 
     def cursors(self, before: int | None = None) -> DataFrame:
         """Each feed's cursor now, or as a given batch found it."""
         known = self.moved.read(before).unionByName(self.start)
         return known.groupBy("feed").agg(F.max("cursor").alias("cursor"))
 
-    def _ingest(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch(batch.sparkSession) as materialize:
-            parsed = materialize(batch)
+    def _ingest(self, batch: DataFrame, batch_id: int, accept_loss: bool) -> None:
+        spark = batch.sparkSession
+        with scratch(spark) as materialize:
+            parsed, size = with_totals(materialize, batch, F.count("*"))
+            require_whole_batch(spark, self.progress, batch_id, size, "documents", accept_loss)
             items = items_of(parsed.drop("url", "failure"))
             self.quarantine.documents.append_new(unreadable(parsed))
             self.quarantine.items.append_new(items.where(F.col("id").isNull()))

@@ -11,7 +11,7 @@ from feedloom import schemas
 from feedloom.operators.cursors import saved_cursors
 from feedloom.schemas import ARTICLE_FIELDS, DOCUMENT_ORDER, MESSAGE_ORDER
 from feedloom.sources.dataset import TABLE_SCHEMAS, Dataset, stream_parquet
-from feedloom.sources.tables import ParquetTable
+from feedloom.sources.tables import ParquetTable, no_rows
 from feedloom.sources.topics import DataLossError
 from feedloom.streaming import archive, changes, continuous, delivery, loader, monitors
 from tests import brute_force
@@ -164,6 +164,28 @@ def test_the_archive_reads_nothing_twice_and_notices_lost_input(spark, lots_of,
         job.run(lots.stream())
 
 
+@pytest.mark.parametrize("source", ["topic_messages", "feed_documents"])
+def test_a_batch_that_comes_back_smaller_fails_until_the_loss_is_accepted(
+    spark, lots_of, quarantine, tmp_path, source
+):
+    folder = str(tmp_path / "job")
+    if source == "topic_messages":
+        job = changes.ChangeFilter(spark, folder)
+    else:
+        target = ParquetTable(spark, str(tmp_path / "articles"))
+        start = no_rows(spark, "feed string, cursor date")
+        job = continuous.ContinuousIngest(target, quarantine, start, folder)
+    lots = lots_of(source)
+    lots.deliver(0)
+    job.run(lots.stream())
+    forget_last_commit(job.progress)
+    (lots.folder / "0.parquet").unlink()
+
+    with pytest.raises(DataLossError, match="of batch 0 vanished"):
+        job.run(lots.stream())
+    assert job.run(lots.stream(), accept_loss=True).exception() is None
+
+
 def test_an_alert_does_not_wait_for_the_feeds_next_poll(spark, tmp_path):
     marks = [("quiet", 1, 0), ("busy", 2, 12), ("busy", 2, 13), ("quiet", 3, 0)]
     polls = [{"feed": feed, "polled_at": utc(2024, 3, day, hour)} for feed, day, hour in marks]
