@@ -7,12 +7,13 @@ and streets, and chooses boundaries and types together.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from feedloom.functions.binding import ship_with_tasks
 from feedloom.llm.batches import bounds_of, share_with_workers, text_slices
 from feedloom.llm.corpus import doc_id, text_or_empty
 from feedloom.llm.semi_markov import Lattice, Segment, SemiMarkovCrf
-from feedloom.llm.span_features import ANCHOR, Line, passes_luhn
+from feedloom.llm.span_features import Tokens, passes_luhn
 
 # The look-behinds change no match. They keep the search linear within a long run of characters.
 _BASE_PATTERNS = {
@@ -32,6 +33,8 @@ _BASE_PATTERNS = {
 }
 BASE_KINDS = tuple(_BASE_PATTERNS)
 _BASE_RULES = {kind: regex.compile(pattern) for kind, pattern in _BASE_PATTERNS.items()}
+# Each of the patterns needs a digit or an at sign, and none matches a line break.
+_RULE_LINE = re.compile(r"^[^\n0-9@]*+[0-9@].*", re.MULTILINE)
 _SPAN = pa.struct(
     [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_rule", pa.bool_())]
 )
@@ -39,7 +42,6 @@ _FINDINGS = """
     doc_id long, spans array<struct<kind string, start long, end long, by_rule boolean>>,
     redacted string
 """
-_TOKENS_AT_ONCE = 1024
 
 Span = tuple[str, int, int, bool]
 
@@ -52,21 +54,22 @@ class Tagger:
     model: SemiMarkovCrf
 
     def spans(self, text: str) -> list[Span]:
-        """The spans of one line: all that the rules find, and the model's best beside them."""
+        """The spans of a text: all that the rules find, and the model's best beside them."""
         found = list(_rule_spans(text))
-        line = Line(text)
-        is_taken = np.zeros(len(line.tokens), bool)
+        tokens = Tokens(text)
+        starts, ends = tokens.starts, tokens.ends
+        is_taken = np.zeros(len(tokens), bool)
         for _kind, start, end, _by_rule in found:
-            is_taken[line.ends.searchsorted(start, "right") : line.starts.searchsorted(end)] = True
+            is_taken[ends.searchsorted(start, "right") : starts.searchsorted(end)] = True
         taken = bounds_of(is_taken)
         free = [
             segment
-            for first in range(0, len(line.tokens), _TOKENS_AT_ONCE)
-            for segment in self.model.promising(line.lattice(first, first + _TOKENS_AT_ONCE))
+            for lattice in tokens.pruned_lattices(self.model)
+            for segment in self.model.promising(lattice)
             if taken[segment[0]] == taken[segment[1]]
         ]
         for start, end, kind in self.model.decode(free):
-            found.append((self.kinds[kind], line.starts[start], line.ends[end - 1], False))
+            found.append((self.kinds[kind], int(starts[start]), int(ends[end - 1]), False))
         return sorted(found, key=lambda span: (span[1], self.kinds.index(span[0])))
 
 
@@ -75,6 +78,7 @@ def train_tagger(examples: DataFrame, max_examples: int = 5_000, max_chars: int
 
     It learns from a fixed sample of at most ``max_examples`` rows of at most ``max_chars`` code
     points. Null spans mean none. Without any example, the tagger adds nothing to the rules.
+    The model judges all text, so the examples should include ordinary lines with nothing to mark.
     """
     usable = examples.where(F.length("text") <= max_chars).select("text", "spans")
     sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
@@ -113,24 +117,22 @@ def spell_spans(spans: Column) -> Column:
 
 
 def _spans_by_text(texts: pa.Array, tagger: Tagger) -> list[list[Span]]:
-    """Only a line with an anchor has candidates, so the others never become Python strings."""
-    split = pc.split_pattern(texts, "\n")
-    lines, first_lines = split.values, split.offsets.to_numpy()
-    owners = pc.list_parent_indices(split).to_numpy()
-    line_starts = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
-    found: list[list[Span]] = [[] for _text in range(len(texts))]
-    for at in pc.indices_nonzero(pc.match_substring_regex(lines, ANCHOR)).to_pylist():
-        shift = line_starts[at] - line_starts[first_lines[owners[at]]]
-        for kind, start, end, by_rule in tagger.spans(lines[at].as_py()):
-            found[owners[at]].append((kind, int(start + shift), int(end + shift), by_rule))
+    """Lines are tagged independently, so all texts can be tagged as the lines of one."""
+    strings = texts.to_pylist()
+    bounds = bounds_of([len(text) + 1 for text in strings]).tolist()
+    found: list[list[Span]] = [[] for _text in strings]
+    for kind, start, end, by_rule in tagger.spans("\n".join(strings)):
+        owner = bisect_right(bounds, start) - 1
+        found[owner].append((kind, start - bounds[owner], end - bounds[owner], by_rule))
     return found
 
 
 def _rule_spans(text: str) -> Iterator[Span]:
-    for kind, rule in _BASE_RULES.items():
-        for match in rule.finditer(text):
-            if _is_valid(kind, match[0]):
-                yield kind, match.start(), match.end(), True
+    for line in _RULE_LINE.finditer(text):
+        for kind, rule in _BASE_RULES.items():
+            for match in rule.finditer(line[0]):
+                if _is_valid(kind, match[0]):
+                    yield kind, line.start() + match.start(), line.start() + match.end(), True
 
 
 def _is_valid(kind: str, value: str) -> bool:
@@ -155,7 +157,7 @@ def _redact(text: pa.Scalar, spans: list[Span]) -> str | None:
 
 def _align(text: str, spans: Sequence, kinds: Sequence[str]) -> tuple[Lattice, list[Segment]]:
     """The line's lattice, and its spans widened to whole tokens."""
-    line = Line(text)
+    line = Tokens(text)
     firsts = line.ends.searchsorted([span["start"] for span in spans], "right").tolist()
     stops = line.starts.searchsorted([span["end"] for span in spans]).tolist()
     return line.lattice(), list(zip(firsts, stops, (kinds.index(span["kind"]) for span in spans)))

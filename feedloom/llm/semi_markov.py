@@ -36,10 +36,15 @@ class SemiMarkovCrf:
         self.weights = np.zeros((N_FEATURES, n_types), np.float32)
         self.touching = np.zeros((n_types, n_types))
 
+    @property
+    def least_score(self) -> float:
+        """A segment must score above this to improve a labelling, whatever touches its ends."""
+        return -2 * max(self.touching.max(), 0)
+
     def promising(self, lattice: Lattice) -> list[tuple[int, int, int, float]]:
         """``(start, end, type, score)`` of all segments but those that no best labelling holds."""
         scores = self.weights[lattice.features].sum(axis=1)
-        rows, types = np.nonzero(scores + 2 * max(self.touching.max(), 0) > 0)
+        rows, types = np.nonzero(scores > self.least_score)
         parts = lattice.starts[rows], lattice.ends[rows], types, scores[rows, types]
         return list(zip(*(part.tolist() for part in parts)))
 
@@ -91,7 +96,7 @@ class SemiMarkovCrf:
             np.concatenate([getattr(lattice, name) for lattice in lattices])
             for name in ("starts", "ends", "features")
         )
-        scores = self.weights[features].sum(axis=1, dtype=float)
+        scores = self.weights.take(features.T, axis=0).sum(axis=0, dtype=float)
         expected, touching_expected = self._marginals(owner, starts, ends, scores)
 
         surplus, touching_slope = -expected, -touching_expected
@@ -101,8 +106,9 @@ class SemiMarkovCrf:
                 surplus[(owner == number) & (starts == start) & (ends == end), kind] += 1
                 if start in ended:
                     touching_slope[ended[start], kind] += 1
-        used, rows = np.unique(features, return_inverse=True)
-        by_type = [np.bincount(rows.ravel(), part.repeat(features.shape[1])) for part in surplus.T]
+        is_used = np.bincount(features.ravel()) > 0
+        used, rows = np.flatnonzero(is_used), is_used.cumsum().take(features.ravel()) - 1
+        by_type = [np.bincount(rows, part.repeat(features.shape[1])) for part in surplus.T]
         return used, np.stack(by_type, axis=1), touching_slope
 
     def _marginals(

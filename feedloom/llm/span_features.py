@@ -1,26 +1,26 @@
-"""Candidate spans of personal data in a line of text, and the features of each whole span."""
+"""Candidate spans of personal data in lines of text, and the features of each whole span."""
 
 from __future__ import annotations
 
 import re
 import zlib
-from functools import cached_property
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 
 from feedloom.functions.binding import ship_with_tasks
 from feedloom.llm.batches import bounds_of
-from feedloom.llm.semi_markov import N_FEATURES, Lattice
+from feedloom.llm.semi_markov import N_FEATURES, Lattice, SemiMarkovCrf
 
 MAX_SPAN_TOKENS = 16
-# A span holds, or closely follows, a digit, an at sign, a spelled-out dot or a cue for a name.
-ANCHOR = r"[0-9@]|\b(?:dot|Mrs?|Ms|Dr|Prof|Herrn?|Frau|Mme|Sra?|Dear|[Nn]ame|[Nn]om|[Nn]ombre)\b"
-_ANCHOR_REACH = 2
-_ANCHORS = re.compile(ANCHOR, re.ASCII)
-_TOKEN = re.compile(r"[^\W_]+|\S")
+_TOKENS_AT_ONCE = 2048
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 _CONTEXT = 3
+# A bound adds up its weights in another order than the score, so it may be rounded differently.
+_ROUNDING = 1e-2
 
 
 def passes_luhn(digits: str) -> bool:
@@ -28,120 +28,190 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
-class Line:
-    """A line as tokens. Running sums over them give any span's features in constant time."""
+class Tokens:
+    """Lines as tokens. Running sums over them give any span's features in constant time.
+
+    A token is a run of letters and digits, or any other character but white space. Every stretch
+    of up to ``MAX_SPAN_TOKENS`` tokens in a line is a span, and no feature looks beyond that line.
+    """
 
     def __init__(self, text: str) -> None:
-        found = list(_TOKEN.finditer(text))
-        self.tokens = [match[0] for match in found]
-        self.starts = np.array([match.start() for match in found], np.int64)
-        self.ends = np.array([match.end() for match in found], np.int64)
-
-    def lattice(self, first: int = 0, stop: int | None = None) -> Lattice:
-        """The candidate spans that start at the tokens from ``first`` to before ``stop``."""
-        n_tokens = len(self.tokens)
-        starts = np.arange(n_tokens)[first:stop].repeat(MAX_SPAN_TOKENS)
-        ends = starts + np.resize(np.arange(1, MAX_SPAN_TOKENS + 1), len(starts))
-        starts, ends = starts[ends <= n_tokens], ends[ends <= n_tokens]
-        anchored = self._anchors[ends] > self._anchors[np.maximum(starts - _ANCHOR_REACH, 0)]
-        starts, ends = starts[anchored], ends[anchored]
-        return Lattice(n_tokens, starts, ends, self._features(starts, ends))
-
-    def _features(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        words, shapes, classes = self._codes
-        first, last = starts + _CONTEXT, ends - 1 + _CONTEXT
-        exact, rough = (self._span_hashes(sums, starts, ends) for sums in self._hash_sums)
-        n_digits = self._digit_bounds[ends] - self._digit_bounds[starts]
-        gap_before, gap_after = self._gaps[starts], self._gaps[ends]
+        tokens, self.starts, self.ends, lines = _split(text)
+        distinct, entries = tokens.dictionary.to_pylist(), tokens.indices.to_numpy()
+        self._line_ends = np.bincount(lines).cumsum()[lines]
+
+        # Each token has a slot, and empty slots stand for the context at both ends of a line.
+        self._slots = np.arange(len(lines)) + _CONTEXT * (lines + 1)
+        n_slots = self._slots.max(initial=0) + _CONTEXT + 1
+        codes = np.array([*map(_describe, distinct)], np.uint32).reshape(-1, 3)[entries].T
+        self._codes = np.zeros((3, n_slots), np.uint32)
+        self._codes[:, self._slots] = codes
+        self._gaps = np.ones(n_slots, bool)
+        self._gaps[self._slots[1:]] = self.starts[1:] > self.ends[:-1]
+
+        # Running polynomial hashes of the shapes and of the classes.
+        powers = np.full(len(self), _BASE, np.uint64).cumprod()
+        self._inverse_powers = np.full(len(self), _INVERSE_BASE, np.uint64).cumprod()
+        self._hash_sums = np.zeros((2, len(self) + 1), np.uint64)
+        self._hash_sums[:, 1:] = (codes[1:] * powers).cumsum(axis=1)
+        self._digit_bounds, self._luhn_sums = _digit_sums(text, self.starts)
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def lattice(self) -> Lattice:
+        """All spans."""
+        starts = np.arange(len(self))
+        return self._lattice(starts, *self._span_ends(starts))
+
+    def pruned_lattices(self, model: SemiMarkovCrf) -> Iterator[Lattice]:
+        """All spans, in parts, but those whose score cannot reach the model's ``least_score``.
+
+        The features of either end are summed once for each token, not for each span. Taking the
+        best type for each end and for each other feature gives an upper bound on the score.
+        """
+        best, least = model.weights.max(axis=1), model.least_score - _ROUNDING
+
+        def best_sum(features: list[np.ndarray]) -> np.ndarray:
+            return reduce(np.maximum, sum(model.weights.take(ids, axis=0) for ids in features).T)
+
+        for first in range(0, len(self), _TOKENS_AT_ONCE):
+            starts = np.arange(first, min(first + _TOKENS_AT_ONCE, len(self)))
+            ends, in_line = self._span_ends(starts)
+            closing = best_sum(self._closing_features(np.arange(first, ends.max()) + 1))
+            bound = best_sum(self._opening_features(starts)) + closing.take(ends - (first + 1))
+            for ids in self._whole_features(starts, ends):
+                bound += best.take(ids)
+            if (wanted := in_line & (bound > least)).any():
+                yield self._lattice(starts, ends, wanted)
+
+    def _span_ends(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By length and start: where a span ends, and whether its line is long enough for it."""
+        ends = starts + np.arange(1, MAX_SPAN_TOKENS + 1)[:, None]
+        return np.minimum(ends, self._line_ends[starts]), ends <= self._line_ends[starts]
+
+    def _lattice(self, starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> Lattice:
+        columns, rows = np.nonzero(wanted.T)
+        starts, ends = starts[columns], ends[rows, columns]
+        features = [
+            *self._opening_features(starts),
+            *self._closing_features(ends),
+            *self._whole_features(starts, ends),
+        ]
+        return Lattice(len(self), starts, ends, np.stack(features, axis=1, dtype=np.int32))
+
+    def _opening_features(self, starts: np.ndarray) -> list[np.ndarray]:
+        (words, shapes, classes), gaps, first = self._codes, self._gaps, self._slots[starts]
         features = [
             (np.zeros_like(starts),),
+            *((words[first + offset],) for offset in range(-_CONTEXT, _CONTEXT)),
+            (words[first - 2], words[first - 1]),
+            (words[first + 1], words[first + 2]),
+            (shapes[first],),
+            (words[first - 1], shapes[first]),
+            (shapes[first - 2], shapes[first - 1], shapes[first]),
+            (classes[first - 1], gaps[first], shapes[first]),
+            (classes[first - 2], gaps[first - 1], gaps[first]),
+        ]
+        return _feature_ids("opening", features)
+
+    def _closing_features(self, ends: np.ndarray) -> list[np.ndarray]:
+        (words, shapes, classes), gaps, last = self._codes, self._gaps, self._slots[ends - 1]
+        features = [
+            *((words[last + offset],) for offset in (-1, 0, 1)),
+            (words[last - 1], words[last]),
+            (shapes[last], shapes[last + 1]),
+            (shapes[last], gaps[last + 1], classes[last + 1]),
+            (gaps[last + 1], gaps[last + 2], classes[last + 2]),
+        ]
+        return _feature_ids("closing", features)
+
+    def _whole_features(self, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        shapes = self._codes[1]
+        exact, rough = (self._span_hashes(sums, starts, ends) for sums in self._hash_sums)
+        digits_before_end = self._digit_bounds.take(ends)
+        n_digits = digits_before_end - self._digit_bounds[starts]
+        even, odd = (sums.take(ends) == sums[starts] for sums in self._luhn_sums)
+        features = [
             (ends - starts,),
             (exact,),
             (rough,),
+            (n_digits,),
             (rough, n_digits),
-            (n_digits, self._luhn(starts, ends)),
-            (shapes[first], shapes[last]),
-            (words[first],),
-            (words[last],),
-            (words[first - 1],),
-            (words[first - 2],),
-            (words[first - 3],),
-            (words[last + 1],),
-            (classes[first - 1], gap_before, shapes[first]),
-            (shapes[last], gap_after, classes[last + 1]),
-            (classes[first - 2], self._gaps[np.maximum(starts - 1, 0)], gap_before),
-            (gap_after, self._gaps[np.minimum(ends + 1, len(self.tokens))], classes[last + 2]),
+            (n_digits, np.where(digits_before_end & 1, odd, even)),
+            (shapes[self._slots[starts]], shapes.take(self._slots.take(ends - 1))),
         ]
-        ids = np.empty((len(starts), len(features)), np.int32)
-        for number, parts in enumerate(features):
-            code = np.full(len(starts), (number + 1) * _BASE % (1 << 64), np.uint64)
-            for part in parts:
-                code = (code ^ code >> np.uint64(29) ^ part.astype(np.uint64)) * np.uint64(_BASE)
-            ids[:, number] = (code >> np.uint64(32)) % N_FEATURES
-        return ids
+        return _feature_ids("whole", features)
 
     def _span_hashes(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return (sums[ends] - sums[starts]) * self._inverse_powers[starts]
-
-    def _luhn(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        low, high = self._digit_bounds[starts], self._digit_bounds[ends]
-        return (self._luhn_sums[high % 2, high] - self._luhn_sums[high % 2, low]) % 10 == 0
-
-    @cached_property
-    def _anchors(self) -> np.ndarray:
-        return bounds_of(np.array([bool(_ANCHORS.search(token)) for token in self.tokens]))
-
-    @cached_property
-    def _codes(self) -> np.ndarray:
-        """Hashes of each token's word, shape and class, with zeros for the context at both ends."""
-        known = {token: _describe(token) for token in set(self.tokens)}
-        padding = [(0, 0, 0)] * _CONTEXT
-        return np.array([*padding, *map(known.get, self.tokens), *padding], np.uint64).T
-
-    @cached_property
-    def _gaps(self) -> np.ndarray:
-        return np.concatenate([[True], self.starts[1:] > self.ends[:-1], [True]])
-
-    @cached_property
-    def _hash_sums(self) -> np.ndarray:
-        """Running polynomial hashes of the shapes and of the classes."""
-        powers = np.full(len(self.tokens), _BASE, np.uint64).cumprod()
-        sums = np.zeros((2, len(self.tokens) + 1), np.uint64)
-        sums[:, 1:] = (self._codes[1:, _CONTEXT:-_CONTEXT] * powers).cumsum(axis=1)
-        return sums
-
-    @cached_property
-    def _inverse_powers(self) -> np.ndarray:
-        return np.full(len(self.tokens), _INVERSE_BASE, np.uint64).cumprod()
-
-    @cached_property
-    def _digits(self) -> list[str]:
-        return ["" if token.isalpha() else re.sub("[^0-9]", "", token) for token in self.tokens]
-
-    @cached_property
-    def _digit_bounds(self) -> np.ndarray:
-        return bounds_of(np.array([len(digits) for digits in self._digits]))
-
-    @cached_property
-    def _luhn_sums(self) -> np.ndarray:
-        """Running check sums with the digits at even places doubled, and with those at odd ones."""
-        digits = np.frombuffer("".join(self._digits).encode(), np.uint8) - ord("0")
-        doubled, place = 2 * digits - 9 * (digits > 4), np.arange(len(digits)) % 2
-        return np.stack([bounds_of(np.where(place == n, doubled, digits)) for n in (0, 1)])
+        return (sums.take(ends) - sums[starts]) * self._inverse_powers[starts]
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _split(text: str) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens, their starts and ends, and the numbers of their lines among those with tokens."""
+    points = _code_points(text)
+    characters = points.view("<U1")
+    is_word, is_space = np.strings.isalnum(characters), np.strings.isspace(characters)
+    is_cut = np.ones(len(points) + 1, bool)
+    is_cut[1:-1] = ~(is_word[1:] & is_word[:-1])
+    cuts = np.flatnonzero(is_cut)
+    is_token = ~is_space[cuts[:-1]]
+    starts, ends = cuts[:-1][is_token], cuts[1:][is_token]
+
+    data = np.frombuffer(f"{text} ".encode(), np.uint8)
+    byte_cuts = np.flatnonzero(data & 0xC0 != 0x80)[cuts]
+    buffers = pa.py_buffer(byte_cuts), pa.py_buffer(data)
+    tokens = pa.LargeStringArray.from_buffers(len(is_token), *buffers).filter(is_token)
+
+    n_breaks = np.flatnonzero(points == ord("\n")).searchsorted(starts)
+    lines = np.cumsum(np.diff(n_breaks, prepend=n_breaks[:1]) > 0)
+    return tokens.dictionary_encode(), starts, ends, lines
+
+
+def _digit_sums(text: str, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Before each token and at the end: the number of digits, and their check sums modulo ten.
+
+    One check sum doubles the digits at even places, and the other those at odd ones.
+    """
+    points = _code_points(text)
+    positions = np.flatnonzero((points >= ord("0")) & (points <= ord("9")))
+    counts = np.append(positions.searchsorted(starts), len(positions))
+    digits = points[positions] - ord("0")
+    doubled, place = 2 * digits - 9 * (digits > 4), np.arange(len(digits)) % 2
+    sums = np.stack([bounds_of(np.where(place == n, doubled, digits)) for n in (0, 1)])
+    return counts, (sums % 10).astype(np.uint8).take(counts, axis=1)
+
+
+def _feature_ids(group: str, features: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    ids = []
+    for number, parts in enumerate(features):
+        code = np.array([zlib.crc32(f"{group}{number}".encode()) * _BASE % (1 << 64)], np.uint64)
+        for part in parts:
+            code = code ^ code >> np.uint64(29) ^ part.view(f"u{part.itemsize}")
+            code *= np.uint64(_BASE)
+        # The highest bits are the best mixed. N_FEATURES is a power of two.
+        code >>= np.uint64(64 - (N_FEATURES - 1).bit_length())
+        ids.append(code.view(np.int64))
+    return ids
 
 
 def _describe(token: str) -> tuple[int, int, int]:
     if token.isdigit():
         kind, shape = "0", f"0*{min(len(token), 24)}"
     elif token.isalpha():
-        kind = shape = "A" if token.isupper() else "Aa" if token[0].isupper() else "a"
+        # The class ignores case, so that a cue counts the same however it is written.
+        kind, shape = "a", "A" if token.isupper() else "Aa" if token[0].isupper() else "a"
     elif token.isalnum():
         kind = "a0"
         runs = re.sub("[^0A]+", "a", re.sub("[A-Z]+", "A", re.sub("[0-9]+", "0", token[:8])))
         shape = f"{runs[:3]}*{min(len(token) // 5, 8)}"
     else:
         kind = shape = token
-    return tuple(zlib.crc32(text.encode()) for text in (token.lower(), shape, kind))
+    return zlib.crc32(token.lower().encode()), zlib.crc32(shape.encode()), zlib.crc32(kind.encode())
 
 
 ship_with_tasks(__name__)

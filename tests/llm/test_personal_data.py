@@ -10,6 +10,7 @@ import pytest
 from feedloom.llm.personal_data import BASE_KINDS, find_personal_data, train_tagger
 from feedloom.llm.queries import personal_data_report
 from feedloom.llm.semi_markov import Lattice, SemiMarkovCrf
+from feedloom.llm.span_features import Tokens
 from tests.helpers import assert_same_rows, records
 from tests.llm.samples import ODD_TEXTS, corpus, prose
 
@@ -113,6 +114,46 @@ def test_held_out_spans_get_their_exact_bounds_and_kinds(spark, tagger):
     assert len(right) == 400 and sum(right) >= 388
 
 
+def test_forms_without_a_digit_or_at_sign_are_learned_in_any_case(spark):
+    dice, rows = random.Random(3), []
+    for _ in range(200):
+        for kind, cue, value in [
+            ("email", "", "{}(at){}.net".format(*prose(dice, 2))),
+            ("name", "Signed ", " ".join(prose(dice, 2)).title()),
+            (None, "", " ".join(prose(dice, 3))),
+        ]:
+            before = " ".join([*prose(dice, dice.randint(0, 3)), cue])
+            text = " ".join([before + value, *prose(dice, dice.randint(0, 3))])
+            rows.append((text, [(kind, len(before), len(before + value))] if kind else []))
+    texts = ["contact: jane(at)example.net", "JANE(AT)EXAMPLE.NET", "signed Jane Miller", "so be"]
+    trained = train_tagger(corpus(spark, rows, EXAMPLES))
+    found = find_personal_data(corpus(spark, list(enumerate(texts))), trained).orderBy("doc_id")
+    redacted = [row["redacted"] for row in records(found)]
+    assert redacted == ["contact: [EMAIL]", "[EMAIL]", "signed [NAME]", None]
+
+
+def test_pruning_keeps_every_span_that_could_be_chosen(tagger):
+    dice, noise = random.Random(4), np.random.default_rng(4)
+    lines = [example(dice)[0] for _ in range(400)]
+    tokens = Tokens("\n".join([*lines, " ".join(lines)]))
+    erratic = SemiMarkovCrf(2)
+    erratic.weights[:] = noise.normal(-0.6, 1, erratic.weights.shape)
+    erratic.touching[0, 1] = 2
+    for model in (tagger.model, erratic):
+        parts, whole = list(tokens.pruned_lattices(model)), tokens.lattice()
+        assert 0 < sum(len(part.starts) for part in parts) < len(whole.starts)
+        assert [one for part in parts for one in model.promising(part)] == model.promising(whole)
+
+
+def test_lines_are_split_and_described_together_as_they_are_alone():
+    text = "\n".join([*filter(None, ODD_TEXTS), "", " a_b\0٣²\x1c😀é1\xa0北京 ", "41 11-1"])
+    tokens = Tokens(text)
+    expected = [match.span() for match in re.finditer(r"[^\W_]+|\S", text)]
+    assert list(zip(tokens.starts, tokens.ends)) == expected
+    alone = np.concatenate([Tokens(line).lattice().features for line in text.split("\n")])
+    assert np.array_equal(tokens.lattice().features, alone)
+
+
 def test_redaction_reaches_the_end_of_a_long_text(spark, tagger):
     filler = "😀 word\n" + "plain word " * 30_000
     rows = [(1, f"{filler}ann@mail.example or Dr. Ann Lee said"), (2, "nothing here")]
