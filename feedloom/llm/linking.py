@@ -36,23 +36,30 @@ class DisjointSets:
 def smallest_reachable(links: DataFrame, store: Materialize) -> DataFrame:
     """For stored ``(node, neighbour)`` links: every linked ``node`` and its ``component``.
 
-    The graph is contracted across the cluster in several passes. One of no more than
-    ``LINKS_PER_TASK`` links is not worth those passes and is solved by a single task.
+    Each task first turns its own links into stars, about ``LINKS_PER_TASK`` at a time, which
+    removes cycles and shortens chains. The stars are then contracted across the cluster.
     """
-    if links.count() <= LINKS_PER_TASK:
-        return store(links.coalesce(1).mapInArrow(_solve, "node long, component long"))
-    labelled = connected_components(links, store)
+    stars = links.mapInArrow(_shrink, "node long, neighbour long")
+    labelled = connected_components(stars, store)
     smallest = labelled.groupBy("label").agg(F.min("node").alias("component"))
     return store(salted_join(labelled, smallest, ["label"]).select("node", "component"))
 
 
-def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sets = DisjointSets()
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sets, n_links = DisjointSets(), 0
     for batch in batches:
         for node, neighbour in zip(batch["node"].to_pylist(), batch["neighbour"].to_pylist()):
             sets.unite(node, neighbour)
+        n_links += len(batch)
+        if n_links >= LINKS_PER_TASK:
+            yield from _stars(sets)
+            sets, n_links = DisjointSets(), 0
+    yield from _stars(sets)
+
+
+def _stars(sets: DisjointSets) -> Iterator[pa.RecordBatch]:
     if nodes := list(sets.parents):
-        yield pa.record_batch({"node": nodes, "component": [sets.find(node) for node in nodes]})
+        yield pa.record_batch({"node": nodes, "neighbour": [sets.find(node) for node in nodes]})
 
 
 ship_with_tasks(__name__)

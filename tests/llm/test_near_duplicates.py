@@ -78,6 +78,22 @@ def test_a_graph_too_large_for_one_task_gives_the_same_groups(spark, monkeypatch
     assert found == {n: n % 2 for n in range(12)}
 
 
+def test_a_small_graph_is_not_gathered_in_one_task(spark, monkeypatch):
+    pairs = [(n, n + 2) for n in range(10)] + [(0, 4), (4, 0)]
+    with scratch(spark) as store:
+        links = store(spark.createDataFrame(pairs, "node long, neighbour long")).repartition(3)
+        widths, map_in_arrow = [], type(links).mapInArrow
+
+        def watched(frame, *arguments):
+            widths.append(frame.rdd.getNumPartitions())
+            return map_in_arrow(frame, *arguments)
+
+        monkeypatch.setattr(type(links), "mapInArrow", watched)
+        found = dict(linking.smallest_reachable(links, store).collect())
+    assert widths == [3]
+    assert found == {n: n % 2 for n in range(12)}
+
+
 @pytest.mark.parametrize(("n_shared", "error"), [(750, 0.035), (950, 0.02)])
 def test_odd_sketches_estimate_high_similarities_closely(n_shared, error):
     similarity, dice, counts = Similarity(), np.random.default_rng(0), []
