@@ -7,9 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.entries import last_in_poll
 from feedloom.operators.reshape import ColumnSpec
-from feedloom.plans.publisher import Publisher, PublishReport, publish_entries, trial_publisher
+from feedloom.plans.publisher import Publisher, PublishReport, publish_last_in_poll, trial_publisher
 from feedloom.retry import with_retries
 from feedloom.schemas import ARTICLES, ENTRY_ORDER, quoted, text_schema
 from feedloom.sources.dataset import Dataset
@@ -17,7 +16,7 @@ from feedloom.sources.quarantine import Quarantine
 from feedloom.sources.tables import ParquetTable, Table
 from feedloom.sources.topics import FolderTopic, Topic
 from feedloom.streaming.loader import Loader, LoadReport, TopicTables, subscribe
-from feedloom.workspace import new_folder, scratch
+from feedloom.workspace import new_folder
 
 
 def run_daily(
@@ -51,8 +50,7 @@ def ingest_entries(
     """Publish and load landed entries. ``target`` has the columns ``spec.fields()``."""
     used = {*ENTRY_ORDER, "id", *spec.inputs}
     narrowed = entries.select(*[quoted(column) for column in entries.columns if column in used])
-    with scratch(entries.sparkSession) as materialize:
-        publish_entries(materialize(last_in_poll(narrowed)), topic, spec)
+    publish_last_in_poll(narrowed, topic, spec)
     Loader(target, quarantine, spec.fields(entries.schema)).follow(topic, progress)
 
 

@@ -14,7 +14,7 @@ from feedloom.functions.dates import item_day, publication_day
 from feedloom.operators.cursors import LOOKBACK_DAYS, newer_than_cursor, propose_cursors
 from feedloom.operators.dedup import last_per_key
 from feedloom.operators.documents import Parser, items_of, parse_rss, salvage_items, unreadable
-from feedloom.operators.entries import with_id
+from feedloom.operators.entries import last_in_poll, with_id
 from feedloom.operators.messages import decode, encode
 from feedloom.operators.reshape import ColumnSpec
 from feedloom.operators.responses import faulty, parse_responses
@@ -166,6 +166,20 @@ def publish_entries(entries: DataFrame, topic: Topic, spec: ColumnSpec = ColumnS
     _publish(entries, topic, spec, ENTRY_ORDER, headers=ENTRY_KEY)
 
 
+def publish_last_in_poll(entries: DataFrame, topic: Topic, spec: ColumnSpec = ColumnSpec()) -> None:
+    """Like :func:`publish_entries`, but only the last entry of each poll and id.
+
+    They are chosen on their keys and positions, so the choice neither shuffles nor stores text.
+    """
+    # The specification may normalise the id or leave it out.
+    identified = with_id(entries).withColumn("_entry_id", F.col("id"))
+    messages = _messages(identified, spec, [*ENTRY_ORDER, "_entry_id"])
+    candidates = messages.select(*ENTRY_ORDER, "msg_key", F.col("_entry_id").alias("id"))
+    with scratch(entries.sparkSession) as materialize:
+        last = materialize(last_in_poll(candidates).drop("id"))
+        topic.publish(messages.drop("_entry_id"), ENTRY_ORDER, ENTRY_KEY, only=last)
+
+
 def _publish(
     records: DataFrame,
     topic: Topic,
@@ -175,8 +189,12 @@ def _publish(
     route: Sequence[str] = (),
 ) -> DataFrame:
     beside = list(dict.fromkeys([*order, *headers, *route]))
+    return topic.publish(_messages(records, spec, beside), order, headers)
+
+
+def _messages(records: DataFrame, spec: ColumnSpec, beside: Sequence[str]) -> DataFrame:
     messages = encode(spec.apply(records, carry=beside), spec.fields(records.schema))
-    return topic.publish(messages.select(*beside, "msg_key", "msg_value"), order, headers)
+    return messages.select(*beside, "msg_key", "msg_value")
 
 
 def trial_publisher(data: Dataset, folder: str) -> Publisher:
